@@ -25,6 +25,12 @@ def check_positive(name: str, value: int) -> int:
     return value
 
 
+def check_category(category: str) -> str:
+    if not isinstance(category, str) or not category:
+        raise ValueError(f"not a category: {category!r}")
+    return category
+
+
 def check_months(months: Months) -> list[int]:
     """One month or many, as numbers or as text with or without a leading zero; sorted, each once."""
     given = [months] if isinstance(months, (int, str)) else list(months)

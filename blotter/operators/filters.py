@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.arguments import Days, Months, check_days, days_of
+from blotter.arguments import Days, Months, check_category, check_days, days_of
 from blotter.domain import GRAND_LARCENY_ID_LIMIT
 from blotter.functions.places import has_coordinates, has_placeholder, is_borough
 from blotter.operators.projections import has_text_date, with_parsed_date
@@ -68,7 +68,7 @@ def filter_borough(incidents: DataFrame, boroughs: DataFrame) -> DataFrame:
 
 def filter_category(descriptions: DataFrame, category: str) -> DataFrame:
     """Keep the offences of one category. Case does not matter; spaces do."""
-    return descriptions.where(F.lower("description") == F.lower(F.lit(category)))
+    return descriptions.where(F.lower("description") == F.lower(F.lit(check_category(category))))
 
 
 def filter_id_below(incidents: DataFrame, id_below: int = GRAND_LARCENY_ID_LIMIT) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.arguments import ALL_MONTHS, Days, Months, check_days, check_months, check_year, days_of
+from blotter.arguments import ALL_MONTHS, Days, Months, check_category, check_days, check_months, check_year, days_of
 from blotter.domain import DEFAULT_YEAR, GRAND_LARCENY
 from blotter.export.daily_xml import export_daily_xml
 from blotter.ingest.entries import append_incidents
@@ -107,7 +107,7 @@ def run_all_jobs(
         raise ValueError(f"unknown job {job!r}; choose from {', '.join(JOBS)}")
     jobs = [job] if job else list(JOBS)
     days = days_of(year) if days is None else check_days(days, check_year(year))
-    scope = Scope(year, days, check_months(months), category)
+    scope = Scope(year, days, check_months(months), check_category(category))
     store, loads = Store(spark, output), {}
     if IMPORT in jobs:
         if not inbox:
@@ -118,7 +118,8 @@ def run_all_jobs(
         )
     if APPEND in jobs:
         require_columns(spark, source, ENTRIES)
-        loads[APPEND] = lambda: append_incidents(scan_entries(spark, source), store, f"{run_id}/{APPEND}")
+        entries = scan_entries(spark, source)
+        loads[APPEND] = lambda: append_incidents(entries, store, f"{run_id}/{APPEND}").where("reason IS NULL")
 
     if not store.has(INCIDENTS):
         load_incident_store(source, store)

@@ -22,7 +22,7 @@ def _canonical(uri: Column) -> Column:
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     """A file called NUMBER.xml keeps that number as its `file_id`; any other gets a hash of its path."""
-    number = F.regexp_extract("path", r"/([0-9]+)\.xml\z", 1)
+    number = F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1)
     file_id = F.coalesce(F.when(number != "", number.try_cast("bigint")), F.xxhash64("path"))
     return files.select(file_id.alias("file_id"), "path", F.col("content").cast("string"))
 
