@@ -56,7 +56,8 @@ def file_date_audit(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     Returns `file_id, file_name, name_date, tag_date, position_date`.
     """
     check_year(year)
-    headers = spread_if_small(deliveries).select("file_id", "file_name", F.inline(F.array(read_header(F.col("content")))))
+    header = F.inline(F.array(read_header(F.col("content"))))
+    headers = spread_if_small(deliveries).select("file_id", "file_name", header)
     dates = headers.where("well_formed").select(
         "file_id",
         "file_name",
@@ -74,7 +75,8 @@ def missing_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataF
     Returns `sender, first_day, last_day, n_days`.
     """
     # A sender's set holds 366 days at most, however many files it sent.
-    senders = check_deliveries(deliveries, year).groupBy("sender").agg(F.sort_array(F.collect_set("date")).alias("days"))
+    covered = F.sort_array(F.collect_set("date"))
+    senders = check_deliveries(deliveries, year).groupBy("sender").agg(covered.alias("days"))
     after = F.array_prepend("days", F.date_sub(F.lit(date(year, 1, 1)), 1))
     before = F.array_append("days", F.date_add(F.lit(date(year, 12, 31)), 1))
     return (

@@ -75,5 +75,6 @@ SELECT 'date' AS field, raw, strftime({day_sql("slashed")}, '%m/%d/%Y') AS repai
 UNION ALL
 SELECT 'borough', raw, borough, n
 FROM names LEFT JOIN boroughs
-  ON levenshtein(regexp_replace(upper(regexp_replace(trim(raw, ' '), ' +', ' ', 'g')), '[^ -~]', '?', 'g'), borough) <= 1
+  ON levenshtein(regexp_replace(upper(regexp_replace(trim(raw, ' '), ' +', ' ', 'g')), '[^ -~]', '?', 'g'),
+                 borough) <= 1
 """

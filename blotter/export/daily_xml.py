@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from blotter.arguments import Days, check_days, days_of
 from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import midnight
+from blotter.functions.numbers import wide
 from blotter.ingest.entries import accepted_entries
 from blotter.operators.aggregates import count_by
-from blotter.operators.documents import INCIDENTS_PER_PIECE, nest_documents, render_documents
+from blotter.operators.documents import nest_documents, render_documents, with_empty_days
 from blotter.operators.filters import filter_day, filter_year
 from blotter.operators.joins import join_star
 from blotter.operators.projections import project_report, with_file_name, with_parsed_date
 from blotter.runtime import cached, materialize, output_folder
-from blotter.schemas import FACT_COLUMNS
+from blotter.schemas import FACT_COLUMNS, RECORD_FIELDS
 from blotter.sources.store import Store, upserted
 from blotter.sources.tables import Source, scan_catalogs, scan_entries, scan_incidents
 from blotter.sources.xml_files import write_daily_xml
@@ -34,16 +35,17 @@ def exported_counts(incidents: DataFrame, descriptions: DataFrame, jurisdictions
     return join_star(with_parsed_date(counts), descriptions, jurisdictions)
 
 
-def _pieces(
-    incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIECE
-) -> DataFrame:
-    days = check_days(days)
-    return nest_documents(project_report(exported_counts(incidents, descriptions, jurisdictions, days)), days, limit)
+def _report(incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days) -> DataFrame:
+    return project_report(exported_counts(incidents, descriptions, jurisdictions, days))
 
 
-def _index_rows(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("date").agg(
-        F.sum("n_incidents").alias("n_incidents"), F.bit_xor(F.xxhash64("piece", "runs")).alias("fingerprint")
+def _index_rows(report: DataFrame, days: list[date]) -> DataFrame:
+    """Each day's size, and a fingerprint that depends only on which labels occur how often."""
+    label_hash = F.xxhash64(*(F.coalesce(field, F.lit("")) for field in RECORD_FIELDS))
+    return (
+        with_empty_days(report, days)
+        .groupBy("date")
+        .agg(F.sum("n").alias("n_incidents"), F.sum(wide("n") * label_hash).alias("fingerprint"))
     )
 
 
@@ -51,10 +53,10 @@ def _index(spark: SparkSession, path: str) -> Store:
     return Store(spark, f"{path}/_index")
 
 
-def _publish(pieces: DataFrame, path: str) -> None:
-    write_daily_xml(pieces, path)
-    index = _index(pieces.sparkSession, path)
-    index.commit(index.replacement(_INDEX, upserted(index, _INDEX, _index_rows(pieces), ["date"])))
+def _publish(report: DataFrame, days: list[date], path: str) -> None:
+    write_daily_xml(nest_documents(report, days), path)
+    index, written = _index(report.sparkSession, path), _index_rows(filter_day(report, days), days)
+    index.commit(index.replacement(_INDEX, upserted(index, _INDEX, written, ["date"])))
 
 
 def export_daily_xml(
@@ -66,8 +68,8 @@ def export_daily_xml(
     out. Documents of other days stay as they are. Returns `date, file_name, n_incidents`.
     """
     days = check_days(days)
-    with cached(_pieces(incidents, descriptions, jurisdictions, days)) as pieces:
-        _publish(pieces, path)
+    with cached(_report(incidents, descriptions, jurisdictions, days)) as report:
+        _publish(report, days, path)
     written = filter_day(_index(incidents.sparkSession, path).read(_INDEX), days)
     return with_file_name(written).select("date", "file_name", "n_incidents")
 
@@ -79,8 +81,9 @@ def export_changed_days(
 
     No XML is read back. Returns `date, n_before, n_incidents, rewritten`.
     """
-    with cached(_pieces(incidents, descriptions, jurisdictions, days)) as pieces:
-        current = _index_rows(pieces)
+    days = check_days(days)
+    with cached(_report(incidents, descriptions, jurisdictions, days)) as report:
+        current = _index_rows(report, days)
         published = _index(incidents.sparkSession, path).read_or_empty(_INDEX, current)
         comparison = materialize(
             current.join(published.toDF("date", "n_before", "fingerprint_before"), "date", "left").select(
@@ -91,7 +94,7 @@ def export_changed_days(
             )
         )
         if changed := [row.date for row in comparison.where("rewritten").collect()]:
-            _publish(filter_day(pieces, changed), path)
+            _publish(report, changed, path)
     return comparison
 
 
@@ -103,7 +106,9 @@ def export_split_documents(
     The documents become the rows of the table `split_documents`, with their text in `content`; as
     files they would be too many. Returns `date, piece, n_incidents, first_borough, last_borough`.
     """
-    documents = render_documents(_pieces(incidents, descriptions, jurisdictions, days, limit)).select(
+    days = check_days(days)
+    pieces = nest_documents(_report(incidents, descriptions, jurisdictions, days), days, limit)
+    documents = render_documents(pieces).select(
         "date",
         F.col("piece").cast("int"),
         "n_incidents",

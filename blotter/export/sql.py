@@ -41,7 +41,8 @@ sides AS (
     UNION ALL
     SELECT date,
            (SELECT coalesce(min(id), -1) FROM crime_description AS d
-            WHERE d.description = coalesce(l.description, '') AND d.desc_specificity = coalesce(l.desc_specificity, '')),
+            WHERE d.description = coalesce(l.description, '')
+              AND d.desc_specificity = coalesce(l.desc_specificity, '')),
            (SELECT coalesce(min(id), -1) FROM jurisdiction AS j WHERE j.name = coalesce(l.name, '')),
            false
     FROM labelled AS l

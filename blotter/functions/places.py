@@ -31,6 +31,15 @@ def has_placeholder() -> Column:
     return lies_at(IMPORTED_COORDINATES) | lies_at(TYPED_COORDINATES)
 
 
+def packed(x: Column, y: Column) -> Column:
+    """Two 32-bit numbers as one of 64 bits, which is quicker to sort and to sketch."""
+    return F.shiftleft(x.cast("bigint"), 32).bitwiseOR(y.cast("bigint").bitwiseAND(0xFFFFFFFF))
+
+
+def unpacked(pair: Column) -> tuple[Column, Column]:
+    return F.shiftright(pair, 32).cast("int"), F.shiftright(F.shiftleft(pair, 32), 32).cast("int")
+
+
 def cell_of(coordinate: Column | str, size: int) -> Column:
     """The number of the stretch of `size` units that holds `coordinate`, negative ones included."""
     return F.floor((F.col(coordinate) if isinstance(coordinate, str) else coordinate) / size).cast("int")

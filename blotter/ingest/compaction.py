@@ -2,59 +2,49 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.arguments import check_days, check_positive
+from blotter.arguments import check_days
 from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import midnight
 from blotter.ingest.entries import accepted_entries
 from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_dated
-from blotter.runtime import broadcast_if_small, side_by_side
+from blotter.runtime import materialize, side_by_side
 from blotter.schemas import FACT_COLUMNS
+from blotter.sources.layout import deal_by_month, files_needed
 from blotter.sources.store import INCIDENTS, Store, Write, append_fact
 from blotter.sources.tables import Source, scan_entries, scan_incidents
 
-ROWS_PER_FILE = 10_000_000
-
 
 def _month_sizes(incidents: DataFrame) -> DataFrame:
     """`month_start, n, files` of stored incidents. This reads no data columns."""
-    per_file = count_by(incidents, "month_start", "_metadata.file_path")
-    return per_file.groupBy("month_start").agg(F.sum("n").alias("n"), F.count("*").alias("files"))
+    opens_a_file = F.col("_metadata.row_index") == 0
+    return incidents.groupBy("month_start").agg(F.count("*").alias("n"), F.count_if(opens_a_file).alias("files"))
 
 
-def compact_incident_store(store: Store, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_incident_store(store: Store) -> DataFrame:
     """Rewrite the months that have more files than their rows need. Equal incidents all stay.
 
     The new files take the place of the old ones in one commit, after their rows have been counted.
     Returns every month's `month_start, files_before, files_after`.
     """
-    check_positive("rows_per_file", rows_per_file)
-    spark, segments = store.spark, store.segments(INCIDENTS)
-    sizes = _month_sizes(store.read(INCIDENTS, segments)).withColumn("needed", F.ceil(F.col("n") / rows_per_file))
-    months = sizes.toArrow()
-    fragmented = {month["month_start"]: month for month in months.to_pylist() if month["files"] > month["needed"]}
-    before = spark.createDataFrame(months, sizes.schema)
+    segments = store.segments(INCIDENTS)
+    before = materialize(_month_sizes(store.read(INCIDENTS, segments)))
+    months = before.collect()
+    total = sum(month.n for month in months)
+    fragmented = {start: n for start, n, files in months if files > files_needed(store.spark, n, total)}
 
     def same_counts(rewritten: DataFrame) -> None:
-        found = dict(count_by(rewritten, "month_start").collect())
-        if found != {start: month["n"] for start, month in fragmented.items()}:
+        if dict(count_by(rewritten, "month_start").collect()) != fragmented:
             raise RuntimeError("compaction changed the number of incidents; the store is left as it was")
 
     if fragmented:
         old = [segment for segment in segments if segment.endswith(tuple(f"={start}" for start in fragmented))]
-        rows = store.read(INCIDENTS, old)
-        # A row's place in its file tells equal incidents apart and stays the same when a task is retried.
-        dealt = rows.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        tasks = sum(month["needed"] for month in fragmented.values())
-        merged = (
-            dealt.join(broadcast_if_small(before.select("month_start", "needed")), "month_start")
-            .repartition(tasks, "month_start", F.pmod("lot", "needed"))
-            .select(rows.columns)
-        )
+        merged = deal_by_month(store.read(INCIDENTS, old), fragmented, total)
         store.commit(Write(INCIDENTS, merged, replaces=old), verify=same_counts)
     after = _month_sizes(store.read(INCIDENTS)).select("month_start", F.col("files").alias("files_after"))
     return before.select("month_start", F.col("files").alias("files_before")).join(after, "month_start")
@@ -75,7 +65,7 @@ def run_compact_incident_store(
     between = [(entered >= start) & (entered < end) for start, end in zip(ends, ends[1:])]
     periods = [entries.where(period) for period in (entered < ends[0], *between, entered >= ends[-1])]
     appends = [filter_dated(scan_incidents(spark, source)), *periods]
-    side_by_side(spark, [lambda rows=rows: append_fact(rows, store) for rows in appends])
+    side_by_side(spark, [partial(append_fact, rows, store) for rows in appends])
 
     files = compact_incident_store(store)
     contents = (

@@ -90,7 +90,8 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date | str = DEFAULT_
         return future.assign(forecast=np.exp(terms[~past] @ effects))
 
     # Days more than ten half-lives old would have no weight.
-    oldest, last_day = first_day - timedelta(10 * VOLUME_HALF_LIFE_YEARS * DAYS_PER_YEAR), first_day + timedelta(days - 1)
+    oldest = first_day - timedelta(10 * VOLUME_HALF_LIFE_YEARS * DAYS_PER_YEAR)
+    last_day = first_day + timedelta(days - 1)
     recorded = count_by_day_and_borough(incidents).where(F.col("date").between(oldest, last_day))
     horizon = _borough_days(incidents.sparkSession, first_day, days).withColumn("n", F.lit(0))
     series = count_by(recorded.unionByName(horizon).repartition("borough"), "date", "borough").groupBy("borough")
@@ -131,7 +132,7 @@ def nowcast_late_entries(entries: DataFrame, today: date | str = DEFAULT_CUTOFF,
     Settled days teach what share of a borough's entries is in after so many days, and how busy each
     weekday and the first of a month are. The recent days give the borough's level. What is still to come
     is added to what is known, as in the Cape Cod method of claims reserving.
-    Returns `date, borough, n_known, n_final, estimate`; `n_final` is there to judge the estimate by.
+    Returns `date, borough, n_known, n_final, estimate`; `n_final` is the count that came in the end.
     """
     today, days = check_day(today), check_positive("days", days)
     known, entered = F.col("known"), F.col("entered_at")

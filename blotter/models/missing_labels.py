@@ -50,7 +50,7 @@ def _split(
 
 def _evidence(training: DataFrame, *keys: str) -> DataFrame:
     """Per `keys`: the struct `evidence` of the incidents' `total` and their `counts` by label."""
-    counts = F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts")
+    counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "n")))).alias("counts")
     evidence = F.struct(F.sum("n").alias("total"), counts)
     return count_by(training, *keys, "label").groupBy(*keys).agg(evidence.alias("evidence"))
 
@@ -75,7 +75,7 @@ def _enclosing_squares(cells: DataFrame) -> DataFrame:
 
 
 def _with_place_shares(scored: DataFrame, training: DataFrame, city: Column, smoothing: float) -> DataFrame:
-    """Add the maps `city_shares` and `place_shares`. The work is done once per finest square."""
+    """Add the map `place_shares`, with the labels of `city`. The work is done once per finest square."""
 
     def descend(shares: Column, square: Column) -> Column:
         return F.transform_values(shares, lambda label, share: _corrected(label, share, square.evidence, smoothing))
@@ -89,15 +89,14 @@ def _with_place_shares(scored: DataFrame, training: DataFrame, city: Column, smo
         .groupBy(*CELL)
         .agg(F.collect_list(F.struct("level", "evidence")).alias("squares"))
         .withColumn("city_shares", city)
-        .select(*CELL, "city_shares", F.aggregate(largest_first, "city_shares", descend).alias("place_shares"))
+        .select(*CELL, F.aggregate(largest_first, "city_shares", descend).alias("place_shares"))
     )
     return scored.join(cells, CELL)
 
 
 def _likeliest(scores: Column) -> Column:
-    """The key of a map's highest value, the smallest on a tie."""
-    best_first = F.transform(F.map_entries(scores), lambda entry: F.struct(-entry.value, entry.key.alias("label")))
-    return F.array_min(best_first).label
+    """The label with the highest of `scores`, which are in the order of the labels; the smallest on a tie."""
+    return F.get(F.map_keys("place_shares"), (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
 
 
 def predict_missing_borough(incidents: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
@@ -109,7 +108,7 @@ def predict_missing_borough(incidents: DataFrame, cutoff: date | str = DEFAULT_C
     training, scored = _split(incidents, borough, is_borough(borough), cutoff, "coord_x", "coord_y")
     labels = incidents.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(BOROUGHS))))
     placed = _with_place_shares(scored, training, _city_shares(training, labels), BOROUGH_SMOOTHING)
-    return placed.select(*scored.columns, _likeliest(F.col("place_shares")).alias("predicted_borough"))
+    return placed.select(*scored.columns, _likeliest(F.map_values("place_shares")).alias("predicted_borough"))
 
 
 def predict_missing_jurisdiction(
@@ -121,19 +120,22 @@ def predict_missing_jurisdiction(
     Returns `coord_x, coord_y, crime_description_id, n, n_missing, predicted_id`.
     """
 
-    def with_offence(label: Column, place_share: Column) -> Column:
-        city_share = F.col("city_shares")[label]
-        return place_share * _corrected(label, city_share, F.col("evidence"), JURISDICTION_SMOOTHING) / city_share
+    def lift(label: Column, city_share: Column) -> Column:
+        return _corrected(label, city_share, F.col("evidence"), JURISDICTION_SMOOTHING) / city_share
 
     marked, offence = mark_known_jurisdiction(incidents, jurisdictions), "crime_description_id"
     training, scored = _split(
         marked, F.col("jurisdiction_id"), F.col("known_jurisdiction"), cutoff, "coord_x", "coord_y", offence
     )
     city = _city_shares(training, jurisdictions.select("id"))
+    lifts = _evidence(training, offence).withColumn("city_shares", city)
+    lifts = lifts.select(offence, F.map_values(F.transform_values("city_shares", lift)).alias("lifts"))
+    by_place = F.map_values("place_shares")
     return (
         _with_place_shares(scored, training, city, JURISDICTION_SMOOTHING)
-        .join(_evidence(training, offence), offence, "left")
-        .select(*scored.columns, _likeliest(F.transform_values("place_shares", with_offence)).alias("predicted_id"))
+        .join(lifts, offence, "left")
+        .withColumn("scores", F.coalesce(F.zip_with(by_place, "lifts", lambda share, lift: share * lift), by_place))
+        .select(*scored.columns, _likeliest(F.col("scores")).alias("predicted_id"))
     )
 
 

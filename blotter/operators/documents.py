@@ -1,5 +1,7 @@
 """Operators between daily documents and flat rows, in both directions."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     return records.select(*carried, (F.col("index") + 1).alias("position"), "record.*")
 
 
+def with_empty_days(counts: DataFrame, days: list[date]) -> DataFrame:
+    """Add a row with `n` 0 and no labels for each of `days`, so that grouping by date loses none of them."""
+    dates = F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
+    calendar = counts.sparkSession.range(1, numPartitions=1).select(F.explode(dates).alias("date"), F.lit(0).alias("n"))
+    return counts.unionByName(calendar, allowMissingColumns=True)
+
+
 def pieces_per_block(limit: int) -> int:
     return max(1, INCIDENTS_PER_BLOCK // limit)
 
@@ -47,21 +56,19 @@ def _cut(runs: DataFrame, size: int, name: str) -> DataFrame:
 def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIECE) -> DataFrame:
     """Gather each day's labelled incidents, in borough order, into numbered pieces of `limit` incidents.
 
-    Every one of `days` gets a piece, an empty one if need be. Equal incidents travel as one run with
+    Every one of `days` gets a piece, an empty one if need be. Equal incidents travel as runs with
     their number `n`, so the sort and the shuffles stay small however large a day is.
     Returns `date, piece, n_pieces, n_incidents, runs`.
     """
     days, limit = check_days(days), check_positive("limit", limit)
     spark = report.sparkSession
     labels = (writable(F.col(field)).alias(field) for field in RECORD_FIELDS)
-    calendar = spark.range(1, numPartitions=1).select(
-        F.explode(F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")).alias("date"), F.lit(0).alias("n")
-    )
-    runs = count_by(with_parsed_date(filter_day(report, days)), "date", *labels)
-    day = Window.partitionBy("date").orderBy(*RECORD_FIELDS)
+    counted = report if "n" in report.columns else count_by(report, "date", *RECORD_FIELDS)
+    runs = with_parsed_date(filter_day(counted, days)).select("date", *labels, "n")
+    day = Window.partitionBy("date").orderBy(*RECORD_FIELDS, "n").rowsBetween(Window.unboundedPreceding, 0)
     day_total = F.sum("n").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     placed = (
-        runs.unionByName(calendar, allowMissingColumns=True)
+        with_empty_days(runs, days)
         .withColumns({"end": F.sum("n").over(day), "n_pieces": quotient(day_total - 1, limit) + 1})
         .withColumn("start", F.col("end") - F.col("n"))
     )

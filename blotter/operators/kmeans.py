@@ -59,7 +59,8 @@ def _starting_centres(points: DataFrame, dimensions: int, k: int, seed: int) ->
     variance = F.greatest(F.col("square") - sum(value * value for value in mean), F.lit(1e-12))
     importance = F.col("weight") * (variance + sum((value - middle) ** 2 for value, middle in zip(vector, mean)))
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.columns), 11) + 1) / 2**53
-    ranked = points.join(moments, "group").withColumn("importance", importance)
+    # One row a group. Joined by a shuffle instead, it would gather each group's points in one task.
+    ranked = points.join(F.broadcast(moments), "group").withColumn("importance", importance)
     ranked = ranked.select("group", "vector", "weight", "importance", (F.col("importance") / luck).alias("priority"))
 
     def best_start(summary: pa.Table) -> pa.Table:

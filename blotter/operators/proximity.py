@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.arguments import check_positive
-from blotter.functions.places import cell_of
+from blotter.functions.places import cell_of, packed
 from blotter.operators.aggregates import count_by
-from blotter.operators.projections import with_cell
 
 # Neighbours are joined in blocks of this many squares a side, and of this many days.
 BLOCK_SQUARES = 6
 BLOCK_DAYS = 24
 
 # Below this many points, finding a patch's outline costs more than it saves.
-MIN_POINTS_TO_OUTLINE = 16
+MIN_POINTS_TO_OUTLINE = 256
 
 
 def _line_ends(points: Column, line: str, along: str) -> Column:
@@ -32,12 +31,11 @@ def _line_ends(points: Column, line: str, along: str) -> Column:
             before, after = F.get(ordered, place - 1)[line], F.get(ordered, place + 1)[line]
             return ~(before.eqNullSafe(point[line]) & after.eqNullSafe(point[line]))
 
-        return F.filter(ordered, is_end)
+        return F.filter(ordered, is_end).point
 
-    ordered = F.sort_array(F.arrays_zip(points[line].alias(line), points[along].alias(along)))
+    ordered = F.sort_array(F.arrays_zip(points[line].alias(line), points[along].alias(along), points.alias("point")))
     # Passing the sorted array as a lambda's argument has it sorted once and not once per point.
-    kept = F.transform(F.array(ordered), ends)[0]
-    return F.transform(kept, lambda point: F.struct(point.x.alias("x"), point.y.alias("y")))
+    return F.transform(F.array(ordered), ends)[0]
 
 
 @dataclass(frozen=True)
@@ -59,71 +57,79 @@ class Neighbourhood:
 
     def square_history(self) -> WindowSpec:
         """A window over one square's patches, of which there is one a day at most."""
-        return Window.partitionBy(self.key, "cell_x", "cell_y").orderBy("day")
+        return Window.partitionBy("square", self.key).orderBy("day")
 
     def patches(self, incidents: DataFrame) -> DataFrame:
         """Group located, dated incidents into patches.
 
         `points` holds each distinct place once with its count, so `side` squared at most. `follows` says
-        that the same square has an earlier patch within reach. Returns the key, `cell_x, cell_y, day`,
-        `n, points, follows` and the bounding box `min_x, max_x, min_y, max_y`.
+        that the same square has an earlier patch within reach. Returns `square`, the key, `day, n, points`,
+        `follows` and the bounding box `min_x, max_x, min_y, max_y`.
         """
         places = count_by(incidents, self.key, "coord_x", "coord_y", F.unix_date("date").alias("day"))
-        x, y = F.col("coord_x").cast("bigint").alias("x"), F.col("coord_y").cast("bigint").alias("y")
+        x, y = F.col("coord_x").alias("x"), F.col("coord_y").alias("y")
         previous_day = F.lag("day").over(self.square_history())
         return (
-            with_cell(places, self.side)
-            .groupBy(self.key, "cell_x", "cell_y", "day")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sort_array(F.collect_list(F.struct(x, y, "n"))).alias("points"),
-                *(F.min(x).alias("min_x"), F.max(x).alias("max_x"), F.min(y).alias("min_y"), F.max(y).alias("max_y")),
-            )
+            places.groupBy(packed(cell_of(x, self.side), cell_of(y, self.side)).alias("square"), self.key, "day")
+            .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct(x, y, "n"))).alias("points"))
             .withColumn("follows", F.coalesce(F.col("day") - previous_day <= self.days, F.lit(False)))
+            .withColumns({f"min_{axis}": F.array_min(f"points.{axis}").cast("bigint") for axis in "xy"})
+            .withColumns({f"max_{axis}": F.array_max(f"points.{axis}").cast("bigint") for axis in "xy"})
         )
 
-    def candidates(self, later: DataFrame, earlier: DataFrame, min_gap: int) -> DataFrame:
+    def points_with_neighbours(self, later: DataFrame, earlier: DataFrame, min_gap: int) -> DataFrame:
+        """The points of `later` patches with a neighbour in an `earlier` one: the key, `day, x, y, n`."""
+        near = F.inline(F.filter("later.points", self._near_earlier))
+        return self._candidates(later, earlier, min_gap).select(self.key, "later.day", near).distinct()
+
+    def links(self, patches: DataFrame, name: str) -> DataFrame:
+        """The values of the column `name` of two patches in different squares that hold neighbours."""
+        # As a generator and not a filter, the test stays out of the join, which can then be compiled.
+        other = F.explode(F.when(F.exists("later.points", self._near_earlier), F.array(f"earlier.{name}")))
+        return self._candidates(patches, patches, 0).select(f"later.{name}", other.alias("other"))
+
+    def _candidates(self, later: DataFrame, earlier: DataFrame, min_gap: int) -> DataFrame:
         """Pairs of patches, aliased `later` and `earlier`, in different squares whose boxes are within reach.
 
-        `later` is dated `min_gap` to `days` days after `earlier`. Of its points, `earlier` brings only its
-        `outline`, which holds the nearest point to any place outside its square.
+        `later` is dated `min_gap` to `days` days after `earlier`. A dense `earlier` brings only its outline,
+        which holds the nearest point to any place outside its square.
         """
         block, points = self.side * BLOCK_SQUARES, F.col("points")
 
         def blocks(low: Column, high: Column, size: int) -> Column:
             return F.explode(F.sequence(cell_of(low, size), cell_of(high, size)))
 
-        def difference(of_later: str, of_earlier: str) -> Column:
-            return F.col(f"later.{of_later}") - F.col(f"earlier.{of_earlier}")
-
-        def box_gap(low: str, high: str) -> Column:
-            return F.greatest(difference(low, high), -difference(high, low), F.lit(0))
-
-        outline = F.array_union(_line_ends(points, "x", "y"), _line_ends(points, "y", "x"))
-        whole = F.arrays_zip(points.x.alias("x"), points.y.alias("y"))
+        outline = F.concat(_line_ends(points, "x", "y"), _line_ends(points, "y", "x"))
         reaching = (
-            earlier.withColumn("outline", F.when(F.size(points) >= MIN_POINTS_TO_OUTLINE, outline).otherwise(whole))
-            .drop("points")
+            earlier.withColumn("points", F.when(F.size(points) >= MIN_POINTS_TO_OUTLINE, outline).otherwise(points))
             .withColumn("block_x", blocks(F.col("min_x") - self.radius, F.col("max_x") + self.radius, block))
             .withColumn("block_y", blocks(F.col("min_y") - self.radius, F.col("max_y") + self.radius, block))
-            .withColumn("block_day", blocks(F.col("day") + min_gap, F.col("day") + self.days, BLOCK_DAYS))
+            .withColumn("period", blocks(F.col("day") + min_gap, F.col("day") + self.days, BLOCK_DAYS))
+            .withColumn("block", packed(F.col("block_x"), F.col("block_y")))
         )
-        home = (
-            later.withColumn("block_x", cell_of("min_x", block))
-            .withColumn("block_y", cell_of("min_y", block))
-            .withColumn("block_day", cell_of("day", BLOCK_DAYS))
+        home = later.withColumns(
+            {"block": packed(cell_of("min_x", block), cell_of("min_y", block)), "period": cell_of("day", BLOCK_DAYS)}
         )
         return (
             home.alias("later")
-            .join(reaching.alias("earlier"), [self.key, "block_x", "block_y", "block_day"])
-            .where(difference("day", "day").between(min_gap, self.days))
-            .where((difference("cell_x", "cell_x") != 0) | (difference("cell_y", "cell_y") != 0))
-            .where(self._within_radius(box_gap("min_x", "max_x"), box_gap("min_y", "max_y")))
+            .join(reaching.alias("earlier"), ["block", "period", self.key])
+            .where((F.col("later.day") - F.col("earlier.day")).between(min_gap, self.days))
+            .where(F.col("later.square") != F.col("earlier.square"))
+            .where(self._reaches_earlier(*(F.col(f"later.{edge}") for edge in ("min_x", "max_x", "min_y", "max_y"))))
         )
 
-    def near_earlier(self, point: Column) -> Column:
-        """For a pair of `candidates`: whether a point of `later` is within the radius of one of `earlier`."""
-        return F.exists("earlier.outline", lambda other: self._within_radius(point.x - other.x, point.y - other.y))
+    def _near_earlier(self, point: Column) -> Column:
+        """For a pair of candidates: whether a point of `later` is within the radius of one of `earlier`."""
+        to_a_point = F.exists("earlier.points", lambda other: self._within_radius(point.x - other.x, point.y - other.y))
+        return self._reaches_earlier(point.x, point.x, point.y, point.y) & to_a_point
+
+    def _reaches_earlier(self, min_x: Column, max_x: Column, min_y: Column, max_y: Column) -> Column:
+        """Whether a box comes within the radius of the bounding box of `earlier`."""
+        return self._within_radius(
+            F.greatest(min_x - F.col("earlier.max_x"), F.col("earlier.min_x") - max_x, F.lit(0)),
+            F.greatest(min_y - F.col("earlier.max_y"), F.col("earlier.min_y") - max_y, F.lit(0)),
+        )
 
     def _within_radius(self, dx: Column, dy: Column) -> Column:
+        dx, dy = dx.cast("bigint"), dy.cast("bigint")
         return dx * dx + dy * dy <= self.radius**2

@@ -5,7 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.domain import BOROUGHS
 from blotter.functions.dates import month_start
+from blotter.functions.places import packed, unpacked
 from blotter.ingest.entries import accepted_entries
 from blotter.operators.filters import filter_dated, filter_five_boroughs, filter_located
 from blotter.sources.tables import Source, scan_entries, scan_incidents
@@ -18,14 +20,7 @@ MERGE_GROUPS = 256
 
 
 def _address() -> Column:
-    """Both 32-bit coordinates as one 64-bit number."""
-    x, y = F.col("coord_x").cast("bigint"), F.col("coord_y").cast("bigint")
-    return F.shiftleft(x, 32).bitwiseOR(y.bitwiseAND(0xFFFFFFFF))
-
-
-def _coordinates(address: Column) -> list[Column]:
-    x, y = F.shiftright(address, 32), F.shiftright(F.shiftleft(address, 32), 32)
-    return [x.cast("int").alias("coord_x"), y.cast("int").alias("coord_y")]
+    return packed(F.col("coord_x"), F.col("coord_y"))
 
 
 def approx_distinct_locations(incidents: DataFrame) -> DataFrame:
@@ -34,10 +29,19 @@ def approx_distinct_locations(incidents: DataFrame) -> DataFrame:
     The totals are unions of the monthly HyperLogLog sketches, so the incidents are read once.
     Returns `month_start, borough, n, n_locations`; `n` is exact.
     """
+
+    def summary(name: str) -> Column:
+        here = F.col("borough") == name
+        sketch = F.hll_sketch_agg(F.when(here, _address()), DISTINCT_PRECISION_BITS)
+        return F.struct(F.lit(name).alias("borough"), F.count_if(here).alias("n"), sketch.alias("sketch"))
+
+    # Boroughs start as columns: beyond 128 groups, Spark sorts the rows to aggregate sketches.
     return (
         filter_dated(filter_five_boroughs(filter_located(incidents)))
-        .groupBy(month_start("date").alias("month_start"), "borough")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(_address(), DISTINCT_PRECISION_BITS).alias("sketch"))
+        .groupBy(month_start("date").alias("month_start"))
+        .agg(F.array(*map(summary, BOROUGHS)).alias("boroughs"))
+        .select("month_start", F.inline("boroughs"))
+        .where(F.col("n") > 0)
         .cube("month_start", "borough")
         .agg(F.sum("n").alias("n"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_locations"))
     )
@@ -75,13 +79,15 @@ def approx_frequent_locations(incidents: DataFrame, share: float = 0.0005, error
         .select(_address().alias("address"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"))
+        # Without a key, a task that has no sketches would fail to pass on its empty result.
+        .groupBy(F.lit("city"))
         .agg(F.sum("n").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     )
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
+        merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
         .where(F.col("count") / F.col("total") >= share)
-        .select(*_coordinates(F.col("item")), F.col("count").alias("n_estimate"), "total")
+        .select(*unpacked(F.col("item")), "count", "total")
+        .toDF("coord_x", "coord_y", "n_estimate", "total")
     )
 
 

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.dates import month_start
+from blotter.operators.projections import with_parsed_date
 from blotter.runtime import output_folder, side_by_side
 from blotter.schemas import FACT_COLUMNS, STORED_CRIME, Table
+from blotter.sources.layout import deal_by_month
 
 INCIDENTS = STORED_CRIME.name
 
@@ -137,7 +139,8 @@ class Store:
         entry = self._manifest()["tables"].get(table)
         if entry is None:
             raise LookupError(f"the store at {self.root} has no table {table}")
-        return self._load(table, StructType.fromJson(entry["schema"]), entry["segments"] if segments is None else segments)
+        segments = entry["segments"] if segments is None else segments
+        return self._load(table, StructType.fromJson(entry["schema"]), segments)
 
     def _load(self, table: str, schema: StructType, segments: Collection[str]) -> DataFrame:
         folder = f"{self.root}/{table}"
@@ -186,13 +189,13 @@ def _record(manifest: dict, write: Write, new_segments: list[str]) -> None:
 
 def incident_write(incidents: DataFrame, replaces: Collection[str] = ()) -> Write:
     """A write of dated incidents to the incident table. Origin columns that they lack are left null."""
+    incidents = with_parsed_date(incidents)
     columns = (
         (F.col(name) if name in FACT_COLUMNS or name in incidents.columns else F.lit(None)).cast(kind).alias(name)
         for name, kind in STORED_CRIME.columns.items()
     )
     rows = incidents.select(*columns).withColumn("month_start", month_start("date"))
-    # Rebalancing gathers a small month into one file and splits a large one among many tasks.
-    return Write(INCIDENTS, rows.hint("rebalance", "month_start"), replaces)
+    return Write(INCIDENTS, deal_by_month(rows), replaces)
 
 
 def append_fact(incidents: DataFrame, store: Store, batch: Batch | None = None) -> None:

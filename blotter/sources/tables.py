@@ -40,7 +40,8 @@ class Folder:
         """The table as a stream of the files that it has and gains."""
         # A stream takes a folder or a pattern; as a pattern, the table may be a single file too.
         pattern = f"{self.path}/{{{table.name}.{self.format}}}"
-        return spark.readStream.load(pattern, self.format, table.ddl, maxFilesPerTrigger=files_per_batch, **self.options)
+        options = {"maxFilesPerTrigger": files_per_batch, **self.options}
+        return spark.readStream.load(pattern, self.format, table.ddl, **options)
 
     def _location(self, table: Table) -> str:
         return f"{self.path}/{table.name}.{self.format}"

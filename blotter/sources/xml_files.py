@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import quotient
 from blotter.operators.documents import INCIDENTS_PER_PIECE, parse_documents, pieces_per_block, render_documents
 from blotter.operators.projections import with_file_name
-from blotter.runtime import task_count
+from blotter.runtime import estimated_bytes, task_count
 
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# By itself Spark gives a task 32 small files, which is too little work to pay for starting it.
+FILES_PER_TASK = 2000
+BYTES_PER_TASK = 64 << 20
+
 Paths = str | PathLike | list[str]
 
 
@@ -31,9 +35,10 @@ def scan_xml_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every file in or under `paths`, as `file_id, path, content`."""
     paths = [str(path) for path in paths] if isinstance(paths, list) else str(paths)
     scan = spark.read.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    files = scan.select(_canonical(F.col("_metadata.file_path")), "content")
-    # A scan passes over files of no length, which are failed deliveries. Its listing still has them.
     names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    tasks = max(task_count(spark), names.size() // FILES_PER_TASK, estimated_bytes(scan) // BYTES_PER_TASK)
+    files = scan.select(_canonical(F.col("_metadata.file_path")), "content").coalesce(tasks)
+    # A scan passes over files of no length, which are failed deliveries. Its listing still has them.
     listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     empty = DataFrame(listing.toDF(), spark).select(_canonical(F.col("value"))).join(files, "path", "left_anti")
     return _as_deliveries(files.unionByName(empty, allowMissingColumns=True))
@@ -58,12 +63,12 @@ def write_daily_xml(pieces: DataFrame, path: str, standalone: bool = False) -> N
     files, in the order of their names, make up the document. With `standalone`, every piece is a
     file and a whole document instead.
     """
-    block = quotient(F.col("piece") - 1, pieces_per_block(INCIDENTS_PER_PIECE))
-    ordered = (
-        with_file_name(pieces)
-        .repartitionByRange(task_count(pieces.sparkSession), "file_name", block)
-        .sortWithinPartitions("file_name", "piece")
-    )
+    tasks, size = task_count(pieces.sparkSession), pieces_per_block(INCIDENTS_PER_PIECE)
+    block, blocks = quotient(F.col("piece") - 1, size), quotient(F.col("n_pieces") - 1, size) + 1
+    # Files are named after their task, so a day's blocks go to a run of consecutive tasks.
+    run = F.least(blocks, F.lit(tasks))
+    task = F.pmod(F.unix_date("date"), tasks - run + 1) + quotient(block * run, blocks)
+    ordered = with_file_name(pieces).repartitionById(tasks, task.cast("int")).sortWithinPartitions("file_name", "piece")
     (
         render_documents(ordered, standalone)
         .select("file_name", "content")

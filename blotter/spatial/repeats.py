@@ -53,14 +53,9 @@ def near_repeat_rates(incidents: DataFrame, descriptions: DataFrame, radius: int
     patches = materialize(nearby.patches(filter_dated(join_categories(filter_located(incidents), descriptions))))
     own_square = patches.select("description", "n", F.when(F.col("follows"), F.col("n")).otherwise(0).alias("n_near"))
     # The denser the incidents, the fewer patches are left to look beyond their own square.
-    beyond = (
-        nearby.candidates(patches.where(~F.col("follows")), patches, min_gap=1)
-        .select("description", "later.day", F.inline(F.filter("later.points", nearby.near_earlier)))
-        .distinct()
-        .select("description", F.lit(0), "n")
-    )
+    beyond = nearby.points_with_neighbours(patches.where(~F.col("follows")), patches, min_gap=1)
     return (
-        own_square.union(beyond)
+        own_square.union(beyond.select("description", F.lit(0), "n"))
         .groupBy("description")
         .agg(F.sum("n").alias("n"), F.sum("n_near").alias("n_near"))
         .withColumn("rate", F.col("n_near") / F.col("n"))
@@ -79,25 +74,18 @@ def incident_series(
     nearby = Neighbourhood(_OFFENCE, radius, days)
     known = filter_dated(join_descriptions(filter_located(incidents), descriptions, "left_semi"))
     began = F.max(F.when(~F.col("follows"), F.col("day"))).over(nearby.square_history())
-    patches = materialize(
-        nearby.patches(known).withColumn("node", F.struct(_OFFENCE, "cell_x", "cell_y", began.alias("began")))
-    )
-    links = (
-        nearby.candidates(patches, patches, min_gap=0)
-        .where(F.exists("later.points", nearby.near_earlier))
-        .select("later.node", F.col("earlier.node").alias("other"))
-    )
+    patches = materialize(nearby.patches(known).withColumn("node", F.struct(_OFFENCE, "square", began.alias("began"))))
     first_point = F.struct("day", F.col("points")[0].x.alias("x"), F.col("points")[0].y.alias("y"))
     return (
-        patches.join(connected_components(links), "node", "left")
+        patches.join(connected_components(nearby.links(patches, "node")), "node", "left")
         .groupBy(_OFFENCE, F.coalesce("root", "node").alias("series"))
         .agg(F.min(first_point).alias("first"), F.collect_set("day").alias("days"), F.sum("n").alias("n"))
         .where(F.size("days") >= min_days)
         .select(
             _OFFENCE,
             F.date_from_unix_date("first.day").alias("first_day"),
-            F.col("first.x").cast("int").alias("first_x"),
-            F.col("first.y").cast("int").alias("first_y"),
+            F.col("first.x").alias("first_x"),
+            F.col("first.y").alias("first_y"),
             F.date_from_unix_date(F.array_max("days")).alias("last_day"),
             F.size("days").cast("bigint").alias("n_days"),
             "n",

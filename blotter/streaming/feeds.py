@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.arguments import check_year
 from blotter.domain import DEFAULT_YEAR
-from blotter.ingest.entries import check_entries, entry_writes
+from blotter.ingest.entries import REJECTED_ENTRIES, check_entries, entry_writes
 from blotter.ingest.xml_import import check_deliveries, import_writes
+from blotter.runtime import broadcast_if_small, cached
 from blotter.schemas import DELIVERIES, ENTRIES, FACT_COLUMNS
-from blotter.sources.store import INCIDENTS, Batch, Store, Write
+from blotter.sources.store import INCIDENTS, Batch, Store
 from blotter.sources.tables import Folder, scan_catalogs
-from blotter.streaming.sink import state_on_disk, write_to_store
+from blotter.streaming.sink import write_to_store
 
 
 def stream_import_daily_xml(
@@ -25,21 +27,38 @@ def stream_import_daily_xml(
 
     `deliveries` is a stream of the delivery table, or of an inbox from `watch_xml_files`.
     """
+    check_year(year)
 
-    def writes(documents: DataFrame, batch: Batch) -> list[Write]:
-        return import_writes(documents, descriptions, jurisdictions, batch)
+    def commit(files: DataFrame, batch: Batch) -> None:
+        with cached(check_deliveries(files, year)) as documents:
+            store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
 
-    return write_to_store(check_deliveries(deliveries, year), store, "delivery_stream", writes, interval=interval)
+    return write_to_store(deliveries, store, "delivery_stream", commit, interval=interval)
+
+
+def _not_yet_stored(submissions: DataFrame, store: Store) -> DataFrame:
+    """The submissions that the store has neither accepted nor refused. Only their range of ids is read."""
+    if not store.has(REJECTED_ENTRIES):
+        return submissions
+    lowest, highest = submissions.agg(F.min("entry_id"), F.max("entry_id")).first()
+    stored = store.read(INCIDENTS).select("entry_id").union(store.read(REJECTED_ENTRIES).select("entry_id"))
+    in_range = stored.where(F.col("entry_id").between(lowest, highest))
+    seen = in_range.join(broadcast_if_small(submissions.select("entry_id")), "entry_id", "left_semi")
+    return submissions.join(seen, "entry_id", "left_anti")
 
 
 def stream_append_entries(entries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Store or refuse each submission once, however much later it is delivered again.
 
-    That takes one key of state for every `entry_id` ever seen, so the state is kept on disk.
+    The store itself is the memory of what has been seen, so the stream has no state that grows. Copies
+    within a batch are merged before the shuffle, so a submission that floods the feed burdens no one task.
     """
-    submissions = check_entries(entries.dropDuplicates(["entry_id"]))
-    with state_on_disk(entries.sparkSession):
-        return write_to_store(submissions, store, "entry_stream", entry_writes, interval=interval)
+
+    def commit(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.distinct()) as submissions, cached(check_entries(_not_yet_stored(submissions, store))) as new:
+            store.commit(*entry_writes(new, batch), batch=batch)
+
+    return write_to_store(entries, store, "entry_stream", commit, interval=interval)
 
 
 def run_stream_import_daily_xml(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from blotter.operators.projections import with_parsed_date, with_stddev
 from blotter.schemas import CRIME, ENTRIES
 from blotter.sources.store import Batch, Store, Write, upserted
 from blotter.sources.tables import Folder, scan_incidents
-from blotter.streaming.sink import write_to_store
+from blotter.streaming.sink import write_counts_to_store
 
 VOLUME_THRESHOLDS = "volume_thresholds"
 VOLUME_ALERTS = "volume_alerts"
@@ -52,7 +52,7 @@ def stream_volume_alerts(
             store.replacement(DAYS_OVER_THRESHOLD, upserted(store, DAYS_OVER_THRESHOLD, over, keys)),
         ]
 
-    return write_to_store(count_by(watched, *keys), store, VOLUME_ALERTS, writes, "update", interval)
+    return write_counts_to_store(count_by(watched, *keys), store, VOLUME_ALERTS, writes, "update", interval)
 
 
 def stream_entry_reject_rates(
@@ -78,7 +78,7 @@ def stream_entry_reject_rates(
     def writes(changed: DataFrame, _: Batch) -> list[Write]:
         return [store.replacement(ENTRY_REJECT_RATES, upserted(store, ENTRY_REJECT_RATES, changed, ["window_start"]))]
 
-    return write_to_store(rates, store, ENTRY_REJECT_RATES, writes, "update", interval)
+    return write_counts_to_store(rates, store, ENTRY_REJECT_RATES, writes, "update", interval)
 
 
 def run_stream_volume_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

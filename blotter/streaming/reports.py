@@ -19,7 +19,7 @@ from blotter.reports.standard import borough_shares, hotspot_of_counts
 from blotter.schemas import CRIME, DELIVERIES, ENTRIES
 from blotter.sources.store import Batch, Store, Write, upserted
 from blotter.sources.tables import Folder, scan_descriptions
-from blotter.streaming.sink import write_to_store
+from blotter.streaming.sink import write_counts_to_store
 
 LIVE_CATEGORY_COUNTS = "live_daily_category_counts"
 LIVE_BOROUGH_SHARE = "live_monthly_borough_share"
@@ -52,7 +52,7 @@ def stream_daily_category_counts(
     def writes(changed: DataFrame, _: Batch) -> list[Write]:
         return [store.replacement(LIVE_CATEGORY_COUNTS, upserted(store, LIVE_CATEGORY_COUNTS, changed, keys))]
 
-    return write_to_store(counts, store, LIVE_CATEGORY_COUNTS, writes, "update", interval)
+    return write_counts_to_store(counts, store, LIVE_CATEGORY_COUNTS, writes, "update", interval)
 
 
 def stream_monthly_borough_share(
@@ -65,7 +65,7 @@ def stream_monthly_borough_share(
     def writes(all_counts: DataFrame, _: Batch) -> list[Write]:
         return [store.replacement(LIVE_BOROUGH_SHARE, borough_shares(all_counts))]
 
-    return write_to_store(counts, store, LIVE_BOROUGH_SHARE, writes, "complete", interval)
+    return write_counts_to_store(counts, store, LIVE_BOROUGH_SHARE, writes, "complete", interval)
 
 
 def stream_hotspot_report(
@@ -77,7 +77,7 @@ def stream_hotspot_report(
         return [store.replacement(LIVE_HOTSPOT, hotspot_of_counts(all_counts, descriptions, k))]
 
     counts = count_by(incidents, "borough", "crime_description_id")
-    return write_to_store(counts, store, LIVE_HOTSPOT, writes, "complete", interval)
+    return write_counts_to_store(counts, store, LIVE_HOTSPOT, writes, "complete", interval)
 
 
 def run_stream_daily_category_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

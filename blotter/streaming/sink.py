@@ -1,50 +1,52 @@
-"""Committing a stream's batches to a store, each exactly once."""
+"""Committing a stream's batches to a store, each exactly once.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+A batch's writes are committed together with its number. After a stop, Spark hands over its last batch
+again, and the store knows whether it has that one.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.runtime import cached
 from blotter.sources.store import Batch, Store, Write
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def write_to_store(
     stream: DataFrame,
     store: Store,
     name: str,
-    writes: Callable[[DataFrame, Batch], list[Write]],
+    commit: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that commits the `writes` of each batch together with the batch's number.
+    """Start a query that calls `commit` with the rows and the identity of each batch."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", store.stream_checkpoint(name))
+        .foreachBatch(lambda rows, number: commit(rows, Batch(name, number)))
+        .trigger(**trigger)
+        .start()
+    )
 
-    After a stop, Spark hands over its last batch again; the store knows whether it has that one.
-    """
 
-    def commit(rows: DataFrame, number: int) -> None:
-        batch = Batch(name, number)
+def write_counts_to_store(
+    counts: DataFrame,
+    store: Store,
+    name: str,
+    writes: Callable[[DataFrame, Batch], list[Write]],
+    output_mode: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start a query that commits the `writes` that follow from each batch of a streaming aggregate."""
+
+    def commit(rows: DataFrame, batch: Batch) -> None:
         # A stateful stream's own session has adaptive execution off. The union moves the rows to the store's.
         rows = store.spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
         # Even a batch that the store has already must be computed in full, or the stream's state is not saved.
         with cached(rows):
             store.commit(*writes(rows, batch), batch=batch)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", store.stream_checkpoint(name))
-    return writer.foreachBatch(commit).trigger(**trigger).start()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, for state that outgrows the heap."""
-    before = spark.conf.get(_STATE_PROVIDER)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_PROVIDER, before)
+    return write_to_store(counts, store, name, commit, output_mode, interval)

@@ -40,7 +40,7 @@ def _text(node) -> str:
 
 
 def _fields(node, tags: tuple[str, ...], positional: bool) -> tuple:
-    found = [_elements(node)[place : place + 1] if positional else _elements(node, tag) for place, tag in enumerate(tags)]
+    found = [_elements(node)[place:] if positional else _elements(node, tag) for place, tag in enumerate(tags)]
     return tuple(_text(matches[0]) if matches else None for matches in found)
 
 
@@ -58,7 +58,8 @@ def _read(delivery: SimpleNamespace, positional: bool) -> SimpleNamespace:
     file.reason = None if file.date else "bad_date" if headers else "no_header"
     if file.date:
         early = sum(node.tagName == "crime" for node in children[: children.index(headers[0])]) if positional else 0
-        file.kept = [(place, labels) for place, labels in enumerate(file.records, 1) if None not in labels and place > early]
+        in_time = list(enumerate(file.records, 1))[early:]
+        file.kept = [(place, labels) for place, labels in in_time if None not in labels]
     return file
 
 
@@ -79,6 +80,10 @@ def jurisdiction_id(tables: TableSet, name: str | None) -> int:
     return min((row.id for row in tables.rows("jurisdiction") if row.name == name and name is not None), default=-1)
 
 
+def _ids(tables: TableSet, labels: tuple) -> tuple[int, int]:
+    return offence_id(tables, *labels[1:3]), jurisdiction_id(tables, labels[3])
+
+
 @cache
 def imported(tables: TableSet, positional: bool = False) -> list[SimpleNamespace]:
     """Each imported record with its `file`, `position` and `labels`, and the six columns of its `fact`."""
@@ -87,7 +92,7 @@ def imported(tables: TableSet, positional: bool = False) -> list[SimpleNamespace
             file=file,
             position=position,
             labels=labels,
-            fact=(file.date, labels[0], 980061, 200006, offence_id(tables, *labels[1:3]), jurisdiction_id(tables, labels[3])),
+            fact=(file.date, labels[0], 980061, 200006, *_ids(tables, labels)),
         )
         for file in files(tables, positional)
         for position, labels in file.kept
@@ -126,5 +131,6 @@ def stored_facts(tables: TableSet) -> list[tuple]:
 @cache
 def located(tables: TableSet) -> list[SimpleNamespace]:
     """The incidents with a true `place`, and with their valid `day` or None."""
-    placed = (SimpleNamespace(**vars(row), day=day(row.date), place=(row.coord_x, row.coord_y)) for row in tables.rows("crime"))
+    incidents = tables.rows("crime")
+    placed = (SimpleNamespace(**vars(row), day=day(row.date), place=(row.coord_x, row.coord_y)) for row in incidents)
     return [row for row in placed if None not in row.place and row.place not in ((123, 456), (980061, 200006))]

@@ -33,6 +33,9 @@ class TableSet:
     def _rows(self, table: str) -> list[SimpleNamespace]:
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()]
 
+    def tuples(self, table: str) -> list[tuple]:
+        return [tuple(vars(row).values()) for row in self.rows(table)]
+
     def sql(self, query: str) -> pa.Table:
         with duckdb.connect() as database:
             for table in INPUT_TABLES:

@@ -120,7 +120,7 @@ _FINE_IDS = ["1", "7", "45", "46", " 43 ", "+1", "-1", "0000000000000000000003",
 ODD_DOCUMENTS = [
     None,
     "",
-    "﻿",
+    "\N{BYTE ORDER MARK}",
     "not a document",
     document(header(15, 1), BURGLARY)[:-5],
     document(header(15, 1), BURGLARY) + "trailing words",
@@ -134,12 +134,13 @@ ODD_DOCUMENTS = [
     document("<date/>", BURGLARY),
     document("<date>15/01</date>", BURGLARY),
     *(document(header(*day), BURGLARY) for day in [(30, 2), ("", 1), (" 5", 1), ("005", 1), ("５", 1), ("1/2", "")]),
-    "﻿" + document(header("05", "06")).replace("\n", "\r\n"),
+    "\N{BYTE ORDER MARK}" + document(header("05", "06")).replace("\n", "\r\n"),
     document("<date><mois>06</mois><jour>05</jour></date>", BURGLARY),
     document("<date><mois>25</mois><jour>05</jour></date>", BURGLARY),
     document("<date><day>7</day><month>8</month><jour>9</jour></date>", BURGLARY),
     document(BURGLARY, header(29, 2), PICKPOCKET, header(1, 3), BURGLARY, root="crime"),
-    document(header(31, 12), "<crime/>", "<crime>words</crime>", f"<old>{BURGLARY}</old>", f"<!--{BURGLARY}-->", BURGLARY),
+    document(header(31, 12), "<crime/>", "<crime>words</crime>", BURGLARY),
+    document(header(30, 12), f"<old>{BURGLARY}</old>", f"<!--{BURGLARY}-->", BURGLARY),
     document(header(1, 1), record("BRONX", "ROBBERY", "SHARED", "CITY POLICE", tags=("a", "b", "c", "d"))),
     document(header(1, 1), record("CITY POLICE", "SHARED", "ROBBERY", "BRONX", tags=TAGS[::-1])),
     document(header(2, 1), BURGLARY.replace("</crime>", "<borough>SECOND</borough><note/></crime>")),

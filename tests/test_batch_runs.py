@@ -46,7 +46,8 @@ def test_the_command_line_runs_single_jobs_on_one_store(small_city, store, tmp_p
 def test_each_answered_request_leads_to_its_rows(spark, small_city, store):
     asked = [("4", "5/6"), ("4.", "05/06"), ("4", "7/4"), ("2", "1/15"), ("5", "%"), ("9", None), ("x", None)]
     requests = frame(spark, REQUESTS, [(number, datetime(2013, 1, 1), *pair) for number, pair in enumerate(asked)])
-    outcomes = answer_report_requests(requests, scan_incidents(spark, small_city), *scan_catalogs(spark, small_city), store)
+    incidents, catalogs = scan_incidents(spark, small_city), scan_catalogs(spark, small_city)
+    outcomes = answer_report_requests(requests, incidents, *catalogs, store)
     assert sorted(rows(outcomes.drop("month"))) == [
         (0, 4, "done", 2, "daily_category_counts", date(2012, 5, 6)),
         (1, 4, "done", 2, "daily_category_counts", date(2012, 5, 6)),

@@ -93,7 +93,8 @@ def test_split_documents_are_whole_and_together_hold_the_day(incidents, catalogs
     texts = store.read(daily_xml.SPLIT_DOCUMENTS).where(F.month("date") == 1).orderBy("piece").select("content")
     parsed = [ElementTree.fromstring(text) for (text,) in rows(texts)]
     assert [root.findtext("date/jour") for root in parsed] == ["15"] * 3
-    assert [labels for root in parsed for labels in records_of(root)] == records_of(exported_document(export, JANUARY_15))
+    whole_day = records_of(exported_document(export, JANUARY_15))
+    assert [labels for root in parsed for labels in records_of(root)] == whole_day
 
 
 @pytest.mark.parametrize(

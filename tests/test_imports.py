@@ -114,7 +114,8 @@ def test_the_latest_readable_version_wins_in_any_order(spark, catalogs, loaded,
 def test_extending_the_catalog_updates_incidents_once(spark, catalogs, loaded):
     arson, rare = record("BRONX", "ARSON", "", "ELVES"), record("BRONX", "RARE", "", "ELVES")
     contents = [document(header(1, month), arson, BURGLARY, *[rare] * 3 * (month < 3)) for month in (1, 2, 3)]
-    import_deliveries(frame(spark, DELIVERIES, [delivery(*numbered) for numbered in enumerate(contents)]), *catalogs, loaded)
+    files = frame(spark, DELIVERIES, [delivery(*numbered) for numbered in enumerate(contents)])
+    import_deliveries(files, *catalogs, loaded)
     assert rows(extend_offence_catalog(loaded)) == [(51, "ARSON", "", 3)]
     assert rows(extend_offence_catalog(loaded)) == []
     assert_rows(scan_descriptions(spark, loaded), [*SMALL_CITY["crime_description"], (51, "ARSON", "")])

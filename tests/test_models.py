@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -51,7 +52,8 @@ def test_patrol_centres_with_few_addresses_or_a_far_one(spark):
     few = [(None, "BRONX", x, -x, 1, 1) for x in (7, 7, 7, 1_000_001, 30)]
     many = [(None, "QUEENS", x, y, 1, 1) for x in range(60) for y in range(60)] + [(None, "QUEENS", 10**9, 0, 1, 1)]
     centres = sorted(rows(clusters.patrol_centres(frame(spark, CRIME, few + many))))
-    assert centres[:3] == [("BRONX", 1, 7, -7, 3, 0), ("BRONX", 2, 30, -30, 1, 0), ("BRONX", 3, 1_000_001, -1_000_001, 1, 0)]
+    assert centres[:2] == [("BRONX", 1, 7, -7, 3, 0), ("BRONX", 2, 30, -30, 1, 0)]
+    assert centres[2] == ("BRONX", 3, 1_000_001, -1_000_001, 1, 0)
     assert len(centres) == 11 and centres[-1] == ("QUEENS", 8, 10**9, 0, 1, 0)
 
 
@@ -88,7 +90,8 @@ def test_calendar_factors_match_every_margin_and_are_a_product(spark, tables):
         for group in (group for trait in traits for group in grouped(days, trait).values()):
             assert sum(row.expected for row in group) == pytest.approx(sum(row.n for row in group), rel=1e-9, abs=0)
         if busy := [row for row in days if row.expected > 1e-6]:
-            design = np.array([[trait(row) == value for row in busy] for trait in traits for value in set(map(trait, busy))])
+            levels = [(trait, value) for trait in traits for value in set(map(trait, busy))]
+            design = np.array([[trait(row) == value for row in busy] for trait, value in levels])
             logs = np.log([row.expected for row in busy])
             assert design.T @ np.linalg.lstsq(design.T.astype(float), logs)[0] == pytest.approx(logs, abs=1e-7)
 
@@ -116,7 +119,8 @@ def test_predicted_cells_catch_as_much_as_last_months(spark, city):
     months = grouped((row for row in by_hand.located(city) if row.day), lambda row: row.day.replace(day=1))
     counts = {month: Counter((r.coord_x // 1000, r.coord_y // 1000) for r in held) for month, held in months.items()}
     result, naive = sorted(forecasts.run_predict_hot_cells(spark, city.folder).collect()), 0
-    assert [row[:2] for row in result] == [(date(2013, month, 1), rank) for month in (1, 2, 3) for rank in range(1, 101)]
+    quarter = [date(2013, month, 1) for month in (1, 2, 3)]
+    assert [row[:2] for row in result] == [(month, rank) for month in quarter for rank in range(1, 101)]
     for month, chosen in grouped(result, lambda row: row.month_start).items():
         assert chosen == sorted(chosen, key=lambda row: (-row.predicted, row.cell_x, row.cell_y))
         assert all(row.actual == counts[month][row.cell_x, row.cell_y] for row in chosen)
@@ -185,8 +189,9 @@ def test_held_out_rows_do_not_reach_the_models(spark, table_set):
     assert_rows(forecasts.nowcast_late_entries(entries).drop("n_final"), rows(known.drop("n_final")))
 
     wrong = {"borough": "BRONX", "jurisdiction_id": 5}
-    falsified = incidents.withColumns({name: F.when(early, F.col(name)).otherwise(value) for name, value in wrong.items()})
-    for model in (missing_labels.predict_missing_borough, lambda rows: missing_labels.predict_missing_jurisdiction(rows, forces)):
+    falsified = incidents.withColumns({name: F.when(early, F.col(name)).otherwise(wrong[name]) for name in wrong})
+    predict_jurisdiction = partial(missing_labels.predict_missing_jurisdiction, jurisdictions=forces)
+    for model in (missing_labels.predict_missing_borough, predict_jurisdiction):
         assert_rows(model(incidents).drop("n_missing"), rows(model(falsified).drop("n_missing")))
 
 
@@ -211,10 +216,11 @@ def test_emerging_hotspots_find_a_local_rise_but_no_citywide_one(spark):
 
 def test_emerging_hotspots_report_true_counts(spark, tables):
     category = {row.id: row.description for row in tables.rows("crime_description")}
-    by_category = grouped((row for row in by_hand.located(tables) if row.day), lambda r: category.get(r.crime_description_id))
+    dated = (row for row in by_hand.located(tables) if row.day)
+    by_category = grouped(dated, lambda row: category.get(row.crime_description_id))
     for found in hotspots.run_emerging_hotspots(spark, tables.folder).collect():
         city = [row for row in by_category[found.description] if row.day <= found.last_day]
-        area = [r for r in city if abs(r.coord_x // 1000 - found.cell_x) <= 1 and abs(r.coord_y // 1000 - found.cell_y) <= 1]
+        area = [row for row in city if np.abs(np.array(row.place) // 1000 - (found.cell_x, found.cell_y)).max() <= 1]
         recent = sum(row.day >= found.first_day for row in area)
         assert (found.n, found.n_history) == (recent, len(area) - recent)
         assert found.expected == pytest.approx(len(area) * np.mean([row.day >= found.first_day for row in city]))

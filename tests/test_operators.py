@@ -77,7 +77,8 @@ def test_near_repeats_between_dense_patches(spark):
         angle = rng.uniform(0, 2 * math.pi)
         centres = [(0, 0), (300 * math.cos(angle), 300 * math.sin(angle))]
         first, second = ([(round(rng.gauss(x, 30)), round(rng.gauss(y, 30))) for _ in range(400)] for x, y in centres)
-        incidents += [(day, None, *place, kind, 1) for day, places in (("12/30/2011", first), ("1/6/2012", second)) for place in places]
+        incidents += [("12/30/2011", None, *place, kind, 1) for place in first]
+        incidents += [("1/6/2012", None, *place, kind, 1) for place in second]
         near = sum(any(math.dist(place, other) <= 200 for other in first) for place in second)
         expected.append((str(kind), 800, near, near / 800))
     offences = frame(spark, DESCRIPTIONS, [(kind, str(kind), None) for kind in range(12)])

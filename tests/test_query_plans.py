@@ -30,14 +30,16 @@ def operators(result: DataFrame) -> str:
 
 
 def test_a_days_report_on_text_dates_filters_and_prunes_in_the_scan(spark, small_city):
-    report = standard.daily_category_counts(scan_incidents(spark, small_city), scan_descriptions(spark, small_city), "1/15")
+    incidents, offences = scan_incidents(spark, small_city), scan_descriptions(spark, small_city)
+    report = standard.daily_category_counts(incidents, offences, "1/15")
     assert "PushedFilters: [In(date, [01/15/2012,1/15/2012])" in plan_of(report)
     assert "ReadSchema: struct<date:string,borough:string,crime_description_id:bigint>" in plan_of(report)
 
 
 def test_a_months_report_on_a_store_reads_that_month_alone(spark, small_city, store):
     load_incident_store(small_city, store)
-    plan = plan_of(standard.monthly_category_breakdown(scan_incidents(spark, store), scan_descriptions(spark, store), 2))
+    incidents, offences = scan_incidents(spark, store), scan_descriptions(spark, store)
+    plan = plan_of(standard.monthly_category_breakdown(incidents, offences, 2))
     assert any(line.startswith("PartitionFilters") and "= 2012-02-01" in line for line in plan.splitlines())
     assert "GreaterThanOrEqual(date,2012-02-01)" in plan
 

@@ -25,7 +25,8 @@ def test_distinct_locations(spark, tables):
         for month in (row.day.replace(day=1), None)
         for borough in (row.borough, None)
     ]
-    groups, result = grouped(places, lambda pair: pair[0]), rows(estimates.run_approx_distinct_locations(spark, tables.folder))
+    groups = grouped(places, lambda pair: pair[0])
+    result = rows(estimates.run_approx_distinct_locations(spark, tables.folder))
     assert len(result) == len(groups)
     for month, borough, n, estimate in result:
         exact = len(set(groups[month, borough]))
@@ -35,9 +36,11 @@ def test_distinct_locations(spark, tables):
 def test_delay_quantiles(spark, tables):
     boroughs = grouped(by_hand.typed(tables), lambda entry: entry.fact[1])
     result = sorted(rows(estimates.run_approx_delay_quantiles(spark, tables.folder)))
-    assert [row[:3] for row in result] == [(name, p, len(boroughs[name])) for name in sorted(boroughs) for p in (50, 90, 99)]
+    expected = [(name, percentile, len(boroughs[name])) for name in sorted(boroughs) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in result] == expected
     for borough, percentile, _, hours in result:
-        delays = np.array([(e.entered_at - datetime.combine(e.fact[0], time())).total_seconds() for e in boroughs[borough]])
+        waits = (entry.entered_at - datetime.combine(entry.fact[0], time()) for entry in boroughs[borough])
+        delays = np.array([wait.total_seconds() for wait in waits])
         assert 100 * np.mean(delays <= 3600 * hours + 1) >= percentile - 0.5
         assert 100 * np.mean(delays < 3600 * hours - 1) <= percentile + 0.5
 
@@ -58,7 +61,7 @@ def test_frequent_locations_among_more_addresses_than_the_sketch_holds(spark):
     # Ten addresses lie exactly at the threshold, ten just under what may be reported, and the rest are unique.
     number = F.col("id")
     x = F.when(number % 2000 < 10, -(number % 2000)).when((number % 2000 < 20) & (number < 798_000), -(number % 2000))
-    incidents = spark.range(1_000_000).select(F.coalesce(x, number).cast("int").alias("coord_x"), F.lit(-7).alias("coord_y"))
+    incidents = spark.range(1_000_000).select(F.coalesce(x, number).cast("int"), F.lit(-7)).toDF("coord_x", "coord_y")
     counts = Counter({(-x, -7): 500 if x < 10 else 399 for x in range(20)})
     assert_frequent(rows(estimates.approx_frequent_locations(incidents)), counts, 1_000_000)
 

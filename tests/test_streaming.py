@@ -33,7 +33,7 @@ def in_two_parts(spark, awkward, tmp_path):
 
         def deliver(half: int) -> None:
             for table in fed:
-                everything = [tuple(vars(row).values()) for row in awkward.rows(table.name)]
+                everything = awkward.tuples(table.name)
                 random.Random(0).shuffle(everything)
                 everything.sort(key=order or (lambda row: 0))
                 middle = len(everything) // 2
@@ -56,7 +56,8 @@ def test_an_inbox_is_imported_exactly_once(spark, small_city, store, tmp_path):
     inbox.mkdir()
 
     def catch_up() -> None:
-        feeds.stream_import_daily_xml(watch_xml_files(spark, inbox), *scan_catalogs(spark, small_city), store).awaitTermination()
+        files, catalogs = watch_xml_files(spark, inbox), scan_catalogs(spark, small_city)
+        feeds.stream_import_daily_xml(files, *catalogs, store).awaitTermination()
 
     (inbox / "1.xml").write_text(document(header(1, 1), BURGLARY))
     catch_up()
