@@ -150,6 +150,8 @@ def nowcast_late_entries(entries: DataFrame, today: date | str = DEFAULT_CUTOFF,
 
     borough, usual, arrived = Window.partitionBy("borough"), F.col("usual"), F.col("arrived")
     level = F.try_divide(F.sum("n_known").over(borough), F.sum(usual * arrived).over(borough))
+    # A Poisson count's median, which has the least absolute error, is about its mean plus a third, rounded down.
+    to_come = F.floor(F.zeroifnull(level) * usual * (1 - arrived) + 1 / 3)
     return (
         _borough_days(entries.sparkSession, today - timedelta(days), days)
         .select("*", kind_of_day, (F.datediff(F.lit(today), "date") - 1).alias("age"))
@@ -158,7 +160,7 @@ def nowcast_late_entries(entries: DataFrame, today: date | str = DEFAULT_CUTOFF,
         .join(rhythm, "kind", "left")
         .fillna({"n_known": 0, "n_final": 0, "share": 0.0, "usual": 1.0})
         .withColumn("arrived", F.least(F.sum("share").over(borough.orderBy("age")), F.lit(1.0)))
-        .withColumn("estimate", F.col("n_known") + F.zeroifnull(level) * usual * (1 - arrived))
+        .withColumn("estimate", (F.col("n_known") + to_come).cast("double"))
         .select("date", "borough", "n_known", "n_final", "estimate")
     )
 
