@@ -1,4 +1,4 @@
-"""The command line of the batch run: `python -m blotter --help`."""
+"""The command line: `python -m blotter --help`."""
 
 import argparse
 
@@ -7,34 +7,44 @@ from pyspark.sql import SparkSession
 from blotter.arguments import ALL_MONTHS
 from blotter.domain import DEFAULT_YEAR, GRAND_LARCENY
 from blotter.plans.batch import JOBS, run_all_jobs
+from blotter.plans.registry import registered_jobs, store_job_result
 
 
 def command_line() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="blotter", description="Load incidents into a store, export them as daily XML and write the reports."
-    )
-    parser.add_argument("source", help="folder with the input tables")
-    parser.add_argument("output", help="folder of the store, which also receives the documents and the reports")
-    parser.add_argument("--job", choices=JOBS, help="run this job alone")
-    parser.add_argument("--run-id", default="first", help="each feed is appended once per id (default: %(default)s)")
-    parser.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year of the documents and the reports")
-    parser.add_argument("--days", nargs="+", metavar="M/D", help="days to export and count (default: the whole year)")
-    parser.add_argument("--months", nargs="+", default=ALL_MONTHS, metavar="M", help="months to break down")
-    parser.add_argument("--category", default=GRAND_LARCENY, help="category to break down (default: %(default)s)")
-    parser.add_argument("--inbox", help="import this folder of XML files and not the source's delivery table")
-    parser.add_argument("--positional", action="store_true", help="read the documents' fields by order and not by tag")
+    parser = argparse.ArgumentParser(prog="blotter", description="Load, export and analyse a city's incident records.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="say what each job does")
+    job = commands.add_parser("job", help="run any one job and store its result")
+    job.add_argument("name", help="a job from the list")
+    batch = commands.add_parser("batch", help="load a store, add both feeds, export the year and write five reports")
+    for command in (job, batch):
+        command.add_argument("source", help="folder with the input tables")
+        command.add_argument("output", help="folder of the store that receives everything written")
+    batch.add_argument("--job", choices=JOBS, help="run this part alone")
+    batch.add_argument("--run-id", default="first", help="each feed is appended once per id (default: %(default)s)")
+    batch.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year of the documents and the reports")
+    batch.add_argument("--days", nargs="+", metavar="M/D", help="days to export and count (default: the whole year)")
+    batch.add_argument("--months", nargs="+", default=ALL_MONTHS, metavar="M", help="months to break down")
+    batch.add_argument("--category", default=GRAND_LARCENY, help="category to break down (default: %(default)s)")
+    batch.add_argument("--inbox", help="import this folder of XML files and not the source's delivery table")
+    batch.add_argument("--positional", action="store_true", help="read the documents' fields by order and not by tag")
     return parser
 
 
 def main(arguments: list[str] | None = None) -> None:
     parser = command_line()
-    options = parser.parse_args(arguments)
-    spark = SparkSession.builder.appName("blotter").getOrCreate()
+    options = vars(parser.parse_args(arguments))
+    command = options.pop("command")
+    if command == "list":
+        for name, job in registered_jobs().items():
+            print(f"{name:32}{job.__doc__.splitlines()[0]}")
+        return
+    spark = SparkSession.builder.appName("blotter").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        summary = run_all_jobs(spark, **vars(options))
+        result = run_all_jobs(spark, **options) if command == "batch" else store_job_result(spark, **options)
     except ValueError as refusal:
         parser.error(str(refusal))
-    summary.show(truncate=False)
+    result.show(truncate=60)
 
 
 if __name__ == "__main__":

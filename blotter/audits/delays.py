@@ -93,9 +93,11 @@ def outdated_day_reports(requests: DataFrame, arrived: DataFrame, year: int = DE
 
 
 def run_reporting_delay(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how late each feed's incidents arrive, to tell when a month is complete."""
     return reporting_delay(arrivals(scan_deliveries(spark, source), scan_entries(spark, source)))
 
 
 def run_outdated_day_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell which requested day reports were overtaken by incidents that came later."""
     arrived = arrivals(scan_deliveries(spark, source), scan_entries(spark, source))
     return outdated_day_reports(scan_requests(spark, source), arrived)

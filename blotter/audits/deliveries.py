@@ -92,12 +92,15 @@ def missing_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataF
 
 
 def run_duplicate_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the deliveries that would double a day if they were imported."""
     return duplicate_deliveries(scan_deliveries(spark, source))
 
 
 def run_file_date_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the deliveries that may be filed under the wrong day."""
     return file_date_audit(scan_deliveries(spark, source))
 
 
 def run_missing_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """List the days for which each sender still owes a document."""
     return missing_deliveries(scan_deliveries(spark, source))

@@ -130,20 +130,25 @@ def repeated_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def run_incident_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the faulty incidents by the way they came in, to show which way needs fixing."""
     return incident_quality_profile(scan_incidents(spark, source), *scan_catalogs(spark, source))
 
 
 def run_orphan_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """List the ids that no catalog holds, and how many incidents each keeps out of the reports."""
     return orphan_ids(scan_incidents(spark, source), *scan_catalogs(spark, source))
 
 
 def run_offence_catalog_usage(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which offences carry the load, which are unused and which no import can reach."""
     return offence_catalog_usage(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_larceny_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain why the reports that select grand larceny by id and by name give different totals."""
     return larceny_rule_audit(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_repeated_incidents(spark: SparkSession, source: Source) -> DataFrame:
+    """List the identical incidents that someone should look at. None is removed."""
     return repeated_incidents(scan_incidents(spark, source))

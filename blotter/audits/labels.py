@@ -84,8 +84,10 @@ def suggest_offence_matches(
 
 
 def run_unresolved_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """List the delivered labels that the catalogs lack, to take up with their senders."""
     return unresolved_labels(scan_deliveries(spark, source), *scan_catalogs(spark, source))
 
 
 def run_suggest_offence_matches(spark: SparkSession, source: Source) -> DataFrame:
+    """Say which offence each misspelt pair of delivered labels probably means."""
     return suggest_offence_matches(scan_deliveries(spark, source), scan_descriptions(spark, source))

@@ -70,4 +70,5 @@ def repair_dates_and_boroughs(incidents: DataFrame, store: Store) -> DataFrame:
 
 
 def run_repair_dates_and_boroughs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write a copy of the incidents with dates and boroughs repaired, and list the repairs."""
     return repair_dates_and_boroughs(scan_incidents(spark, source), Store(spark, output))

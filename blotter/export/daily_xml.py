@@ -103,7 +103,7 @@ def export_split_documents(
 ) -> DataFrame:
     """Export `days` as numbered documents of at most `limit` incidents, each of which can be imported alone.
 
-    The documents become the rows of the table `split_documents`, with their text in `content`; as
+    The documents replace the rows of the table `split_documents`, with their text in `content`; as
     files they would be too many. Returns `date, piece, n_incidents, first_borough, last_borough`.
     """
     days = check_days(days)
@@ -123,6 +123,7 @@ def export_split_documents(
 def run_export_daily_xml(
     spark: SparkSession, source: Source, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """Write every day of a year as an XML document."""
     incidents, catalogs = scan_incidents(spark, source), scan_catalogs(spark, source)
     return export_daily_xml(incidents, *catalogs, days_of(year), output_folder(spark, output))
 
@@ -142,5 +143,6 @@ def run_export_changed_days(
 def run_export_split_documents(
     spark: SparkSession, source: Source, output: str | None = None, year: int = DEFAULT_YEAR, limit: int = 100
 ) -> DataFrame:
+    """Write a year as XML documents of bounded size, for receivers that cannot take a whole day."""
     incidents, catalogs = scan_incidents(spark, source), scan_catalogs(spark, source)
     return export_split_documents(incidents, *catalogs, days_of(year), Store(spark, output), limit)

@@ -63,4 +63,5 @@ def xml_round_trip(
 
 
 def run_xml_round_trip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export a year and import it again, to show which ids the documents fail to carry."""
     return xml_round_trip(scan_incidents(spark, source), *scan_catalogs(spark, source), output_folder(spark, output))

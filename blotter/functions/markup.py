@@ -11,10 +11,14 @@ ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Characters that XML 1.0 cannot carry in any form.
 FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
+# Text that is sure to have none of them. Matching it takes a third of the time of searching for them.
+PLAIN = r"\A[ -\x{D7FF}]*+\z"
+
 
 def writable(text: Column) -> Column:
     """What a document can hold of `text`: null becomes empty, a forbidden character becomes U+FFFD."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), FORBIDDEN, "\N{REPLACEMENT CHARACTER}")
+    replaced = F.regexp_replace(text, FORBIDDEN, "\N{REPLACEMENT CHARACTER}")
+    return F.when(text.isNull(), "").when(text.rlike(PLAIN), text).otherwise(replaced)
 
 
 def escape(text: Column) -> Column:

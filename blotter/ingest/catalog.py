@@ -57,5 +57,6 @@ def run_extend_offence_catalog(spark: SparkSession, source: Source, output: str
     (descriptions, jurisdictions), store = scan_catalogs(spark, source), Store(spark, output)
     if not store.has(DESCRIPTIONS.name):
         store.commit(Write(DESCRIPTIONS.name, descriptions))
-    import_deliveries(scan_deliveries(spark, source), store.read(DESCRIPTIONS.name), jurisdictions, store)
+    catalog = store.read(DESCRIPTIONS.name)
+    import_deliveries(scan_deliveries(spark, source), catalog, jurisdictions, store, batch="deliveries")
     return extend_offence_catalog(store)

@@ -16,7 +16,7 @@ from blotter.operators.filters import filter_dated
 from blotter.runtime import materialize, side_by_side
 from blotter.schemas import FACT_COLUMNS
 from blotter.sources.layout import deal_by_month, files_needed
-from blotter.sources.store import INCIDENTS, Store, Write, append_fact
+from blotter.sources.store import INCIDENTS, Batch, Store, Write, append_fact
 from blotter.sources.tables import Source, scan_entries, scan_incidents
 
 
@@ -64,8 +64,8 @@ def run_compact_incident_store(
     entered, ends = F.col("entered_at"), [midnight(day) for day in check_days(closing_days)]
     between = [(entered >= start) & (entered < end) for start, end in zip(ends, ends[1:])]
     periods = [entries.where(period) for period in (entered < ends[0], *between, entered >= ends[-1])]
-    appends = [filter_dated(scan_incidents(spark, source)), *periods]
-    side_by_side(spark, [partial(append_fact, rows, store) for rows in appends])
+    appends = enumerate([filter_dated(scan_incidents(spark, source)), *periods])
+    side_by_side(spark, [partial(append_fact, rows, store, Batch(f"period-{number}")) for number, rows in appends])
 
     files = compact_incident_store(store)
     contents = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.arguments import check_positive
 from blotter.domain import DEFAULT_YEAR, UNKNOWN_ID
 from blotter.ingest.xml_import import REJECTED_DOCUMENTS, check_deliveries, imported_incidents, quarantine_write
-from blotter.runtime import broadcast_if_small, cached
+from blotter.runtime import broadcast_if_small, cached, materialize
 from blotter.sources.store import INCIDENTS, Store, Write, incident_write
 from blotter.sources.tables import Source, scan_catalogs, scan_deliveries
 
@@ -83,10 +83,12 @@ def _latest_versions(ledger: DataFrame) -> DataFrame:
 
 def _withdrawal(store: Store, file_ids: DataFrame) -> list[Write]:
     """The write, if one is needed, that takes the incidents of these files out of the store."""
-    if file_ids.isEmpty():
+    if not store.has(INCIDENTS):
         return []
     imported = F.col("file_id").isNotNull()
     segments = store.incident_segments(lambda rows: rows.where(imported).join(file_ids, "file_id", "left_semi"))
+    if not segments:
+        return []
     stored = store.read(INCIDENTS, segments)
     # Incidents from other sources bypass the join, where their null ids would all meet in one task.
     kept = stored.where(imported).join(file_ids, "file_id", "left_anti").unionByName(stored.where(~imported))
@@ -102,18 +104,18 @@ def import_latest_deliveries(
     and more than once. Only the segments that hold superseded incidents are rewritten.
     """
     with cached(check_deliveries(_unfinished(deliveries, store), year)) as documents:
-        arrivals = _ledger_rows(documents)
-        earlier = store.read_or_empty(LEDGER, arrivals).join(arrivals, _DOCUMENT_KEY, "left_semi")
-        holders = _latest_versions(earlier).drop("n_versions")
-        with cached(_latest_versions(holders.unionByName(arrivals)).select("file_id")) as winners:
-            current = documents.join(broadcast_if_small(winners), "file_id", "left_semi")
-            with cached(holders.select("file_id").join(winners, "file_id", "left_anti")) as superseded:
-                store.commit(
-                    incident_write(imported_incidents(current, descriptions, jurisdictions)),
-                    *_withdrawal(store, broadcast_if_small(superseded)),
-                    quarantine_write(documents),
-                    Write(LEDGER, arrivals.hint("rebalance")),
-                )
+        arrivals = materialize(_ledger_rows(documents))
+        # Written out, the names join as a plain table, which lets Spark split a document with many versions.
+        names = materialize(arrivals.select(_DOCUMENT_KEY).distinct())
+        earlier = store.read_or_empty(LEDGER, arrivals).join(broadcast_if_small(names), _DOCUMENT_KEY)
+        winners = materialize(_latest_versions(earlier.unionByName(arrivals)).select("file_id"))
+        current = documents.join(broadcast_if_small(winners), "file_id", "left_semi")
+        store.commit(
+            incident_write(imported_incidents(current, descriptions, jurisdictions)),
+            *_withdrawal(store, earlier.select("file_id").join(winners, "file_id", "left_anti")),
+            quarantine_write(documents),
+            Write(LEDGER, arrivals.hint("rebalance")),
+        )
 
 
 def _with_stored_counts(files: DataFrame, store: Store) -> DataFrame:

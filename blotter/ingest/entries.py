@@ -64,4 +64,5 @@ def append_incidents(entries: DataFrame, store: Store, batch: str | None = None)
 
 
 def run_append_incidents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store the usable typed entries, and give the reason for refusing each of the others."""
     return append_incidents(scan_entries(spark, source), Store(spark, output))

@@ -157,4 +157,5 @@ def run_read_daily_xml(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def run_import_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """List every file and record that an import would refuse, without importing anything."""
     return import_rejects(scan_deliveries(spark, source), Store(spark, output))

@@ -57,4 +57,5 @@ def calendar_factors(incidents: DataFrame) -> DataFrame:
 
 
 def run_calendar_factors(spark: SparkSession, source: Source) -> DataFrame:
+    """Say what the calendar alone leads one to expect of each day, so that real changes stand out."""
     return calendar_factors(scan_incidents(spark, source))

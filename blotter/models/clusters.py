@@ -64,8 +64,10 @@ def area_offence_profiles(
 
 
 def run_patrol_centres(spark: SparkSession, source: Source) -> DataFrame:
+    """Choose eight places in each borough from which its incidents are quickly reached."""
     return patrol_centres(scan_incidents(spark, source))
 
 
 def run_area_offence_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Divide the map into six kinds of area by what happens in them."""
     return area_offence_profiles(scan_incidents(spark, source), scan_descriptions(spark, source))

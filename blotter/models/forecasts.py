@@ -166,12 +166,15 @@ def nowcast_late_entries(entries: DataFrame, today: date | str = DEFAULT_CUTOFF,
 
 
 def run_forecast_daily_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Forecast each borough's daily count for the quarter after the cut-off."""
     return forecast_daily_counts(scan_incidents(spark, source))
 
 
 def run_predict_hot_cells(spark: SparkSession, source: Source) -> DataFrame:
+    """Predict the hundred busiest cells of each of the three months after the cut-off."""
     return predict_hot_cells(scan_incidents(spark, source))
 
 
 def run_nowcast_late_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate what the last month before the cut-off will come to once all its entries are in."""
     return nowcast_late_entries(scan_entries(spark, source))

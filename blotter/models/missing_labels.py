@@ -19,12 +19,12 @@ from blotter.operators.filters import filter_located
 from blotter.operators.grid import CELL
 from blotter.operators.joins import mark_known_jurisdiction
 from blotter.operators.projections import with_cell, with_parsed_date
-from blotter.runtime import materialize
+from blotter.runtime import materialize, task_count
 from blotter.sources.tables import Source, scan_incidents, scan_jurisdictions
 
 # The smallest square's side in feet. Each of the other levels doubles it.
-FINEST_SQUARE = 250
-LEVELS = 8
+FINEST_SQUARE = 500
+LEVELS = 7
 
 # How many incidents' worth of trust a square, or an offence, puts in the shares that it inherits.
 BOROUGH_SMOOTHING = 2.0
@@ -86,6 +86,7 @@ def _with_place_shares(scored: DataFrame, training: DataFrame, city: Column, smo
     cells = (
         _enclosing_squares(scored.select(*CELL).distinct())
         .join(learnt, _SQUARE, "left")
+        .repartition(task_count(scored.sparkSession), *CELL)
         .groupBy(*CELL)
         .agg(F.collect_list(F.struct("level", "evidence")).alias("squares"))
         .withColumn("city_shares", city)
@@ -140,8 +141,10 @@ def predict_missing_jurisdiction(
 
 
 def run_predict_missing_borough(spark: SparkSession, source: Source) -> DataFrame:
+    """Propose a borough, from the coordinates, for the incidents that the model did not learn from."""
     return predict_missing_borough(scan_incidents(spark, source))
 
 
 def run_predict_missing_jurisdiction(spark: SparkSession, source: Source) -> DataFrame:
+    """Propose a force, from place and offence, for the incidents that the model did not learn from."""
     return predict_missing_jurisdiction(scan_incidents(spark, source), scan_jurisdictions(spark, source))

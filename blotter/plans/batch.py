@@ -24,6 +24,9 @@ from blotter.sources.xml_files import scan_xml_files
 
 IMPORT, APPEND, EXPORT = "import_daily_xml", "append_incidents", "export_daily_xml"
 
+# The folder, within the store, that receives the exported documents.
+DOCUMENTS = "documents"
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -49,10 +52,6 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame, Scope], DataFrame]] = {
 JOBS = (IMPORT, APPEND, EXPORT, *REPORTS)
 
 
-def documents_folder(store: Store) -> str:
-    return f"{store.root}/documents"
-
-
 def publish(
     jobs: dict[str, Scope], incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store
 ) -> dict[str, DataFrame]:
@@ -66,7 +65,7 @@ def publish(
 
     def run(job: str, scope: Scope) -> DataFrame:
         if job == EXPORT:
-            return export_daily_xml(incidents, descriptions, jurisdictions, scope.days, documents_folder(store))
+            return export_daily_xml(incidents, descriptions, jurisdictions, scope.days, f"{store.root}/{DOCUMENTS}")
         store.commit(store.replacement(job, REPORTS[job](incidents, descriptions, scope)))
         return store.read(job)
 

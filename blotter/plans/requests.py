@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain import DEFAULT_YEAR
+from blotter.functions.dates import file_name_of
 from blotter.operators.requests import Choice, check_requests
-from blotter.plans.batch import EXPORT, Scope, publish
+from blotter.plans.batch import DOCUMENTS, EXPORT, Scope, publish
 from blotter.sources.store import Store
 from blotter.sources.tables import Source, scan_catalogs, scan_incidents, scan_requests
 
@@ -38,6 +39,12 @@ def _answer_sizes(choice: Choice, result: DataFrame) -> DataFrame:
     return result.groupBy(selects.alias("selects")).agg(size.alias("n_rows")).withColumn("job", F.lit(choice.value))
 
 
+def _answer_location() -> Column:
+    document = F.concat(F.lit(f"{DOCUMENTS}/file_name="), file_name_of("date"))
+    places = {choice: document if job == EXPORT else F.lit(job) for choice, (job, _) in _ANSWERS.items()}
+    return F.coalesce(*(F.when(F.col("job") == choice.value, place) for choice, place in places.items()))
+
+
 def answer_report_requests(
     requests: DataFrame,
     incidents: DataFrame,
@@ -48,8 +55,8 @@ def answer_report_requests(
 ) -> DataFrame:
     """Produce every report that `requests` ask for, each once, and write the table `request_outcomes`.
 
-    An outcome leads to its rows: `answer` names the store's table (for an export, see the folder
-    `documents`), and `date` or `month` selects within it. A bad request only gets a status.
+    An outcome leads to its rows: `answer` is the folder of a day's document within the store, or the name
+    of a table in which `date` or `month` selects them. A bad request only gets a status.
     Returns the outcomes: `request_id, job, status, n_rows, answer, date, month`.
     """
     selects = F.coalesce(F.col("date").cast("string"), F.col("month").cast("string"), F.lit(""))
@@ -60,14 +67,13 @@ def answer_report_requests(
         (_answer_sizes(choice, results[job]) for choice, (job, _) in _ANSWERS.items() if job in results),
         checked.select("job", "selects", F.lit(0).cast("bigint").alias("n_rows")).limit(0),
     )
-    answer = F.coalesce(*(F.when(done & (F.col("job") == choice.value), job) for choice, (job, _) in _ANSWERS.items()))
     # However many requests there are, a year has 747 different answers at most.
     outcomes = checked.join(F.broadcast(sizes), ["job", "selects"], "left").select(
         "request_id",
         "job",
         "status",
         F.when(done, F.zeroifnull("n_rows")).alias("n_rows"),
-        answer.alias("answer"),
+        F.when(done, _answer_location()).alias("answer"),
         "date",
         "month",
     )
@@ -76,6 +82,7 @@ def answer_report_requests(
 
 
 def run_answer_report_requests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Answer the whole log of report requests, and say what became of each."""
     requests, incidents = scan_requests(spark, source), scan_incidents(spark, source)
     outcomes = answer_report_requests(requests, incidents, *scan_catalogs(spark, source), Store(spark, output))
     return outcomes.select("request_id", "job", "status", "n_rows")

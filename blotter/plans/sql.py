@@ -34,6 +34,12 @@ SELECT request_id, job, status,
 FROM judged
 """
 
+OFFENCE_CASELOADS_SQL = """
+SELECT *, (SELECT count(*) FROM crime WHERE crime_description_id = id) AS n FROM crime_description
+"""
+
+JURISDICTION_CASELOADS_SQL = "SELECT *, (SELECT count(*) FROM crime WHERE jurisdiction_id = id) AS n FROM jurisdiction"
+
 APPENDED_INCIDENTS_SQL = f"""{WITH_ENTRIES}
 SELECT * EXCLUDE (month_start) FROM dated UNION ALL SELECT * EXCLUDE (entry_id, entered_at) FROM accepted
 """

@@ -30,6 +30,18 @@ from blotter.sources.tables import (
 from blotter.sources.xml_files import read_daily_xml, write_daily_xml
 
 
+def offence_caseloads(spark: SparkSession, source: Source) -> DataFrame:
+    """The offence catalog, with the number of incidents that use each row."""
+    used = aggregates.count_by(scan_incidents(spark, source), F.col("crime_description_id").alias("id"))
+    return scan_descriptions(spark, source).join(used, "id", "left").fillna(0, "n")
+
+
+def jurisdiction_caseloads(spark: SparkSession, source: Source) -> DataFrame:
+    """The jurisdiction catalog, with the number of incidents that use each row."""
+    used = aggregates.count_by(scan_incidents(spark, source), F.col("jurisdiction_id").alias("id"))
+    return scan_jurisdictions(spark, source).join(used, "id", "left").fillna(0, "n")
+
+
 def appended_incidents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The incident table after two appends: the dated incidents, then the usable entries."""
     store = Store(spark, output)
@@ -134,42 +146,52 @@ def report_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def borough_category_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """All incidents per borough and category."""
     return aggregates.count_by_borough_category(incidents_with_offences(spark, source))
 
 
 def borough_offence_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """All incidents per borough and offence id."""
     return aggregates.count_by_borough_offence(incidents_with_offences(spark, source))
 
 
 def sorted_borough_category_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The counts per borough and category, in borough order."""
     return ordering.sort_by_borough(borough_category_counts(spark, source))
 
 
 def sorted_borough_offence_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The counts per borough and offence, by borough and then offence id."""
     return ordering.sort_by_borough_offence(borough_offence_counts(spark, source))
 
 
 def month_borough_counts(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) -> DataFrame:
+    """A year's incidents per month and borough."""
     return aggregates.count_by_month_borough(scan_incidents(spark, source), year)
 
 
 def month_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """The counts per month and borough, each beside its month's total."""
     return aggregates.with_month_total(month_borough_counts(spark, source))
 
 
 def month_percentages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each borough's whole-number percentage of all of a month's incidents."""
     return projections.with_percentage(month_totals(spark, source))
 
 
 def borough_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """All incidents per borough, as it is spelt."""
     return aggregates.count_by_borough(scan_incidents(spark, source))
 
 
 def highest_borough_count(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of incidents in the borough that has the most."""
     return aggregates.max_borough_count(borough_counts(spark, source))
 
 
 def hotspot_borough(spark: SparkSession, source: Source) -> DataFrame:
+    """The busiest borough and its count."""
     return ordering.busiest_borough(borough_counts(spark, source))
 
 
@@ -179,15 +201,18 @@ def hotspot_incidents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def specificity_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole city's incidents per offence type."""
     offences = aggregates.count_by(scan_incidents(spark, source), "crime_description_id")
     return aggregates.count_by_specificity(joins.join_descriptions(offences, scan_descriptions(spark, source)))
 
 
 def citywide_top_offences(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
+    """The whole city's `k` most frequent offence types."""
     return ordering.top_offences(specificity_counts(spark, source), k)
 
 
 def daily_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The incidents of each recorded day."""
     return aggregates.count_by_day(scan_incidents(spark, source))
 
 
@@ -202,16 +227,20 @@ def daily_file_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def busiest_and_quietest_day(spark: SparkSession, source: Source) -> DataFrame:
+    """The recorded days with the most and the fewest incidents."""
     return ordering.extreme_days(daily_counts(spark, source))
 
 
 def mean_daily_count(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole-number mean of the recorded days' counts."""
     return aggregates.daily_mean(daily_counts(spark, source))
 
 
 def daily_count_variance(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole-number mean and variance of the recorded days' counts."""
     return aggregates.daily_variance(daily_counts(spark, source))
 
 
 def daily_count_stddev(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole-number mean, variance and standard deviation of the recorded days' counts."""
     return projections.with_stddev(daily_count_variance(spark, source))

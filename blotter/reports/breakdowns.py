@@ -131,24 +131,30 @@ def jurisdiction_workload(incidents: DataFrame, descriptions: DataFrame, jurisdi
 
 
 def run_borough_top_offences(spark: SparkSession, source: Source) -> DataFrame:
+    """List the three things that happen most in each borough."""
     return borough_top_offences(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_monthly_category_share(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how every category is divided among the boroughs in each month."""
     return monthly_category_share(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_incident_rollup(spark: SparkSession, source: Source) -> DataFrame:
+    """Count by month, borough and category with all subtotals, for a dashboard to slice."""
     return incident_rollup(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_category_borough_crosstab(spark: SparkSession, source: Source) -> DataFrame:
+    """Lay each month out for reading, with one column per borough."""
     return category_borough_crosstab(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_borough_category_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the categories that are typical of each borough."""
     return borough_category_concentration(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_jurisdiction_workload(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how much each force handles, where, of what kind, and on which day most."""
     return jurisdiction_workload(scan_incidents(spark, source), *scan_catalogs(spark, source))

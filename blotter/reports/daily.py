@@ -161,20 +161,25 @@ def busy_day_streaks(incidents: DataFrame, descriptions: DataFrame, min_days: in
 
 
 def run_borough_daily_statistics(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the usual and the extreme daily count of each borough and category, year by year."""
     return borough_daily_statistics(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_rolling_borough_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Smooth each borough's daily counts over a week, four weeks and the year so far."""
     return rolling_borough_counts(scan_incidents(spark, source))
 
 
 def run_weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Show on which days of the week each category happens."""
     return weekday_profile(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_daily_spikes(spark: SparkSession, source: Source) -> DataFrame:
+    """Flag the days on which a borough was far busier or quieter than in the weeks before."""
     return daily_spikes(scan_incidents(spark, source))
 
 
 def run_busy_day_streaks(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the spells in which a category stayed high in a borough for days on end."""
     return busy_day_streaks(scan_incidents(spark, source), scan_descriptions(spark, source))

@@ -99,12 +99,15 @@ def category_level_shift(incidents: DataFrame, descriptions: DataFrame) -> DataF
 
 
 def run_monthly_borough_ranking(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which boroughs moved up or down in each category from one month to the next."""
     return monthly_borough_ranking(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_year_over_year_change(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each month, and the year up to it, with the same time a year before."""
     return year_over_year_change(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_category_level_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """Date each category's largest lasting change, which may be one of recording or policing."""
     return category_level_shift(scan_incidents(spark, source), scan_descriptions(spark, source))

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 << 20
+BROADCAST_LIMIT_BYTES = 10 << 20
 SPREAD_LIMIT_BYTES = 32 << 20
 
 Result = TypeVar("Result")

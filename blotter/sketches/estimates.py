@@ -92,12 +92,15 @@ def approx_frequent_locations(incidents: DataFrame, share: float = 0.0005, error
 
 
 def run_approx_distinct_locations(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate over how many addresses the incidents of each borough and month are spread."""
     return approx_distinct_locations(scan_incidents(spark, source))
 
 
 def run_approx_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate how long each borough usually takes, and at worst, to type an incident in."""
     return approx_delay_quantiles(scan_entries(spark, source))
 
 
 def run_approx_frequent_locations(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the few addresses that stand out in the whole city, without counting every address."""
     return approx_frequent_locations(scan_incidents(spark, source))

@@ -41,6 +41,7 @@ def deal_by_month(incidents: DataFrame, sizes: dict | None = None, total: int |
         return incidents
     # The reading task tells equal incidents apart and, unlike a random number, is the same on a retry.
     file = F.pmod(F.xxhash64(F.spark_partition_id(), *incidents.columns), F.col("files"))
+    # The plan has one row a month.
     return (
         incidents.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(plan))), "month_start")
         .withColumn("task", (F.col("first") + (file + 0.5) * F.col("step")).cast("int"))

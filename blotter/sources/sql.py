@@ -52,7 +52,3 @@ checked AS (
 accepted AS (SELECT * EXCLUDE (borough_code, reason) FROM checked WHERE reason IS NULL)"""
 
 INCIDENTS_SQL = "SELECT date, borough, coord_x, coord_y, crime_description_id, jurisdiction_id FROM crime"
-
-DESCRIPTIONS_SQL = "SELECT id, description, desc_specificity FROM crime_description"
-
-JURISDICTIONS_SQL = "SELECT id, name FROM jurisdiction"

@@ -56,9 +56,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._manifest()["version"] > 0
+
     def has(self, table: str) -> bool:
         return table in self._manifest()["tables"]
 
@@ -70,7 +73,7 @@ class Store:
 
     def read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its segments. Later commits do not change the result."""
-        return self._read(table, segments).drop("write")
+        return self._read(table, segments).drop("segment")
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it has never been written."""
@@ -84,8 +87,15 @@ class Store:
 
     def incident_segments(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The segments holding the incidents that `select` keeps: all that an update must rewrite."""
-        found = select(self._read(INCIDENTS)).select("write", "month_start").distinct()
-        return sorted(f"write={row.write}/month_start={row.month_start}" for row in found.collect())
+        return sorted(row.segment for row in select(self._read(INCIDENTS)).select("segment").distinct().collect())
+
+    def unused_folders(self) -> list[str]:
+        """The segments that were replaced or never committed. They may be deleted while no job is running."""
+        tables = self._manifest()["tables"]
+        live = {f"{table}/{segment}" for table, entry in tables.items() for segment in entry["segments"]}
+        unsplit = [folder for folder in self._subfolders("*/write=*") if not folder.startswith(f"{INCIDENTS}/")]
+        written = unsplit + self._subfolders(f"{INCIDENTS}/write=*/month_start=*")
+        return [f"{self.root}/{folder}" for folder in written if folder not in live]
 
     def replacement(self, table: str, rows: DataFrame) -> Write:
         """A write after which the table holds `rows` alone."""
@@ -132,8 +142,7 @@ class Store:
             write.rows.write.parquet(folder)
             return [name]
         write.rows.write.partitionBy("month_start").parquet(folder)
-        children = (child.getPath().getName() for child in self._files.listStatus(self._path(folder)))
-        return sorted(f"{name}/{child}" for child in children if child.startswith("month_start="))
+        return [month.removeprefix(f"{INCIDENTS}/") for month in self._subfolders(f"{INCIDENTS}/{name}/month_start=*")]
 
     def _read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
         entry = self._manifest()["tables"].get(table)
@@ -143,9 +152,23 @@ class Store:
         return self._load(table, StructType.fromJson(entry["schema"]), segments)
 
     def _load(self, table: str, schema: StructType, segments: Collection[str]) -> DataFrame:
-        folder = f"{self.root}/{table}"
+        """The rows of these segments, each with the name of its `segment`."""
+        folder, writes = f"{self.root}/{table}", sorted({segment.split("/")[0] for segment in segments})
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string")).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{segment}" for segment in segments))
+        month = [F.lit("/month_start="), F.col("month_start").cast("string")] if table == INCIDENTS else []
+        names = ", ".join(f"'{segment}'" for segment in segments) or "NULL"
+        # Whole writes are listed, which is quicker than listing each month; the filter prunes the rest.
+        return (
+            reader.parquet(*(f"{folder}/{write}" for write in writes))
+            .withColumn("segment", F.concat(F.lit("write="), "write", *month))
+            .where(f"segment IN ({names})")
+            .drop("write")
+        )
+
+    def _subfolders(self, pattern: str) -> list[str]:
+        """The paths under the root that match `pattern`, relative to the root."""
+        found = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or []
+        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
 
     def _manifest(self) -> dict:
         found = self._files.globStatus(self._path(f"{self.root}/_manifests/*.json"))
@@ -200,7 +223,8 @@ def incident_write(incidents: DataFrame, replaces: Collection[str] = ()) -> Writ
 
 def append_fact(incidents: DataFrame, store: Store, batch: Batch | None = None) -> None:
     """Append incidents to the store. There is no duplicate check: equal rows are separate incidents."""
-    store.commit(incident_write(incidents), batch=batch)
+    if not store.has_applied(batch):
+        store.commit(incident_write(incidents), batch=batch)
 
 
 def upserted(store: Store, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:

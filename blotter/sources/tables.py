@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schemas import CRIME, DELIVERIES, DESCRIPTIONS, ENTRIES, JURISDICTIONS, REQUESTS, Table
+from blotter.sources.store import Store
 
 
 class TableSource(Protocol):
@@ -47,32 +48,35 @@ class Folder:
         return f"{self.path}/{table.name}.{self.format}"
 
 
-def as_source(source: Source) -> TableSource:
-    """A plain path stands for a folder of Parquet tables."""
-    return Folder(str(source)) if isinstance(source, (str, PathLike)) else source
+def as_source(spark: SparkSession, source: Source) -> TableSource:
+    """A plain path stands for the store that lies there, or else for a folder of Parquet tables."""
+    if not isinstance(source, (str, PathLike)):
+        return source
+    store = Store(spark, str(source))
+    return store if store.exists() else Folder(str(source))
 
 
 def require_columns(spark: SparkSession, source: Source, *tables: Table) -> None:
     """Refuse a source that lacks a column; under a declared schema, that would read as nulls."""
     for table in tables:
-        present = {column.lower() for column in as_source(source).columns(spark, table)}
+        present = {column.lower() for column in as_source(spark, source).columns(spark, table)}
         if missing := [column for column in table.columns if column not in present]:
             raise ValueError(f"table {table.name} lacks the columns {', '.join(missing)}")
 
 
 def scan_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """The incidents. They have no key: equal rows are separate incidents."""
-    return as_source(source).scan(spark, CRIME)
+    return as_source(spark, source).scan(spark, CRIME)
 
 
 def scan_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """The offence catalog: a category and a specificity for each id."""
-    return as_source(source).scan(spark, DESCRIPTIONS)
+    return as_source(spark, source).scan(spark, DESCRIPTIONS)
 
 
 def scan_jurisdictions(spark: SparkSession, source: Source) -> DataFrame:
     """The catalog of the forces that handle incidents."""
-    return as_source(source).scan(spark, JURISDICTIONS)
+    return as_source(spark, source).scan(spark, JURISDICTIONS)
 
 
 def scan_catalogs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
@@ -82,14 +86,14 @@ def scan_catalogs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataF
 
 def scan_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered daily documents, one row with the whole text for each delivery."""
-    return as_source(source).scan(spark, DELIVERIES)
+    return as_source(spark, source).scan(spark, DELIVERIES)
 
 
 def scan_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents as they were typed by hand, all answers still text."""
-    return as_source(source).scan(spark, ENTRIES)
+    return as_source(spark, source).scan(spark, ENTRIES)
 
 
 def scan_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The reports that users asked for."""
-    return as_source(source).scan(spark, REQUESTS)
+    return as_source(spark, source).scan(spark, REQUESTS)

@@ -45,7 +45,11 @@ def scan_xml_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear under `inbox`, as a stream of `file_id, path, content`."""
+    """The files that appear under `inbox`, as a stream of `file_id, path, content`.
+
+    Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file
+    stream passes over files of no length.
+    """
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     stream = spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, maxFileAge="36500d", **options)
     return _as_deliveries(stream.select(_canonical(F.col("_metadata.file_path")), "content"))

@@ -141,12 +141,15 @@ def emerging_hotspots(
 
 
 def run_grid_hotspots(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the twenty places on the map where each month's incidents gathered most."""
     return grid_hotspots(scan_incidents(spark, source))
 
 
 def run_hotspot_zones(spark: SparkSession, source: Source) -> DataFrame:
+    """Outline the dense parts of the city, whatever their shape and across borough borders."""
     return hotspot_zones(scan_incidents(spark, source))
 
 
 def run_emerging_hotspots(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the places where a category is on the rise at the end of the records."""
     return emerging_hotspots(scan_incidents(spark, source), scan_descriptions(spark, source))

@@ -94,12 +94,15 @@ def incident_series(
 
 
 def run_repeat_locations(spark: SparkSession, source: Source) -> DataFrame:
+    """List the addresses that are hit again and again."""
     return repeat_locations(scan_incidents(spark, source))
 
 
 def run_near_repeat_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how often each category strikes again nearby within a week."""
     return near_repeat_rates(scan_incidents(spark, source), scan_descriptions(spark, source))
 
 
 def run_incident_series(spark: SparkSession, source: Source) -> DataFrame:
+    """Chain incidents of one offence that are close in place and time, as leads for investigators."""
     return incident_series(scan_incidents(spark, source), scan_descriptions(spark, source))

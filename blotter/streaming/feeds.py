@@ -62,12 +62,14 @@ def stream_append_entries(entries: DataFrame, store: Store, interval: str | None
 
 
 def run_stream_import_daily_xml(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Import the deliveries that have arrived since the last run, and return all imported rows."""
     store, deliveries = Store(spark, output), Folder(folder).stream(spark, DELIVERIES)
     stream_import_daily_xml(deliveries, *scan_catalogs(spark, folder), store).awaitTermination()
     return store.read(INCIDENTS).where(F.col("file_id").isNotNull()).select("file_id", "position", *FACT_COLUMNS)
 
 
 def run_stream_append_entries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the submissions that have arrived since the last run, and return all typed rows."""
     store = Store(spark, output)
     stream_append_entries(Folder(folder).stream(spark, ENTRIES), store).awaitTermination()
     return store.read(INCIDENTS).where(F.col("entry_id").isNotNull()).select("entry_id", *FACT_COLUMNS)

@@ -82,12 +82,14 @@ def stream_entry_reject_rates(
 
 
 def run_stream_volume_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Raise the alerts that new incidents call for, and return all days over their threshold."""
     store = Store(spark, output)
     stream_volume_alerts(Folder(folder).stream(spark, CRIME), scan_incidents(spark, folder), store).awaitTermination()
     return store.read(DAYS_OVER_THRESHOLD)
 
 
 def run_stream_entry_reject_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring the weekly shares of unusable entries up to date with what has arrived."""
     store = Store(spark, output)
     stream_entry_reject_rates(Folder(folder).stream(spark, ENTRIES), store).awaitTermination()
     return store.read(ENTRY_REJECT_RATES)

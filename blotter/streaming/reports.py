@@ -81,18 +81,21 @@ def stream_hotspot_report(
 
 
 def run_stream_daily_category_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring the daily counts of both feeds up to date with what has arrived."""
     store, feeds = Store(spark, output), [Folder(folder).stream(spark, table) for table in (DELIVERIES, ENTRIES)]
     stream_daily_category_counts(*feeds, scan_descriptions(spark, folder), store).awaitTermination()
     return store.read(LIVE_CATEGORY_COUNTS)
 
 
 def run_stream_monthly_borough_share(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring the monthly borough shares up to date with the incidents that have arrived."""
     store = Store(spark, output)
     stream_monthly_borough_share(Folder(folder).stream(spark, CRIME), store).awaitTermination()
     return store.read(LIVE_BOROUGH_SHARE)
 
 
 def run_stream_hotspot_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring the hotspot report up to date with the incidents that have arrived."""
     store, incidents = Store(spark, output), Folder(folder).stream(spark, CRIME)
     stream_hotspot_report(incidents, scan_descriptions(spark, folder), store).awaitTermination()
     return store.read(LIVE_HOTSPOT)

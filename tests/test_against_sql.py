@@ -35,8 +35,6 @@ STATED = {
     **namesakes(spatial_sql, hotspots, repeats),
     **namesakes(plans_sql, steps),
     scans.scan_incidents: sources_sql.INCIDENTS_SQL,
-    scans.scan_descriptions: sources_sql.DESCRIPTIONS_SQL,
-    scans.scan_jurisdictions: sources_sql.JURISDICTIONS_SQL,
     repairs.run_repair_dates_and_boroughs: audits_sql.REPAIRS_SQL,
     load.run_load_incident_store: ingest_sql.STORE_CONTENTS_SQL,
     entries.run_append_incidents: ingest_sql.APPENDED_ENTRIES_SQL,

@@ -22,7 +22,7 @@ def test_a_restarted_run_appends_nothing_twice(spark, small_city, store):
     summary = batch.run_all_jobs(spark, small_city, store.root, days="1/15")
     assert_rows(summary, zip(batch.JOBS, [1, 1, 1, 4, 8, 8, 3, 1], [1, 1, 8, 8, 11, 12, 9, 18]))
     assert store.read("rejected_documents").count() == 2 and store.read("rejected_entries").count() == 1
-    assert len(records_of(exported_document(batch.documents_folder(store), "NYP_01_15_2012.xml"))) == 8
+    assert len(records_of(exported_document(Path(store.root, batch.DOCUMENTS), "NYP_01_15_2012.xml"))) == 8
 
 
 @pytest.mark.parametrize("bad", [{"job": "quit"}, {"days": "2/30"}, {"months": 13}, {"year": 0}, {"category": None}])
@@ -33,14 +33,27 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, small_city,
 
 
 def test_the_command_line_runs_single_jobs_on_one_store(small_city, store, tmp_path, capsys):
+    batch_run = ["batch", small_city, store.root]
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "old.xml").write_text(document("<date><mois>06</mois><jour>07</jour></date>", BURGLARY))
-    main([small_city, store.root, "--job", "import_daily_xml", "--inbox", str(tmp_path / "inbox"), "--positional"])
-    main([small_city, store.root, "--job", "monthly_category_breakdown", "--months", "07", "--category", "burglary"])
+    main([*batch_run, "--job", "import_daily_xml", "--inbox", str(tmp_path / "inbox"), "--positional"])
+    main([*batch_run, "--job", "monthly_category_breakdown", "--months", "07", "--category", "burglary"])
     assert rows(store.read("monthly_category_breakdown")) == [(7, "BRONX", 50, "HOUSE & YARD", 1)]
     assert "monthly_category_breakdown" in capsys.readouterr().out and not store.has("hotspot_report")
     with pytest.raises(SystemExit):
-        main([small_city, store.root, "--days", "2/30"])
+        main([*batch_run, "--days", "2/30"])
+
+
+def test_the_command_line_lists_all_jobs_and_runs_any_on_a_store(small_city, store, capsys):
+    main(["list"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert {"daily_spikes", "incident_series", "stream_volume_alerts"} <= listed.keys()
+    main(["job", "load_incident_store", small_city, store.root])
+    main(["job", "orphan_ids", store.root, store.root])
+    may_6 = date(2012, 5, 6)
+    assert_rows(store.read("orphan_ids_result"), [(kind, -1, 1, may_6, may_6) for kind in ("offence", "jurisdiction")])
+    with pytest.raises(SystemExit):
+        main(["job", "quit", small_city, store.root])
 
 
 def test_each_answered_request_leads_to_its_rows(spark, small_city, store):
@@ -52,11 +65,11 @@ def test_each_answered_request_leads_to_its_rows(spark, small_city, store):
         (0, 4, "done", 2, "daily_category_counts", date(2012, 5, 6)),
         (1, 4, "done", 2, "daily_category_counts", date(2012, 5, 6)),
         (2, 4, "done", 0, "daily_category_counts", date(2012, 7, 4)),
-        (3, 2, "done", 7, "export_daily_xml", date(2012, 1, 15)),
+        (3, 2, "done", 7, "documents/file_name=NYP_01_15_2012.xml", date(2012, 1, 15)),
         (4, 5, "bad_argument", None, None, None),
         (5, 9, "skipped", None, None, None),
         (6, None, "bad_choice", None, None, None),
     ]
     assert rows(store.read("daily_category_counts").select("date")) == [(date(2012, 5, 6),)] * 2
-    assert len(records_of(exported_document(batch.documents_folder(store), "NYP_01_15_2012.xml"))) == 7
+    assert len(records_of(exported_document(Path(store.root, batch.DOCUMENTS), "NYP_01_15_2012.xml"))) == 7
     assert not store.has("monthly_category_breakdown")
