@@ -15,7 +15,7 @@ from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_dated
 from blotter.runtime import materialize, side_by_side
 from blotter.schemas import FACT_COLUMNS
-from blotter.sources.layout import deal_by_month, files_needed
+from blotter.sources.layout import deal_by_date, files_needed
 from blotter.sources.store import INCIDENTS, Batch, Store, Write, append_fact
 from blotter.sources.tables import Source, scan_entries, scan_incidents
 
@@ -44,7 +44,7 @@ def compact_incident_store(store: Store) -> DataFrame:
 
     if fragmented:
         old = [segment for segment in segments if segment.endswith(tuple(f"={start}" for start in fragmented))]
-        merged = deal_by_month(store.read(INCIDENTS, old), fragmented, total)
+        merged = deal_by_date(store.read(INCIDENTS, old), total)
         store.commit(Write(INCIDENTS, merged, replaces=old), verify=same_counts)
     after = _month_sizes(store.read(INCIDENTS)).select("month_start", F.col("files").alias("files_after"))
     return before.select("month_start", F.col("files").alias("files_before")).join(after, "month_start")

@@ -38,7 +38,7 @@ def _scaled_variance(days: Column, total: Column, squares: Column) -> Column:
 def borough_daily_statistics(incidents: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Each year's distribution of daily counts per borough and category, over all its recorded days.
 
-    The zeros are counted rather than written out as rows.
+    A group's list holds 366 counts at most; its zeros are only counted.
     Returns `year, borough, description, mean, stddev, median, p95, n_zero_days, busiest_day, busiest_n`.
     """
     daily, recorded = _daily_categories(incidents, descriptions, "borough")

@@ -1,50 +1,66 @@
-"""How incidents are dealt out to the tasks that write them."""
+"""How incidents are dealt out to the tasks that write them.
+
+Every task gets about as much to write. Small months share a task and become one file each. A large month
+is cut, in date order, into as many files as it needs, so that a report on one day skips the others' files.
+"""
 
 import math
+from datetime import date
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A month is not split below the first size, and no task writes much more than the second.
+# A month is not split below the first size, and is always split above the second.
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 10_000_000
 
 
 def _rows_per_task(spark: SparkSession, total: int) -> int:
-    return max(1, min(MAX_ROWS_PER_FILE, math.ceil(total / spark.sparkContext.defaultParallelism)))
+    return min(MAX_ROWS_PER_FILE, math.ceil(total / spark.sparkContext.defaultParallelism))
 
 
 def files_needed(spark: SparkSession, n: int, total: int) -> int:
-    """The number of files for a month of `n` incidents, in a write of `total`."""
+    """The number of files for a month of `n` incidents, in a table of `total`."""
     return math.ceil(n / max(MIN_ROWS_PER_FILE, _rows_per_task(spark, total)))
 
 
-def deal_by_month(incidents: DataFrame, sizes: dict | None = None, total: int | None = None) -> DataFrame:
-    """Partition incidents so that every task has about as much to write, and every month gets few files.
+def _day_places(spark: SparkSession, sizes: dict[date, int], total: int) -> DataFrame:
+    """Where each day would lie if all incidents were lined up by date, and how long its month's files are."""
+    places, before_month = [], 0
+    for _, month in groupby(sorted(sizes), lambda day: (day.year, day.month)):
+        days = list(month)
+        month_size, before_day = sum(sizes[day] for day in days), 0
+        file_size = math.ceil(month_size / files_needed(spark, month_size, total))
+        for day in days:
+            places.append((day, sizes[day], before_day, before_month, file_size))
+            before_day += sizes[day]
+        before_month += month_size
+    names = ["date", "day_size", "before_day", "before_month", "file_size"]
+    return spark.createDataFrame(pa.table(list(zip(*places)), names))
+
+
+def deal_by_date(incidents: DataFrame, total: int | None = None) -> DataFrame:
+    """Count the incidents of each day, and partition them accordingly.
 
-    Small months share a task; a large one is split among as many as it needs. The months' `sizes` are
-    counted here unless the caller knows them; `total` is their sum unless they are part of something larger.
+    If they are part of a larger table, `total` gives its size.
     """
     spark = incidents.sparkSession
-    sizes = sizes or dict(incidents.groupBy("month_start").count().collect())
+    sizes = dict(incidents.groupBy("date").count().collect())
     if None in sizes:
         raise ValueError(f"{sizes[None]} incidents have no valid date")
-    total, rows_before, plan = total or sum(sizes.values()), 0, []
-    per_task = _rows_per_task(spark, total)
-    for month, n in sorted(sizes.items()):
-        files = files_needed(spark, n, total)
-        first, step = rows_before / per_task, n / files / per_task
-        plan.append({"month_start": month, "files": files, "first": first, "step": step})
-        rows_before += n
-    if not plan:
+    if not sizes:
         return incidents
+    count = sum(sizes.values())
+    per_task = _rows_per_task(spark, count)
     # The reading task tells equal incidents apart and, unlike a random number, is the same on a retry.
-    file = F.pmod(F.xxhash64(F.spark_partition_id(), *incidents.columns), F.col("files"))
-    # The plan has one row a month.
+    in_month = F.col("before_day") + F.pmod(F.xxhash64(F.spark_partition_id(), *incidents.columns), "day_size")
+    file_middle = F.col("before_month") + in_month - in_month % F.col("file_size") + F.col("file_size") / 2
+    # One row a day is broadcast. The outer join keeps days that a changing source has gained since the count.
     return (
-        incidents.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(plan))), "month_start")
-        .withColumn("task", (F.col("first") + (file + 0.5) * F.col("step")).cast("int"))
-        .repartitionById(math.ceil(rows_before / per_task), "task")
+        incidents.join(F.broadcast(_day_places(spark, sizes, total or count)), "date", "left")
+        .withColumn("task", (file_middle / per_task).cast("int"))
+        .repartitionById(math.ceil(count / per_task), "task")
         .select(incidents.columns)
     )

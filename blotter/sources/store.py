@@ -26,7 +26,7 @@ from blotter.functions.dates import month_start
 from blotter.operators.projections import with_parsed_date
 from blotter.runtime import output_folder, side_by_side
 from blotter.schemas import FACT_COLUMNS, STORED_CRIME, Table
-from blotter.sources.layout import deal_by_month
+from blotter.sources.layout import deal_by_date
 
 INCIDENTS = STORED_CRIME.name
 
@@ -218,7 +218,7 @@ def incident_write(incidents: DataFrame, replaces: Collection[str] = ()) -> Writ
         for name, kind in STORED_CRIME.columns.items()
     )
     rows = incidents.select(*columns).withColumn("month_start", month_start("date"))
-    return Write(INCIDENTS, deal_by_month(rows), replaces)
+    return Write(INCIDENTS, deal_by_date(rows), replaces)
 
 
 def append_fact(incidents: DataFrame, store: Store, batch: Batch | None = None) -> None:

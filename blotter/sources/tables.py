@@ -23,6 +23,11 @@ class TableSource(Protocol):
 Source = str | PathLike | TableSource
 
 
+def stream_options(files_per_batch: int) -> dict[str, str]:
+    """Options of a file stream with batches of bounded size that takes up a file however old it is."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder with one file or subfolder `NAME.FORMAT` for each table, such as `crime.parquet`."""
@@ -41,7 +46,7 @@ class Folder:
         """The table as a stream of the files that it has and gains."""
         # A stream takes a folder or a pattern; as a pattern, the table may be a single file too.
         pattern = f"{self.path}/{{{table.name}.{self.format}}}"
-        options = {"maxFilesPerTrigger": files_per_batch, **self.options}
+        options = stream_options(files_per_batch) | self.options
         return spark.readStream.load(pattern, self.format, table.ddl, **options)
 
     def _location(self, table: Table) -> str:

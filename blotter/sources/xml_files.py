@@ -9,6 +9,7 @@ from blotter.functions.numbers import quotient
 from blotter.operators.documents import INCIDENTS_PER_PIECE, parse_documents, pieces_per_block, render_documents
 from blotter.operators.projections import with_file_name
 from blotter.runtime import estimated_bytes, task_count
+from blotter.sources.tables import stream_options
 
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -50,8 +51,8 @@ def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch:
     Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file
     stream passes over files of no length.
     """
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    stream = spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, maxFileAge="36500d", **options)
+    options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
+    stream = spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, **options)
     return _as_deliveries(stream.select(_canonical(F.col("_metadata.file_path")), "content"))
 
 
@@ -79,5 +80,5 @@ def write_daily_xml(pieces: DataFrame, path: str, standalone: bool = False) -> N
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1 if standalone else 0)
         .partitionBy("file_name")
-        .text(path)
+        .text(str(path))
     )

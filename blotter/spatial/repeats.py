@@ -76,6 +76,7 @@ def incident_series(
     began = F.max(F.when(~F.col("follows"), F.col("day"))).over(nearby.square_history())
     patches = materialize(nearby.patches(known).withColumn("node", F.struct(_OFFENCE, "square", began.alias("began"))))
     first_point = F.struct("day", F.col("points")[0].x.alias("x"), F.col("points")[0].y.alias("y"))
+    # However large a series grows, it is summed up in each task first, and its set holds each day once.
     return (
         patches.join(connected_components(nearby.links(patches, "node")), "node", "left")
         .groupBy(_OFFENCE, F.coalesce("root", "node").alias("series"))

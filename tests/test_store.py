@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from blotter.ingest.compaction import compact_incident_store
 from blotter.ingest.daily_counts import DAILY_COUNTS, merge_daily_counts, start_daily_counts
 from blotter.ingest.load import REJECTED_INCIDENTS, load_incident_store
 from blotter.schemas import CRIME, FACT_COLUMNS, JURISDICTIONS, STORED_CRIME, Table
+from blotter.sources import layout
 from blotter.sources.store import INCIDENTS, Batch, Store, Write, append_fact, upserted
 from blotter.sources.tables import Folder, scan_incidents, scan_jurisdictions
 from tests import samples
@@ -77,6 +79,25 @@ def test_a_source_may_be_csv(spark, small_city, tmp_path):
     assert_rows(scan_incidents(spark, Folder(str(tmp_path), "csv", {"header": "true"})), rows(incidents))
 
 
+def test_a_large_month_is_cut_into_even_files_in_date_order(spark, store):
+    # A third of the incidents are copies on 10 January; the others are spread over that month.
+    day = F.when(F.col("id") % 3 == 0, 9).otherwise(F.col("id") % 31).cast("int")
+    blank = {name: F.lit(None) for name in FACT_COLUMNS}
+    incidents = spark.range(900_000, numPartitions=64).withColumns(blank | {"date": F.lit(date(2012, 1, 1)) + day})
+    with patch.object(layout, "MAX_ROWS_PER_FILE", 100_000):
+        append_fact(incidents, store)
+    files = store.read(INCIDENTS).groupBy("_metadata.file_name").agg(F.count("*"), F.min("date"), F.max("date"))
+    _, sizes, first_days, last_days = zip(*sorted(rows(files)))
+    assert sum(sizes) == 900_000 and len(sizes) == 9 and max(sizes) < 150_000
+    assert all(last <= first for last, first in zip(last_days, first_days[1:]))
+
+
+def test_incidents_without_a_date_cannot_be_stored(spark, store):
+    with pytest.raises(ValueError, match="1 incidents have no valid date"):
+        append_fact(frame(spark, CRIME, [("1/15/2012",), ("soon",)]), store)
+    assert not store.exists()
+
+
 @pytest.fixture
 def fragmented(spark, store):
     """A store with five equal incidents in three files for January, and one file for March."""
