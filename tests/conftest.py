@@ -34,6 +34,7 @@ def spark():
         .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with summer time, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
