@@ -1,4 +1,4 @@
-"""Audits of the delivered files as a whole: doubles, wrong dates and gaps."""
+"""Audits of the delivered files as a whole: doubles, wrong dates, gaps and each sender's record."""
 
 from datetime import date
 
@@ -91,6 +91,34 @@ def missing_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataF
     )
 
 
+def sender_scorecard(deliveries: DataFrame, year: int = DEFAULT_YEAR, late_after_days: int = 7) -> DataFrame:
+    """How much each sender delivered, how much of it was unusable, and how often it came late.
+
+    Returns `sender, n_files, n_refused_files, n_late_files, n_days, n_records, n_refused_records`; the last
+    four cover the readable files, and `n_days` counts the different days that those report on.
+    """
+    records = F.when(F.col("date").isNotNull(), F.col("crimes")).otherwise(F.array())
+    incomplete = F.filter(records, lambda record: missing_field(record).isNotNull())
+    late = F.datediff(F.col("received_at").cast("date"), "date") > late_after_days
+    return (
+        check_deliveries(deliveries, year)
+        .groupBy("sender")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count("reason").alias("n_refused_files"),
+            F.count_if(late).alias("n_late_files"),
+            F.count_distinct("date").alias("n_days"),
+            F.sum(F.size(records)).alias("n_records"),
+            F.sum(F.size(incomplete)).alias("n_refused_records"),
+        )
+    )
+
+
+def run_sender_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which senders' deliveries are late, broken or incomplete, to know whom to call first."""
+    return sender_scorecard(scan_deliveries(spark, source))
+
+
 def run_duplicate_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Find the deliveries that would double a day if they were imported."""
     return duplicate_deliveries(scan_deliveries(spark, source))

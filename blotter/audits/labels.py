@@ -1,11 +1,12 @@
 """Audits of the labels in delivered files that the catalogs do not hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain import DEFAULT_YEAR
 from blotter.ingest.xml_import import accepted_records, check_deliveries
 from blotter.operators.aggregates import count_by
+from blotter.operators.matching import with_nearest_offence
 from blotter.runtime import broadcast_if_small
 from blotter.sources.tables import Source, scan_catalogs, scan_deliveries, scan_descriptions
 
@@ -38,49 +39,18 @@ def unresolved_labels(
     )
 
 
-def _tidy(label: str) -> Column:
-    return F.upper(F.trim(label))
-
-
 def suggest_offence_matches(
     deliveries: DataFrame, descriptions: DataFrame, year: int = DEFAULT_YEAR, max_distance: int = 3
 ) -> DataFrame:
     """For each unknown pair of offence labels, the nearest offence within `max_distance` edits.
 
-    Case and the spaces around a label do not count. An edit changes a length by one at most, so a pair
-    meets only the offences whose two lengths are within reach of its own; no match is lost that way.
+    Each pair is matched once, however often it was sent.
     Returns `desc_crime, desc_specificity, n, suggested_id, distance`.
     """
-    catalog = descriptions.withColumnRenamed("description", "desc_crime").dropna(subset=_OFFENCE_LABELS)
+    known = broadcast_if_small(descriptions.withColumnRenamed("description", "desc_crime"))
     records = accepted_records(check_deliveries(deliveries, year))
-    unknown = count_by(records.join(broadcast_if_small(catalog), _OFFENCE_LABELS, "left_anti"), *_OFFENCE_LABELS)
-
-    def changes(budget: Column) -> Column:
-        return F.explode(F.sequence(-budget, budget))
-
-    reach = (
-        catalog.select("id", _tidy("desc_crime").alias("category"), _tidy("desc_specificity").alias("specificity"))
-        .withColumn("category_change", changes(F.lit(max_distance)))
-        .withColumn("specificity_change", changes(max_distance - F.abs("category_change")))
-    )
-    category, specificity = F.col("sent_category"), F.col("sent_specificity")
-    candidates = unknown.withColumns(
-        {"sent_category": _tidy("desc_crime"), "sent_specificity": _tidy("desc_specificity")}
-    ).join(
-        reach,
-        (F.length(category) == F.length("category") + F.col("category_change"))
-        & (F.length(specificity) == F.length("specificity") + F.col("specificity_change")),
-        "left",
-    )
-    # With a threshold, levenshtein stops early and gives -1 beyond it.
-    first = F.levenshtein(category, "category", max_distance)
-    second = F.levenshtein(specificity, "specificity", max_distance)
-    match = F.struct((first + second).alias("distance"), F.col("id").alias("suggested_id"))
-    return (
-        candidates.groupBy(*_OFFENCE_LABELS, "n")
-        .agg(F.min(F.when((first >= 0) & (second >= 0) & (first + second <= max_distance), match)).alias("best"))
-        .select(*_OFFENCE_LABELS, "n", "best.suggested_id", "best.distance")
-    )
+    unknown = count_by(records.join(known, _OFFENCE_LABELS, "left_anti"), *_OFFENCE_LABELS)
+    return with_nearest_offence(unknown, descriptions, max_distance).drop("tied")
 
 
 def run_unresolved_labels(spark: SparkSession, source: Source) -> DataFrame:

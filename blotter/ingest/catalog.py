@@ -1,11 +1,11 @@
-"""Growing the offence catalog from the labels that senders keep using."""
+"""Giving ids to the imported incidents whose offence was unknown: by correcting typos, or by growing the catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.ingest.xml_import import import_deliveries
-from blotter.operators.aggregates import count_by
 from blotter.operators.groups import with_running_total
+from blotter.operators.matching import with_nearest_offence
 from blotter.runtime import broadcast_if_small, materialize
 from blotter.schemas import DESCRIPTIONS
 from blotter.sources.store import INCIDENTS, Store, Write, incident_write
@@ -14,49 +14,85 @@ from blotter.sources.tables import Source, scan_catalogs, scan_deliveries
 _SENT = ["sent_description", "sent_specificity"]
 
 
+def _is_unresolved() -> Column:
+    return F.col("sent_description").isNotNull()
+
+
+def _unresolved_pairs(store: Store) -> DataFrame:
+    """The labels of the stored incidents without an offence id, with how many incidents and files use them."""
+    return (
+        store.read(INCIDENTS)
+        .where(_is_unresolved())
+        .groupBy(*_SENT)
+        .agg(F.count("*").alias("n_updated"), F.count_distinct("file_id").alias("n_files"))
+    )
+
+
+def _assign_ids(store: Store, new_ids: DataFrame, *along_with: Write) -> None:
+    """Give unresolved incidents the `id` that `new_ids` has for their labels; only their segments are rewritten."""
+    new_ids, unresolved = broadcast_if_small(new_ids.select("id", *_SENT)), _is_unresolved()
+    segments = store.incident_segments(lambda rows: rows.where(unresolved).join(new_ids, _SENT, "left_semi"))
+    if not segments:
+        return
+    stored = store.read(INCIDENTS, segments)
+    still_sent = {label: F.when(F.col("id").isNull(), F.col(label)) for label in _SENT}
+    # Resolved incidents bypass the join, where their null labels would all meet in one task.
+    updated = (
+        stored.where(unresolved)
+        .join(new_ids, _SENT, "left")
+        .withColumns({"crime_description_id": F.coalesce("id", "crime_description_id"), **still_sent})
+        .drop("id")
+    )
+    store.commit(incident_write(stored.where(~unresolved).unionByName(updated), replaces=segments), *along_with)
+
+
 def extend_offence_catalog(store: Store, min_files: int = 3) -> DataFrame:
     """Add the unknown offences that at least `min_files` files used, and give their incidents the new ids.
 
-    New ids follow the catalog's highest, in the order of the labels. Catalog and incidents change in
-    one commit, and only segments with such incidents are rewritten.
-    Returns the additions: `id, description, desc_specificity, n_updated`.
+    New ids follow the catalog's highest, in the order of the labels. Catalog and incidents change in one
+    commit. Returns the additions: `id, description, desc_specificity, n_updated`.
     """
-    catalog, unresolved = store.read(DESCRIPTIONS.name), F.col("sent_description").isNotNull()
-    known = catalog.select("description", "desc_specificity").toDF(*_SENT)
-    recurring = (
-        count_by(store.read(INCIDENTS).where(unresolved), *_SENT, "file_id")
-        .groupBy(*_SENT)
-        .agg(F.sum("n").alias("n_updated"), F.count("file_id").alias("n_files"))
-        .where(F.col("n_files") >= min_files)
-        .join(broadcast_if_small(known), _SENT, "left_anti")
-    )
+    catalog = store.read(DESCRIPTIONS.name)
+    known = broadcast_if_small(catalog.select("description", "desc_specificity").toDF(*_SENT))
+    recurring = _unresolved_pairs(store).where(F.col("n_files") >= min_files).join(known, _SENT, "left_anti")
     highest_id = catalog.agg(F.zeroifnull(F.max("id"))).scalar()
     numbered = with_running_total(recurring, _SENT, place=F.lit(1))
     additions = materialize(numbered.select((highest_id + F.col("place")).alias("id"), *_SENT, "n_updated"))
     offences = additions.toDF(*DESCRIPTIONS.columns, "n_updated")
-
-    new_ids = broadcast_if_small(additions.drop("n_updated"))
-    if segments := store.incident_segments(lambda rows: rows.where(unresolved).join(new_ids, _SENT, "left_semi")):
-        stored = store.read(INCIDENTS, segments)
-        still_sent = {label: F.when(F.col("id").isNull(), F.col(label)) for label in _SENT}
-        updated = (
-            stored.where(unresolved)
-            .join(new_ids, _SENT, "left")
-            .withColumns({"crime_description_id": F.coalesce("id", "crime_description_id"), **still_sent})
-            .drop("id")
-        )
-        store.commit(
-            Write(DESCRIPTIONS.name, offences.drop("n_updated")),
-            incident_write(stored.where(~unresolved).unionByName(updated), replaces=segments),
-        )
+    _assign_ids(store, additions, Write(DESCRIPTIONS.name, offences.drop("n_updated")))
     return offences
 
 
-def run_extend_offence_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Import all deliveries into a store with its own copy of the catalog, then extend that copy."""
+def correct_misspelt_offences(store: Store, max_distance: int = 2) -> DataFrame:
+    """Give unresolved incidents the id of the one offence that is nearest to their labels.
+
+    Labels further than `max_distance` edits from all offences, or equally near to two, stay unresolved.
+    Run this before `extend_offence_catalog`, or a sender's favourite typo becomes an offence.
+    Returns the corrections: `sent_description, sent_specificity, id, distance, n_updated`.
+    """
+    pairs = _unresolved_pairs(store).drop("n_files").toDF("desc_crime", "desc_specificity", "n_updated")
+    matches = with_nearest_offence(pairs, store.read(DESCRIPTIONS.name), max_distance).where(~F.col("tied"))
+    matches = matches.select("desc_crime", "desc_specificity", "suggested_id", "distance", "n_updated")
+    corrections = materialize(matches.toDF(*_SENT, "id", "distance", "n_updated"))
+    _assign_ids(store, corrections)
+    return corrections
+
+
+def _store_with_deliveries(spark: SparkSession, source: Source, output: str | None) -> Store:
+    """The store at `output`, once it holds a copy of the source's offence catalog and its deliveries."""
     (descriptions, jurisdictions), store = scan_catalogs(spark, source), Store(spark, output)
     if not store.has(DESCRIPTIONS.name):
         store.commit(Write(DESCRIPTIONS.name, descriptions))
     catalog = store.read(DESCRIPTIONS.name)
     import_deliveries(scan_deliveries(spark, source), catalog, jurisdictions, store, batch="deliveries")
-    return extend_offence_catalog(store)
+    return store
+
+
+def run_extend_offence_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Import all deliveries, and add the unknown offences that keep coming up to the store's catalog."""
+    return extend_offence_catalog(_store_with_deliveries(spark, source, output))
+
+
+def run_correct_misspelt_offences(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Import all deliveries, and bring back into the reports the incidents that a typo kept out."""
+    return correct_misspelt_offences(_store_with_deliveries(spark, source, output))

@@ -220,7 +220,8 @@ def test_emerging_hotspots_report_true_counts(spark, tables):
     by_category = grouped(dated, lambda row: category.get(row.crime_description_id))
     for found in hotspots.run_emerging_hotspots(spark, tables.folder).collect():
         city = [row for row in by_category[found.description] if row.day <= found.last_day]
-        area = [row for row in city if np.abs(np.array(row.place) // 1000 - (found.cell_x, found.cell_y)).max() <= 1]
+        column = [row for row in city if abs(row.coord_x // 1000 - found.cell_x) <= 1]
+        area = [row for row in column if abs(row.coord_y // 1000 - found.cell_y) <= 1]
         recent = sum(row.day >= found.first_day for row in area)
         assert (found.n, found.n_history) == (recent, len(area) - recent)
         assert found.expected == pytest.approx(len(area) * np.mean([row.day >= found.first_day for row in city]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.operators.components import connected_components
 from blotter.operators.filters import filter_year
 from blotter.operators.groups import with_group_minimum, with_running_total
+from blotter.operators.matching import with_nearest_offence
 from blotter.operators.projections import with_parsed_date, with_stddev
 from blotter.operators.proximity import Neighbourhood
 from blotter.schemas import CRIME, DESCRIPTIONS
@@ -54,6 +55,15 @@ def test_group_minimum_reaches_every_row_of_a_large_group(spark):
     assert_rows(result, [(member, min(member, 8)) for member in range(5, 5000)])
 
 
+def test_the_nearest_offence_and_its_ties(spark):
+    offences = [(5, "THEFT", "CAR"), (4, "Theft ", "car"), (3, "THEFT", "BAR"), (2, None, "CAR"), (1, "STRASSE", "")]
+    pairs = [(" theft", "CART"), ("THEFT", "JAR"), ("straße", ""), ("THE", "CARS"), ("THE", "CARTS")]
+    sent = frame(spark, "desc_crime STRING, desc_specificity STRING", pairs)
+    matches = [(4, 1, False), (3, 1, True), (1, 0, False), (4, 3, False), (None, None, None)]
+    expected = [(*pair, *match) for pair, match in zip(pairs, matches)]
+    assert_rows(with_nearest_offence(sent, frame(spark, DESCRIPTIONS, offences), 3), expected)
+
+
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])
 def test_components_of_long_chains_and_a_hub(spark, edges_per_task):
     rng = random.Random(1)
