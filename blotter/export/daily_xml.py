@@ -23,7 +23,7 @@ from blotter.runtime import cached, materialize, output_folder
 from blotter.schemas import FACT_COLUMNS, RECORD_FIELDS
 from blotter.sources.store import Store, upserted
 from blotter.sources.tables import Source, scan_catalogs, scan_entries, scan_incidents
-from blotter.sources.xml_files import write_daily_xml
+from blotter.sources.xml_files import write_daily_xml, written_days
 
 _INDEX = "documents"
 SPLIT_DOCUMENTS = "split_documents"
@@ -77,14 +77,14 @@ def export_daily_xml(
 def export_changed_days(
     incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days, path: str
 ) -> DataFrame:
-    """Bring the export under `path` up to date, rewriting only the days whose content has changed.
+    """Bring the export under `path` up to date, rewriting only the days that have changed or gone missing.
 
     No XML is read back. Returns `date, n_before, n_incidents, rewritten`.
     """
-    days = check_days(days)
+    spark, days = incidents.sparkSession, check_days(days)
     with cached(_report(incidents, descriptions, jurisdictions, days)) as report:
         current = _index_rows(report, days)
-        published = _index(incidents.sparkSession, path).read_or_empty(_INDEX, current)
+        published = _index(spark, path).read_or_empty(_INDEX, current).join(written_days(spark, path), "date")
         comparison = materialize(
             current.join(published.toDF("date", "n_before", "fingerprint_before"), "date", "left").select(
                 "date",

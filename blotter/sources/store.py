@@ -26,10 +26,12 @@ from blotter.functions.dates import month_start
 from blotter.operators.projections import with_parsed_date
 from blotter.runtime import output_folder, side_by_side
 from blotter.schemas import FACT_COLUMNS, STORED_CRIME, Table
+from blotter.sources.files import Files
 from blotter.sources.layout import deal_by_date
 
 INCIDENTS = STORED_CRIME.name
 
+_MANIFESTS = "_manifests/*.json"
 _publishing = threading.Lock()
 
 
@@ -56,8 +58,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = Files(spark, self.root)
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -89,13 +90,14 @@ class Store:
         """The segments holding the incidents that `select` keeps: all that an update must rewrite."""
         return sorted(row.segment for row in select(self._read(INCIDENTS)).select("segment").distinct().collect())
 
-    def unused_folders(self) -> list[str]:
-        """The segments that were replaced or never committed. They may be deleted while no job is running."""
+    def unused_paths(self) -> list[str]:
+        """Old manifests, and segments that were replaced or never committed. They can go while no job runs."""
         tables = self._manifest()["tables"]
         live = {f"{table}/{segment}" for table, entry in tables.items() for segment in entry["segments"]}
-        unsplit = [folder for folder in self._subfolders("*/write=*") if not folder.startswith(f"{INCIDENTS}/")]
-        written = unsplit + self._subfolders(f"{INCIDENTS}/write=*/month_start=*")
-        return [f"{self.root}/{folder}" for folder in written if folder not in live]
+        unsplit = [folder for folder in self._files.matching("*/write=*") if not folder.startswith(f"{INCIDENTS}/")]
+        written = unsplit + self._files.matching(f"{INCIDENTS}/write=*/month_start=*")
+        unused = self._files.matching(_MANIFESTS)[:-1] + [folder for folder in written if folder not in live]
+        return [f"{self.root}/{name}" for name in unused]
 
     def replacement(self, table: str, rows: DataFrame) -> Write:
         """A write after which the table holds `rows` alone."""
@@ -142,7 +144,8 @@ class Store:
             write.rows.write.parquet(folder)
             return [name]
         write.rows.write.partitionBy("month_start").parquet(folder)
-        return [month.removeprefix(f"{INCIDENTS}/") for month in self._subfolders(f"{INCIDENTS}/{name}/month_start=*")]
+        months = self._files.matching(f"{INCIDENTS}/{name}/month_start=*")
+        return [month.removeprefix(f"{INCIDENTS}/") for month in months]
 
     def _read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
         entry = self._manifest()["tables"].get(table)
@@ -165,31 +168,12 @@ class Store:
             .drop("write")
         )
 
-    def _subfolders(self, pattern: str) -> list[str]:
-        """The paths under the root that match `pattern`, relative to the root."""
-        found = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or []
-        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
-
     def _manifest(self) -> dict:
-        found = self._files.globStatus(self._path(f"{self.root}/_manifests/*.json"))
-        if not found:
-            return _empty_manifest(0)
-        stream = self._files.open(found[len(found) - 1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        text = self._files.read_last(_MANIFESTS)
+        return json.loads(text) if text else _empty_manifest(0)
 
     def _publish(self, manifest: dict) -> None:
-        draft = self._path(f"{self.root}/_manifests/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self.root}/_manifests/{manifest['version']:010d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another application changed the store at {self.root}; run the job again")
+        self._files.create(_MANIFESTS.replace("*", f"{manifest['version']:010d}"), json.dumps(manifest))
 
 
 def _empty_manifest(version: int) -> dict:

@@ -2,13 +2,16 @@
 
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import day_of_file_name
 from blotter.functions.numbers import quotient
 from blotter.operators.documents import INCIDENTS_PER_PIECE, parse_documents, pieces_per_block, render_documents
 from blotter.operators.projections import with_file_name
 from blotter.runtime import estimated_bytes, task_count
+from blotter.sources.files import Files
 from blotter.sources.tables import stream_options
 
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -25,20 +28,37 @@ def _canonical(uri: Column) -> Column:
     return F.regexp_replace(uri, "^([^/]*):///", "$1:/").alias("path")
 
 
+def _contents(scan: DataFrame) -> DataFrame:
+    return scan.select(_canonical(F.col("_metadata.file_path")), "modificationTime", "content")
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
-    """A file called NUMBER.xml keeps that number as its `file_id`; any other gets a hash of its path."""
+    def name(place: int) -> Column:
+        return F.url_decode(F.replace(F.split_part("path", F.lit("/"), F.lit(place)), F.lit("+"), F.lit("%2B")))
+
     number = F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1)
-    file_id = F.coalesce(F.when(number != "", number.try_cast("bigint")), F.xxhash64("path"))
-    return files.select(file_id.alias("file_id"), "path", F.col("content").cast("string"))
+    file_id = F.coalesce(F.when(number != "", number.try_cast("bigint")), F.xxhash64("path", "modificationTime"))
+    return files.select(
+        file_id.alias("file_id"),
+        name(-2).alias("sender"),
+        name(-1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string"),
+        "path",
+    )
 
 
 def scan_xml_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every file in or under `paths`, as `file_id, path, content`."""
+    """Every file in or under `paths`, with the columns of the delivery table and its `path`.
+
+    A file's sender is the folder that holds it, and it was received when it was last changed. One called
+    NUMBER.xml has that number as its `file_id`; any other gets a hash of its path and that time.
+    """
     paths = [str(path) for path in paths] if isinstance(paths, list) else str(paths)
     scan = spark.read.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
     names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     tasks = max(task_count(spark), names.size() // FILES_PER_TASK, estimated_bytes(scan) // BYTES_PER_TASK)
-    files = scan.select(_canonical(F.col("_metadata.file_path")), "content").coalesce(tasks)
+    files = _contents(scan).coalesce(tasks)
     # A scan passes over files of no length, which are failed deliveries. Its listing still has them.
     listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     empty = DataFrame(listing.toDF(), spark).select(_canonical(F.col("value"))).join(files, "path", "left_anti")
@@ -46,14 +66,14 @@ def scan_xml_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear under `inbox`, as a stream of `file_id, path, content`.
+    """The files that appear under `inbox`, as a stream of the rows that `scan_xml_files` gives.
 
     Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file
     stream passes over files of no length.
     """
     options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
     stream = spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, **options)
-    return _as_deliveries(stream.select(_canonical(F.col("_metadata.file_path")), "content"))
+    return _as_deliveries(_contents(stream))
 
 
 def read_daily_xml(spark: SparkSession, paths: Paths, positional: bool = False) -> DataFrame:
@@ -61,6 +81,13 @@ def read_daily_xml(spark: SparkSession, paths: Paths, positional: bool = False)
     return parse_documents(scan_xml_files(spark, paths), positional).drop("content")
 
 
+def written_days(spark: SparkSession, path: str) -> DataFrame:
+    """The `date` of each document that lies under `path`. No file is opened."""
+    names = [folder.removeprefix("file_name=") for folder in Files(spark, path).matching("file_name=*")]
+    listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    return listing.select(day_of_file_name(F.col("name")).alias("date"))
+
+
 def write_daily_xml(pieces: DataFrame, path: str, standalone: bool = False) -> None:
     """Write nested pieces to one folder `file_name=NAME` per day, in place of that day's earlier export.
 

@@ -1,5 +1,6 @@
 """The exported files themselves."""
 
+import shutil
 from collections import Counter
 from datetime import date
 from xml.etree import ElementTree
@@ -77,6 +78,14 @@ def test_a_refresh_notices_a_changed_label_and_survives_a_stop(incidents, catalo
     assert document_files(export, JANUARY_15) + document_files(export, JULY_4) == untouched
 
 
+def test_a_refresh_restores_a_missing_document(incidents, catalogs, export, tmp_path_factory):
+    copy = tmp_path_factory.mktemp("copy") / "export"
+    shutil.copytree(export, copy, ignore=shutil.ignore_patterns(f"*{MAY_6}"))
+    refreshed = daily_xml.export_changed_days(incidents, *catalogs, DAYS, copy)
+    assert [row[1:] for row in sorted(rows(refreshed))] == [(7, 7, False), (0, 1, True), (0, 0, False)]
+    assert len(records_of(exported_document(copy, MAY_6))) == 1
+
+
 def test_a_large_day_is_written_by_several_tasks_and_is_still_one_document(spark, catalogs, tmp_path, monkeypatch):
     monkeypatch.setattr(documents, "INCIDENTS_PER_BLOCK", documents.INCIDENTS_PER_PIECE)
     sizes = {"QUEENS": 50_001, "BRONX": 19_999, "BROOKLYN": 1, "MANHATTAN": 7}

@@ -1,5 +1,6 @@
 """What the imports leave in the store, also when they are repeated, reordered or stopped."""
 
+import os
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from blotter.ingest.xml_import import REJECTED_DOCUMENTS, import_daily_xml, impo
 from blotter.schemas import DELIVERIES, FACT_COLUMNS
 from blotter.sources.store import INCIDENTS
 from blotter.sources.tables import scan_catalogs, scan_deliveries, scan_descriptions, scan_entries
+from blotter.sources.xml_files import scan_xml_files
 from tests.helpers import assert_rows, frame, rows, stopping
 from tests.samples import BURGLARY, PICKPOCKET, SMALL_CITY, delivery, document, header, record
 
@@ -50,15 +52,15 @@ def test_a_folder_may_hold_any_names_and_any_bytes(spark, catalogs, store, tmp_p
     contents = {
         "north desk/journée (1)%.xml": document(header(28, 2), PICKPOCKET).encode("utf-8-sig"),
         "north desk/NYP_02_28_2013.xml": b"",
-        "NYP_02_28_2013.xml": document(header(28, 2), record("É", "", "", "")).encode("latin-1"),
-        "leap.xml": document(header(29, 2), PICKPOCKET).encode(),
+        "south/NYP_02_28_2013.xml": document(header(28, 2), record("É", "", "", "")).encode("latin-1"),
+        "south/leap+1 100%.xml": document(header(29, 2), PICKPOCKET).encode(),
     }
     for name, content in contents.items():
         (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "inbox" / name).write_bytes(content)
     stored = import_daily_xml(spark, tmp_path / "inbox", *catalogs, store, year=2013)
     assert rows(stored.drop("file_id")) == [(1, date(2013, 2, 28), "QUEENS", 980061, 200006, 2, 1)]
-    refused = store.read(REJECTED_DOCUMENTS).select(F.url_decode(F.substring_index("path", "/inbox/", -1)), "reason")
+    refused = store.read(REJECTED_DOCUMENTS).select(F.concat_ws("/", "sender", "file_name"), "reason")
     assert_rows(refused, zip(list(contents)[1:], ["malformed", "malformed", "bad_date"]))
 
 
@@ -111,6 +113,16 @@ def test_the_latest_readable_version_wins_in_any_order(spark, catalogs, loaded,
     assert set(history) <= set(loaded.segments(INCIDENTS))
 
 
+def test_a_file_sent_again_to_a_folder_replaces_its_incidents(spark, catalogs, store, tmp_path):
+    file = tmp_path / "north" / "NYP_01_01_2012.xml"
+    file.parent.mkdir()
+    for changed_at, records in [(1000, BURGLARY * 2), (2000, PICKPOCKET)]:
+        file.write_text(document(header(1, 1), records))
+        os.utime(file, (changed_at, changed_at))
+        ledgered.import_latest_deliveries(scan_xml_files(spark, file.parent), *catalogs, store)
+    assert rows(ledgered.document_status(store).drop("file_id")) == [("north", file.name, date(2012, 1, 1), 2, 1, 0)]
+
+
 def test_extending_the_catalog_updates_incidents_once(spark, catalogs, loaded):
     arson, rare = record("BRONX", "ARSON", "", "ELVES"), record("BRONX", "RARE", "", "ELVES")
     contents = [document(header(1, month), arson, BURGLARY, *[rare] * 3 * (month < 3)) for month in (1, 2, 3)]

@@ -115,8 +115,9 @@ def test_compaction_rewrites_fragmented_months_only_and_survives_a_stop(fragment
     assert_rows(facts(fragmented), [JANUARY] * 5 + [MARCH])
     [untouched] = set(before) & set(fragmented.segments(INCIDENTS))
     assert untouched.endswith("2012-03-01")
-    unused = [folder.split(f"/{INCIDENTS}/")[1] for folder in fragmented.unused_folders()]
-    assert len(unused) == 4 and set(unused) > set(before) - {untouched}
+    unused = [path.split(f"/{INCIDENTS}/")[-1] for path in fragmented.unused_paths()]
+    assert [Path(path).stem for path in unused[:3]] == ["0000000001", "0000000002", "0000000003"]
+    assert len(unused[3:]) == 4 and set(unused) > set(before) - {untouched}
     assert not set(unused) & set(fragmented.segments(INCIDENTS))
 
 
