@@ -6,16 +6,21 @@ is cut, in date order, into as many files as it needs, so that a report on one d
 
 import math
 from datetime import date
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.numbers import quotient
+
 # A month is not split below the first size, and is always split above the second.
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 10_000_000
 
+# Its multiples spread more evenly over the unit interval than those of any other number.
+GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+
 
 def _rows_per_task(spark: SparkSession, total: int) -> int:
     return min(MAX_ROWS_PER_FILE, math.ceil(total / spark.sparkContext.defaultParallelism))
@@ -26,19 +31,21 @@ def files_needed(spark: SparkSession, n: int, total: int) -> int:
     return math.ceil(n / max(MIN_ROWS_PER_FILE, _rows_per_task(spark, total)))
 
 
-def _day_places(spark: SparkSession, sizes: dict[date, int], total: int) -> DataFrame:
-    """Where each day would lie if all incidents were lined up by date, and how long its month's files are."""
-    places, before_month = [], 0
+def _plan(spark: SparkSession, sizes: dict[date, int], total: int) -> tuple[DataFrame, int]:
+    """Where each day starts within its month and which tasks write that month; and the number of tasks."""
+    places, tasks, room = [], 0, 0
+    per_task = _rows_per_task(spark, sum(sizes.values()))
     for _, month in groupby(sorted(sizes), lambda day: (day.year, day.month)):
         days = list(month)
-        month_size, before_day = sum(sizes[day] for day in days), 0
-        file_size = math.ceil(month_size / files_needed(spark, month_size, total))
-        for day in days:
-            places.append((day, sizes[day], before_day, before_month, file_size))
-            before_day += sizes[day]
-        before_month += month_size
-    names = ["date", "day_size", "before_day", "before_month", "file_size"]
-    return spark.createDataFrame(pa.table(list(zip(*places)), names))
+        *starts, month_size = accumulate((sizes[day] for day in days), initial=0)
+        files = files_needed(spark, month_size, total)
+        if month_size > room:
+            tasks, room = tasks + files, per_task
+        room -= month_size
+        for day, start in zip(days, starts):
+            places.append((day, sizes[day], start, math.ceil(month_size / files), tasks - files))
+    names = ["date", "day_size", "day_start", "file_size", "first_task"]
+    return spark.createDataFrame(pa.table(list(zip(*places)), names)), tasks
 
 
 def deal_by_date(incidents: DataFrame, total: int | None = None) -> DataFrame:
@@ -46,21 +53,19 @@ def deal_by_date(incidents: DataFrame, total: int | None = None) -> DataFrame:
 
     If they are part of a larger table, `total` gives its size.
     """
-    spark = incidents.sparkSession
     sizes = dict(incidents.groupBy("date").count().collect())
     if None in sizes:
         raise ValueError(f"{sizes[None]} incidents have no valid date")
     if not sizes:
         return incidents
-    count = sum(sizes.values())
-    per_task = _rows_per_task(spark, count)
-    # The reading task tells equal incidents apart and, unlike a random number, is the same on a retry.
-    in_month = F.col("before_day") + F.pmod(F.xxhash64(F.spark_partition_id(), *incidents.columns), "day_size")
-    file_middle = F.col("before_month") + in_month - in_month % F.col("file_size") + F.col("file_size") / 2
+    plan, tasks = _plan(incidents.sparkSession, sizes, total or sum(sizes.values()))
+    # Equal incidents hash alike, so each reading task shifts its own. Unlike a random number, that survives a retry.
+    lot = F.pmod(F.hash(*incidents.columns) / 2**32 + F.spark_partition_id() * GOLDEN_RATIO, F.lit(1))
+    place_in_month = F.col("day_start") + F.floor(lot * F.col("day_size"))
     # One row a day is broadcast. The outer join keeps days that a changing source has gained since the count.
     return (
-        incidents.join(F.broadcast(_day_places(spark, sizes, total or count)), "date", "left")
-        .withColumn("task", (file_middle / per_task).cast("int"))
-        .repartitionById(math.ceil(count / per_task), "task")
+        incidents.join(F.broadcast(plan), "date", "left")
+        .withColumn("task", (F.col("first_task") + quotient(place_in_month, F.col("file_size"))).cast("int"))
+        .repartitionById(tasks, "task")
         .select(incidents.columns)
     )

@@ -88,7 +88,7 @@ def test_a_large_month_is_cut_into_even_files_in_date_order(spark, store):
         append_fact(incidents, store)
     files = store.read(INCIDENTS).groupBy("_metadata.file_name").agg(F.count("*"), F.min("date"), F.max("date"))
     _, sizes, first_days, last_days = zip(*sorted(rows(files)))
-    assert sum(sizes) == 900_000 and len(sizes) == 9 and max(sizes) < 150_000
+    assert sum(sizes) == 900_000 and len(sizes) == 9 and max(sizes) < 110_000
     assert all(last <= first for last, first in zip(last_days, first_days[1:]))
 
 
