@@ -1,4 +1,4 @@
-"""Merging the small files that many appends leave in the incident table."""
+"""Merging the small files that many appends leave in a store."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -50,6 +50,13 @@ def compact_incident_store(store: Store) -> DataFrame:
     return before.select("month_start", F.col("files").alias("files_before")).join(after, "month_start")
 
 
+def compact_table(store: Store, table: str) -> None:
+    """Merge the files of a table that is not split by month, such as the refusals that a stream adds to."""
+    segments = store.segments(table)
+    if len(segments) > 1:
+        store.commit(Write(table, store.read(table, segments).hint("rebalance"), replaces=segments))
+
+
 def run_compact_incident_store(
     spark: SparkSession,
     source: Source,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.arguments import check_positive
+from blotter.operators.aggregates import count_by_borough
 
 
 def sort_by_borough(rows: DataFrame, *within: str) -> DataFrame:
@@ -33,9 +34,9 @@ def top_offences(counts: DataFrame, k: int = 3, *keys: str) -> DataFrame:
     return top.select(*keys, "rank", "description", "desc_specificity", "n")
 
 
-def busiest_borough(counts: DataFrame) -> DataFrame:
-    """Of one count per borough, the named borough with the highest; the first by name on a tie."""
-    return counts.where(F.col("borough").isNotNull()).orderBy(F.desc("n"), "borough").limit(1)
+def busiest_borough(incidents: DataFrame) -> DataFrame:
+    """The named `borough` with the most incidents, and their number `n`; the first by name on a tie."""
+    return count_by_borough(incidents).where(F.col("borough").isNotNull()).orderBy(F.desc("n"), "borough").limit(1)
 
 
 def extreme_days(daily: DataFrame, *more: Column) -> DataFrame:

@@ -192,7 +192,7 @@ def highest_borough_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def hotspot_borough(spark: SparkSession, source: Source) -> DataFrame:
     """The busiest borough and its count."""
-    return ordering.busiest_borough(borough_counts(spark, source))
+    return ordering.busiest_borough(scan_incidents(spark, source))
 
 
 def hotspot_incidents(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,6 @@ from blotter.arguments import ALL_MONTHS, Days, Months, check_positive, days_of
 from blotter.domain import DEFAULT_YEAR, GRAND_LARCENY, GRAND_LARCENY_ID_LIMIT
 from blotter.operators.aggregates import (
     count_by,
-    count_by_borough,
     count_by_borough_category,
     count_by_borough_offence,
     count_by_day,
@@ -85,7 +84,7 @@ def monthly_borough_share(
 
 def hotspot_of_counts(counts: DataFrame, descriptions: DataFrame, k: int = 3, by_pair: bool = False) -> DataFrame:
     """The hotspot report from counts per borough and offence id, which it reads more than once."""
-    hotspot = busiest_borough(count_by_borough(counts))
+    hotspot = busiest_borough(counts)
     offences = join_descriptions(filter_borough(counts, hotspot), descriptions)
     top = top_offences(count_by_specificity(offences, "borough", by_pair=by_pair), k, "borough")
     return hotspot.withColumnRenamed("n", "borough_total").join(top, "borough")

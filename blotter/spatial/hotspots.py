@@ -94,7 +94,7 @@ def emerging_hotspots(
     is `significant` if its chance stays under 5% after allowing for the number of areas and spans tried.
 
     Returns `description, cell_x, cell_y, first_day, last_day, n, n_history, expected, relative_risk`,
-    `score` (the log-likelihood ratio) and `significant`.
+    `score` (the log-likelihood ratio) and `significant`, strongest first.
     """
     last_day = check_day(as_of or end_of_records(incidents) or date.today())
     located = filter_dated(join_categories(filter_located(incidents), descriptions)).where(F.col("date") <= last_day)
@@ -137,7 +137,7 @@ def emerging_hotspots(
         (n / expected).alias("relative_risk"),
         "score",
         (F.col("score") >= F.log(tried / 0.05)).alias("significant"),
-    )
+    ).orderBy(F.desc("score"))
 
 
 def run_grid_hotspots(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from blotter.audits import repairs
-from blotter.ingest.compaction import compact_incident_store
+from blotter.ingest.compaction import compact_incident_store, compact_table
 from blotter.ingest.daily_counts import DAILY_COUNTS, merge_daily_counts, start_daily_counts
 from blotter.ingest.load import REJECTED_INCIDENTS, load_incident_store
 from blotter.schemas import CRIME, FACT_COLUMNS, JURISDICTIONS, STORED_CRIME, Table
@@ -129,6 +129,14 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(fragmented, monkeypat
     assert_rows(facts(fragmented), [JANUARY] * 5 + [MARCH])
 
 
+def test_other_tables_are_compacted_whole(spark, store):
+    for _ in range(3):
+        store.commit(Write("numbers", spark.range(4)))
+    compact_table(store, "numbers")
+    assert len(store.read("numbers").inputFiles()) == 1
+    assert_rows(store.read("numbers"), [(number,) for number in range(4)] * 3)
+
+
 def test_merging_counts_twice_counts_once(spark, store):
     start_daily_counts(frame(spark, STORED_CRIME, [MARCH]), store)
     for batch in ("monday", "tuesday", "monday"):
