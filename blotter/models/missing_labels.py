@@ -19,7 +19,7 @@ from blotter.operators.filters import filter_located
 from blotter.operators.grid import CELL
 from blotter.operators.joins import mark_known_jurisdiction
 from blotter.operators.projections import with_cell, with_parsed_date
-from blotter.runtime import materialize, task_count
+from blotter.runtime import materialize
 from blotter.sources.tables import Source, scan_incidents, scan_jurisdictions
 
 # The smallest square's side in feet. Each of the other levels doubles it.
@@ -86,7 +86,8 @@ def _with_place_shares(scored: DataFrame, training: DataFrame, city: Column, smo
     cells = (
         _enclosing_squares(scored.select(*CELL).distinct())
         .join(learnt, _SQUARE, "left")
-        .repartition(task_count(scored.sparkSession), *CELL)
+        # These rows are few but costly, and would otherwise be left to a single task.
+        .repartition(scored.sparkSession.sparkContext.defaultParallelism, *CELL)
         .groupBy(*CELL)
         .agg(F.collect_list(F.struct("level", "evidence")).alias("squares"))
         .withColumn("city_shares", city)

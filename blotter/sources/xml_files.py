@@ -32,6 +32,15 @@ def _contents(scan: DataFrame) -> DataFrame:
     return scan.select(_canonical(F.col("_metadata.file_path")), "modificationTime", "content")
 
 
+def _listing(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The `path` of every file that Spark listed for a scan, and their number. The names stay in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    shared_out = spark._jsc.sc().parallelize(names, spark.sparkContext.defaultParallelism, names.elemTag())
+    listing = spark._jsparkSession.createDataset(shared_out, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(_canonical(F.col("value"))), names.size()
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     def name(place: int) -> Column:
         return F.url_decode(F.replace(F.split_part("path", F.lit("/"), F.lit(place)), F.lit("+"), F.lit("%2B")))
@@ -56,12 +65,12 @@ def scan_xml_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """
     paths = [str(path) for path in paths] if isinstance(paths, list) else str(paths)
     scan = spark.read.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    tasks = max(task_count(spark), names.size() // FILES_PER_TASK, estimated_bytes(scan) // BYTES_PER_TASK)
+    listing, count = _listing(scan)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, count // FILES_PER_TASK, estimated_bytes(scan) // BYTES_PER_TASK)
     files = _contents(scan).coalesce(tasks)
     # A scan passes over files of no length, which are failed deliveries. Its listing still has them.
-    listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    empty = DataFrame(listing.toDF(), spark).select(_canonical(F.col("value"))).join(files, "path", "left_anti")
+    empty = listing.join(files, "path", "left_anti")
     return _as_deliveries(files.unionByName(empty, allowMissingColumns=True))
 
 
