@@ -1,10 +1,11 @@
 """Merging the small files that many appends leave in a store."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.arguments import check_days
@@ -15,39 +16,51 @@ from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_dated
 from blotter.runtime import materialize, side_by_side
 from blotter.schemas import FACT_COLUMNS
-from blotter.sources.layout import deal_by_date, files_needed
+from blotter.sources.layout import deal_by_date, files_needed, is_small_file
 from blotter.sources.store import INCIDENTS, Batch, Store, Write, append_fact
 from blotter.sources.tables import Source, scan_entries, scan_incidents
 
 
-def _month_sizes(incidents: DataFrame) -> DataFrame:
-    """`month_start, n, files` of stored incidents. This reads no data columns."""
+def _sizes(incidents: DataFrame, *keys: str) -> DataFrame:
+    """The number of stored incidents `n` and of `files` by `keys`. This reads no data columns."""
     opens_a_file = F.col("_metadata.row_index") == 0
-    return incidents.groupBy("month_start").agg(F.count("*").alias("n"), F.count_if(opens_a_file).alias("files"))
+    return incidents.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(opens_a_file).alias("files"))
+
+
+def _worth_merging(spark: SparkSession, segments: list[Row], total: int) -> dict[date, list[Row]]:
+    """Each month's segments of small files, if together they would fit in fewer."""
+    small = defaultdict(list)
+    for segment in segments:
+        if is_small_file(spark, segment.n / segment.files, total):
+            small[segment.month_start].append(segment)
+    return {
+        month: parts
+        for month, parts in small.items()
+        if sum(part.files for part in parts) > files_needed(spark, sum(part.n for part in parts), total)
+    }
 
 
 def compact_incident_store(store: Store) -> DataFrame:
-    """Rewrite the months that have more files than their rows need. Equal incidents all stay.
+    """Merge the small files of each fragmented month. Well-filled files stay, and so do equal incidents.
 
     The new files take the place of the old ones in one commit, after their rows have been counted.
     Returns every month's `month_start, files_before, files_after`.
     """
-    segments = store.segments(INCIDENTS)
-    before = materialize(_month_sizes(store.read(INCIDENTS, segments)))
-    months = before.collect()
-    total = sum(month.n for month in months)
-    fragmented = {start: n for start, n, files in months if files > files_needed(store.spark, n, total)}
+    before = materialize(_sizes(store.read_segmented(INCIDENTS), "month_start", "segment"))
+    segments = before.collect()
+    total = sum(segment.n for segment in segments)
+    fragmented = _worth_merging(store.spark, segments, total)
 
     def same_counts(rewritten: DataFrame) -> None:
-        if dict(count_by(rewritten, "month_start").collect()) != fragmented:
+        expected = {month: sum(part.n for part in parts) for month, parts in fragmented.items()}
+        if dict(count_by(rewritten, "month_start").collect()) != expected:
             raise RuntimeError("compaction changed the number of incidents; the store is left as it was")
 
-    if fragmented:
-        old = [segment for segment in segments if segment.endswith(tuple(f"={start}" for start in fragmented))]
+    if old := [part.segment for parts in fragmented.values() for part in parts]:
         merged = deal_by_date(store.read(INCIDENTS, old), total)
         store.commit(Write(INCIDENTS, merged, replaces=old), verify=same_counts)
-    after = _month_sizes(store.read(INCIDENTS)).select("month_start", F.col("files").alias("files_after"))
-    return before.select("month_start", F.col("files").alias("files_before")).join(after, "month_start")
+    after = _sizes(store.read(INCIDENTS), "month_start").select("month_start", F.col("files").alias("files_after"))
+    return before.groupBy("month_start").agg(F.sum("files").alias("files_before")).join(after, "month_start")
 
 
 def compact_table(store: Store, table: str) -> None:

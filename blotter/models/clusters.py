@@ -1,6 +1,6 @@
 """Clusters of places: where to station patrols, and which areas are alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import count_by
@@ -39,6 +39,20 @@ def _profiles(counts: DataFrame, categories: list[str]) -> DataFrame:
     return cells.select(*CELL, "n", shares.alias("vector"))
 
 
+def _kind_number(cells: DataFrame, kinds: int) -> Column:
+    """Number the cells' centres in the order of their first cells.
+
+    If there are too few distinct profiles to have `kinds` centres, further cells each get a number of their own.
+    """
+    firsts = [tuple(first) for _, first in sorted(cells.groupBy("centre").agg(F.min(F.struct(*CELL))).collect())]
+    spare = map(tuple, cells.select(*CELL).orderBy(*CELL).take(kinds)) if len(firsts) < kinds else []
+    founders = sorted((firsts + [cell for cell in spare if cell not in firsts])[:kinds])
+    kind = F.get(F.lit([founders.index(cell) + 1 for cell in firsts]).cast("array<int>"), F.col("centre") - 1)
+    for number, (x, y) in enumerate(founders, 1):
+        kind = F.when((F.col("cell_x") == x) & (F.col("cell_y") == y), number).otherwise(kind)
+    return kind
+
+
 def area_offence_profiles(
     incidents: DataFrame, descriptions: DataFrame, kinds: int = 6, cell_size: int = 2000, min_incidents: int = 30
 ) -> DataFrame:
@@ -50,17 +64,8 @@ def area_offence_profiles(
     located = with_cell(join_categories(filter_located(incidents), descriptions), cell_size)
     profiles = _profiles(count_by(located, *CELL, "description"), categories).where(F.col("n") >= min_incidents)
     points = materialize(profiles.withColumns({"group": F.lit("city"), "weight": F.lit(1)}))
-    centres = fit_centres(points, len(categories), kinds)
-    cells = assign(points, centres).select(*CELL, "n", "centre", F.struct(*CELL).alias("cell"))
-
-    firsts = [first for _, first in sorted(cells.groupBy("centre").agg(F.min("cell")).collect())]
-    # With fewer distinct profiles than kinds, further cells each found a kind of their own.
-    spare = [row.cell for row in cells.orderBy("cell").take(kinds)] if len(firsts) < kinds else []
-    founders = sorted((firsts + [cell for cell in spare if cell not in firsts])[:kinds])
-    kind = F.get(F.lit([founders.index(cell) + 1 for cell in firsts]).cast("array<int>"), F.col("centre") - 1)
-    for number, cell in enumerate(founders, 1):
-        kind = F.when((F.col("cell_x") == cell.cell_x) & (F.col("cell_y") == cell.cell_y), number).otherwise(kind)
-    return cells.select(*CELL, "n", kind.alias("kind"))
+    cells = assign(points, fit_centres(points, len(categories), kinds))
+    return cells.select(*CELL, "n", _kind_number(cells, kinds).alias("kind"))
 
 
 def run_patrol_centres(spark: SparkSession, source: Source) -> DataFrame:

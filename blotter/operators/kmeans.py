@@ -31,6 +31,14 @@ def _weighted_mean(value: Column) -> Column:
     return F.sum(F.col("weight") * value) / F.sum("weight")
 
 
+def _mean_vector(dimensions: int) -> Column:
+    return F.array(*(F.expr(f"sum(weight * vector[{axis}]) / sum(weight)") for axis in range(dimensions)))
+
+
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
 def _one_start(vectors: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
     """The cost and centres that Lloyd's method reaches from a k-means++ start."""
     centres = vectors[rng.choice(len(vectors), 1, p=weights / weights.sum())]
@@ -51,13 +59,12 @@ def _one_start(vectors: np.ndarray, weights: np.ndarray, k: int, rng: np.random.
 
 def _starting_centres(points: DataFrame, dimensions: int, k: int, seed: int) -> Centres:
     """Cluster a lightweight coreset of each group: a priority sample that favours heavy and outlying points."""
-    vector, mean = ([F.col(name)[axis] for axis in range(dimensions)] for name in ("vector", "mean"))
     moments = points.groupBy("group").agg(
-        F.array(*map(_weighted_mean, vector)).alias("mean"),
-        _weighted_mean(sum(value * value for value in vector)).alias("square"),
+        _mean_vector(dimensions).alias("mean"), _weighted_mean(_squared_length(F.col("vector"))).alias("square")
     )
-    variance = F.greatest(F.col("square") - sum(value * value for value in mean), F.lit(1e-12))
-    importance = F.col("weight") * (variance + sum((value - middle) ** 2 for value, middle in zip(vector, mean)))
+    variance = F.greatest(F.col("square") - _squared_length(F.col("mean")), F.lit(1e-12))
+    offset = F.zip_with("vector", "mean", lambda value, mean: value - mean)
+    importance = F.col("weight") * (variance + _squared_length(offset))
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.columns), 11) + 1) / 2**53
     # One row a group. Joined by a shuffle instead, it would gather each group's points in one task.
     ranked = points.join(F.broadcast(moments), "group").withColumn("importance", importance)
@@ -116,12 +123,12 @@ def fit_centres(points: DataFrame, dimensions: int, k: int, tolerance: float = 0
     rows a group.
     """
     centres = _starting_centres(points, dimensions, check_positive("k", k), seed)
-    unsettled, vector = list(centres), [F.col("vector")[axis] for axis in range(dimensions)]
+    unsettled = list(centres)
     measures = [
         F.sum("weight").alias("weight"),
         F.sum(F.col("weight") * F.col("distance")).alias("cost"),
-        F.array(*map(_weighted_mean, vector)).alias("mean"),
-        F.array(*(F.max_by(value, "distance") for value in vector)).alias("farthest"),
+        _mean_vector(dimensions).alias("mean"),
+        F.array(*(F.expr(f"max_by(vector[{axis}], distance)") for axis in range(dimensions))).alias("farthest"),
     ]
     for _ in range(MAX_PASSES):
         if not unsettled:

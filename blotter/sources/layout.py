@@ -31,6 +31,11 @@ def files_needed(spark: SparkSession, n: int, total: int) -> int:
     return math.ceil(n / max(MIN_ROWS_PER_FILE, _rows_per_task(spark, total)))
 
 
+def is_small_file(spark: SparkSession, n: float, total: int) -> bool:
+    """Whether a file of `n` incidents, in a table of `total`, would gain from being merged with others."""
+    return n < max(MIN_ROWS_PER_FILE, _rows_per_task(spark, total) / 2)
+
+
 def _plan(spark: SparkSession, sizes: dict[date, int], total: int) -> tuple[DataFrame, int]:
     """Where each day starts within its month and which tasks write that month; and the number of tasks."""
     places, tasks, room = [], 0, 0

@@ -74,7 +74,15 @@ class Store:
 
     def read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its segments. Later commits do not change the result."""
-        return self._read(table, segments).drop("segment")
+        return self.read_segmented(table, segments).drop("segment")
+
+    def read_segmented(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
+        """The same rows, each with the name of its `segment`."""
+        entry = self._manifest()["tables"].get(table)
+        if entry is None:
+            raise LookupError(f"the store at {self.root} has no table {table}")
+        segments = entry["segments"] if segments is None else segments
+        return self._load(table, StructType.fromJson(entry["schema"]), segments)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it has never been written."""
@@ -88,7 +96,8 @@ class Store:
 
     def incident_segments(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The segments holding the incidents that `select` keeps: all that an update must rewrite."""
-        return sorted(row.segment for row in select(self._read(INCIDENTS)).select("segment").distinct().collect())
+        found = select(self.read_segmented(INCIDENTS)).select("segment").distinct()
+        return sorted(row.segment for row in found.collect())
 
     def unused_paths(self) -> list[str]:
         """Old manifests, and segments that were replaced or never committed. They can go while no job runs."""
@@ -147,15 +156,7 @@ class Store:
         months = self._files.matching(f"{INCIDENTS}/{name}/month_start=*")
         return [month.removeprefix(f"{INCIDENTS}/") for month in months]
 
-    def _read(self, table: str, segments: Collection[str] | None = None) -> DataFrame:
-        entry = self._manifest()["tables"].get(table)
-        if entry is None:
-            raise LookupError(f"the store at {self.root} has no table {table}")
-        segments = entry["segments"] if segments is None else segments
-        return self._load(table, StructType.fromJson(entry["schema"]), segments)
-
     def _load(self, table: str, schema: StructType, segments: Collection[str]) -> DataFrame:
-        """The rows of these segments, each with the name of its `segment`."""
         folder, writes = f"{self.root}/{table}", sorted({segment.split("/")[0] for segment in segments})
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string")).option("basePath", folder)
         month = [F.lit("/month_start="), F.col("month_start").cast("string")] if table == INCIDENTS else []

@@ -80,6 +80,13 @@ def test_equal_profiles_still_fill_every_kind(spark, cells):
     assert [kind for *_, kind in result] == [1, 2, 3, 4, 5, 6, 1, 1, 1][:cells]
 
 
+def test_area_kinds_with_hundreds_of_categories(spark):
+    incidents = [(None, None, 2000 * x, 0, 50 * (x % 6) + row, 1) for x in range(18) for row in range(30 + x)]
+    offences = frame(spark, DESCRIPTIONS, [(number, f"CATEGORY {number}", "") for number in range(300)])
+    result = sorted(rows(clusters.area_offence_profiles(frame(spark, CRIME, incidents), offences)))
+    assert [kind for *_, kind in result] == [1, 2, 3, 4, 5, 6] * 3
+
+
 def test_calendar_factors_match_every_margin_and_are_a_product(spark, tables):
     counts = Counter(fact[:2] for fact in by_hand.stored_facts(tables))
     result = calendar_effects.run_calendar_factors(spark, tables.folder).collect()

@@ -129,6 +129,18 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(fragmented, monkeypat
     assert_rows(facts(fragmented), [JANUARY] * 5 + [MARCH])
 
 
+def test_compaction_leaves_a_months_large_file_alone(spark, store):
+    copies = frame(spark, STORED_CRIME, [JANUARY]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    append_fact(copies, store)
+    large = store.segments(INCIDENTS)
+    for _ in range(2):
+        append_fact(frame(spark, STORED_CRIME, [JANUARY]), store)
+    assert rows(compact_incident_store(store)) == [(date(2012, 1, 1), 3, 2)]
+    compacted = store.segments(INCIDENTS)
+    compact_incident_store(store)
+    assert set(large) < set(compacted) == set(store.segments(INCIDENTS)) and facts(store).count() == 100_002
+
+
 def test_other_tables_are_compacted_whole(spark, store):
     for _ in range(3):
         store.commit(Write("numbers", spark.range(4)))
