@@ -7,6 +7,7 @@ from blotter.domain import BOROUGHS
 from blotter.functions.dates import parse_day
 from blotter.functions.places import is_borough
 from blotter.operators.aggregates import count_by
+from blotter.operators.projections import has_text_date
 from blotter.runtime import broadcast_if_small
 from blotter.sources.store import Store
 from blotter.sources.tables import Source, scan_incidents
@@ -36,12 +37,17 @@ def repaired_borough(text: Column) -> Column:
     return F.coalesce(*(F.when(F.levenshtein(tidy, F.lit(name), 1) >= 0, name) for name in BOROUGHS))
 
 
+def _text_fields(incidents: DataFrame) -> list[str]:
+    return ["date", "borough"] if has_text_date(incidents) else ["borough"]
+
+
 def find_repairs(incidents: DataFrame) -> DataFrame:
-    """Every faulty date and borough text among raw incidents: `field, raw, repaired, n`.
+    """Every faulty date and borough text among the incidents: `field, raw, repaired, n`.
 
     `repaired` is null where no repair is safe. Each distinct text is examined once.
     """
-    texts = count_by(incidents, "date", "borough").unpivot("n", ["date", "borough"], "field", "raw")
+    fields = _text_fields(incidents)
+    texts = count_by(incidents, *fields).unpivot("n", fields, "field", "raw")
     raw, is_date = F.col("raw"), F.col("field") == "date"
     faulty = raw.isNotNull() & F.when(is_date, parse_day(raw).isNull()).otherwise(~is_borough(raw))
     repaired = F.when(is_date, repaired_date(raw)).otherwise(repaired_borough(raw))
@@ -51,7 +57,7 @@ def find_repairs(incidents: DataFrame) -> DataFrame:
 def apply_repairs(incidents: DataFrame, repairs: DataFrame) -> DataFrame:
     """The same incidents with the listed repairs made. All other values stay as they are."""
     columns = incidents.columns
-    for field in ("date", "borough"):
+    for field in _text_fields(incidents):
         fixes = repairs.where((F.col("field") == field) & F.col("repaired").isNotNull())
         incidents = (
             incidents.join(broadcast_if_small(fixes.select(F.col("raw").alias(field), "repaired")), field, "left")

@@ -8,6 +8,7 @@ from blotter.export import daily_xml, flat_table, round_trip
 from blotter.export import sql as export_sql
 from blotter.ingest import entries, load
 from blotter.ingest import sql as ingest_sql
+from blotter.operators.projections import with_parsed_date
 from blotter.plans import requests, steps
 from blotter.plans import sql as plans_sql
 from blotter.reports import breakdowns, daily, standard, trends
@@ -57,6 +58,17 @@ def test_job_matches_its_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables.folder), tables, STATED[job])
 
 
+@pytest.mark.parametrize(
+    "report",
+    [standard.hotspot_report, breakdowns.borough_top_offences, trends.category_level_shift, daily.busy_day_streaks],
+)
+def test_results_do_not_depend_on_partitioning_or_on_typed_dates(spark, table_set, report):
+    awkward = table_set("awkward")
+    scattered = with_parsed_date(scans.scan_incidents(spark, awkward.folder)).repartition(13)
+    result = report(scattered, scans.scan_descriptions(spark, awkward.folder).repartition(3))
+    assert_matches_sql(result, awkward, getattr(reports_sql, f"{report.__name__.upper()}_SQL"))
+
+
 def test_every_statement_is_compared():
     modules = (audits_sql, export_sql, ingest_sql, plans_sql, reports_sql, sources_sql, spatial_sql, streaming_sql)
     statements = {name: text for module in modules for name, text in vars(module).items() if name.endswith("_SQL")}

@@ -11,18 +11,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
+from blotter.operators.documents import flatten_documents, nest_documents, parse_documents, render_documents
 from blotter.operators.filters import filter_year
 from blotter.operators.groups import with_group_minimum, with_running_total
 from blotter.operators.matching import with_nearest_offence
 from blotter.operators.projections import with_parsed_date, with_stddev
 from blotter.operators.proximity import Neighbourhood
-from blotter.schemas import CRIME, DESCRIPTIONS
+from blotter.schemas import CRIME, DESCRIPTIONS, RECORD_FIELDS
 from blotter.spatial.repeats import incident_series, near_repeat_rates
 from tests import by_hand
 from tests.helpers import assert_rows, frame, rows
 
 date_like_texts = st.from_regex(r"[ +]?[0-9]{1,3}[/-][0-3]?[0-9][/-](2012|2100|0000|[0-9]{2,5})[ \n]?", fullmatch=True)
 valid_looking_texts = st.from_regex(r"[01]?[0-9]/[0-3]?[0-9]/(2012|[0-9]{4})", fullmatch=True)
+printable = st.characters(min_codepoint=32, exclude_categories=["Cs", "Cn"])
+xml_texts = st.text(printable | st.sampled_from("&<>]\r\n\t\x85"))
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -34,6 +37,17 @@ def test_parsing_and_filtering_dates_agree_with_the_calendar(spark, texts):
     assert_rows(filter_year(incidents, 2012), in_2012)
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.none() | xml_texts] * 4), min_size=20, max_size=40), st.integers(1, 9))
+def test_any_labels_survive_being_written_and_read(spark, records, limit):
+    schema = ", ".join(f"{column} STRING" for column in ("date", *RECORD_FIELDS))
+    report = frame(spark, schema, [("2/29/2012", *labels) for labels in records * 2])
+    texts = render_documents(nest_documents(report, "2/29", limit)).select("piece", "content")
+    found = sorted(rows(flatten_documents(parse_documents(texts)).select("piece", "position", *RECORD_FIELDS)))
+    written = sorted(tuple(label or "" for label in labels) for labels in records * 2)
+    assert found == [(place // limit + 1, place % limit + 1, *labels) for place, labels in enumerate(written)]
+
+
 def test_stddev_is_exact_beside_large_squares(spark):
     variances = [root**2 + offset for root in (1, 94_906_267, 3_000_000_001) for offset in (-1, 0, 1)]
     result = with_stddev(frame(spark, "variance BIGINT", [(variance,) for variance in variances]))

@@ -1,16 +1,22 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import io
+import pickle
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import runtime
 from blotter.audits import delays, deliveries, labels
 from blotter.export.flat_table import labelled_incidents
+from blotter.functions import documents
 from blotter.ingest.load import load_incident_store
+from blotter.models import calendar_effects, forecasts
+from blotter.operators import components, kmeans
 from blotter.operators.documents import nest_documents
 from blotter.operators.joins import join_descriptions
 from blotter.reports import breakdowns, standard, trends
@@ -19,6 +25,8 @@ from blotter.sources.tables import scan_catalogs, scan_descriptions, scan_incide
 from blotter.spatial import hotspots, repeats
 from tests.helpers import frame
 
+TASK_HELPERS = ("_root", "_by_tag", "_label_share", "_one_start", "_fit_borough", "_calendar_terms", "_fit_volume")
+
 
 def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
@@ -95,6 +103,19 @@ def test_a_day_of_equal_incidents_is_shared_among_the_tasks(spark):
     assert sum(shares) == 10**9 and max(shares) < 0.2 * 10**9
 
 
+@pytest.mark.parametrize("module", [documents, components, kmeans, calendar_effects, forecasts])
+def test_task_helpers_travel_without_the_package(module):
+    """Unpickling them must not import anything from the package."""
+    helpers = {name: getattr(module, name) for name in TASK_HELPERS if hasattr(module, name)}
+
+    class WithoutPackage(pickle.Unpickler):
+        def find_class(self, module_name, name):
+            assert not module_name.startswith("blotter")
+            return super().find_class(module_name, name)
+
+    assert helpers and WithoutPackage(io.BytesIO(cloudpickle.dumps(helpers))).load().keys() == helpers.keys()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -161,3 +161,9 @@ def test_the_repaired_copy_keeps_every_row(spark, store):
     repairs.repair_dates_and_boroughs(frame(spark, CRIME, [(*pair, 1, 2, 3, 4) for pair in texts]), store)
     repaired = [("01/05/2012", "STATEN ISLAND"), ("1/5/2012", "UNKNOWN"), ("soon", "BRONX"), (None, None)] * 2
     assert_rows(store.read(repairs.REPAIRED_INCIDENTS), [(*pair, 1, 2, 3, 4) for pair in repaired])
+
+
+def test_incidents_with_typed_dates_have_their_boroughs_repaired(spark, store):
+    incidents = frame(spark, STORED_CRIME, [(JANUARY[0], "Bronx", *JANUARY[2:]), MARCH])
+    assert rows(repairs.repair_dates_and_boroughs(incidents, store)) == [("borough", "Bronx", "BRONX", 1)]
+    assert_rows(store.read(repairs.REPAIRED_INCIDENTS).select(*FACT_COLUMNS), [JANUARY, MARCH])

@@ -77,6 +77,19 @@ def test_each_submission_is_stored_or_refused_once(in_two_parts, awkward, store)
     assert_rows(store.read(REJECTED_ENTRIES).select("entry_id", "reason"), refused)
 
 
+def test_both_feeds_run_on_an_interval_into_one_store(spark, small_city, store):
+    files, entries = (Folder(small_city).stream(spark, table) for table in (DELIVERIES, ENTRIES))
+    queries = [
+        feeds.stream_import_daily_xml(files, *scan_catalogs(spark, small_city), store, interval="1 second"),
+        feeds.stream_append_entries(entries, store, interval="1 second"),
+    ]
+    for query in queries:
+        query.processAllAvailable()
+        assert query.isActive
+        query.stop()
+    assert_rows(store.read(INCIDENTS).select("file_id", "entry_id"), [(1, None), (None, 1)])
+
+
 def test_live_category_counts(spark, in_two_parts, awkward, store):
     offences = scan_descriptions(spark, awkward.folder)
     in_two_parts(lambda *both: reports.stream_daily_category_counts(*both, offences, store), DELIVERIES, ENTRIES)
