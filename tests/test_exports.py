@@ -111,6 +111,7 @@ def test_split_documents_are_whole_and_together_hold_the_day(incidents, catalogs
 )
 def test_the_round_trip_notices_damage(incidents, catalogs, export, damage, complaint):
     [file] = document_files(export, MAY_6)
+    # A copy of the document, damaged on purpose for the test.
     file.with_name("damaged_copy.xml").write_text(file.read_text().replace(*damage))
     with pytest.raises(RuntimeError, match=complaint):
         reconcile_export(daily_xml.exported_counts(incidents, *catalogs, DAYS), *catalogs, export)

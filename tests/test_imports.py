@@ -93,6 +93,7 @@ def test_a_stop_between_writing_and_recording_doubles_nothing(spark, catalogs, s
     assert_rows(ledgered.delivery_status(store), expected)
 
 
+# Made-up versions of one document; one is cut short on purpose.
 VERSIONS = {
     "old": delivery(9, document(header(1, 1), BURGLARY, BURGLARY), day=1),
     "new": delivery(2, document(header(1, 2), PICKPOCKET), day=2),

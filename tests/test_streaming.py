@@ -62,6 +62,7 @@ def test_an_inbox_is_imported_exactly_once(spark, small_city, store, tmp_path):
     (inbox / "1.xml").write_text(document(header(1, 1), BURGLARY))
     catch_up()
     (inbox / "2.xml").write_text(document(header(1, 1), BURGLARY, "<crime/>"))
+    # Made up to look like a transfer that broke off.
     (inbox / "3.xml").write_text("<cut")
     with stopping(once_published=True):
         catch_up()
