@@ -13,7 +13,7 @@ from blotter.runtime import materialize
 EDGES_PER_TASK = 200_000
 
 
-def _smallest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For nodes 0 to `size` - 1 and edges `first[i]`-`second[i]`, the smallest node that each reaches."""
     root = np.arange(size)
     while (apart := root[first] != root[second]).any():
@@ -33,7 +33,7 @@ def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = pa.Table.from_struct_array(ends).to_pandas()
     numbers = fields.groupby(list(fields.columns), sort=True).ngroup().to_numpy()
     nodes = ends.take(np.unique(numbers, return_index=True)[1])
-    roots = nodes.take(_smallest_connected(len(nodes), *np.split(numbers, 2)))
+    roots = nodes.take(smallest_connected(len(nodes), *np.split(numbers, 2)))
     yield pa.record_batch([nodes, roots], ["node", "root"])
 
 

@@ -7,13 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import blotter
 from blotter.sources.store import Store
 
+JOB_PACKAGES = ("audits", "export", "ingest", "models", "plans", "reports", "sketches", "spatial", "streaming")
+
 
 def registered_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function `run_NAME` of the package, under NAME."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(blotter.__path__, "blotter."))
+    """Every function `run_NAME` of the incident packages, under NAME."""
+    packages = (importlib.import_module(f"blotter.{name}") for name in JOB_PACKAGES)
+    found = (module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    modules = (importlib.import_module(module.name) for module in found)
     members = {name: value for module in modules for name, value in vars(module).items()}
     return {name.removeprefix("run_"): members[name] for name in sorted(members) if name.startswith("run_")}
 

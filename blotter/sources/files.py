@@ -13,6 +13,11 @@ class Files:
         self._path = lambda name: path(f"{root}/{name}")
         self._system = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The root with its file system's scheme, as another process has to name it."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         found, depth = self._system.globStatus(self._path(pattern)) or [], pattern.count("/") + 1
