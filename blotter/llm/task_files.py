@@ -1,0 +1,11 @@
+"""Files that tasks open themselves, on any file system that Arrow reaches: shared mounts, HDFS, S3, GCS, Azure."""
+
+import re
+
+from pyarrow import fs
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location as Spark spells it. An absolute path without a scheme is a mount."""
+    mounted = re.fullmatch(r"(?:file:(?://)?)?(/.*)", uri)
+    return (fs.LocalFileSystem(), mounted[1]) if mounted else fs.FileSystem.from_uri(uri)
