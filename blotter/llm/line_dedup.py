@@ -51,6 +51,7 @@ def winnow(text: bytes, min_words: int) -> Iterator[dict]:
             numbers.append(number)
             hashes.append(xxh3_128_digest(line))
             sizes.append(len(line.split(maxsplit=min_words)))
+    numbers.append(text.count(b"\n") + 1)
     reached = list(accumulate(sizes, initial=0))
     forwards = ((start, bisect_left(reached, words + min_words)) for start, words in enumerate(reached))
     backwards = ((bisect_right(reached, words - min_words) - 1, end) for end, words in enumerate(reached))
@@ -58,7 +59,7 @@ def winnow(text: bytes, min_words: int) -> Iterator[dict]:
     for start, end in dict.fromkeys(chain(forwards, backwards)):
         if start >= 0 and end <= len(hashes):
             line = hashes.index(min(hashes[start:end]), start)
-            selected[line].append((line - start, end - 1 - line, numbers[start], numbers[end - 1] + 1))
+            selected[line].append((line - start, end - 1 - line, numbers[start], numbers[end]))
     for line, windows in selected.items():
         left, right = (max(window[side] for window in windows) for side in (0, 1))
         context = {"before": hashes[line - left : line][::-1], "after": hashes[line + 1 : line + 1 + right]}
@@ -141,7 +142,7 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     Returns a row per input row: `doc_id`, `n_lines`, `n_removed` lines, the deleted `runs` of line numbers and the
     `text` that is left. Places are ordered by id and line, and judged on the input. Lines are compared by 128-bit
-    hashes, without their surrounding white space; blank lines do not interrupt a run and go with it.
+    hashes, without their surrounding white space. Blank lines belong to the line before them and are not compared.
 
     Null and empty texts have no lines and stay as they are; long ones are read whole. Null ids come last, and
     different texts with one id are ordered by their digests. Rows with the same id and text are one place, so each
