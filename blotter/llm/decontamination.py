@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import expand, places_in, portions, split_words, text_slices
 from blotter.llm.corpus import keyed, scan, text_key, utf8
-from blotter.llm.frames import STAGING_OPTIONS, lookup, merged_spans, staged, total_length
+from blotter.llm.frames import STAGING_OPTIONS, merged_spans, staged, total_length
 from blotter.runtime import output_folder, spread_if_small
 
 WINDOW_WORDS = 13
@@ -222,7 +222,7 @@ def contamination(index: DataFrame, matches: DataFrame, words_per_hit: int = WOR
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return (
         index.select("segment", F.posexplode("documents").alias("document", "entry"))
-        .join(lookup(hits.join(items, row)), row, "left")
+        .join(staged(hits.join(items, row)), row, "left")
         .select("entry.*", total_length("spans").alias("n_hit"), F.coalesce("item_ids", F.array()).alias("item_ids"))
         .withColumn("contaminated", (n_hit > 0) & (words_per_hit * n_hit >= n_words))
     )
@@ -232,7 +232,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that exact 13-word matches do not contaminate."""
     index = build_index(docs)
     tainted = contamination(index, find_matches(index, benchmark)).where("contaminated").select("text_key").distinct()
-    return keyed(docs, text_key()).join(lookup(tainted), "text_key", "left_anti").select("row.*")
+    return keyed(docs, text_key()).join(staged(tainted), "text_key", "left_anti").select("row.*")
 
 
 def run_contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
-from blotter.runtime import broadcast_if_small, output_folder
+from blotter.runtime import output_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
@@ -27,7 +27,9 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` as a table in the shared folder and read them from there.
 
-    The table outlives any executor, later steps read only the columns that they need, and its real size is known.
+    The table outlives any executor, and later steps read only the columns that they need. Spark knows its real
+    size, so a join broadcasts it only below the session's threshold. Otherwise both sides shuffle straight into
+    the join, which is what adaptive execution needs in order to split their hot keys.
     """
     spark = rows.sparkSession
     folder = output_folder(spark)
@@ -36,14 +38,6 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """The right side of a join, broadcast if it measures small.
-
-    Otherwise both sides shuffle straight into the join, which lets adaptive execution split their hot keys.
-    """
-    return broadcast_if_small(staged(rows))
-
-
 def first_rows(rows: DataFrame, key: str, n: int = 1, order: Column | None = None) -> DataFrame:
     """The first `n` rows of each key. Every task drops its surplus before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(key if order is None else order))
@@ -80,5 +74,5 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(edges).select(F.col("node.id").alias("node"), F.col("root.id").alias("root"))
     rooted = staged(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_nodes"))
-    linked = lookup(smallest.where(F.col("n_nodes") > 1).drop("n_nodes"))
+    linked = staged(smallest.where(F.col("n_nodes") > 1).drop("n_nodes"))
     return rooted.join(linked, "root", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm.corpus import keyed, nulls_last, rewritten, scan
 from blotter.llm.frames import first_rows, staged
 from blotter.operators.groups import with_running_total
-from blotter.runtime import broadcast_if_small, spread_if_small
+from blotter.runtime import spread_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -95,7 +95,7 @@ def source_schedule(targets: DataFrame, block_words: int) -> DataFrame:
         .toDF("slot")
         .withColumn("point", mirrored)
         .withColumn("cell", F.shiftright("point", fine_bits))
-        .join(broadcast_if_small(staged(shares.withColumn("cell", F.explode(cells)))), "cell")
+        .join(staged(shares.withColumn("cell", F.explode(cells))), "cell")
         .where((F.col("start") <= F.col("point")) & (F.col("point") < F.col("end")))
         .select("source_key", "slot", F.shiftright("slot", fine_bits).alias("slice"))
     )
@@ -157,7 +157,7 @@ class Mix:
         sizes = staged(texts.select("doc_id", "source", _source_key(), _row_key(), size, serial))
         targets = staged(source_targets(sizes, weights, budget, max_repeats))
         self._docs = docs
-        self._planned = sizes.join(broadcast_if_small(targets), "source_key")
+        self._planned = sizes.join(targets, "source_key")
         blocks = _blocks(self._planned, int(block_words), seed)
         self._pieces = blocks.join(source_schedule(targets, block_words), ["source_key", "block"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import digest, scan
-from blotter.llm.frames import first_rows, lookup, staged, with_components
+from blotter.llm.frames import first_rows, staged, with_components
 from blotter.operators.components import smallest_connected
 from blotter.runtime import spread_if_small, task_count
 
@@ -143,7 +143,7 @@ def _tiles(indexed: DataFrame, chunk_size: int) -> DataFrame:
     own, other = F.pmod(F.xxhash64("node"), own_side), F.col("other")
     tile = F.when(resident, own * other_side + other).otherwise(other * own_side + own).alias("tile")
     return (
-        rows.join(lookup(chunks.where("resident_chunks > 0")), "cell")
+        rows.join(staged(chunks.where("resident_chunks > 0")), "cell")
         .withColumn("other", F.explode(F.sequence(F.lit(0), other_side - 1)))
         .select("cell", "width", tile, "resident", "node", "n_copies", "embedding", "cells")
     )
@@ -247,7 +247,7 @@ class VectorIndex:
         nodes = self._indexed.select("vector_key", "node", "n_copies", "first_id")
         nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         component_id = F.coalesce("component_id", "vec_id")
-        return self._rows.join(lookup(with_components(nodes, links.drop("n_links"))), "vector_key", "left").select(
+        return self._rows.join(staged(with_components(nodes, links.drop("n_links"))), "vector_key", "left").select(
             "vec_id",
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
             component_id.alias("component_id"),

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from blotter.llm.batches import whole_groups
 from blotter.llm.corpus import document_key, keyed, nulls_last, scan, utf8
-from blotter.llm.frames import first_rows, lookup, staged, with_components
+from blotter.llm.frames import first_rows, staged, with_components
 from blotter.operators.components import smallest_connected
 from blotter.runtime import spread_if_small, task_count
 
@@ -65,7 +65,7 @@ def _tiles(nodes: DataFrame, masks: list[int], chunk_size: int) -> DataFrame:
     sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
     own = F.pmod(F.xxhash64("node"), F.col("n_chunks"))
     return (
-        filed.join(lookup(sizes.where("n_chunks > 1")), "bucket", "left")
+        filed.join(staged(sizes.where("n_chunks > 1")), "bucket", "left")
         .fillna({"n_chunks": 1})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
         .where((F.col("n_chunks") == 1) | (F.col("other") != own))
@@ -100,7 +100,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     texts = spread_if_small(docs.select("doc_id", "text"))
     prints = staged(texts.select("doc_id", document_key(), fingerprint(utf8()).alias("node")))
     nodes = staged(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    return prints.join(lookup(fingerprint_components(nodes, max_distance).drop("first_id")), "node")
+    return prints.join(staged(fingerprint_components(nodes, max_distance).drop("first_id")), "node")
 
 
 def fingerprint_components(nodes: DataFrame, max_distance: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:

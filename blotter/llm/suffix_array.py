@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import expand, flat_bytes, run_starts, text_slices, whole_groups
 from blotter.llm.corpus import digest, scan, text_key, utf8
-from blotter.llm.frames import first_rows, lookup, merged_spans, staged, total_length
+from blotter.llm.frames import first_rows, merged_spans, staged, total_length
 from blotter.runtime import spread_if_small, task_count
 
 MIN_LENGTH = 200
@@ -88,7 +88,7 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
     )
     shared = marks.groupBy("minimizer").agg(F.sum("n_anchors").alias("n")).where("n > 1").select("minimizer")
     wanted = (
-        marks.join(lookup(shared), "minimizer", "left_semi")
+        marks.join(staged(shared), "minimizer", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("minimizer", "start", "length")).alias("marks"))
     )
@@ -191,7 +191,7 @@ def _occurrences(texts: DataFrame, min_length: int, anchor_length: int, shard_si
     """
     places = staged(_shared_segments(texts, min_length, anchor_length))
     segments = staged(places.groupBy("minimizer", "segment").count()).withColumn("text_key", digest("segment"))
-    crowded = lookup(segments.groupBy("minimizer").count().where(F.col("count") > shard_size).select("minimizer"))
+    crowded = staged(segments.groupBy("minimizer").count().where(F.col("count") > shard_size).select("minimizer"))
     reshard = anchor_length < min_length and not crowded.isEmpty()
     found = (
         (segments.join(crowded, "minimizer", "left_anti") if reshard else segments)
@@ -253,7 +253,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_size: in
     kept = F.arrow_udf(_without_spans, "binary")("text", "spans.start", "spans.end")
     return (
         docs.select("doc_id", text_key(), utf8().alias("text"))
-        .join(lookup(removed), "text_key", "left")
+        .join(staged(removed), "text_key", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import places_in, portions, split_words, text_slices
 from blotter.llm.corpus import scan, utf8
-from blotter.llm.frames import lookup
+from blotter.llm.frames import staged
 from blotter.runtime import spread_if_small
 
 SAMPLE_SIZE = 50_000
@@ -186,7 +186,7 @@ def train(
     ids = confirmed.select("doc_id").distinct().withColumn("confirmed", F.lit(True))
     marked = (
         spread_if_small(docs.select("doc_id", "text"))
-        .join(lookup(ids), "doc_id", "left")
+        .join(staged(ids), "doc_id", "left")
         .withColumns({"text": utf8(), "confirmed": F.isnotnull("confirmed"), "draw": F.xxhash64("doc_id", "text")})
     )
     sizes = dict(sorted(marked.groupBy("confirmed").count().collect()))

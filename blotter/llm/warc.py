@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import nulls_last, scan, utf8
-from blotter.llm.frames import lookup, staged
+from blotter.llm.frames import staged
 from blotter.llm.task_files import locate
 from blotter.runtime import output_folder, task_count
 from blotter.sources.files import Files
@@ -198,7 +198,7 @@ def write_warc(
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = (
-        described.join(lookup(originals), "sha1", "left")
+        described.join(staged(originals), "sha1", "left")
         .withColumn("text", F.when(F.col("sort_key") != F.col("original.sort_key"), b"").otherwise(F.col("text")))
         .withColumn("shard", shard_of("sort_key"))
         .repartitionById(len(boundaries) + 1, "shard")
