@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import month_start
-from blotter.functions.numbers import sum_if
+from blotter.functions.numbers import as_weight, sum_if
 from blotter.ingest.entries import accepted_entries
 from blotter.ingest.xml_import import accepted_records, check_deliveries
 from blotter.operators.aggregates import count_by
@@ -58,7 +58,7 @@ def outdated_day_reports(requests: DataFrame, arrived: DataFrame, year: int = DE
     """
     asked = check_requests(requests, year).where(F.col("date").isNotNull())
     asked = asked.select("request_id", "date", F.col("requested_at").alias("at"))
-    events = filter_year(arrived, year).select("date", F.col("arrived_at").alias("at"), F.lit(1).alias("n"))
+    events = filter_year(arrived, year).select("date", F.col("arrived_at").alias("at"), as_weight(F.lit(1)))
     hour = F.unix_date(F.col("at").cast("date")) * 24 + F.hour("at")
     timeline = materialize(
         count_by(events.union(asked.select("date", "at", F.lit(0))), "date", "at").withColumns(

@@ -1,8 +1,20 @@
 """Exact whole-number arithmetic."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_WEIGHT_MARK = "counts_incidents"
+
+
+def as_weight(count: Column) -> Column:
+    """The column `n`, marked as the number of incidents that its row stands for."""
+    return count.alias("n", metadata={_WEIGHT_MARK: True})
+
+
+def is_weighted(rows: DataFrame) -> bool:
+    """Whether `rows` has such a column. Any other `n` is the caller's own, and counts for nothing."""
+    return "n" in rows.columns and _WEIGHT_MARK in rows.schema["n"].metadata
+
 
 def parse_int32(text: Column) -> Column:
     """A signed 32-bit number in ASCII digits, with spaces around it allowed; else null."""

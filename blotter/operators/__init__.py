@@ -3,6 +3,6 @@
 Two conventions let them be chained in any order:
 
 - An incident's `date` may be typed, as in a store, or still M/D/YYYY text, as in the raw table.
-- A row with a column `n` stands for `n` incidents. Anything that counts incidents therefore also
-  takes finer counts, so that several reports can share one scan.
+- A row with a column `n` that `count_by` or `as_weight` has made stands for `n` incidents. Anything that
+  counts incidents therefore also takes finer counts, so that several reports can share one scan.
 """

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from blotter.domain import BOROUGHS, DEFAULT_YEAR
 from blotter.functions.dates import month_start
-from blotter.functions.numbers import quotient, sum_if, wide
+from blotter.functions.numbers import as_weight, is_weighted, quotient, sum_if, wide
 from blotter.operators.filters import filter_dated, filter_year
 from blotter.operators.projections import has_text_date, with_parsed_date
 
 
 def incident_count(rows: DataFrame) -> Column:
     """Aggregate: the number of incidents that `rows` stand for."""
-    return F.sum("n") if "n" in rows.columns else F.count(F.lit(1))
+    return F.sum("n") if is_weighted(rows) else F.count(F.lit(1))
 
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Incidents `n` per combination of `keys`. Null is a key like any other."""
-    return rows.groupBy(*keys).agg(incident_count(rows).alias("n"))
+    return rows.groupBy(*keys).agg(as_weight(incident_count(rows)))
 
 
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,7 +33,7 @@ def tally(rows: DataFrame, *keys: str) -> DataFrame:
     """
     if has_text_date(rows):
         return with_parsed_date(count_by(rows, "date", *keys))
-    return rows if "n" in rows.columns else rows.withColumn("n", F.lit(1))
+    return rows if is_weighted(rows) else rows.drop("n").select("*", as_weight(F.lit(1)))
 
 
 def count_by_day(rows: DataFrame, *keys: str) -> DataFrame:
@@ -74,7 +74,7 @@ def count_by_specificity(joined: DataFrame, *keys: str, by_pair: bool = False) -
     if by_pair:
         return count_by(joined, *keys, "desc_specificity", "description")
     return joined.groupBy(*keys, "desc_specificity").agg(
-        F.min("description").alias("description"), incident_count(joined).alias("n")
+        F.min("description").alias("description"), as_weight(incident_count(joined))
     )
 
 
@@ -83,7 +83,8 @@ def count_for_each(counts: DataFrame, column: str, values: Sequence, *keys: str)
     cells = (
         F.struct(F.lit(value).alias(column), sum_if(F.col(column) == value).alias("n")) for value in values
     )
-    return counts.groupBy(*keys).agg(F.array(*cells).alias("cells")).select(*keys, F.inline("cells"))
+    counted = counts.groupBy(*keys).agg(F.array(*cells).alias("cells")).select(*keys, F.inline("cells"))
+    return counted.select(*keys, column, as_weight(F.col("n")))
 
 
 def count_by_day_and_borough(incidents: DataFrame) -> DataFrame:

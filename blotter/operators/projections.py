@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from blotter.arguments import check_positive, check_year
 from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import day_from_parts, file_name_of, parse_day
-from blotter.functions.numbers import parse_int32, quotient, wide
+from blotter.functions.numbers import is_weighted, parse_int32, quotient, wide
 from blotter.functions.places import borough_of_code, cell_of
 
 
@@ -76,7 +76,7 @@ def project_report(joined: DataFrame) -> DataFrame:
         F.col("description").alias("desc_crime"),
         "desc_specificity",
         F.col("name").alias("jurisdiction"),
-        *(["n"] if "n" in joined.columns else []),
+        *(["n"] if is_weighted(joined) else []),
     )
 
 

@@ -14,7 +14,7 @@ from blotter.export.daily_xml import export_daily_xml
 from blotter.ingest.entries import append_incidents
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.xml_import import import_deliveries
-from blotter.operators.aggregates import count_by, incident_count
+from blotter.operators.aggregates import count_by
 from blotter.reports import standard
 from blotter.runtime import materialize, side_by_side
 from blotter.schemas import DELIVERIES, ENTRIES
@@ -78,7 +78,7 @@ def _covered_incidents(job: str, result: DataFrame, store: Store) -> Column:
         return F.sum("n_incidents")
     if job == "daily_count_summary":
         return store.read(INCIDENTS).agg(F.count("*")).scalar()
-    return incident_count(result)
+    return F.sum("n") if job in REPORTS else F.count("*")
 
 
 def run_all_jobs(

@@ -15,8 +15,8 @@ JOB_PACKAGES = ("audits", "export", "ingest", "models", "plans", "reports", "ske
 def registered_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function `run_NAME` of the incident packages, under NAME."""
     packages = (importlib.import_module(f"blotter.{name}") for name in JOB_PACKAGES)
-    found = (module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
-    modules = (importlib.import_module(module.name) for module in found)
+    listings = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages)
+    modules = (importlib.import_module(found.name) for listing in listings for found in listing)
     members = {name: value for module in modules for name, value in vars(module).items()}
     return {name.removeprefix("run_"): members[name] for name in sorted(members) if name.startswith("run_")}
 

@@ -44,7 +44,8 @@ def write_counts_to_store(
 
     def commit(rows: DataFrame, batch: Batch) -> None:
         # A stateful stream's own session has adaptive execution off. The union moves the rows to the store's.
-        rows = store.spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
+        moved = store.spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
+        rows = moved.to(rows.schema.toNullable())
         # Even a batch that the store has already must be computed in full, or the stream's state is not saved.
         with cached(rows):
             store.commit(*writes(rows, batch), batch=batch)

@@ -53,6 +53,8 @@ def table_set(tmp_path_factory):
         if name not in opened:
             if name in BUILT_SETS:
                 folder = samples.write_tables(tmp_path_factory.mktemp(name), BUILT_SETS[name]())
+            elif "TEST_DATA_DIR" not in os.environ:
+                pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
             else:
                 folder = Path(os.environ["TEST_DATA_DIR"]) / name
             opened[name] = TableSet(str(folder))

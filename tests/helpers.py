@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.functions.numbers import as_weight
 from blotter.schemas import Table
 from blotter.sources.store import Store
 from tests.samples import INPUT_TABLES
@@ -50,6 +51,11 @@ def frame(spark: SparkSession, schema: Table | str, values: list[tuple]) -> Data
     return spark.createDataFrame(table, struct)
 
 
+def weighted(counts: DataFrame) -> DataFrame:
+    """Let each row stand for its `n` incidents."""
+    return counts.select(*counts.drop("n").columns, as_weight(counts.n))
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -80,7 +86,8 @@ def document_files(export: Path | str, file_name: str) -> list[Path]:
 
 
 def exported_document(export: Path | str, file_name: str) -> ElementTree.Element:
-    return ElementTree.fromstring(b"".join(part.read_bytes() for part in document_files(export, file_name)))
+    [file] = document_files(export, file_name)
+    return ElementTree.parse(file).getroot()
 
 
 def records_of(document: ElementTree.Element) -> list[tuple]:
