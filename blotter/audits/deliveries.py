@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.arguments import check_year
@@ -10,6 +10,7 @@ from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import day_from_parts, day_of_file_name
 from blotter.functions.documents import read_header
 from blotter.ingest.xml_import import check_deliveries, missing_field, readable
+from blotter.operators.documents import records_before
 from blotter.operators.groups import with_group_minimum
 from blotter.runtime import materialize, spread_if_small
 from blotter.sources.tables import Source, scan_deliveries
@@ -21,19 +22,20 @@ def duplicate_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> Dat
     Files are compared by SHA-256 digests, so no text is shuffled.
     Returns `file_id, original_file_id, date, n_incidents, same_text`.
     """
+
+    def of_all_parts(digest: Column) -> Column:
+        return F.sha2(F.array_join(F.sort_array(F.collect_list(digest)), ""), 256)
+
     documents = check_deliveries(deliveries.withColumn("text_digest", F.sha2("content", 256)), year)
     complete = F.filter("crimes", lambda record: missing_field(record).isNull())
     files = materialize(
         readable(documents)
         .withColumn("records", F.sort_array(complete))
-        .select(
-            "file_id",
-            "sender",
-            "date",
-            "received_at",
-            "text_digest",
-            F.sha2(F.to_json("records"), 256).alias("records_digest"),
-            F.size("records").cast("bigint").alias("n_incidents"),
+        .groupBy("file_id", "sender", "date", "received_at")
+        .agg(
+            of_all_parts(F.col("text_digest")).alias("text_digest"),
+            of_all_parts(F.sha2(F.to_json("records"), 256)).alias("records_digest"),
+            F.sum(F.size("records")).alias("n_incidents"),
         )
     ).where(F.col("n_incidents") > 0)
     arrival = F.struct("received_at", "file_id", "text_digest")
@@ -57,7 +59,7 @@ def file_date_audit(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     """
     check_year(year)
     header = F.inline(F.array(read_header(F.col("content"))))
-    headers = spread_if_small(deliveries).select("file_id", "file_name", header)
+    headers = spread_if_small(deliveries.where(records_before(deliveries) == 0)).select("file_id", "file_name", header)
     dates = headers.where("well_formed").select(
         "file_id",
         "file_name",
@@ -99,14 +101,15 @@ def sender_scorecard(deliveries: DataFrame, year: int = DEFAULT_YEAR, late_after
     """
     records = F.when(F.col("date").isNotNull(), F.col("crimes")).otherwise(F.array())
     incomplete = F.filter(records, lambda record: missing_field(record).isNotNull())
+    opens_file = records_before(deliveries) == 0
     late = F.datediff(F.col("received_at").cast("date"), "date") > late_after_days
     return (
         check_deliveries(deliveries, year)
         .groupBy("sender")
         .agg(
-            F.count("*").alias("n_files"),
+            F.count_if(opens_file).alias("n_files"),
             F.count("reason").alias("n_refused_files"),
-            F.count_if(late).alias("n_late_files"),
+            F.count_if(opens_file & late).alias("n_late_files"),
             F.count_distinct("date").alias("n_days"),
             F.sum(F.size(records)).alias("n_records"),
             F.sum(F.size(incomplete)).alias("n_refused_records"),

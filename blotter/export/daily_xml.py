@@ -21,9 +21,9 @@ from blotter.operators.joins import join_star
 from blotter.operators.projections import project_report, with_file_name, with_parsed_date
 from blotter.runtime import cached, materialize, output_folder
 from blotter.schemas import FACT_COLUMNS, RECORD_FIELDS
-from blotter.sources.store import Store, upserted
+from blotter.sources.store import Store, Write, upserted
 from blotter.sources.tables import Source, scan_catalogs, scan_entries, scan_incidents
-from blotter.sources.xml_files import write_daily_xml, written_days
+from blotter.sources.xml_parts import write_daily_xml, written_days
 
 _INDEX = "documents"
 SPLIT_DOCUMENTS = "split_documents"
@@ -103,8 +103,8 @@ def export_split_documents(
 ) -> DataFrame:
     """Export `days` as numbered documents of at most `limit` incidents, each of which can be imported alone.
 
-    The documents replace the rows of the table `split_documents`, with their text in `content`; as
-    files they would be too many. Returns `date, piece, n_incidents, first_borough, last_borough`.
+    The documents replace those days' rows in the table `split_documents`, with their text in `content`;
+    as files they would be too many. Returns `date, piece, n_incidents, first_borough, last_borough`.
     """
     days = check_days(days)
     pieces = nest_documents(_report(incidents, descriptions, jurisdictions, days), days, limit)
@@ -116,8 +116,20 @@ def export_split_documents(
         F.try_element_at("runs", F.lit(-1))["borough"].alias("last_borough"),
         "content",
     )
-    store.commit(store.replacement(SPLIT_DOCUMENTS, documents))
-    return store.read(SPLIT_DOCUMENTS).drop("content")
+    writes = [Write(SPLIT_DOCUMENTS, documents)]
+    if outdated := store.segments_holding(SPLIT_DOCUMENTS, lambda rows: filter_day(rows, days)):
+        other_days = store.read(SPLIT_DOCUMENTS, outdated).where(~F.col("date").isin(days))
+        writes.append(Write(SPLIT_DOCUMENTS, other_days, replaces=outdated))
+    store.commit(*writes)
+    return filter_day(store.read(SPLIT_DOCUMENTS), days).drop("content")
+
+
+def incidents_then_and_now(spark: SparkSession, source: Source, day: date) -> tuple[DataFrame, DataFrame]:
+    """The incidents of the year of `day`: with the entries typed before that day, and with all entries."""
+    stored = with_parsed_date(filter_year(scan_incidents(spark, source), day.year)).select(*FACT_COLUMNS)
+    entries = accepted_entries(scan_entries(spark, source))
+    in_time = entries.where(F.col("entered_at") < midnight(day))
+    return stored.union(in_time.select(*FACT_COLUMNS)), stored.union(entries.select(*FACT_COLUMNS))
 
 
 def run_export_daily_xml(
@@ -133,11 +145,9 @@ def run_export_changed_days(
 ) -> DataFrame:
     """Export a year with the entries typed before `published_on`, then refresh it with the later ones."""
     year, catalogs, path = published_on.year, scan_catalogs(spark, source), output_folder(spark, output)
-    stored = with_parsed_date(filter_year(scan_incidents(spark, source), year)).select(*FACT_COLUMNS)
-    entries = accepted_entries(scan_entries(spark, source))
-    in_time = entries.where(F.col("entered_at") < midnight(published_on))
-    export_daily_xml(stored.union(in_time.select(*FACT_COLUMNS)), *catalogs, days_of(year), path)
-    return export_changed_days(stored.union(entries.select(*FACT_COLUMNS)), *catalogs, days_of(year), path)
+    then, now = incidents_then_and_now(spark, source, published_on)
+    export_daily_xml(then, *catalogs, days_of(year), path)
+    return export_changed_days(now, *catalogs, days_of(year), path)
 
 
 def run_export_split_documents(

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from blotter.arguments import days_of
 from blotter.domain import DEFAULT_YEAR
-from blotter.export.daily_xml import exported_counts
-from blotter.functions.markup import writable
+from blotter.export.daily_xml import export_daily_xml, exported_counts
 from blotter.ingest.xml_import import accepted_records, check_deliveries, refusals
 from blotter.operators.aggregates import count_by
-from blotter.operators.documents import nest_documents
 from blotter.operators.joins import resolve_description_id, resolve_jurisdiction_id
 from blotter.operators.projections import project_report
-from blotter.runtime import cached, materialize, output_folder
+from blotter.runtime import materialize, output_folder, staged
 from blotter.schemas import RECORD_FIELDS
 from blotter.sources.tables import Source, scan_catalogs, scan_incidents
-from blotter.sources.xml_files import scan_xml_files, write_daily_xml
+from blotter.sources.xml_files import scan_xml_files
 
 
 def _both_counts(exported: DataFrame, imported: DataFrame, *keys) -> DataFrame:
@@ -33,15 +31,15 @@ def reconcile_export(
 ) -> DataFrame:
     """Import the documents under `path` and compare them with the `exported_counts` that they came from.
 
-    Raises if anything is refused or if a day's labels differ. Ids may differ: those that share their
-    labels come back as the lowest, and a null label comes back empty.
+    Raises if anything is refused or if a day's labels differ, as one with a character that XML cannot carry does.
+    Ids may differ: those that share their labels come back as the lowest, and a null label comes back empty.
     Returns `month, crime_description_id, jurisdiction_id, n_exported, n_imported`.
     """
-    with cached(check_deliveries(scan_xml_files(exported.sparkSession, path), year)) as documents:
-        if refused := refusals(documents).select("path", "position", "reason").first():
-            raise RuntimeError(f"the import refuses part of the export: {refused}")
-        records = materialize(count_by(accepted_records(documents), "date", *RECORD_FIELDS))
-    labels = [writable(F.col(field)).alias(field) for field in RECORD_FIELDS]
+    documents = staged(check_deliveries(scan_xml_files(exported.sparkSession, path), year))
+    if refused := refusals(documents).select("path", "position", "reason").first():
+        raise RuntimeError(f"the import refuses part of the export: {refused}")
+    records = materialize(count_by(accepted_records(documents), "date", *RECORD_FIELDS))
+    labels = [F.coalesce(field, F.lit("")).alias(field) for field in RECORD_FIELDS]
     by_label = _both_counts(project_report(exported), records, "date", *labels)
     if changed := by_label.where(F.col("n_exported") != F.col("n_imported")).first():
         raise RuntimeError(f"labels did not survive the round trip: {changed}")
@@ -52,13 +50,11 @@ def reconcile_export(
 def xml_round_trip(
     incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, path: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Export `year` to `path` and reconcile it with what an import of those files would store.
-
-    A large day is written as several whole documents, so that no task has to parse all of it.
-    """
+    """Export `year` to `path` and reconcile it with what an import of those files would store."""
     days = days_of(year)
     exported = materialize(exported_counts(incidents, descriptions, jurisdictions, days))
-    write_daily_xml(nest_documents(project_report(exported), days), path, standalone=True)
+    counts = exported.select("date", "borough", "crime_description_id", "jurisdiction_id", "n")
+    export_daily_xml(counts, descriptions, jurisdictions, days, path)
     return reconcile_export(exported, descriptions, jurisdictions, path, year)
 
 

@@ -47,6 +47,13 @@ def _by_position(parent: Element | None, tags: tuple[str, ...]) -> tuple:
     return texts + (None,) * (len(tags) - len(texts))
 
 
+def _untagged(elements: list[Element], records: list[tuple]) -> list[tuple[int, tuple]]:
+    nothing = (None,) * len(RECORD_FIELDS)
+    unread = (index for index, record in enumerate(records) if record == nothing)
+    in_order = ((index, _by_position(elements[index], RECORD_FIELDS)) for index in unread)
+    return [(index, record) for index, record in in_order if None not in record]
+
+
 def _read(content: Column, schema: StructType, extract: Callable[[Element], tuple]) -> Column:
     """A struct of `well_formed` and the values that `extract` finds; they are null for a broken file."""
     arrow_type = to_arrow_type(schema)
@@ -70,8 +77,9 @@ def read_document(content: Column, positional: bool = False) -> Column:
     def extract(root: Element) -> tuple:
         tags = [child.tag for child in root]
         n_before_header = tags[: tags.index(HEADER_TAG)].count(RECORD_TAG) if HEADER_TAG in tags else None
-        records = [fields(record, RECORD_FIELDS) for record in root.findall(RECORD_TAG)]
-        return n_before_header, *fields(root.find(HEADER_TAG), HEADER_FIELDS), records
+        elements = root.findall(RECORD_TAG)
+        records = [fields(record, RECORD_FIELDS) for record in elements]
+        return n_before_header, *fields(root.find(HEADER_TAG), HEADER_FIELDS), records, _untagged(elements, records)
 
     return _read(content, DOCUMENT, extract)
 

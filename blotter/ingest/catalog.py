@@ -31,7 +31,7 @@ def _unresolved_pairs(store: Store) -> DataFrame:
 def _assign_ids(store: Store, new_ids: DataFrame, *along_with: Write) -> None:
     """Give unresolved incidents the `id` that `new_ids` has for their labels; only their segments are rewritten."""
     new_ids, unresolved = broadcast_if_small(new_ids.select("id", *_SENT)), _is_unresolved()
-    segments = store.incident_segments(lambda rows: rows.where(unresolved).join(new_ids, _SENT, "left_semi"))
+    segments = store.segments_holding(INCIDENTS, lambda rows: rows.where(unresolved).join(new_ids, _SENT, "left_semi"))
     if not segments:
         return
     stored = store.read(INCIDENTS, segments)

@@ -1,7 +1,7 @@
 """Imports that remember which deliveries they have seen: restartable bulk loads, and upserts.
 
-Both keep the table `deliveries`, with one row per finished file. It is committed together with the
-file's incidents and refusals, so a stop at any moment neither loses nor doubles a delivery.
+Both consult the ledger, in which every import records its files. It is committed together with the
+files' incidents and refusals, so a stop at any moment neither loses nor doubles a delivery.
 """
 
 import math
@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from blotter.arguments import check_positive
 from blotter.domain import DEFAULT_YEAR, UNKNOWN_ID
-from blotter.ingest.xml_import import REJECTED_DOCUMENTS, check_deliveries, imported_incidents, quarantine_write
-from blotter.runtime import broadcast_if_small, cached, materialize
+from blotter.ingest.xml_import import (
+    LEDGER,
+    REJECTED_DOCUMENTS,
+    check_deliveries,
+    imported_incidents,
+    ledger_rows,
+    quarantine_write,
+)
+from blotter.runtime import broadcast_if_small, staged
 from blotter.sources.store import INCIDENTS, Store, Write, incident_write
 from blotter.sources.tables import Source, scan_catalogs, scan_deliveries
 
-LEDGER = "deliveries"
+# The files that have lost to a later version of their document.
+SUPERSEDED = "superseded_deliveries"
 FILES_PER_COMMIT = 50_000_000
 
 _DOCUMENT_KEY = ["sender", "file_name"]
 
 
-def _ledger_rows(documents: DataFrame) -> DataFrame:
-    """What the ledger keeps of checked documents; `date` is null for a refused one."""
-    return documents.select("file_id", *_DOCUMENT_KEY, "received_at", "date")
-
-
 def _unfinished(deliveries: DataFrame, store: Store) -> DataFrame:
     if not store.has(LEDGER):
         return deliveries
@@ -63,18 +66,19 @@ def import_unfinished(
     if not commits and store.has(LEDGER):
         return
     for in_range in file_id_ranges(pending, commits)[:max_commits]:
-        with cached(check_deliveries(pending.where(in_range), year)) as documents:
-            store.commit(
-                incident_write(imported_incidents(documents, descriptions, jurisdictions)),
-                quarantine_write(documents),
-                Write(LEDGER, _ledger_rows(documents).hint("rebalance")),
-            )
+        documents = staged(check_deliveries(pending.where(in_range), year))
+        store.commit(
+            incident_write(imported_incidents(documents, descriptions, jurisdictions)),
+            quarantine_write(documents),
+            Write(LEDGER, ledger_rows(documents)),
+        )
 
 
 def _latest_versions(ledger: DataFrame) -> DataFrame:
     """Each document's winner among its readable versions: the last received, then the highest id."""
     return (
         ledger.where(F.col("date").isNotNull())
+        .distinct()
         .groupBy(*_DOCUMENT_KEY)
         .agg(F.max(F.struct("received_at", "file_id", "date")).alias("latest"), F.count("*").alias("n_versions"))
         .select(*_DOCUMENT_KEY, "latest.*", "n_versions")
@@ -83,15 +87,13 @@ def _latest_versions(ledger: DataFrame) -> DataFrame:
 
 def _withdrawal(store: Store, file_ids: DataFrame) -> list[Write]:
     """The write, if one is needed, that takes the incidents of these files out of the store."""
-    if not store.has(INCIDENTS):
-        return []
-    imported = F.col("file_id").isNotNull()
-    segments = store.incident_segments(lambda rows: rows.where(imported).join(file_ids, "file_id", "left_semi"))
+    imported, files = F.col("file_id").isNotNull(), broadcast_if_small(file_ids)
+    segments = store.segments_holding(INCIDENTS, lambda rows: rows.where(imported).join(files, "file_id", "left_semi"))
     if not segments:
         return []
     stored = store.read(INCIDENTS, segments)
     # Incidents from other sources bypass the join, where their null ids would all meet in one task.
-    kept = stored.where(imported).join(file_ids, "file_id", "left_anti").unionByName(stored.where(~imported))
+    kept = stored.where(imported).join(files, "file_id", "left_anti").unionByName(stored.where(~imported))
     return [incident_write(kept, replaces=segments)]
 
 
@@ -101,21 +103,25 @@ def import_latest_deliveries(
     """Merge deliveries so that the store holds the incidents of each document's latest readable version.
 
     Files with the same sender and name are versions of one document. Batches may come in any order
-    and more than once. Only the segments that hold superseded incidents are rewritten.
+    and more than once, and versions that another import stored take part too. Only the segments that
+    hold superseded incidents are rewritten.
     """
-    with cached(check_deliveries(_unfinished(deliveries, store), year)) as documents:
-        arrivals = materialize(_ledger_rows(documents))
-        # Written out, the names join as a plain table, which lets Spark split a document with many versions.
-        names = materialize(arrivals.select(_DOCUMENT_KEY).distinct())
-        earlier = store.read_or_empty(LEDGER, arrivals).join(broadcast_if_small(names), _DOCUMENT_KEY)
-        winners = materialize(_latest_versions(earlier.unionByName(arrivals)).select("file_id"))
-        current = documents.join(broadcast_if_small(winners), "file_id", "left_semi")
-        store.commit(
-            incident_write(imported_incidents(current, descriptions, jurisdictions)),
-            *_withdrawal(store, earlier.select("file_id").join(winners, "file_id", "left_anti")),
-            quarantine_write(documents),
-            Write(LEDGER, arrivals.hint("rebalance")),
-        )
+    documents = staged(check_deliveries(_unfinished(deliveries, store), year))
+    arrivals = ledger_rows(documents)
+    # Written out, the names join as a plain table, which lets Spark split a document with many versions.
+    names = staged(deliveries.select(_DOCUMENT_KEY).distinct())
+    earlier = store.read_or_empty(LEDGER, arrivals).join(broadcast_if_small(names), _DOCUMENT_KEY)
+    versions = earlier.unionByName(arrivals)
+    winners = broadcast_if_small(staged(_latest_versions(versions).select("file_id")))
+    losers = staged(versions.select("file_id").join(winners, "file_id", "left_anti"))
+    current = documents.join(winners, "file_id", "left_semi")
+    store.commit(
+        incident_write(imported_incidents(current, descriptions, jurisdictions)),
+        *_withdrawal(store, losers),
+        quarantine_write(documents),
+        Write(LEDGER, arrivals),
+        Write(SUPERSEDED, losers),
+    )
 
 
 def _with_stored_counts(files: DataFrame, store: Store) -> DataFrame:
@@ -131,7 +137,7 @@ def _with_stored_counts(files: DataFrame, store: Store) -> DataFrame:
 def delivery_status(store: Store) -> DataFrame:
     """What became of each finished file: `file_id, status, n_stored, n_unresolved, n_rejected`."""
     status = F.when(F.col("date").isNull(), "rejected").otherwise("imported")
-    files = _with_stored_counts(store.read(LEDGER).select("file_id", status.alias("status")), store)
+    files = _with_stored_counts(store.read(LEDGER).select("file_id", status.alias("status")).distinct(), store)
     refused_records = store.read(REJECTED_DOCUMENTS).where(F.col("position") > 0)
     refused = refused_records.groupBy("file_id").agg(F.count("*").alias("n_rejected"))
     return files.join(refused, "file_id", "left").fillna(0, "n_rejected")

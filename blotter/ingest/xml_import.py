@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain import DEFAULT_YEAR, IMPORTED_COORDINATES, UNKNOWN_ID
-from blotter.operators.documents import flatten_documents, parse_documents
+from blotter.operators.documents import flatten_documents, parse_documents, records_before
 from blotter.operators.joins import resolve_description_id, resolve_jurisdiction_id
 from blotter.operators.projections import with_default_coordinates, with_incident_date
-from blotter.runtime import cached
+from blotter.runtime import broadcast_if_small, staged
 from blotter.schemas import FACT_COLUMNS, RECORD_FIELDS
 from blotter.sources.store import INCIDENTS, Batch, Store, Write, incident_write
 from blotter.sources.tables import Source, scan_deliveries
 from blotter.sources.xml_files import Paths, scan_xml_files
 
 REJECTED_DOCUMENTS = "rejected_documents"
+# One row for each time that a delivery was imported or refused.
+LEDGER = "deliveries"
 
 # What a refusal says about its delivery, as far as the delivery says it.
 _ORIGIN_COLUMNS = ("sender", "file_name", "path")
+_LEDGER_COLUMNS = {"sender": "STRING", "file_name": "STRING", "received_at": "TIMESTAMP_NTZ", "encoding": "STRING"}
 
 
 def check_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR, positional: bool = False) -> DataFrame:
@@ -66,25 +69,29 @@ def accepted_records(documents: DataFrame) -> DataFrame:
 def refusals(documents: DataFrame) -> DataFrame:
     """What an import refuses of checked documents, with each file's `content` or the `record` itself.
 
-    A whole file has `position` 0. For a record that lacks a field, `field` names the first.
+    A whole file has `position` 0. For a record that lacks a field, `field` names the first, and `untagged`
+    holds its fields in their order if it has no known one.
     """
     unknown = {name: F.lit(None).cast("string") for name in _ORIGIN_COLUMNS if name not in documents.columns}
     whole_file = F.col("reason").isNotNull()
     records = F.posexplode_outer(F.when(~whole_file, F.col("crimes"))).alias("index", "record")
-    position, record = F.coalesce(F.col("index") + 1, F.lit(0)), F.col("record")
+    position, record = F.zeroifnull(records_before(documents) + F.col("index") + 1).cast("int"), F.col("record")
     reason = F.when(record.isNotNull(), _record_fault(position, record)).otherwise(F.col("reason"))
     field = F.when(record.isNotNull(), missing_field(record))
     return (
         documents.select("*", records)
         .withColumns({**unknown, "position": position, "reason": reason, "field": field})
         .where(F.col("reason").isNotNull())
-        .select("file_id", "position", *_ORIGIN_COLUMNS, "reason", "field", "record", "content")
+        .withColumn("untagged", F.try_element_at("untagged", "index"))
+        .select("file_id", "position", *_ORIGIN_COLUMNS, "reason", "field", "date", "record", "untagged", "content")
     )
 
 
-def imported_incidents(documents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """The accepted records of checked documents as incidents. An unknown label gives the id -1."""
-    resolved = resolve_jurisdiction_id(resolve_description_id(accepted_records(documents), descriptions), jurisdictions)
+def records_as_incidents(
+    records: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, *more: str
+) -> DataFrame:
+    """Dated records as incidents, with the columns `more` beside them. An unknown label gives the id -1."""
+    resolved = resolve_jurisdiction_id(resolve_description_id(records, descriptions), jurisdictions)
     unknown = F.col("crime_description_id") == UNKNOWN_ID
     return with_default_coordinates(resolved, *IMPORTED_COORDINATES).select(
         "file_id",
@@ -92,7 +99,22 @@ def imported_incidents(documents: DataFrame, descriptions: DataFrame, jurisdicti
         *FACT_COLUMNS,
         F.when(unknown, F.col("desc_crime")).alias("sent_description"),
         F.when(unknown, F.col("desc_specificity")).alias("sent_specificity"),
+        *more,
+    )
+
+
+def imported_incidents(documents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """The accepted records of checked documents as incidents."""
+    return records_as_incidents(accepted_records(documents), descriptions, jurisdictions)
+
+
+def ledger_rows(documents: DataFrame) -> DataFrame:
+    """What the ledger keeps of checked documents, as far as they say it; `date` is null for a refused one."""
+    described = (
+        (F.col(name) if name in documents.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in _LEDGER_COLUMNS.items()
     )
+    return documents.where(records_before(documents) == 0).select("file_id", *described, "date")
 
 
 def quarantine_write(documents: DataFrame) -> Write:
@@ -100,9 +122,9 @@ def quarantine_write(documents: DataFrame) -> Write:
 
 
 def import_writes(documents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, batch: Batch) -> list[Write]:
-    """The writes that store checked documents: their incidents and their refusals."""
+    """The writes that store checked documents: their incidents, their refusals and their ledger rows."""
     incidents = imported_incidents(documents, descriptions, jurisdictions).withColumn("batch", F.lit(batch.name))
-    return [incident_write(incidents), quarantine_write(documents)]
+    return [incident_write(incidents), quarantine_write(documents), Write(LEDGER, ledger_rows(documents))]
 
 
 def import_deliveries(
@@ -120,11 +142,12 @@ def import_deliveries(
     no duplicate check, but a named `batch` is stored only once. Returns the appended rows, as stored:
     `file_id, position` and the six incident columns.
     """
-    batch = Batch(batch or f"import-{uuid.uuid4().hex}")
-    if not store.has_applied(batch):
-        with cached(check_deliveries(deliveries, year, positional)) as documents:
-            store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
-    return store.read(INCIDENTS).where(F.col("batch") == batch.name).select("file_id", "position", *FACT_COLUMNS)
+    named = Batch(batch) if batch else None
+    label = named or Batch(f"import-{uuid.uuid4().hex}")
+    if not store.has_applied(named):
+        documents = staged(check_deliveries(deliveries, year, positional))
+        store.commit(*import_writes(documents, descriptions, jurisdictions, label), batch=named)
+    return store.read(INCIDENTS).where(F.col("batch") == label.name).select("file_id", "position", *FACT_COLUMNS)
 
 
 def import_daily_xml(
@@ -136,9 +159,18 @@ def import_daily_xml(
     year: int = DEFAULT_YEAR,
     positional: bool = False,
     batch: str | None = None,
+    ids_from_names: bool = False,
+    encoding: str | None = None,
 ) -> DataFrame:
-    """Import the XML files in or under `paths`, as `import_deliveries` does."""
-    return import_deliveries(scan_xml_files(spark, paths), descriptions, jurisdictions, store, year, positional, batch)
+    """Import the documents that `scan_xml_files` finds in or under `paths`, as `import_deliveries` does."""
+    deliveries = scan_xml_files(spark, paths, ids_from_names, encoding)
+    return import_deliveries(deliveries, descriptions, jurisdictions, store, year, positional, batch)
+
+
+def with_encoding(imported: DataFrame, store: Store) -> DataFrame:
+    """Add to imported rows the `encoding` in which the ledger says that their file came."""
+    encodings = broadcast_if_small(store.read(LEDGER).groupBy("file_id").agg(F.max("encoding").alias("encoding")))
+    return imported.join(encodings, "file_id").select("file_id", "position", "encoding", *FACT_COLUMNS)
 
 
 def import_rejects(deliveries: DataFrame, store: Store, year: int = DEFAULT_YEAR) -> DataFrame:

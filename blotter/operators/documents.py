@@ -7,30 +7,38 @@ from pyspark.sql import functions as F
 
 from blotter.arguments import Days, check_days, check_positive
 from blotter.functions.documents import read_document
-from blotter.functions.markup import DECLARATION, element, escape, writable
-from blotter.functions.numbers import quotient
+from blotter.functions.markup import DECLARATION, PART_MARK, element, escape, writable
+from blotter.functions.numbers import is_weighted, quotient
 from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_day
 from blotter.operators.projections import with_date_parts, with_parsed_date
 from blotter.runtime import spread_if_small, task_count
 from blotter.schemas import HEADER_FIELDS, HEADER_TAG, RECORD_FIELDS, RECORD_TAG, ROOT_TAG
 
-# A piece is the most of a day that one row holds; a block is the most of a day that one task writes.
+# A piece is the most of a day that one row or file holds; a block is the most of a day that one task writes.
 INCIDENTS_PER_PIECE = 20_000
 INCIDENTS_PER_BLOCK = 1_000_000
 
 
 def parse_documents(deliveries: DataFrame, positional: bool = False) -> DataFrame:
-    """Add `well_formed, n_before_header, jour, mois, crimes` to rows that hold a document's `content`."""
+    """Add `well_formed, n_before_header, jour, mois, crimes, untagged` to rows that hold a document's `content`."""
+    # Files have been shared out for reading already.
+    spread = deliveries if "path" in deliveries.columns else spread_if_small(deliveries)
     # The one-element inline keeps the optimizer from copying the parse into every later filter.
-    return spread_if_small(deliveries).select("*", F.inline(F.array(read_document(F.col("content"), positional))))
+    return spread.select("*", F.inline(F.array(read_document(F.col("content"), positional))))
+
+
+def records_before(documents: DataFrame) -> Column:
+    """How many records of a row's document come before it: 0 unless the row is a later part of an export."""
+    return F.col("n_before") if "n_before" in documents.columns else F.lit(0)
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """One row per record, with its `position` from 1, its four labels and the document's other columns."""
-    carried = [column for column in documents.columns if column != "crimes"]
+    carried = [column for column in documents.columns if column not in ("crimes", "untagged")]
     records = documents.select(*carried, F.posexplode("crimes").alias("index", "record"))
-    return records.select(*carried, (F.col("index") + 1).alias("position"), "record.*")
+    position = (records_before(documents) + F.col("index") + 1).cast("int")
+    return records.select(*carried, position.alias("position"), "record.*")
 
 
 def with_empty_days(counts: DataFrame, days: list[date]) -> DataFrame:
@@ -58,12 +66,12 @@ def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIE
 
     Every one of `days` gets a piece, an empty one if need be. Equal incidents travel as runs with
     their number `n`, so the sort and the shuffles stay small however large a day is.
-    Returns `date, piece, n_pieces, n_incidents, runs`.
+    Returns `date, piece, n_pieces, n_incidents, runs, n_before`.
     """
     days, limit = check_days(days), check_positive("limit", limit)
     spark = report.sparkSession
     labels = (writable(F.col(field)).alias(field) for field in RECORD_FIELDS)
-    counted = report if "n" in report.columns else count_by(report, "date", *RECORD_FIELDS)
+    counted = report if is_weighted(report) else count_by(report, "date", *RECORD_FIELDS)
     runs = with_parsed_date(filter_day(counted, days)).select("date", *labels, "n")
     day = Window.partitionBy("date").orderBy(*RECORD_FIELDS, "n").rowsBetween(Window.unboundedPreceding, 0)
     day_total = F.sum("n").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -88,26 +96,33 @@ def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIE
             F.greatest("n_pieces", F.lit(1)).alias("n_pieces"),
             "n_incidents",
             "runs",
+            (F.col("piece") * limit).alias("n_before"),
         )
     )
 
 
-def render_documents(pieces: DataFrame, standalone: bool = True) -> DataFrame:
-    """Add each piece's XML text as `content`.
-
-    A `standalone` piece is a whole document. Otherwise a day's pieces, joined in order, make one.
-    """
-
+def _rendered(pieces: DataFrame, opens: Column, closes: Column, *trailer: Column) -> DataFrame:
     def records(run: Column) -> Column:
         record = element(RECORD_TAG, *(element(field, escape(run[field])) for field in RECORD_FIELDS))
         return F.repeat(F.concat(F.lit("\n  "), record), run["n"].cast("int"))
 
     header = element(HEADER_TAG, *(element(field, F.col(field)) for field in HEADER_FIELDS))
-    opens, closes = (F.col("piece") == 1) | standalone, (F.col("piece") == F.col("n_pieces")) | standalone
     content = F.concat_ws(
         "",
         F.when(opens, F.concat(F.lit(f"{DECLARATION}\n<{ROOT_TAG}>\n  "), header)),
         F.transform("runs", records),
         F.when(closes, F.lit(f"\n</{ROOT_TAG}>")),
+        *trailer,
     )
     return with_date_parts(pieces).withColumn("content", content).drop(*HEADER_FIELDS)
+
+
+def render_documents(pieces: DataFrame) -> DataFrame:
+    """Add each piece's XML text as `content`, a whole document of its own."""
+    return _rendered(pieces, F.lit(True), F.lit(True)).drop("n_before")
+
+
+def render_parts(pieces: DataFrame) -> DataFrame:
+    """Add each piece's XML text as `content`, such that a day's pieces, joined in order, are one document."""
+    mark = F.format_string(f"\n{PART_MARK}", "piece", "n_pieces", "n_before")
+    return _rendered(pieces, F.col("piece") == 1, F.col("piece") == F.col("n_pieces"), mark)

@@ -27,7 +27,8 @@ from blotter.sources.tables import (
     scan_jurisdictions,
     scan_requests,
 )
-from blotter.sources.xml_files import read_daily_xml, write_daily_xml
+from blotter.sources.xml_files import read_daily_xml
+from blotter.sources.xml_parts import write_daily_xml
 
 
 def offence_caseloads(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,7 +61,7 @@ def nested_documents(spark: SparkSession, source: Source, year: int = DEFAULT_YE
 def written_records(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The records of a year's documents, written as files and read back."""
     path = output_folder(spark, output)
-    write_daily_xml(nested_documents(spark, source), path, standalone=True)
+    write_daily_xml(nested_documents(spark, source), path)
     return documents.flatten_documents(read_daily_xml(spark, path)).select("jour", "mois", *RECORD_FIELDS)
 
 

@@ -45,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, **options: str) -> DataFrame:
+    """The same as a Parquet table, whose real size is known and of which each reader takes only its columns."""
+    folder = output_folder(rows.sparkSession)
+    rows.write.options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` now and keep them until the block ends. Lost parts are recomputed."""

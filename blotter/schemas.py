@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, MapType, StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -84,12 +84,14 @@ RECORD_FIELDS = ("borough", "desc_crime", "desc_specificity", "jurisdiction")
 RECORD = StructType([StructField(field, StringType()) for field in RECORD_FIELDS])
 
 # n_before_header counts the records that precede the header; it is null if there is no header.
+# untagged reads in order the records, by index, that have enough fields but none under a known tag.
 DOCUMENT = StructType(
     [
         StructField("well_formed", BooleanType()),
         StructField("n_before_header", IntegerType()),
         *(StructField(field, StringType()) for field in HEADER_FIELDS),
         StructField("crimes", ArrayType(RECORD)),
+        StructField("untagged", MapType(IntegerType(), RECORD)),
     ]
 )
 

@@ -18,6 +18,9 @@ class Files:
         """The root with its file system's scheme, as another process has to name it."""
         return self._system.makeQualified(self._path("")).toString()
 
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._path(name))
+
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         found, depth = self._system.globStatus(self._path(pattern)) or [], pattern.count("/") + 1

@@ -30,7 +30,10 @@ from blotter.sources.files import Files
 from blotter.sources.layout import deal_by_date
 
 INCIDENTS = STORED_CRIME.name
+SEEN_ENTRIES = "seen_entries"
 
+# The tables whose every write is split into one segment for each value of a column.
+_SPLIT_BY = {INCIDENTS: "month_start", SEEN_ENTRIES: "id_range"}
 _MANIFESTS = "_manifests/*.json"
 _publishing = threading.Lock()
 
@@ -59,6 +62,7 @@ class Store:
         self.spark = spark
         self.root = output_folder(spark, root)
         self._files = Files(spark, self.root)
+        self._last_version = 0
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -94,17 +98,20 @@ class Store:
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
         return self.read(table.name).columns
 
-    def incident_segments(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The segments holding the incidents that `select` keeps: all that an update must rewrite."""
-        found = select(self.read_segmented(INCIDENTS)).select("segment").distinct()
+    def segments_holding(self, table: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The segments with the rows that `select` keeps: all that an update must rewrite."""
+        if not self.has(table):
+            return []
+        found = select(self.read_segmented(table)).select("segment").distinct()
         return sorted(row.segment for row in found.collect())
 
     def unused_paths(self) -> list[str]:
         """Old manifests, and segments that were replaced or never committed. They can go while no job runs."""
         tables = self._manifest()["tables"]
         live = {f"{table}/{segment}" for table, entry in tables.items() for segment in entry["segments"]}
-        unsplit = [folder for folder in self._files.matching("*/write=*") if not folder.startswith(f"{INCIDENTS}/")]
-        written = unsplit + self._files.matching(f"{INCIDENTS}/write=*/month_start=*")
+        written = [folder for folder in self._files.matching("*/write=*") if folder.split("/")[0] not in _SPLIT_BY]
+        for table, column in _SPLIT_BY.items():
+            written += self._files.matching(f"{table}/write=*/{column}=*")
         unused = self._files.matching(_MANIFESTS)[:-1] + [folder for folder in written if folder not in live]
         return [f"{self.root}/{name}" for name in unused]
 
@@ -149,32 +156,42 @@ class Store:
         """Write rows where no reader looks yet, and return their segments."""
         name = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.root}/{write.table}/{name}"
-        if write.table != INCIDENTS:
+        if (column := _SPLIT_BY.get(write.table)) is None:
             write.rows.write.parquet(folder)
             return [name]
-        write.rows.write.partitionBy("month_start").parquet(folder)
-        months = self._files.matching(f"{INCIDENTS}/{name}/month_start=*")
-        return [month.removeprefix(f"{INCIDENTS}/") for month in months]
+        write.rows.write.partitionBy(column).parquet(folder)
+        segments = self._files.matching(f"{write.table}/{name}/{column}=*")
+        return [segment.removeprefix(f"{write.table}/") for segment in segments]
 
     def _load(self, table: str, schema: StructType, segments: Collection[str]) -> DataFrame:
         folder, writes = f"{self.root}/{table}", sorted({segment.split("/")[0] for segment in segments})
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string")).option("basePath", folder)
-        month = [F.lit("/month_start="), F.col("month_start").cast("string")] if table == INCIDENTS else []
+        split = [F.lit(f"/{column}="), F.col(column).cast("string")] if (column := _SPLIT_BY.get(table)) else []
         names = ", ".join(f"'{segment}'" for segment in segments) or "NULL"
         # Whole writes are listed, which is quicker than listing each month; the filter prunes the rest.
         return (
             reader.parquet(*(f"{folder}/{write}" for write in writes))
-            .withColumn("segment", F.concat(F.lit("write="), "write", *month))
+            .withColumn("segment", F.concat(F.lit("write="), "write", *split))
             .where(f"segment IN ({names})")
             .drop("write")
         )
 
     def _manifest(self) -> dict:
-        text = self._files.read_last(_MANIFESTS)
-        return json.loads(text) if text else _empty_manifest(0)
+        """The latest manifest. All are listed only once; from then on, just the next number is looked for."""
+        version = self._last_version
+        while version and self._files.exists(_manifest_name(version + 1)):
+            version += 1
+        text = (version and self._files.read_last(_manifest_name(version))) or self._files.read_last(_MANIFESTS)
+        manifest = json.loads(text) if text else _empty_manifest(0)
+        self._last_version = manifest["version"]
+        return manifest
 
     def _publish(self, manifest: dict) -> None:
-        self._files.create(_MANIFESTS.replace("*", f"{manifest['version']:010d}"), json.dumps(manifest))
+        self._files.create(_manifest_name(manifest["version"]), json.dumps(manifest))
+
+
+def _manifest_name(version: int) -> str:
+    return _MANIFESTS.replace("*", f"{version:010d}")
 
 
 def _empty_manifest(version: int) -> dict:

@@ -1,120 +1,139 @@
-"""Daily documents as files."""
+"""Daily documents that come as files, presented as rows of the delivery table."""
 
+import codecs
+import re
+from collections.abc import Iterator
 from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import day_of_file_name
-from blotter.functions.numbers import quotient
-from blotter.operators.documents import INCIDENTS_PER_PIECE, parse_documents, pieces_per_block, render_documents
-from blotter.operators.projections import with_file_name
-from blotter.runtime import estimated_bytes, task_count
-from blotter.sources.files import Files
+from blotter.operators.documents import parse_documents
+from blotter.sources.listing import dealt_for_reading, list_files, with_contents
 from blotter.sources.tables import stream_options
+from blotter.sources.xml_parts import FOLDER_PREFIX, checked_parts, document_folder
 
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-# By itself Spark gives a task 32 small files, which is too little work to pay for starting it.
-FILES_PER_TASK = 2000
-BYTES_PER_TASK = 64 << 20
-
 Paths = str | PathLike | list[str]
 
+# The first bytes that give away a Unicode encoding: a byte-order mark, or the start of a declaration.
+_SIGNATURES = {
+    codecs.BOM_UTF8: "UTF-8",
+    codecs.BOM_UTF32_LE: "UTF-32LE",
+    codecs.BOM_UTF32_BE: "UTF-32BE",
+    codecs.BOM_UTF16_LE: "UTF-16LE",
+    codecs.BOM_UTF16_BE: "UTF-16BE",
+    b"<\0?\0": "UTF-16LE",
+    b"\0<\0?": "UTF-16BE",
+}
+_DECLARED = re.compile(r"""\ufeff?<\?xml\s[^>]*?\bencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""", re.ASCII)
+_DECLARATION_BYTES = 1024
+_DESCRIBED = "file_id BIGINT, sender STRING, file_name STRING, received_at TIMESTAMP_NTZ, path STRING"
+_DECODED = "content STRING, encoding STRING"
+
+
+def decode_document(content: bytes, encoding: str | None = None) -> tuple[str | None, str]:
+    """A file's text and the name of its encoding: the one given, else the one it declares, else its mark's or UTF-8.
+
+    The text is null if the bytes are invalid in that encoding or contradict it. No character is replaced.
+    """
+    signed = next((name for start, name in _SIGNATURES.items() if content.startswith(start)), None)
+    family = signed and signed.removesuffix("LE").removesuffix("BE")
+    declared = _DECLARED.match(content[:_DECLARATION_BYTES].decode(signed or "latin-1", "ignore"))
+    name = encoding or (declared[1] if declared else family or "UTF-8")
+    try:
+        if signed and codecs.lookup(name).name not in (codecs.lookup(signed).name, codecs.lookup(family).name):
+            return None, name
+        text = content.decode(signed or name)
+        text.encode()
+    except (LookupError, UnicodeError):
+        return None, name
+    return None if declared and not _DECLARED.match(text) else text, name
+
+
+def _with_texts(files: pa.RecordBatch, contents: list[bytes], encoding: str | None) -> pa.RecordBatch:
+    texts, names = zip(*(decode_document(content, encoding) for content in contents))
+    return files.append_column("content", pa.array(texts, pa.string())).append_column("encoding", pa.array(names))
+
+
+def _described(file_id: Column) -> list[Column]:
+    """The columns that say which delivery a `document` is."""
+    name = F.regexp_replace(F.split_part("document", F.lit("/"), F.lit(-1)), f"^{FOLDER_PREFIX}", "")
+    return [
+        file_id.alias("file_id"),
+        F.split_part("document", F.lit("/"), F.lit(-2)).alias("sender"),
+        name.alias("file_name"),
+        F.col("modified").cast("timestamp_ntz").alias("received_at"),
+        F.col("path"),
+    ]
 
-def _canonical(uri: Column) -> Column:
-    """Spark writes a location without a host both as scheme:/ and as scheme:///."""
-    return F.regexp_replace(uri, "^([^/]*):///", "$1:/").alias("path")
 
+def _file_id(path: str) -> Column:
+    return F.xxhash64(path, F.unix_millis("modified"))
 
-def _contents(scan: DataFrame) -> DataFrame:
-    return scan.select(_canonical(F.col("_metadata.file_path")), "modificationTime", "content")
 
+def _number_in_name() -> Column:
+    return F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1).try_cast("bigint")
 
-def _listing(scan: DataFrame) -> tuple[DataFrame, int]:
-    """The `path` of every file that Spark listed for a scan, and their number. The names stay in the JVM."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    shared_out = spark._jsc.sc().parallelize(names, spark.sparkContext.defaultParallelism, names.elemTag())
-    listing = spark._jsparkSession.createDataset(shared_out, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).select(_canonical(F.col("value"))), names.size()
 
+def scan_xml_files(
+    spark: SparkSession, paths: Paths, ids_from_names: bool = False, encoding: str | None = None
+) -> DataFrame:
+    """Every document in or under `paths`, with the columns of the delivery table, its `path` and its `encoding`.
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    def name(place: int) -> Column:
-        return F.url_decode(F.replace(F.split_part("path", F.lit("/"), F.lit(place)), F.lit("+"), F.lit("%2B")))
+    A document's sender is the folder that holds it, and it was received when it was last changed. Its `file_id` is
+    a hash of its whole path and that time. With `ids_from_names`, all files must be called NUMBER.xml, each with
+    another number, which is then its id. Files are decoded as they declare, unless their `encoding` is known.
 
-    number = F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1)
-    file_id = F.coalesce(F.when(number != "", number.try_cast("bigint")), F.xxhash64("path", "modificationTime"))
-    return files.select(
-        file_id.alias("file_id"),
-        name(-2).alias("sender"),
-        name(-1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string"),
-        "path",
+    An exported document is one delivery under its exported name. Each of its parts is a row that can be parsed
+    alone, with the number of records before it in `n_before`. If a part is missing, the document is one empty row.
+    """
+    files = list_files(spark, [str(path) for path in (paths if isinstance(paths, list) else [paths])])
+    numbers = F.count_distinct(_number_in_name()) if ids_from_names else F.count("*")
+    sizes = F.count("*"), F.zeroifnull(F.sum("length")), F.count(document_folder()), numbers
+    n_files, n_bytes, n_parts, n_ids = files.agg(*sizes).first()
+    if n_ids < n_files:
+        raise ValueError("to take ids from names, every file must be called NUMBER.xml with a number of its own")
+    path, none, empty = F.col("path"), F.lit(0).cast("bigint"), F.lit(b"")
+    whole = {"document": path, "version": path, "n_before": none, "prefix": empty, "suffix": empty}
+    listed = files.where(document_folder().isNull()).withColumns(whole)
+    if n_parts:
+        listed = listed.unionByName(checked_parts(files).drop("complete"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, contents in with_contents(batches):
+            wrapped = zip(batch["prefix"].to_pylist(), contents, batch["suffix"].to_pylist())
+            yield _with_texts(batch.drop_columns(["length", "prefix", "suffix"]), [*map(b"".join, wrapped)], encoding)
+
+    file_id = _number_in_name() if ids_from_names else _file_id("version")
+    return (
+        dealt_for_reading(listed, n_files, n_bytes)
+        .select(*_described(file_id), "n_before", "length", "prefix", "suffix")
+        .mapInArrow(read, f"{_DESCRIBED}, n_before BIGINT, {_DECODED}")
     )
 
 
-def scan_xml_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every file in or under `paths`, with the columns of the delivery table and its `path`.
+def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch: int = 100_000) -> DataFrame:
+    """The whole documents that appear as files under `inbox`, as a stream of the rows that `scan_xml_files` gives.
 
-    A file's sender is the folder that holds it, and it was received when it was last changed. One called
-    NUMBER.xml has that number as its `file_id`; any other gets a hash of its path and that time.
+    Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file stream passes
+    over files of no length; `import_unfinished` on a scan of the inbox quarantines those and skips the others.
     """
-    paths = [str(path) for path in paths] if isinstance(paths, list) else str(paths)
-    scan = spark.read.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    listing, count = _listing(scan)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, count // FILES_PER_TASK, estimated_bytes(scan) // BYTES_PER_TASK)
-    files = _contents(scan).coalesce(tasks)
-    # A scan passes over files of no length, which are failed deliveries. Its listing still has them.
-    empty = listing.join(files, "path", "left_anti")
-    return _as_deliveries(files.unionByName(empty, allowMissingColumns=True))
-
 
-def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear under `inbox`, as a stream of the rows that `scan_xml_files` gives.
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_with_texts(batch.drop_columns("content"), batch["content"].to_pylist(), None) for batch in batches)
 
-    Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file
-    stream passes over files of no length.
-    """
     options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
-    stream = spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, **options)
-    return _as_deliveries(_contents(stream))
+    return (
+        spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, **options)
+        .withColumns({"document": F.col("path"), "modified": F.col("modificationTime")})
+        .select(*_described(_file_id("path")), "content")
+        .mapInArrow(decode, f"{_DESCRIBED}, {_DECODED}")
+    )
 
 
 def read_daily_xml(spark: SparkSession, paths: Paths, positional: bool = False) -> DataFrame:
-    """The documents under `paths`, one nested row each, with raw values kept and broken files flagged."""
-    return parse_documents(scan_xml_files(spark, paths), positional).drop("content")
-
-
-def written_days(spark: SparkSession, path: str) -> DataFrame:
-    """The `date` of each document that lies under `path`. No file is opened."""
-    names = [folder.removeprefix("file_name=") for folder in Files(spark, path).matching("file_name=*")]
-    listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    return listing.select(day_of_file_name(F.col("name")).alias("date"))
-
-
-def write_daily_xml(pieces: DataFrame, path: str, standalone: bool = False) -> None:
-    """Write nested pieces to one folder `file_name=NAME` per day, in place of that day's earlier export.
-
-    A day of up to a million incidents is one file. A larger one is written by several tasks, and its
-    files, in the order of their names, make up the document. With `standalone`, every piece is a
-    file and a whole document instead.
-    """
-    tasks, size = task_count(pieces.sparkSession), pieces_per_block(INCIDENTS_PER_PIECE)
-    block, blocks = quotient(F.col("piece") - 1, size), quotient(F.col("n_pieces") - 1, size) + 1
-    # Files are named after their task, so a day's blocks go to a run of consecutive tasks.
-    run = F.least(blocks, F.lit(tasks))
-    task = F.pmod(F.unix_date("date"), tasks - run + 1) + quotient(block * run, blocks)
-    ordered = with_file_name(pieces).repartitionById(tasks, task.cast("int")).sortWithinPartitions("file_name", "piece")
-    (
-        render_documents(ordered, standalone)
-        .select("file_name", "content")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1 if standalone else 0)
-        .partitionBy("file_name")
-        .text(str(path))
-    )
+    """The documents under `paths` as nested rows, one per file, with raw values kept and broken files flagged."""
+    return parse_documents(scan_xml_files(spark, paths), positional).drop("content", "untagged")

@@ -3,20 +3,26 @@
 import shutil
 from collections import Counter
 from datetime import date
+from itertools import product
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.audits.deliveries import duplicate_deliveries, file_date_audit, sender_scorecard
 from blotter.export import daily_xml
-from blotter.export.round_trip import reconcile_export
+from blotter.export.round_trip import reconcile_export, xml_round_trip
+from blotter.ingest.xml_import import LEDGER, REJECTED_DOCUMENTS, import_daily_xml
 from blotter.operators import documents
 from blotter.schemas import CRIME
 from blotter.sources.tables import scan_catalogs, scan_incidents
-from tests.helpers import assert_rows, document_files, exported_document, frame, records_of, rows, stopping
+from blotter.sources.xml_files import scan_xml_files
+from blotter.sources.xml_parts import join_parts
+from tests.helpers import assert_rows, document_files, exported_document, frame, records_of, rows, stopping, weighted
 
 JANUARY_15, MAY_6, JULY_4 = "NYP_01_15_2012.xml", "NYP_05_06_2012.xml", "NYP_07_04_2012.xml"
 DAYS = ["1/15", "5/6", "7/4"]
+LARGE_DAY = Counter({"QUEENS": 50_001, "BRONX": 19_999, "BROOKLYN": 1, "MANHATTAN": 7})
 
 
 @pytest.fixture
@@ -45,6 +51,7 @@ def test_the_form_of_the_documents(export):
         "  <crime><borough>MANHATTAN</borough><desc_crime>BURGLARY</desc_crime>"
         "<desc_specificity>HOUSE &amp; YARD</desc_specificity><jurisdiction>CITY POLICE</jurisdiction></crime>\n"
         "</resultats>\n"
+        "<!-- part 1 of 1, after 0 records -->\n"
     )
     assert [labels[0] for labels in records_of(exported_document(export, JANUARY_15))] == ["BRONX"] + ["BROOKLYN"] * 6
     assert [child.tag for child in exported_document(export, JULY_4)] == ["date"]
@@ -86,13 +93,60 @@ def test_a_refresh_restores_a_missing_document(incidents, catalogs, export, tmp_
     assert len(records_of(exported_document(copy, MAY_6))) == 1
 
 
-def test_a_large_day_is_written_by_several_tasks_and_is_still_one_document(spark, catalogs, tmp_path, monkeypatch):
+@pytest.fixture
+def large_day(spark, catalogs, tmp_path, monkeypatch):
+    """An export in which one day has four blocks."""
     monkeypatch.setattr(documents, "INCIDENTS_PER_BLOCK", documents.INCIDENTS_PER_PIECE)
-    sizes = {"QUEENS": 50_001, "BRONX": 19_999, "BROOKLYN": 1, "MANHATTAN": 7}
-    counts = frame(spark, f"{CRIME.ddl}, n BIGINT", [("5/6/2012", name, 0, 0, 1, 1, n) for name, n in sizes.items()])
-    daily_xml.export_daily_xml(counts, *catalogs, DAYS, str(tmp_path))
-    assert len(document_files(tmp_path, MAY_6)) == 4
-    assert [labels[0] for labels in records_of(exported_document(tmp_path, MAY_6))] == sorted(Counter(sizes).elements())
+    counts = [("5/6/2012", name, 0, 0, 1, 1, n) for name, n in LARGE_DAY.items()]
+    path = tmp_path / "export"
+    daily_xml.export_daily_xml(weighted(frame(spark, f"{CRIME.ddl}, n BIGINT", counts)), *catalogs, DAYS, str(path))
+    assert len(document_files(path, MAY_6)) == 4
+    return path
+
+
+def test_a_large_day_is_imported_whole_under_its_name(spark, catalogs, large_day, store):
+    stored = sorted(rows(import_daily_xml(spark, large_day, *catalogs, store).select("position", "borough", "date")))
+    assert stored == [(*placed, date(2012, 5, 6)) for placed in enumerate(sorted(LARGE_DAY.elements()), 1)]
+    assert store.read(REJECTED_DOCUMENTS).isEmpty()
+    assert_rows(store.read(LEDGER).select("sender", "file_name"), product(["export"], [JANUARY_15, MAY_6, JULY_4]))
+    deliveries = scan_xml_files(spark, large_day)
+    assert file_date_audit(deliveries).isEmpty() and duplicate_deliveries(deliveries).isEmpty()
+    assert rows(sender_scorecard(deliveries).select("n_files", "n_records")) == [(3, LARGE_DAY.total())]
+
+
+def test_a_large_day_is_joined_into_one_file(spark, large_day, tmp_path):
+    joined = join_parts(spark, large_day, tmp_path / "joined")
+    assert_rows(joined, [(file.name, file.stat().st_size) for file in (tmp_path / "joined").iterdir()])
+    whole = ElementTree.parse(tmp_path / "joined" / MAY_6).getroot()
+    assert joined.count() == 3 and [labels[0] for labels in records_of(whole)] == sorted(LARGE_DAY.elements())
+
+
+def test_a_document_with_a_missing_or_broken_part_is_refused_whole(spark, catalogs, large_day, store, tmp_path):
+    # Copies of the parts, damaged on purpose for the test.
+    one, two, three, four = (file.read_text() for file in document_files(large_day, MAY_6))
+    copies = {
+        "no first": [two, three, four],
+        "no last": [one, two, three],
+        "doubled": [one, two, two, four],
+        "cut": [one, two[: two.rindex("<crime>")], three, four],
+        "broken": [one, two, three.replace("QUEENS", "&", 1), four],
+    }
+    for sender, parts in copies.items():
+        (folder := tmp_path / "inbox" / sender / f"file_name={MAY_6}").mkdir(parents=True)
+        for number, text in enumerate(parts):
+            (folder / f"part-{number}.txt").write_text(text)
+    assert import_daily_xml(spark, tmp_path / "inbox", *catalogs, store).isEmpty()
+    refused = store.read(REJECTED_DOCUMENTS).select("sender", "file_name", "reason")
+    assert_rows(refused, product(copies, [MAY_6], ["malformed"]))
+    with pytest.raises(ValueError, match="incomplete"):
+        join_parts(spark, tmp_path / "inbox" / "cut", tmp_path / "joined")
+
+
+def test_a_split_export_replaces_only_its_own_days(incidents, catalogs, store):
+    daily_xml.export_split_documents(incidents, *catalogs, ["1/15", "5/6"], store, limit=3)
+    assert daily_xml.export_split_documents(incidents, *catalogs, ["1/15", "11/3"], store).count() == 2
+    expected = [(date(2012, 1, 15), 7), (date(2012, 5, 6), 1), (date(2012, 11, 3), 2)]
+    assert_rows(store.read(daily_xml.SPLIT_DOCUMENTS).select("date", "n_incidents"), expected)
 
 
 def test_split_documents_are_whole_and_together_hold_the_day(incidents, catalogs, export, store):
@@ -111,7 +165,12 @@ def test_split_documents_are_whole_and_together_hold_the_day(incidents, catalogs
 )
 def test_the_round_trip_notices_damage(incidents, catalogs, export, damage, complaint):
     [file] = document_files(export, MAY_6)
-    # A copy of the document, damaged on purpose for the test.
-    file.with_name("damaged_copy.xml").write_text(file.read_text().replace(*damage))
+    # Damaged on purpose for the test.
+    file.write_text(file.read_text().replace(*damage))
     with pytest.raises(RuntimeError, match=complaint):
         reconcile_export(daily_xml.exported_counts(incidents, *catalogs, DAYS), *catalogs, export)
+
+
+def test_the_round_trip_notices_a_character_that_xml_cannot_carry(spark, catalogs, tmp_path):
+    with pytest.raises(RuntimeError, match="did not survive"):
+        xml_round_trip(frame(spark, CRIME, [("5/6/2012", "bell\x07", 0, 0, 1, 1)]), *catalogs, str(tmp_path))

@@ -12,9 +12,10 @@ from blotter.ingest.entries import REJECTED_ENTRIES, append_incidents
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.xml_import import REJECTED_DOCUMENTS, import_daily_xml, import_deliveries, import_rejects
 from blotter.schemas import DELIVERIES, FACT_COLUMNS
+from blotter.sources.listing import list_files
 from blotter.sources.store import INCIDENTS
 from blotter.sources.tables import scan_catalogs, scan_deliveries, scan_descriptions, scan_entries
-from blotter.sources.xml_files import scan_xml_files
+from blotter.sources.xml_files import decode_document, scan_xml_files
 from tests.helpers import assert_rows, frame, rows, stopping
 from tests.samples import BURGLARY, PICKPOCKET, SMALL_CITY, delivery, document, header, record
 
@@ -64,6 +65,49 @@ def test_a_folder_may_hold_any_names_and_any_bytes(spark, catalogs, store, tmp_p
     assert_rows(refused, zip(list(contents)[1:], ["malformed", "malformed", "bad_date"]))
 
 
+def test_files_with_one_name_in_two_folders_are_both_imported_once(spark, catalogs, store, tmp_path):
+    for sender, records in [("a", BURGLARY), ("b", PICKPOCKET * 2)]:
+        (tmp_path / "inbox" / sender).mkdir(parents=True)
+        (tmp_path / "inbox" / sender / "1.xml").write_text(document(header(1, 1), records))
+        ledgered.import_unfinished(scan_xml_files(spark, tmp_path / "inbox"), *catalogs, store)
+    assert_rows(store.read(INCIDENTS).select("borough"), [("BRONX",), ("QUEENS",), ("QUEENS",)])
+    with pytest.raises(ValueError, match="a number of its own"):
+        scan_xml_files(spark, tmp_path / "inbox", ids_from_names=True)
+
+
+def test_a_large_tree_is_listed_in_rounds(spark, tmp_path):
+    names = ["top", *(f"{one}/{two}/file" for one in "abc" for two in "xy")]
+    for length, name in enumerate([*names, "_hidden/file", "a/.hidden"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * length)
+    listed = list_files(spark, [str(tmp_path)], entries_per_task=2).select("path", "length")
+    assert_rows(listed, [(f"file:{tmp_path}/{name}", length) for length, name in enumerate(names)])
+    assert list_files(spark, [f"{tmp_path}/top"]).count() == 1 and list_files(spark, []).isEmpty()
+    with pytest.raises(ValueError, match="does not exist"):
+        list_files(spark, [f"{tmp_path}/absent"])
+
+
+@pytest.mark.parametrize(
+    ("declared", "used", "readable"),
+    [
+        *((name, name, True) for name in ("UTF-8", "UTF-16", "UTF-16BE", "UTF-32", "ISO-8859-1", "windows-1252")),
+        *(("UTF-8", used, used == "utf-8-sig") for used in ("utf-8-sig", "latin-1", "utf-16")),
+        *((declared, "utf-8", False) for declared in ("US-ASCII", "UTF-16", "UTF-16LE", "unheard-of", "hex")),
+        ("ISO-8859-1", "utf-8-sig", False),
+    ],
+)
+def test_bytes_must_fit_their_declaration(declared, used, readable):
+    text = f"<?xml version='1.0' encoding = '{declared}'?><r>é</r>"
+    decoded, name = decode_document(text.encode(used))
+    assert name == declared and (decoded and decoded.lstrip("\N{BYTE ORDER MARK}")) == (text if readable else None)
+
+
+def test_a_file_is_read_in_the_encoding_that_it_declares(spark, catalogs, store, tmp_path):
+    text = document(header(1, 1), record("é", "", "", "")).replace("UTF-8", "ISO-8859-1")
+    (tmp_path / "day.xml").write_bytes(text.encode("latin-1"))
+    assert rows(import_daily_xml(spark, tmp_path / "day.xml", *catalogs, store).select("borough")) == [("é",)]
+
+
 def test_entities_cannot_read_files_or_blow_up(spark, catalogs, store, tmp_path):
     # Made-up hostile documents.
     (tmp_path / "private.txt").write_text("private")
@@ -114,6 +158,13 @@ def test_the_latest_readable_version_wins_in_any_order(spark, catalogs, loaded,
     assert set(history) <= set(loaded.segments(INCIDENTS))
 
 
+@pytest.mark.parametrize("imported", [["old"], ["old", "new"]])
+def test_an_upsert_withdraws_what_a_plain_import_stored(spark, catalogs, store, imported):
+    import_deliveries(frame(spark, DELIVERIES, [VERSIONS[name] for name in imported]), *catalogs, store)
+    ledgered.import_latest_deliveries(frame(spark, DELIVERIES, [VERSIONS["old"], VERSIONS["new"]]), *catalogs, store)
+    assert rows(store.read(INCIDENTS).select("file_id")) == [(2,)]
+
+
 def test_a_file_sent_again_to_a_folder_replaces_its_incidents(spark, catalogs, store, tmp_path):
     file = tmp_path / "north" / "NYP_01_01_2012.xml"
     file.parent.mkdir()
