@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from blotter.operators.aggregates import count_by, count_by_day
 from blotter.operators.components import connected_components
 from blotter.operators.documents import flatten_documents, nest_documents, parse_documents, render_documents
 from blotter.operators.filters import filter_year
 from blotter.operators.groups import with_group_minimum, with_running_total
 from blotter.operators.matching import with_nearest_offence
 from blotter.operators.projections import with_parsed_date, with_stddev
-from blotter.operators.proximity import Neighbourhood
+from blotter.operators.proximity import MIN_POINTS_TO_OUTLINE, Neighbourhood
 from blotter.schemas import CRIME, DESCRIPTIONS, RECORD_FIELDS
 from blotter.spatial.repeats import incident_series, near_repeat_rates
 from tests import by_hand
@@ -48,6 +49,14 @@ def test_any_labels_survive_being_written_and_read(spark, records, limit):
     assert found == [(place // limit + 1, place % limit + 1, *labels) for place, labels in enumerate(written)]
 
 
+def test_only_a_count_made_by_the_library_weighs(spark):
+    schema = f"n BIGINT, date STRING, {', '.join(f'{field} STRING' for field in RECORD_FIELDS)}"
+    incidents = frame(spark, schema, [(50, "1/1/2012")] * 2)
+    for given in (incidents, with_parsed_date(incidents), count_by(incidents, "date", *RECORD_FIELDS)):
+        assert rows(count_by_day(given)) == [(date(2012, 1, 1), 2)]
+        assert rows(nest_documents(given, "1/1").select("n_incidents")) == [(2,)]
+
+
 def test_stddev_is_exact_beside_large_squares(spark):
     variances = [root**2 + offset for root in (1, 94_906_267, 3_000_000_001) for offset in (-1, 0, 1)]
     result = with_stddev(frame(spark, "variance BIGINT", [(variance,) for variance in variances]))
@@ -96,11 +105,12 @@ def test_any_two_points_of_a_square_are_neighbours(radius):
 
 
 def test_near_repeats_between_dense_patches(spark):
-    rng, incidents, expected = random.Random(2), [], []
+    rng, side, incidents, expected = random.Random(2), Neighbourhood("kind", 200, 7).side, [], []
     for kind in range(12):
         angle = rng.uniform(0, 2 * math.pi)
-        centres = [(0, 0), (300 * math.cos(angle), 300 * math.sin(angle))]
-        first, second = ([(round(rng.gauss(x, 30)), round(rng.gauss(y, 30))) for _ in range(400)] for x, y in centres)
+        centres = [(side / 2 + away * math.cos(angle), side / 2 + away * math.sin(angle)) for away in (0, 280)]
+        first, second = ([(round(rng.gauss(x, 20)), round(rng.gauss(y, 20))) for _ in range(400)] for x, y in centres)
+        assert len({(x, y) for x, y in first if x // side == y // side == 0}) >= MIN_POINTS_TO_OUTLINE
         incidents += [("12/30/2011", None, *place, kind, 1) for place in first]
         incidents += [("1/6/2012", None, *place, kind, 1) for place in second]
         near = sum(any(math.dist(place, other) <= 200 for other in first) for place in second)
