@@ -2,18 +2,21 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain import TYPED_COORDINATES
 from blotter.operators.projections import cast_entries, decode_borough, with_default_coordinates
-from blotter.runtime import cached
+from blotter.runtime import broadcast_if_small, cached
 from blotter.schemas import FACT_COLUMNS
-from blotter.sources.store import INCIDENTS, Batch, Store, Write, incident_write
+from blotter.sources.store import INCIDENTS, SEEN_ENTRIES, Batch, Store, Write, incident_write
 from blotter.sources.tables import Source, scan_entries
 
 REJECTED_ENTRIES = "rejected_entries"
 
+# Seen ids are filed by their bits between these two: in ranges of 16 million, of which there are 65,536 at most.
+ID_RANGE_BITS = (24, 40)
+
 
 def check_entries(entries: DataFrame) -> DataFrame:
     """Type each entry as an incident, and add the `reason` to refuse it and, if there is one, its `raw` row.
@@ -47,17 +50,47 @@ def entry_writes(checked: DataFrame, batch: Batch) -> list[Write]:
     ]
 
 
+def _id_range() -> Column:
+    low, high = ID_RANGE_BITS
+    return F.pmod(F.shiftright(F.zeroifnull("entry_id"), low), F.lit(1 << high - low)).cast("int").alias("id_range")
+
+
+def seen_write(entries: DataFrame) -> Write:
+    """The write that adds these entries' ids to the narrow table of submissions that need not be stored again."""
+    return Write(SEEN_ENTRIES, entries.select("entry_id", _id_range()).hint("rebalance", "id_range"))
+
+
+def start_remembering(store: Store) -> None:
+    """Give a store that lacks it the table of seen ids, filled from the entries that it already holds."""
+    if store.has(REJECTED_ENTRIES) and not store.has(SEEN_ENTRIES):
+        stored = store.read(INCIDENTS).select("entry_id").union(store.read(REJECTED_ENTRIES).select("entry_id"))
+        store.commit(seen_write(stored.where(F.col("entry_id").isNotNull())))
+
+
+def unseen(entries: DataFrame, store: Store) -> DataFrame:
+    """The entries whose ids the store has not seen. Only the ranges that those ids fall into are read."""
+    touched = {f"id_range={row.id_range}" for row in entries.select(_id_range()).distinct().collect()}
+    segments = [segment for segment in store.segments(SEEN_ENTRIES) if segment.split("/")[-1] in touched]
+    if not segments:
+        return entries
+    ids = broadcast_if_small(entries.select("entry_id"))
+    seen = store.read(SEEN_ENTRIES, segments).join(ids, "entry_id", "left_semi")
+    return entries.join(seen, "entry_id", "left_anti")
+
+
 def append_incidents(entries: DataFrame, store: Store, batch: str | None = None) -> DataFrame:
     """Append the usable entries to the store and put the others in `rejected_entries`.
 
     There is no duplicate check, but a named `batch` is stored only once. Returns one row per entry, as
     stored: `entry_id`, then the six incident columns or a `reason`.
     """
-    batch = Batch(batch or f"entries-{uuid.uuid4().hex}")
-    if not store.has_applied(batch):
+    named = Batch(batch) if batch else None
+    label = named or Batch(f"entries-{uuid.uuid4().hex}")
+    if not store.has_applied(named):
         with cached(check_entries(entries)) as checked:
-            store.commit(*entry_writes(checked, batch), batch=batch)
-    in_batch = F.col("batch") == batch.name
+            remembered = [seen_write(checked)] if store.has(SEEN_ENTRIES) else []
+            store.commit(*entry_writes(checked, label), *remembered, batch=named)
+    in_batch = F.col("batch") == label.name
     stored = store.read(INCIDENTS).where(in_batch).select("entry_id", *FACT_COLUMNS)
     refused = store.read(REJECTED_ENTRIES).where(in_batch).select("entry_id", "reason")
     return stored.unionByName(refused, allowMissingColumns=True)

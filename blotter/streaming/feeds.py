@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.arguments import check_year
 from blotter.domain import DEFAULT_YEAR
-from blotter.ingest.entries import REJECTED_ENTRIES, check_entries, entry_writes
+from blotter.ingest.entries import check_entries, entry_writes, seen_write, start_remembering, unseen
 from blotter.ingest.xml_import import check_deliveries, import_writes
-from blotter.runtime import broadcast_if_small, cached
+from blotter.runtime import cached
 from blotter.schemas import DELIVERIES, ENTRIES, FACT_COLUMNS
 from blotter.sources.store import INCIDENTS, Batch, Store
 from blotter.sources.tables import Folder, scan_catalogs
@@ -36,28 +36,19 @@ def stream_import_daily_xml(
     return write_to_store(deliveries, store, "delivery_stream", commit, interval=interval)
 
 
-def _not_yet_stored(submissions: DataFrame, store: Store) -> DataFrame:
-    """The submissions that the store has neither accepted nor refused. Only their range of ids is read."""
-    if not store.has(REJECTED_ENTRIES):
-        return submissions
-    lowest, highest = submissions.agg(F.min("entry_id"), F.max("entry_id")).first()
-    stored = store.read(INCIDENTS).select("entry_id").union(store.read(REJECTED_ENTRIES).select("entry_id"))
-    in_range = stored.where(F.col("entry_id").between(lowest, highest))
-    seen = in_range.join(broadcast_if_small(submissions.select("entry_id")), "entry_id", "left_semi")
-    return submissions.join(seen, "entry_id", "left_anti")
-
-
 def stream_append_entries(entries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Store or refuse each submission once, however much later it is delivered again.
 
-    The store itself is the memory of what has been seen, so the stream has no state that grows. Copies
-    within a batch are merged before the shuffle, so a submission that floods the feed burdens no one task.
+    The store remembers the seen ids by range, so the stream has no state that grows and a batch reads only
+    the ranges that it touches. Copies within a batch are merged before the shuffle, so a submission that
+    floods the feed burdens no one task.
     """
 
     def commit(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as submissions, cached(check_entries(_not_yet_stored(submissions, store))) as new:
-            store.commit(*entry_writes(new, batch), batch=batch)
+        with cached(rows.distinct()) as submissions, cached(check_entries(unseen(submissions, store))) as new:
+            store.commit(*entry_writes(new, batch), seen_write(new), batch=batch)
 
+    start_remembering(store)
     return write_to_store(entries, store, "entry_stream", commit, interval=interval)
 
 

@@ -2,19 +2,22 @@
 
 import random
 from collections import Counter
+from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
-from blotter.ingest.entries import REJECTED_ENTRIES
+from blotter.ingest.deliveries import import_unfinished
+from blotter.ingest.entries import ID_RANGE_BITS, REJECTED_ENTRIES, append_incidents
 from blotter.ingest.sql import APPENDED_ENTRIES_SQL
-from blotter.ingest.xml_import import REJECTED_DOCUMENTS
+from blotter.ingest.xml_import import LEDGER, REJECTED_DOCUMENTS
 from blotter.reports.sql import HOTSPOT_REPORT_SQL, MONTHLY_BOROUGH_SHARE_SQL
 from blotter.schemas import CRIME, DELIVERIES, ENTRIES, FACT_COLUMNS, Table
-from blotter.sources.store import INCIDENTS
+from blotter.sources.store import INCIDENTS, SEEN_ENTRIES
 from blotter.sources.tables import Folder, scan_catalogs, scan_descriptions, scan_incidents
-from blotter.sources.xml_files import watch_xml_files
+from blotter.sources.xml_files import scan_xml_files, watch_xml_files
 from blotter.streaming import feeds, monitors, reports, sql
-from tests.helpers import assert_matches_sql, assert_rows, rows, stopping
+from tests.helpers import assert_matches_sql, assert_rows, frame, rows, stopping
 from tests.samples import BURGLARY, document, header, write_table
 
 
@@ -52,7 +55,7 @@ def in_two_parts(spark, awkward, tmp_path):
 
 
 def test_an_inbox_is_imported_exactly_once(spark, small_city, store, tmp_path):
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "in box"
     inbox.mkdir()
 
     def catch_up() -> None:
@@ -67,8 +70,12 @@ def test_an_inbox_is_imported_exactly_once(spark, small_city, store, tmp_path):
     with stopping(once_published=True):
         catch_up()
     catch_up()
-    assert_rows(store.read(INCIDENTS).select("file_id", "position"), [(1, 1), (2, 1)])
-    assert_rows(store.read(REJECTED_DOCUMENTS).select("file_id", "reason"), [(2, "missing_field"), (3, "malformed")])
+    (inbox / "4.xml").touch()
+    import_unfinished(scan_xml_files(spark, inbox), *scan_catalogs(spark, small_city), store)
+    stored = store.read(INCIDENTS).join(store.read(LEDGER), "file_id")
+    assert_rows(stored.select("file_name", "position"), [("1.xml", 1), ("2.xml", 1)])
+    refused = [("2.xml", "missing_field"), ("3.xml", "malformed"), ("4.xml", "malformed")]
+    assert_rows(store.read(REJECTED_DOCUMENTS).select("file_name", "reason"), refused)
 
 
 def test_each_submission_is_stored_or_refused_once(in_two_parts, awkward, store):
@@ -78,6 +85,24 @@ def test_each_submission_is_stored_or_refused_once(in_two_parts, awkward, store)
     assert_rows(store.read(REJECTED_ENTRIES).select("entry_id", "reason"), refused)
 
 
+def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, store, tmp_path):
+    def submissions(*ranges: int) -> list[tuple]:
+        return [(number << ID_RANGE_BITS[0], datetime(2012, 3, 1), "2/29/2012", "3", "1", "1") for number in ranges]
+
+    def deliver(*ranges: int) -> None:
+        write_table(tmp_path / "entries.parquet" / f"{ranges[0]}.parquet", ENTRIES, submissions(*ranges))
+        feeds.stream_append_entries(Folder(str(tmp_path)).stream(spark, ENTRIES), store).awaitTermination()
+
+    append_incidents(frame(spark, ENTRIES, submissions(0, 1)), store)
+    deliver(1, 2, 3)
+    append_incidents(frame(spark, ENTRIES, submissions(4)), store)
+    with patch.object(store, "read", wraps=store.read) as read:
+        deliver(0, 4, 5)
+    [((table, segments), _)] = read.call_args_list
+    assert table == SEEN_ENTRIES and sorted(segment.split("=")[-1] for segment in segments) == ["0", "4"]
+    assert_rows(store.read(INCIDENTS).select("entry_id"), [row[:1] for row in submissions(*range(6))])
+
+
 def test_both_feeds_run_on_an_interval_into_one_store(spark, small_city, store):
     files, entries = (Folder(small_city).stream(spark, table) for table in (DELIVERIES, ENTRIES))
     queries = [
