@@ -19,7 +19,7 @@ from blotter.operators.filters import filter_located
 from blotter.operators.grid import CELL
 from blotter.operators.joins import mark_known_jurisdiction
 from blotter.operators.projections import with_cell, with_parsed_date
-from blotter.runtime import materialize
+from blotter.runtime import broadcast_if_small, materialize, staged
 from blotter.sources.tables import Source, scan_incidents, scan_jurisdictions
 
 # The smallest square's side in feet. Each of the other levels doubles it.
@@ -135,7 +135,7 @@ def predict_missing_jurisdiction(
     by_place = F.map_values("place_shares")
     return (
         _with_place_shares(scored, training, city, JURISDICTION_SMOOTHING)
-        .join(lifts, offence, "left")
+        .join(broadcast_if_small(staged(lifts)), offence, "left")
         .withColumn("scores", F.coalesce(F.zip_with(by_place, "lifts", lambda share, lift: share * lift), by_place))
         .select(*scored.columns, _likeliest(F.col("scores")).alias("predicted_id"))
     )

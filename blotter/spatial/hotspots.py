@@ -3,11 +3,10 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.arguments import check_day
-from blotter.functions.dates import month_start
 from blotter.functions.numbers import sum_if, wide
 from blotter.operators.aggregates import count_by, count_by_day, count_by_month
 from blotter.operators.components import connected_components
@@ -16,7 +15,7 @@ from blotter.operators.grid import CELL, square, to_neighbours
 from blotter.operators.joins import join_categories
 from blotter.operators.ordering import top_rows
 from blotter.operators.projections import with_cell
-from blotter.runtime import materialize
+from blotter.runtime import broadcast_if_small, materialize, staged
 from blotter.sources.tables import Source, scan_descriptions, scan_incidents
 
 
@@ -54,20 +53,20 @@ def hotspot_zones(incidents: DataFrame, cell_size: int = 500, density: int = 2)
         )
     )
     zones = zoned.groupBy("zone_x", "zone_y").agg(F.count("n").alias("zone_cells"), F.sum("n").alias("zone_n"))
-    return zoned.join(zones, ["zone_x", "zone_y"]).select(*zoned.columns, "zone_cells", "zone_n")
+    sized = zoned.join(broadcast_if_small(staged(zones)), ["zone_x", "zone_y"])
+    return sized.select(*zoned.columns, "zone_cells", "zone_n")
 
 
-def end_of_records(incidents: DataFrame) -> date | None:
-    """The last recorded day of the last month that has at least a week of them.
+def end_of_records(incidents: DataFrame, max_gap_days: int = 180) -> date | None:
+    """The last day that the bulk of the records leads up to without a gap of over `max_gap_days`.
 
     The latest date will not do, since mistyped years put stray incidents far into the future.
     """
-    months = (
-        count_by_day(incidents)
-        .groupBy(month_start("date"))
-        .agg(F.count("date").alias("days"), F.max("date").alias("last"))
-    )
-    return months.agg(F.coalesce(F.max(F.when(F.col("days") >= 7, F.col("last"))), F.max("last"))).first()[0]
+    in_order = Window.orderBy("date")
+    past_the_middle = 2 * F.sum("n").over(in_order) >= F.sum("n").over(Window.partitionBy())
+    goes_on = F.datediff(F.lead("date").over(in_order), "date") <= max_gap_days
+    end = F.when(past_the_middle & ~goes_on.eqNullSafe(True), F.col("date"))
+    return count_by_day(incidents).select(end.alias("end")).agg(F.min("end")).first()[0]
 
 
 def _log_likelihood_ratio(n: Column, expected: Column, total: Column) -> Column:
@@ -111,7 +110,7 @@ def emerging_hotspots(
     areas = per_span(to_neighbours(cells, square(1)), "description", *CELL).where(total >= min_incidents)
     excesses = (
         areas.where(n >= min_incidents)
-        .join(city, ["description", "span"])
+        .join(broadcast_if_small(staged(city)), ["description", "span"])
         .withColumn("expected", total * F.col("city_share"))
         .withColumn("score", F.when(n > expected, _log_likelihood_ratio(n, expected, total)))
         # By Chernoff's bound, the chance of an excess with this score is at most exp(-score).

@@ -2,6 +2,7 @@
 
 import io
 import pickle
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from blotter.audits import delays, deliveries, labels
 from blotter.export.flat_table import labelled_incidents
 from blotter.functions import documents
 from blotter.ingest.load import load_incident_store
-from blotter.models import calendar_effects, forecasts
+from blotter.models import calendar_effects, forecasts, missing_labels
 from blotter.operators import components, kmeans
 from blotter.operators.documents import nest_documents
 from blotter.operators.joins import join_descriptions
@@ -23,7 +24,7 @@ from blotter.reports import breakdowns, standard, trends
 from blotter.schemas import RECORD_FIELDS
 from blotter.sources.tables import scan_catalogs, scan_descriptions, scan_incidents
 from blotter.spatial import hotspots, repeats
-from tests.helpers import frame
+from tests.helpers import frame, weighted
 
 TASK_HELPERS = ("_root", "_by_tag", "_label_share", "_one_start", "_fit_borough", "_calendar_terms", "_fit_volume")
 
@@ -96,9 +97,24 @@ def test_audits_parse_each_document_once(spark, small_city, audit):
     assert operators(audit(spark, small_city)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (missing_labels.run_predict_missing_jurisdiction, "crime_description_id"),
+        (hotspots.run_hotspot_zones, "zone_x"),
+        (hotspots.run_emerging_hotspots, "description"),
+    ],
+)
+def test_joins_on_hot_keys_broadcast_their_measured_side(spark, table_set, job, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(job(session, table_set("sf0.001").folder))
+    assert re.findall(rf"(\w+Join)\nLeft keys \[\d\]: \[{key}#", plan) == ["BroadcastHashJoin"]
+
+
 def test_a_day_of_equal_incidents_is_shared_among_the_tasks(spark):
     schema = f"date DATE, n BIGINT, {', '.join(f'{field} STRING' for field in RECORD_FIELDS)}"
-    pieces = nest_documents(frame(spark, schema, [(date(2012, 1, 1), 10**9)]), "1/1")
+    pieces = nest_documents(weighted(frame(spark, schema, [(date(2012, 1, 1), 10**9)])), "1/1")
     shares = [row[1] for row in pieces.groupBy(F.spark_partition_id()).sum("n_incidents").collect()]
     assert sum(shares) == 10**9 and max(shares) < 0.2 * 10**9
 
