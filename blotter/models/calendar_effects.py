@@ -27,12 +27,13 @@ def _expected_counts(counts: np.ndarray, months: np.ndarray, traits: np.ndarray)
         shares = np.divide(weights, np.bincount(month, weights)[month], out=np.zeros(len(counts)), where=possible)
         expected = month_totals[month] * shares
         shortfall = (counts - expected) @ traits
-        if np.all(np.abs(shortfall) <= 1e-13 * (counts @ traits)):
-            break
+        # The second term is what rounding leaves of a small sum beside very large ones.
+        if np.all(np.abs(shortfall) <= 1e-13 * (counts @ traits) + 2e-14 * counts.sum()):
+            return expected
         centred = traits - np.column_stack([np.bincount(month, shares * trait) for trait in traits.T])[month]
         step = np.linalg.lstsq(centred.T * expected @ centred, shortfall, rcond=1e-14)[0]
         effects += step / max(1.0, np.ptp(centred[possible] @ step))
-    return expected
+    raise RuntimeError(f"the calendar factors did not converge in {MAX_STEPS} steps")
 
 
 def _fit_borough(days: pa.Table) -> pa.Table:

@@ -26,9 +26,11 @@ DAYS_PER_YEAR = 365.25
 # The age at which history counts half as much.
 VOLUME_HALF_LIFE_YEARS = 2.0
 CELL_HALF_LIFE_MONTHS = 4.0
+DELAY_HALF_LIFE_YEARS = 2.0
 
-# After this many days, a day's entries are taken to be complete.
-SETTLED_AFTER_DAYS = 120
+# The trend levels off over this many years, so that it stays finite for a date with a mistyped century.
+TREND_YEARS = 20.0
+MAX_STEPS = 5000
 
 
 def _borough_days(spark: SparkSession, first: date, count: int) -> DataFrame:
@@ -42,7 +44,7 @@ def _calendar_terms(days: pd.DatetimeIndex, years: np.ndarray) -> tuple[np.ndarr
     season = 2 * np.pi * days.dayofyear.to_numpy() / DAYS_PER_YEAR
     terms = [
         (np.ones(len(days)), 10.0),
-        (years, 0.05),
+        (TREND_YEARS * np.tanh(years / TREND_YEARS), 0.05),
         *((days.dayofweek == weekday, 0.2) for weekday in range(7)),
         (days.day == 1, 0.3),
         (days.dayofyear == 1, 1.0),
@@ -53,19 +55,21 @@ def _calendar_terms(days: pd.DatetimeIndex, years: np.ndarray) -> tuple[np.ndarr
 
 def _fit_volume(terms: np.ndarray, sizes: np.ndarray, counts: np.ndarray, recency: np.ndarray) -> np.ndarray:
     """Ridge-penalised log-linear regression of overdispersed counts. Huber weights keep spikes from pulling it."""
-    effects = np.zeros(len(sizes))
+    effects, step, pace = np.zeros(len(sizes)), np.zeros(len(sizes)), 1.0
     effects[0] = np.log(np.median(counts) + 0.1)
-    for _ in range(100):
+    for _ in range(MAX_STEPS):
         mean = np.exp(terms @ effects)
         variance = mean + (0.1 * mean) ** 2
         trust = recency * np.minimum(1, 3 * np.sqrt(variance) / np.maximum(np.abs(counts - mean), 1e-9))
         slope = terms.T @ (trust * mean / variance * (counts - mean)) - effects / sizes**2
         curvature = terms.T * (trust * mean**2 / variance) @ terms + np.diag(sizes**-2.0)
+        # A slope that points back along the last step means that the step overshot.
+        pace = pace / 2 if slope @ step < 0 else min(1.0, pace * 1.2)
         step = np.linalg.solve(curvature, slope)
-        effects += np.clip(step, -1, 1)
+        effects += pace * step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
-            break
-    return effects
+            return effects
+    raise RuntimeError(f"the volume model did not converge in {MAX_STEPS} steps")
 
 
 def forecast_daily_counts(incidents: DataFrame, first_day: date | str = DEFAULT_CUTOFF, days: int = 90) -> DataFrame:
@@ -79,7 +83,7 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date | str = DEFAULT_
 
     def forecast(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("date")
-        calendar = pd.DatetimeIndex(series["date"])
+        calendar = pd.DatetimeIndex(series["date"].to_numpy("datetime64[s]"))
         years = (calendar - pd.Timestamp(first_day)).days.to_numpy() / DAYS_PER_YEAR
         (terms, sizes), past = _calendar_terms(calendar, years), years < 0
         future = series[~past].rename(columns={"n": "actual"})
@@ -89,10 +93,7 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date | str = DEFAULT_
         effects = _fit_volume(terms[past], sizes, series["n"].to_numpy(float)[past], recency)
         return future.assign(forecast=np.exp(terms[~past] @ effects))
 
-    # Days more than ten half-lives old would have no weight.
-    oldest = first_day - timedelta(10 * VOLUME_HALF_LIFE_YEARS * DAYS_PER_YEAR)
-    last_day = first_day + timedelta(days - 1)
-    recorded = count_by_day_and_borough(incidents).where(F.col("date").between(oldest, last_day))
+    recorded = count_by_day_and_borough(incidents).where(F.col("date") < first_day + timedelta(days))
     horizon = _borough_days(incidents.sparkSession, first_day, days).withColumn("n", F.lit(0))
     series = count_by(recorded.unionByName(horizon).repartition("borough"), "date", "borough").groupBy("borough")
     return series.applyInPandas(forecast, "date DATE, borough STRING, actual BIGINT, forecast DOUBLE")
@@ -126,12 +127,14 @@ def predict_hot_cells(
     return top.select("month_start", "rank", *CELL, "predicted", "actual")
 
 
-def nowcast_late_entries(entries: DataFrame, today: date | str = DEFAULT_CUTOFF, days: int = 31) -> DataFrame:
+def nowcast_late_entries(
+    entries: DataFrame, today: date | str = DEFAULT_CUTOFF, days: int = 31, settled_after_days: int = 120
+) -> DataFrame:
     """Estimate the final number of entries for the `days` days before `today`, from those typed by then.
 
-    Settled days teach what share of a borough's entries is in after so many days, and how busy each
-    weekday and the first of a month are. The recent days give the borough's level. What is still to come
-    is added to what is known, as in the Cape Cod method of claims reserving.
+    All days at least `settled_after_days` old teach what share of a borough's entries is in after so many
+    days, and how busy each weekday and the first of a month are; older days weigh less. The recent days
+    give the borough's level. What is still to come is added to what is known, as in the Cape Cod method.
     Returns `date, borough, n_known, n_final, estimate`; `n_final` is the count that came in the end.
     """
     today, days = check_day(today), check_positive("days", days)
@@ -140,12 +143,14 @@ def nowcast_late_entries(entries: DataFrame, today: date | str = DEFAULT_CUTOFF,
     typed = accepted_entries(entries).withColumns({"age": age, "known": entered < midnight(today)})
     counts = materialize(count_by(typed, "date", "borough", "age", "known"))
     kind_of_day = F.when(F.dayofmonth("date") == 1, 0).otherwise(iso_weekday("date")).alias("kind")
-    # Three years back is enough, and leaves out mistyped years that would pass for very long delays.
-    settled = counts.where(known & F.datediff(F.lit(today), "date").between(SETTLED_AFTER_DAYS, 3 * DAYS_PER_YEAR))
-    rhythm = count_by(settled, "date").groupBy(kind_of_day).agg(F.median("n").alias("usual"))
-    delays = count_by(settled, "borough", "age").select(
-        "borough", "age", (F.col("n") / F.sum("n").over(Window.partitionBy("borough"))).alias("share")
-    )
+    days_ago = F.datediff(F.lit(today), "date")
+    # A mistyped year would pass for a very long delay, but weighs next to nothing. Whole numbers keep sums exact.
+    recency = F.ceil(1e4 * F.pow(F.lit(0.5), days_ago / (DELAY_HALF_LIFE_YEARS * DAYS_PER_YEAR)))
+    settled = counts.where(known & (days_ago >= check_positive("settled_after_days", settled_after_days)))
+    rhythm = count_by(settled, "date").groupBy(kind_of_day).agg(F.percentile("n", 0.5, recency).alias("usual"))
+    evidence = settled.groupBy("borough", "age").agg(F.sum(recency * F.col("n")).alias("weight"))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("borough"))
+    delays = evidence.select("borough", "age", share.alias("share"))
     observed = counts.groupBy("date", "borough").agg(sum_if(known).alias("n_known"), F.sum("n").alias("n_final"))
 
     borough, usual, arrived = Window.partitionBy("borough"), F.col("usual"), F.col("arrived")

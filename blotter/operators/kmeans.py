@@ -1,18 +1,20 @@
 """Weighted k-means that clusters a few groups of points side by side, in shared passes over the data.
 
-MLlib would fit one model per group, from one start each. Here many starts are tried on a small weighted
-summary of each group; the best is then refined over all points, which usually takes two or three passes.
+MLlib would fit one model per group, from one start each. Here all groups are seeded together by k-means||
+(Bahmani and others, 2012), and the best of many starts is refined, which usually takes two or three passes.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.arguments import check_positive
-from blotter.operators.ordering import top_rows
 
-SUMMARY_POINTS = 1000
+SEEDING_ROUNDS = 2
+OVERSAMPLING = 8
 STARTS = 12
 MAX_PASSES = 200
 
@@ -27,18 +29,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(F.col("weight") * value) / F.sum("weight")
-
-
 def _mean_vector(dimensions: int) -> Column:
     return F.array(*(F.expr(f"sum(weight * vector[{axis}]) / sum(weight)") for axis in range(dimensions)))
 
 
-def _squared_length(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
-
-
 def _one_start(vectors: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
     """The cost and centres that Lloyd's method reaches from a k-means++ start."""
     centres = vectors[rng.choice(len(vectors), 1, p=weights / weights.sum())]
@@ -57,32 +51,33 @@ def _one_start(vectors: np.ndarray, weights: np.ndarray, k: int, rng: np.random.
     return float(weights @ distances.min(axis=1)), centres
 
 
-def _starting_centres(points: DataFrame, dimensions: int, k: int, seed: int) -> Centres:
-    """Cluster a lightweight coreset of each group: a priority sample that favours heavy and outlying points."""
-    moments = points.groupBy("group").agg(
-        _mean_vector(dimensions).alias("mean"), _weighted_mean(_squared_length(F.col("vector"))).alias("square")
-    )
-    variance = F.greatest(F.col("square") - _squared_length(F.col("mean")), F.lit(1e-12))
-    offset = F.zip_with("vector", "mean", lambda value, mean: value - mean)
-    importance = F.col("weight") * (variance + _squared_length(offset))
-    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.columns), 11) + 1) / 2**53
-    # One row a group. Joined by a shuffle instead, it would gather each group's points in one task.
-    ranked = points.join(F.broadcast(moments), "group").withColumn("importance", importance)
-    ranked = ranked.select("group", "vector", "weight", "importance", (F.col("importance") / luck).alias("priority"))
-
-    def best_start(summary: pa.Table) -> pa.Table:
-        summary = summary.sort_by("rank")
-        cut_off = summary["priority"][-1].as_py() if len(summary) == SUMMARY_POINTS else 0
-        weights = summary["weight"].to_numpy() * np.maximum(1, cut_off / summary["importance"].to_numpy())
-        vectors = _matrix(summary["vector"].combine_chunks())
-        centres, rng = np.unique(vectors, axis=0), np.random.default_rng(seed)
-        if len(centres) > k:
-            _, centres = min((_one_start(vectors, weights, k, rng) for _ in range(STARTS)), key=lambda fit: fit[0])
-        return pa.table({"group": summary["group"][:1], "centres": [centres.tolist()]})
-
-    summaries = top_rows(ranked, SUMMARY_POINTS, [F.desc("priority")], "group").groupBy("group")
-    starts = summaries.applyInArrow(best_start, "group STRING, centres ARRAY<ARRAY<DOUBLE>>")
-    return {row.group: np.unique(row.centres, axis=0) for row in starts.collect()}
+def _starting_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """Seed by k-means||, and take the best of several starts on its candidates.
+
+    In each round every point becomes a candidate with a chance in proportion to its share of its group's cost, so
+    about `OVERSAMPLING` times `k` do. A candidate then weighs as much as all the points that are nearest to it.
+    """
+    lot = F.xxhash64(F.lit(seed), *points.columns)
+    firsts = points.groupBy("group").agg(F.min(F.struct(lot, "vector"))["vector"])
+    candidates, cost = {group: np.array([vector]) for group, vector in firsts.collect()}, F.expr("weight * distance")
+    for number in range(SEEDING_ROUNDS if candidates else 0):
+        assigned = assign(points, candidates)
+        totals = F.create_map(*map(F.lit, chain(*assigned.groupBy("group").agg(F.sum(cost)).collect())))
+        luck = F.shiftrightunsigned(F.xxhash64(lot, F.lit(number)), 11) / 2**53
+        drawn = assigned.where(luck * totals[F.col("group")] < OVERSAMPLING * k * cost)
+        for group, vector in drawn.select("group", "vector").collect():
+            candidates[group] = np.vstack([candidates[group], vector])
+        candidates = {group: np.unique(vectors, axis=0) for group, vectors in candidates.items()}
+    weighed = sorted(assign(points, candidates).groupBy("group", "centre").agg(F.sum("weight")).collect())
+
+    def best_start(group: str, vectors: np.ndarray) -> np.ndarray:
+        if len(vectors) <= k:
+            return vectors
+        weights, rng = np.array([row[2] for row in weighed if row.group == group], float), np.random.default_rng(seed)
+        _, centres = min((_one_start(vectors, weights, k, rng) for _ in range(STARTS)), key=lambda fit: fit[0])
+        return np.unique(centres, axis=0)
+
+    return {group: best_start(group, vectors) for group, vectors in candidates.items()}
 
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
@@ -122,7 +117,7 @@ def fit_centres(points: DataFrame, dimensions: int, k: int, tolerance: float = 0
     group's cost by no more than `tolerance`. `points` is read several times; each pass collects only `k`
     rows a group.
     """
-    centres = _starting_centres(points, dimensions, check_positive("k", k), seed)
+    centres = _starting_centres(points, check_positive("k", k), seed)
     unsettled = list(centres)
     measures = [
         F.sum("weight").alias("weight"),

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.domain import BOROUGHS
 from blotter.functions.dates import parse_day
 from blotter.models import calendar_effects, clusters, forecasts, missing_labels
-from blotter.schemas import CRIME, DESCRIPTIONS
+from blotter.schemas import CRIME, DESCRIPTIONS, ENTRIES
 from blotter.sources.tables import scan_entries, scan_incidents, scan_jurisdictions
 from blotter.spatial import hotspots
 from tests import by_hand
@@ -122,6 +122,29 @@ def test_forecast_beats_last_years_mean(spark, city):
     assert error <= allowed * sum(abs(row.actual - mean[row.borough]) for row in result)
 
 
+def test_a_forecast_learns_from_history_of_any_age(spark):
+    history = [(f"{date(1990, 1, 1) + timedelta(day):%m/%d/%Y}", "BRONX") for day in range(730)] * 10
+    result = forecasts.forecast_daily_counts(frame(spark, CRIME, [*history, ("3/4/0012", "BRONX")]), days=7)
+    assert [row[3] for row in rows(result.where("borough = 'BRONX'"))] == pytest.approx([10] * 7, rel=0.05)
+
+
+def test_a_nowcast_learns_from_history_of_any_age(spark):
+    delays = [("1/7/2003", datetime(2003, 1, 7)), ("1/7/2003", datetime(2003, 1, 9))]
+    typed = [*delays, *[("12/31/2012", datetime(2012, 12, 31))] * 10]
+    entries = frame(spark, ENTRIES, [(0, entered_at, day, "3", "1", "1") for day, entered_at in typed])
+    result = forecasts.nowcast_late_entries(entries, days=1)
+    assert rows(result.where("borough = 'BRONX'").select("estimate")) == [(20,)]
+
+
+@pytest.mark.parametrize(
+    ("module", "job"), [(forecasts, "run_forecast_daily_counts"), (calendar_effects, "run_calendar_factors")]
+)
+def test_a_fit_that_has_not_converged_is_not_returned(spark, table_set, monkeypatch, module, job):
+    monkeypatch.setattr(module, "MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not converge"):
+        getattr(module, job)(spark, table_set("sf0.001").folder).collect()
+
+
 def test_predicted_cells_catch_as_much_as_last_months(spark, city):
     months = grouped((row for row in by_hand.located(city) if row.day), lambda row: row.day.replace(day=1))
     counts = {month: Counter((r.coord_x // 1000, r.coord_y // 1000) for r in held) for month, held in months.items()}
@@ -221,6 +244,17 @@ def test_emerging_hotspots_find_a_local_rise_but_no_citywide_one(spark):
     assert abs(found.cell_x - 12) <= 1 and abs(found.cell_y - 12) <= 1 and found.n >= 40 > 5 * found.expected
 
 
+@pytest.mark.parametrize("day", [1, 3, 6])
+def test_emerging_hotspots_see_the_first_days_of_a_month(spark, day):
+    rng, end = random.Random(day), date(2013, 1, day)
+    history = [(end - timedelta(rng.randrange(365)), rng.randrange(20_000), rng.randrange(20_000)) for _ in range(4000)]
+    rise, strays = [(end, 12_500, 12_500)] * 40, [(date(2102, 1, number), 5, 5) for number in range(1, 20)]
+    incidents = frame(spark, CRIME, [(f"{at:%m/%d/%Y}", None, x, y, 1, 1) for at, x, y in history + rise + strays])
+    result = hotspots.emerging_hotspots(incidents, frame(spark, DESCRIPTIONS, [(1, "THEFT", "")]))
+    [found] = result.where("significant").collect()
+    assert found.last_day == end and found.n >= 40
+
+
 def test_emerging_hotspots_report_true_counts(spark, tables):
     category = {row.id: row.description for row in tables.rows("crime_description")}
     dated = (row for row in by_hand.located(tables) if row.day)
