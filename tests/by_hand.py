@@ -107,14 +107,17 @@ def _whole_number(text: str | None) -> int | None:
     return int(text) if re.fullmatch(" *[+-]?[0-9]+ *", text or "") and -(2**31) <= int(text) < 2**31 else None
 
 
+def entry_fact(day_text: str | None, code: str | None, *ids: str | None) -> tuple:
+    """The six columns that an entry's answers give, with None for each unusable one."""
+    return day(day_text), dict(zip("12345", BOROUGHS)).get((code or "")[:1]), 123, 456, *map(_whole_number, ids)
+
+
 @cache
 def typed(tables: TableSet) -> list[SimpleNamespace]:
     """Each accepted entry's `entered_at` and the six columns of its `fact`."""
-    codes = dict(zip("12345", BOROUGHS))
     accepted = []
     for row in tables.rows("entries"):
-        ids = _whole_number(row.crime_description_id), _whole_number(row.jurisdiction_id)
-        fact = (day(row.date), codes.get((row.borough_code or "")[:1]), 123, 456, *ids)
+        fact = entry_fact(row.date, row.borough_code, row.crime_description_id, row.jurisdiction_id)
         if None not in fact:
             accepted.append(SimpleNamespace(entered_at=row.entered_at, fact=fact))
     return accepted

@@ -204,7 +204,7 @@ def _awkward_entries(rng: random.Random) -> list[tuple]:
     for number in range(500):
         day = _winter_day(rng)
         delay = timedelta(rng.choice((-2, 0, 1, 7, 8, 100)), minutes=rng.choice((0, 10, 20, 150, 1439)))
-        code = _mostly(rng, rng.choice("12345"), [None, "", "0", "6", "12", "3 : BRONX", " 3", "-1", "３"])
+        code = _mostly(rng, rng.choice("12345"), [None, "", "0", "6", "12", "3 : BRONX", " 3", "-1", "３", " Bronx"])
         ids = [_mostly(rng, rng.choice(_FINE_IDS), _ODD_IDS) for _ in range(2)]
         entered_at = datetime(day.year, day.month, day.day) + delay
         entries.append((number, entered_at, _mostly(rng, _day_text(rng, day), _ODD_DATES, 0.2), code, *ids))
