@@ -4,7 +4,7 @@ import pytest
 
 from blotter.audits import incidents, repairs
 from blotter.audits import sql as audits_sql
-from blotter.export import daily_xml, flat_table, round_trip
+from blotter.export import daily_xml, flat_table, mirror, open_data, round_trip
 from blotter.export import sql as export_sql
 from blotter.ingest import entries, load
 from blotter.ingest import sql as ingest_sql
@@ -43,6 +43,8 @@ STATED = {
     daily_xml.run_export_daily_xml: export_sql.EXPORTED_DAYS_SQL,
     daily_xml.run_export_changed_days: export_sql.CHANGED_DAYS_SQL,
     daily_xml.run_export_split_documents: export_sql.SPLIT_DOCUMENTS_SQL,
+    mirror.run_reimport_exported_days: export_sql.MIRRORED_DAYS_SQL,
+    open_data.run_publish_open_data: export_sql.OPEN_DATA_SQL,
     round_trip.run_xml_round_trip: export_sql.ROUND_TRIP_SQL,
     requests.run_answer_report_requests: plans_sql.REQUEST_OUTCOMES_SQL,
     feeds.run_stream_append_entries: streaming_sql.STORED_SUBMISSIONS_SQL,
