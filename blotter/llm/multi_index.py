@@ -86,7 +86,7 @@ class MultiIndex:
         distances = [_distances(half, codebook) for half, codebook in zip(halves, (self.first, self.second))]
         rows, columns = (np.argsort(distance, axis=1, kind="stable")[:, : self.n_probes] for distance in distances)
         row_cost = np.take_along_axis(distances[0], rows, axis=1)
-        column_cost = np.pad(np.take_along_axis(distances[1], columns, axis=1), [(0, 0), (0, 1)], constant_values=np.inf)
+        column_cost = np.column_stack([np.take_along_axis(distances[1], columns, axis=1), np.full(len(points), np.inf)])
         frontier, visited, point = row_cost + column_cost[:, :1], np.zeros_like(rows), np.arange(len(points))
         cells = np.empty((len(points), self.n_probes), np.int32)
         for probe in range(self.n_probes):
@@ -232,7 +232,7 @@ class VectorIndex:
         self._indexed = staged(spread_if_small(distinct).withColumn("cells", _with_cells(self.index, "embedding")))
 
     def duplicates(self, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-        """Per row: `vec_id`, its `n_links`, the smallest id that it reaches, `component_id`, and whether it is `kept`."""
+        """Per row: `vec_id`, its `n_links`, the smallest id that it reaches, `component_id`, and if it is `kept`."""
         tile, threshold = ["cell", "width", "tile"], self._threshold
 
         def link_tile(rows: pa.Table) -> pa.Table:

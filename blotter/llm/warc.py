@@ -29,9 +29,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import nulls_last, scan, utf8
 from blotter.llm.frames import staged
-from blotter.llm.task_files import locate
 from blotter.runtime import output_folder, task_count
 from blotter.sources.files import Files
+from blotter.sources.listing import locate
 
 MANIFEST = "MANIFEST"
 FILE_BYTES = 1 << 30
@@ -130,7 +130,9 @@ def _write_file(folder: str, stem: str, members: Iterator[bytes]) -> dict:
     return {"file": name, "n_bytes": n_bytes, "n_records": n_records, "sha256": checksum.hexdigest()}
 
 
-def _write_shards(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = (page for batch in text_slices(batches, BATCH_BYTES) for page in batch.to_pylist())
     for shard, pages in groupby(rows, itemgetter("shard")):
         for number, members in groupby(_members(pages, date, file_bytes), itemgetter(0)):

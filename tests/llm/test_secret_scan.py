@@ -20,13 +20,9 @@ EXPRESSIONS = {
     "hex": (r"([0-9a-f]+)", 32),
 }
 FRAGMENTS = ["token", "PassWord", "api_key", "apikey", "toKen", "AKIA", "AB12CD", "0123456789abcdef", *"=:  \"'é😀\n"]
-PATTERNS = st.recursive(
-    st.sampled_from(["a", "b", "[^a]", ".", "(?i:C)", r"\w"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})*{}", "(?:{})+", "(?:{})?", "(?:{}){{2,3}}"]), inner, inner
-    ),
-    max_leaves=5,
-)
+ATOMS = st.sampled_from(["a", "b", "[^a]", ".", "(?i:C)", r"\w"])
+FORMS = st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})*{}", "(?:{})+", "(?:{})?", "(?:{}){{2,3}}"])
+PATTERNS = st.recursive(ATOMS, lambda inner: st.builds(str.format, FORMS, inner, inner), max_leaves=5)
 
 
 def secrets(text: str | None) -> list[dict]:
@@ -39,13 +35,14 @@ def secrets(text: str | None) -> list[dict]:
     return sorted(found, key=lambda span: span["start"])
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(PATTERNS, min_size=1, max_size=3), st.text("abc\n", max_size=8))
 def test_automata_agree_with_regular_expressions(patterns, text):
     starts = compile_patterns(patterns, anywhere=True, backwards=True)
     marks = starts.accepts[starts.states(text.encode()[::-1])[::-1]].tolist()
     for number, pattern in enumerate(patterns):
-        assert [bool(mark >> number & 1) for mark in marks] == [bool(re.match(pattern, text[at:])) for at in range(len(text))]
+        begins = [bool(re.match(pattern, text[at:])) for at in range(len(text))]
+        assert [bool(mark >> number & 1) for mark in marks] == begins
         ends = [end for end in range(len(text) + 1) if re.fullmatch(pattern, text[:end])]
         assert compile_patterns([pattern]).longest_match(text.encode(), 0) == max(ends, default=0)
 

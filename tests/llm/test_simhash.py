@@ -5,7 +5,7 @@ import re
 from itertools import combinations
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64
 
@@ -38,6 +38,7 @@ def grouping(docs: list[tuple]) -> list[tuple]:
     return [(doc_id, f"{bits:016x}", first) for (doc_id, _), bits, first in zip(docs, prints, ids)]
 
 
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.sampled_from([0, 10**5, 10**8, 10**11]), st.sets(st.integers(0, 63), max_size=4))
 def test_close_fingerprints_agree_under_some_mask(n_fingerprints, flipped):
     assert any(not mask & sum(1 << bit for bit in flipped) for mask in simhash.block_masks(n_fingerprints, 4))

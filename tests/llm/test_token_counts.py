@@ -43,7 +43,8 @@ def test_odd_files(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    expected = [*((name, 0, 0, 2, True) for name in ("cut 100%.bin", "copy.bin", "same.bin")), ("cut 100%.bin", 1, 3, 8, False)]
+    firsts = [(name, 0, 0, 2, True) for name in ("cut 100%.bin", "copy.bin", "same.bin")]
+    expected = [*firsts, ("cut 100%.bin", 1, 3, 8, False)]
     assert_rows(by_name(count_tokens(spark, tmp_path, SEPARATOR, block_tokens=4)), expected)
 
 

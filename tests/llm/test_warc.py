@@ -52,7 +52,8 @@ def test_odd_rows_come_back(spark, tmp_path):
 
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     warc.write_warc(pages(spark, [(1, "a", "xy"), (2, "b", "xy"), (4, "c", "xyz"), (3, "d", "xyz")]), tmp_path, 3)
-    assert_rows(warc.read_warc(spark, tmp_path).select("page_id", "refers_to"), [(1, None), (2, None), (3, None), (4, 3)])
+    records = warc.read_warc(spark, tmp_path)
+    assert_rows(records.select("page_id", "refers_to"), [(1, None), (2, None), (3, None), (4, 3)])
 
 
 def test_files_are_sorted_rolled_and_independent_of_partitioning(spark, tmp_path):
@@ -98,5 +99,6 @@ def test_no_rows(spark, tmp_path):
 
 def test_the_archive_of_a_crawl(spark, table_set):
     crawl = table_set("sf0.01")
-    expected = [(page_id, len(html.encode()), base32_sha1(html), "response", None) for page_id, _, html in crawl.tuples("pages")]
+    given = crawl.tuples("pages")
+    expected = [(page_id, len(html.encode()), base32_sha1(html), "response", None) for page_id, _, html in given]
     assert_rows(warc.run_archive_pages(spark, crawl.folder), expected)
