@@ -102,7 +102,7 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
     )
 
 
-def _common_prefix(first: bytes, second: bytes) -> int:
+def common_prefix(first: bytes, second: bytes) -> int:
     length = min(len(first), len(second))
     difference = int.from_bytes(first[:length]) ^ int.from_bytes(second[:length])
     return length - (difference.bit_length() + 7) // 8
@@ -115,7 +115,7 @@ def maximal_intervals(suffixes: list[bytes], lefts: list[int], min_length: int)
     extended to the right; it cannot be extended to the left either if its suffixes follow different bytes, `lefts`.
     """
     stack = [[0, 0, DIVERSE]]
-    shared_with_next = chain(starmap(_common_prefix, pairwise(suffixes)), [0])
+    shared_with_next = chain(starmap(common_prefix, pairwise(suffixes)), [0])
     for rank, (left, shared) in enumerate(zip(lefts, shared_with_next)):
         first = rank
         while shared < stack[-1][0]:
@@ -149,7 +149,7 @@ def _suffixes_worth_sorting(
 
 
 def _scan_shards(min_length: int, nested: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every occurrence of a maximal repeat in the segments; unless `nested`, only those inside no other."""
+    """The longest maximal repeat at each place in the segments; unless `nested`, only if it lies inside no other."""
     for batch in whole_groups(batches, "minimizer", SEGMENTS_PER_SHARD // 2):
         data, offsets = flat_bytes(batch["segment"])
         row, position, left = _suffixes_worth_sorting(data, offsets, batch["count"].to_numpy() > 1, min_length)
@@ -157,32 +157,17 @@ def _scan_shards(min_length: int, nested: bool, batches: Iterator[pa.RecordBatch
         suffixes = [content[start:end] for start, end in zip(position.tolist(), offsets[row + 1].tolist())]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         groups = list(maximal_intervals([suffixes[index] for index in order], left[order].tolist(), min_length))
-        if not groups:
-            continue
-        row, position = row[order], position[order]
-        rank, length = _all_occurrences(groups) if nested else _outermost_occurrences(groups, position)
-        start = position[rank] - offsets[row[rank]]
+        row, position, longest = row[order], position[order], np.zeros(len(order), np.int64)
+        for length, first, end in reversed(groups):
+            longest[first:end] = length
+        rank = np.flatnonzero(longest)
+        if not nested:
+            rank = rank[np.argsort(position[rank])]
+            rank = rank[run_starts(np.maximum.accumulate(position[rank] + longest[rank]))]
+        start, length = position[rank] - offsets[row[rank]], longest[rank]
         yield pa.record_batch({"text_key": batch["text_key"].take(row[rank]), "start": start, "end": start + length})
 
 
-def _all_occurrences(groups: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Rank and length of each group's occurrences."""
-    length, first, end = np.array(groups).T
-    group, rank = expand(first, end - first)
-    return rank, length[group]
-
-
-def _outermost_occurrences(groups: list[tuple[int, int, int]], position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rank and length of the occurrences that lie inside no other; they cover the same bytes as all do."""
-    longest = np.zeros(len(position), np.int64)
-    for length, first, end in reversed(groups):
-        longest[first:end] = length
-    rank = np.flatnonzero(longest)
-    rank = rank[np.argsort(position[rank])]
-    rank = rank[run_starts(np.maximum.accumulate(position[rank] + longest[rank]))]
-    return rank, longest[rank]
-
-
 def _occurrences(texts: DataFrame, min_length: int, anchor_length: int, shard_size: int, nested: bool) -> DataFrame:
     """The (`text_key`, `start`, `end`) at which maximal repeats occur in `texts`.
 
@@ -212,25 +197,14 @@ def _occurrences(texts: DataFrame, min_length: int, anchor_length: int, shard_si
     )
 
 
-def _document_occurrences(docs: DataFrame, min_length: int, shard_size: int, nested: bool) -> DataFrame:
+def repeat_occurrences(docs: DataFrame, min_length: int, shard_size: int, nested: bool) -> DataFrame:
+    """Where the shards' maximal repeats lie: `text_key`, `start`, `end`. A long repeat comes in overlapping pieces."""
     if not 1 <= min_length <= CHUNK_BYTES:
         raise ValueError(f"min_length must lie between 1 and {CHUNK_BYTES}")
     texts = spread_if_small(docs.select("text")).select(text_key(), utf8().alias("text"))
     return _occurrences(texts, min_length, (min_length + 1) // 2, shard_size, nested)
 
 
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_size: int = SEGMENTS_PER_SHARD) -> DataFrame:
-    """The maximal repeats of `min_length` bytes or more, a row per occurrence: `repeat`, `doc_id`, `start`, `end`.
-
-    `repeat` holds the bytes and names the group. Repeats are maximal within their shard, so a passage that
-    outruns its segment appears as several overlapping groups. Odd rows count as in `remove_repeats`.
-    """
-    found = _document_occurrences(docs, min_length, shard_size, nested=True).distinct()
-    repeat = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    texts = docs.select("doc_id", text_key(), utf8().alias("text"))
-    return texts.join(staged(found), "text_key").select(repeat.alias("repeat"), "doc_id", "start", "end")
-
-
 def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     def remainder(text: bytes, starts: list[int], ends: list[int]) -> bytes:
         return b"".join(text[first:last] for first, last in zip([0, *ends], [*starts, len(text)]))
@@ -249,7 +223,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_size: in
     A null text is empty, and a long one is hashed in chunks. Ids are only carried along, so they may be null or
     repeated: a repeated row is a copy like any other. Other columns are ignored, and no rows give no rows.
     """
-    removed = merged_spans(_document_occurrences(docs, min_length, shard_size, nested=False), "text_key")
+    removed = merged_spans(repeat_occurrences(docs, min_length, shard_size, nested=False), "text_key")
     kept = F.arrow_udf(_without_spans, "binary")("text", "spans.start", "spans.end")
     return (
         docs.select("doc_id", text_key(), utf8().alias("text"))

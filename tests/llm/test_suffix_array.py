@@ -6,10 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm import suffix_array
+from blotter.llm.maximal_repeats import repeat_groups
 from tests.helpers import assert_rows, rows
 from tests.llm.texts import documents, prose
 
@@ -44,6 +45,7 @@ def maximal_repeats(texts: list[bytes], length: int) -> dict[bytes, set[tuple[in
     return {string: found for string, found in repeats.items() if diverse(found, -1) and diverse(found, len(string))}
 
 
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab\0", max_size=12).map(str.encode), max_size=4), st.integers(1, 3))
 def test_the_interval_scan_gives_every_maximal_repeat_with_all_its_occurrences(texts, length):
     places = sorted((text[at:], number, at) for number, text in enumerate(texts) for at in range(len(text)))
@@ -72,6 +74,19 @@ def test_dense_repeats_also_in_crowded_shards(spark, length, shard_size):
     assert_rows(suffix_array.remove_repeats(documents(spark, docs), length, shard_size), removal(docs, length))
 
 
+@pytest.mark.parametrize("shard_size", [12, 2048])
+def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark, shard_size):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["ab", "é", "abba"], k=draw.randrange(14))) for _ in range(16)]
+    texts += [texts[0], texts[0], f"x{texts[1]}y"]
+    expected = [
+        (hashlib.sha256(repeat).hexdigest()[:32], len(repeat), *place)
+        for repeat, places in maximal_repeats([text.encode() for text in texts], 6).items()
+        for place in places
+    ]
+    assert_rows(repeat_groups(documents(spark, [*enumerate(texts), (None, None)]), 6, shard_size), expected)
+
+
 def test_no_rows(spark):
     assert rows(suffix_array.remove_repeats(documents(spark, []))) == []
 
