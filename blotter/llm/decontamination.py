@@ -153,10 +153,11 @@ class _Windows:
 
 
 def _search_segments(block: Broadcast, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    windows = _Windows(**block.value)
     for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         postings, documents = _Postings(segment), segment["documents"].flatten()
         ends = np.cumsum(documents.field("n_words").to_numpy())
-        for items, phrases in block.value.phrases(postings, slop):
+        for items, phrases in windows.phrases(postings, slop):
             found = np.stack(_intersect(postings, phrases, slop))
             document = np.searchsorted(ends, found[1], "right")
             within = found[2] <= ends[document]
@@ -202,7 +203,8 @@ def find_matches(
         raise ValueError("window_words must be positive and slop must not be negative")
     passes = []
     for items in _item_blocks(benchmark, block_bytes):
-        block = index.sparkSession.sparkContext.broadcast(_Windows.of(items, window_words))
+        # A broadcast names its classes instead of carrying them, so only the arrays are sent.
+        block = index.sparkSession.sparkContext.broadcast(vars(_Windows.of(items, window_words)))
         passes.append(staged(index.mapInArrow(partial(_search_segments, block, slop), MATCH_SCHEMA)))
         block.unpersist()
     return reduce(DataFrame.unionByName, passes)
