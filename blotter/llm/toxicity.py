@@ -177,16 +177,19 @@ def train(
 ) -> ToxicityModel:
     """Learn from the texts of `docs`, of which the share `prior` is toxic and the `doc_id`s in `confirmed` surely are.
 
-    The weights are fitted on at most `sample_size` confirmed and as many other rows, of at most `max_cues`
-    features each. Null texts are empty, a null id is never confirmed, and repeated rows each count. Other columns
-    are ignored. If there is nothing to tell apart, as with no rows or none confirmed, every text scores the prior.
+    At most `sample_size` confirmed ids are used, drawn by hash and broadcast, so no text is shuffled. The weights
+    are fitted on those and on at most as many other rows, with at most `max_cues` features each.
+
+    Null texts are empty, a null id is never confirmed, and repeated rows each count. Other columns are ignored. If
+    there is nothing to tell apart, as with no rows or none confirmed, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be a share between 0 and 1")
-    ids = confirmed.select("doc_id").distinct().withColumn("confirmed", F.lit(True))
+    present = confirmed.select("doc_id").intersect(docs.select("doc_id")).dropna()
+    examples = staged(present.orderBy(F.xxhash64("doc_id")).limit(sample_size).withColumn("confirmed", F.lit(True)))
     marked = (
         spread_if_small(docs.select("doc_id", "text"))
-        .join(staged(ids), "doc_id", "left")
+        .join(F.broadcast(examples), "doc_id", "left")
         .withColumns({"text": utf8(), "confirmed": F.isnotnull("confirmed"), "draw": F.xxhash64("doc_id", "text")})
     )
     sizes = dict(sorted(marked.groupBy("confirmed").count().collect()))
