@@ -142,8 +142,9 @@ def _tiles(indexed: DataFrame, chunk_size: int) -> DataFrame:
     other_side = F.when(resident, F.col("visitor_chunks")).otherwise(F.col("resident_chunks"))
     own, other = F.pmod(F.xxhash64("node"), own_side), F.col("other")
     tile = F.when(resident, own * other_side + other).otherwise(other * own_side + own).alias("tile")
+    # The grid has at most MAX_CODES squared cells, however many vectors there are.
     return (
-        rows.join(staged(chunks.where("resident_chunks > 0")), "cell")
+        rows.join(F.broadcast(staged(chunks.where("resident_chunks > 0"))), "cell")
         .withColumn("other", F.explode(F.sequence(F.lit(0), other_side - 1)))
         .select("cell", "width", tile, "resident", "node", "n_copies", "embedding", "cells")
     )
