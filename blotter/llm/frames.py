@@ -38,6 +38,11 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """A staged table that grows in step with the corpus, and is therefore joined by shuffle at every size."""
+    return staged(rows).hint("merge")
+
+
 def first_rows(rows: DataFrame, key: str, n: int = 1, order: Column | None = None) -> DataFrame:
     """The first `n` rows of each key. Every task drops its surplus before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(key if order is None else order))

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import document_key, keyed, nulls_last, rewritten, scan, utf8
-from blotter.llm.frames import merged_spans, staged, total_length
+from blotter.llm.frames import merged_spans, never_broadcast, staged, total_length
 from blotter.runtime import spread_if_small
 
 MIN_WORDS = 50
@@ -80,7 +80,7 @@ def _after_earliest(rows: DataFrame, keys: list[str], *carried: str) -> DataFram
         .where("n_places > 1")
         .drop("n_places")
     )
-    return rows.join(staged(earliest), keys).where(F.col("place") != F.col("earliest.place"))
+    return rows.join(never_broadcast(earliest), keys).where(F.col("place") != F.col("earliest.place"))
 
 
 def _extension(side: str) -> Column:
@@ -132,7 +132,7 @@ def _edited(docs: DataFrame, min_words: int) -> DataFrame:
     remainder = F.arrow_udf(_without_lines, "binary")(original, "spans.start", "spans.end").cast("string")
     return (
         keyed(docs, document_key())
-        .join(staged(repeated_runs(docs, min_words)), "document_key", "left")
+        .join(never_broadcast(repeated_runs(docs, min_words)), "document_key", "left")
         .select("row", "spans", F.when(changed, remainder).otherwise(F.col("row.text")).alias("text"))
     )
 
