@@ -167,7 +167,7 @@ def _search_segments(block: Broadcast, slop: int, batches: Iterator[pa.RecordBat
                 "segment": np.repeat(segment["segment"].to_numpy(), len(document)),
                 "document": document,
                 "doc_id": documents.field("doc_id").take(document),
-                "item_id": block.value.item_ids.take(items[phrase]),
+                "item_id": windows.item_ids.take(items[phrase]),
                 "start": start - first_word,
                 "end": end - first_word,
             }
