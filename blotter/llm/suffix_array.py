@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import expand, flat_bytes, run_starts, text_slices, whole_groups
 from blotter.llm.corpus import digest, scan, text_key, utf8
-from blotter.llm.frames import first_rows, merged_spans, staged, total_length
+from blotter.llm.frames import first_rows, merged_spans, never_broadcast, staged, total_length
 from blotter.runtime import spread_if_small, task_count
 
 MIN_LENGTH = 200
@@ -88,7 +88,7 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
     )
     shared = marks.groupBy("minimizer").agg(F.sum("n_anchors").alias("n")).where("n > 1").select("minimizer")
     wanted = (
-        marks.join(staged(shared), "minimizer", "left_semi")
+        marks.join(never_broadcast(shared), "minimizer", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("minimizer", "start", "length")).alias("marks"))
     )
@@ -96,7 +96,7 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
     # Results go back to documents by their text, so a third copy of a text would add nothing.
     return (
         first_rows(texts, "text_key", 2)
-        .join(staged(wanted), "text_key")
+        .join(never_broadcast(wanted), "text_key")
         .select("text_key", "text", F.inline("marks"))
         .select("text_key", "start", "minimizer", segment.alias("segment"))
     )
@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_size: in
     kept = F.arrow_udf(_without_spans, "binary")("text", "spans.start", "spans.end")
     return (
         docs.select("doc_id", text_key(), utf8().alias("text"))
-        .join(staged(removed), "text_key", "left")
+        .join(never_broadcast(removed), "text_key", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
     )
