@@ -26,8 +26,8 @@ from blotter.runtime import spread_if_small
 SAMPLE_SIZE = 50_000
 MAX_CUES = 4096
 STEM_BYTES = 5
-# The likelihood-ratio statistic that a cue needs; 10.83 is the 0.1% point of its distribution.
-MIN_EVIDENCE = 10.83
+# The likelihood-ratio statistic that a cue needs; 6.63 is the 1% point of its distribution.
+MIN_EVIDENCE = 6.63
 # The factor by which a cue has to raise the odds that a document is confirmed.
 MIN_LIFT = 2
 N_FOLDS = 5
