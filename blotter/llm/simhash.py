@@ -11,7 +11,7 @@ from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -55,20 +55,34 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(nodes: DataFrame, masks: list[int], chunk_size: int) -> DataFrame:
-    """File each fingerprint `node` under tiles of bounded size, so that any two of one bucket share a tile.
+def _filed(nodes: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint `node` once for every `bucket` that it belongs to."""
+    blocks = (F.col("node").bitwiseAND(F.lit(mask).cast("long")) for mask in masks)
+    buckets = (F.xxhash64(F.lit(number), block) for number, block in enumerate(blocks))
+    return nodes.withColumn("bucket", F.explode(F.array(*buckets)))
 
-    A bucket of over `chunk_size` fingerprints is dealt into chunks, and every two chunks make a tile.
+
+def _chunk(n_chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node"), n_chunks)
+
+
+def _tiles_across_chunks(members: DataFrame, chunk_size: int) -> DataFrame:
+    """Tiles of two chunks each, in which any two members of a bucket meet unless both are in its largest component.
+
+    A crowd of near copies is nearly all one component by now, so only its few outsiders are compared with it.
     """
-    blocks = F.array(*(F.col("node").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    filed = nodes.select("node", F.posexplode(blocks)).select("node", F.xxhash64("pos", "col").alias("bucket"))
-    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
-    own = F.pmod(F.xxhash64("node"), F.col("n_chunks"))
+    sizes = members.groupBy("bucket", "root").count()
+    chunks = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil(F.max("count") / chunk_size).alias("n_inside"),
+        F.ceil((F.sum("count") - F.max("count")) / chunk_size).alias("n_outside"),
+    )
+    inside, n_inside, n_outside = F.col("root") == F.col("largest"), F.col("n_inside"), F.col("n_outside")
+    own = F.when(inside, n_outside + _chunk(n_inside)).otherwise(_chunk(n_outside))
+    n_partners = F.when(inside, n_outside).otherwise(n_outside + n_inside)
     return (
-        filed.join(staged(sizes.where("n_chunks > 1")), "bucket", "left")
-        .fillna({"n_chunks": 1})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-        .where((F.col("n_chunks") == 1) | (F.col("other") != own))
+        members.join(staged(chunks.where(n_outside > 0)), "bucket")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "node")
     )
 
@@ -88,6 +102,30 @@ def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"first": nodes[linked], "second": nodes[root[linked]]})
 
 
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    in_order = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(partial(_link_tiles, max_distance), "first long, second long")
+
+
+def fingerprint_components(nodes: DataFrame, max_distance: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Group distinct fingerprints (`node`, `first_id`) that are linked by steps of at most `max_distance` bits.
+
+    A bucket of over `chunk_size` fingerprints is dealt into chunks, which are first compared each within itself.
+    A second pass then makes every comparison across chunks that could still join two components.
+    """
+    masks = block_masks(nodes.count(), max_distance)
+    filed = _filed(spread_if_small(nodes.select("node")), masks)
+    n_chunks = F.ceil(F.count("*") / chunk_size).alias("n_chunks")
+    crowded = staged(filed.groupBy("bucket").agg(n_chunks).where("n_chunks > 1"))
+    tile = F.xxhash64("bucket", _chunk(F.col("n_chunks"))).alias("tile")
+    grouped = with_components(nodes, _links(filed.join(crowded, "bucket", "left").select(tile, "node"), max_distance))
+    if crowded.isEmpty():
+        return grouped
+    roots = grouped.select("node", "root")
+    tiles = _tiles_across_chunks(staged(_filed(roots, masks).join(crowded, "bucket", "left_semi")), chunk_size)
+    return with_components(nodes, _links(tiles, max_distance).union(roots.where("node != root")))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `doc_id`, `document_key` and fingerprint `node`, with its group's `root` and `component_id`."""
     if shingle_words < 1 or not 0 <= max_distance <= 16:
@@ -103,17 +141,6 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return prints.join(staged(fingerprint_components(nodes, max_distance).drop("first_id")), "node")
 
 
-def fingerprint_components(nodes: DataFrame, max_distance: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Group distinct fingerprints (`node`, `first_id`) that are linked by steps of at most `max_distance` bits."""
-    links = (
-        _tiles(spread_if_small(nodes.select("node")), block_masks(nodes.count(), max_distance), chunk_size)
-        .repartition(task_count(nodes.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_link_tiles, max_distance), "first long, second long")
-    )
-    return with_components(nodes, links)
-
-
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
