@@ -119,7 +119,7 @@ def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch:
     """The whole documents that appear as files under `inbox`, as a stream of the rows that `scan_xml_files` gives.
 
     Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file stream passes
-    over files of no length; `import_unfinished` on a scan of the inbox quarantines those and skips the others.
+    over files of no length; to quarantine those, give the empty rows of a scan of the inbox to `import_unfinished`.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
