@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import keyed, nulls_last, rewritten, scan
+from blotter.llm.corpus import digest, document_key, keyed, rewritten, scan
 from blotter.llm.frames import first_rows, staged
 from blotter.operators.groups import with_running_total
 from blotter.runtime import spread_if_small
@@ -34,7 +34,7 @@ def _source_key() -> Column:
 
 
 def _row_key() -> Column:
-    return F.struct(_source_key(), nulls_last("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("row_key")
+    return digest(F.concat(document_key(), _source_key().cast("binary"))).alias("row_key")
 
 
 def _weight(weights: Weights) -> Column:
