@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from blotter.domain import TYPED_COORDINATES
 from blotter.operators.projections import cast_entries, decode_borough, with_default_coordinates
-from blotter.runtime import broadcast_if_small, cached
+from blotter.runtime import broadcast_if_small
 from blotter.schemas import FACT_COLUMNS
+from blotter.sources.layout import deal_by_month
 from blotter.sources.store import INCIDENTS, SEEN_ENTRIES, Batch, Store, Write, incident_write
 from blotter.sources.tables import Source, scan_entries
 
@@ -45,7 +46,7 @@ def entry_writes(checked: DataFrame, batch: Batch) -> list[Write]:
     """The writes that store checked entries: incidents, and refusals with their raw text."""
     refused, batch_name = F.col("reason").isNotNull(), F.lit(batch.name).alias("batch")
     return [
-        incident_write(checked.where(~refused).select("*", batch_name)),
+        incident_write(checked.where(~refused).select("*", batch_name), deal=deal_by_month),
         Write(REJECTED_ENTRIES, checked.where(refused).select("raw.*", "reason", batch_name).hint("rebalance")),
     ]
 
@@ -81,15 +82,15 @@ def unseen(entries: DataFrame, store: Store) -> DataFrame:
 def append_incidents(entries: DataFrame, store: Store, batch: str | None = None) -> DataFrame:
     """Append the usable entries to the store and put the others in `rejected_entries`.
 
-    There is no duplicate check, but a named `batch` is stored only once. Returns one row per entry, as
+    There is no duplicate check, but a named `batch` is stored only once. `entries` is read for each
+    of the two tables, so stage a source that may change meanwhile. Returns one row per entry, as
     stored: `entry_id`, then the six incident columns or a `reason`.
     """
     named = Batch(batch) if batch else None
     label = named or Batch(f"entries-{uuid.uuid4().hex}")
     if not store.has_applied(named):
-        with cached(check_entries(entries)) as checked:
-            remembered = [seen_write(checked)] if store.has(SEEN_ENTRIES) else []
-            store.commit(*entry_writes(checked, label), *remembered, batch=named)
+        remembered = [seen_write(entries)] if store.has(SEEN_ENTRIES) else []
+        store.commit(*entry_writes(check_entries(entries), label), *remembered, batch=named)
     in_batch = F.col("batch") == label.name
     stored = store.read(INCIDENTS).where(in_batch).select("entry_id", *FACT_COLUMNS)
     refused = store.read(REJECTED_ENTRIES).where(in_batch).select("entry_id", "reason")

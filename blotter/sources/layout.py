@@ -53,6 +53,14 @@ def _plan(spark: SparkSession, sizes: dict[date, int], total: int) -> tuple[Data
     return spark.createDataFrame(pa.table(list(zip(*places)), names)), tasks
 
 
+def deal_by_month(incidents: DataFrame) -> DataFrame:
+    """Partition dated incidents without counting them first. Adaptive execution splits a large month.
+
+    Its files then overlap in time, but each is sorted, so a report on one day still skips most of their pages.
+    """
+    return incidents.hint("rebalance", "month_start").sortWithinPartitions("month_start", "date")
+
+
 def deal_by_date(incidents: DataFrame, total: int | None = None) -> DataFrame:
     """Count the incidents of each day, and partition them accordingly.
 

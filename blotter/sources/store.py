@@ -212,7 +212,9 @@ def _record(manifest: dict, write: Write, new_segments: list[str]) -> None:
     }
 
 
-def incident_write(incidents: DataFrame, replaces: Collection[str] = ()) -> Write:
+def incident_write(
+    incidents: DataFrame, replaces: Collection[str] = (), deal: Callable[[DataFrame], DataFrame] = deal_by_date
+) -> Write:
     """A write of dated incidents to the incident table. Origin columns that they lack are left null."""
     incidents = with_parsed_date(incidents)
     columns = (
@@ -220,7 +222,7 @@ def incident_write(incidents: DataFrame, replaces: Collection[str] = ()) -> Writ
         for name, kind in STORED_CRIME.columns.items()
     )
     rows = incidents.select(*columns).withColumn("month_start", month_start("date"))
-    return Write(INCIDENTS, deal_by_date(rows), replaces)
+    return Write(INCIDENTS, deal(rows), replaces)
 
 
 def append_fact(incidents: DataFrame, store: Store, batch: Batch | None = None) -> None:

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.audits import repairs
 from blotter.ingest.compaction import compact_incident_store, compact_table
 from blotter.ingest.daily_counts import DAILY_COUNTS, merge_daily_counts, start_daily_counts
-from blotter.ingest.load import REJECTED_INCIDENTS, load_incident_store
+from blotter.ingest.load import REJECTED_INCIDENTS, load_incident_store, table_writes
 from blotter.schemas import CRIME, FACT_COLUMNS, JURISDICTIONS, STORED_CRIME, Table
 from blotter.sources import layout
 from blotter.sources.store import INCIDENTS, Batch, Store, Write, append_fact, upserted
@@ -92,6 +93,18 @@ def test_a_large_month_is_cut_into_even_files_in_date_order(spark, store):
     assert all(last <= first for last, first in zip(last_days, first_days[1:]))
 
 
+def test_a_load_splits_a_large_month_into_sorted_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    day = F.lit(date(2012, 1, 1)) + (F.col("id") % 31).cast("int")
+    raw = session.range(200_000, numPartitions=8).withColumns(dict.fromkeys(FACT_COLUMNS, F.col("id")) | {"date": day})
+    store = Store(session, tmp_path)
+    store.commit(table_writes(raw, raw, raw)[0])
+    files = [pq.read_table(file, columns=["date"])["date"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 200_000 and max(map(len, files)) <= 50_000
+    assert all(days == sorted(days) for days in files)
+
+
 def test_incidents_without_a_date_cannot_be_stored(spark, store):
     with pytest.raises(ValueError, match="1 incidents have no valid date"):
         append_fact(frame(spark, CRIME, [("1/15/2012",), ("soon",)]), store)
