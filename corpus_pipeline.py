@@ -66,4 +66,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix")
     arguments = parser.parse_args()
-    run(SparkSession.builder.getOrCreate(), arguments.tables).orderBy("slot").write.parquet(arguments.output)
+    session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, arguments.tables).orderBy("slot").write.parquet(arguments.output)
