@@ -3,6 +3,7 @@
 Each half of a vector has its own codebook, so two small codebooks make a grid of very many cells. Every vector
 lives in its nearest cell and visits the next nearest, in multi-sequence order, as far as the target recall needs.
 Visitors and residents are then compared exactly. Tasks return link counts and spanning links, never the pairs.
+The members of a tight crowd, a *core*, are known to link, and are compared only with the vectors outside it.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import digest, scan
+from blotter.llm.crowds import NO_CORE, Cores, cores_of, find_crowds, thinned
 from blotter.llm.frames import first_rows, staged, with_components
 from blotter.operators.components import smallest_connected
 from blotter.runtime import spread_if_small, task_count
@@ -116,51 +118,85 @@ def fit_index(points: np.ndarray, n_codes: int, threshold: float, target_recall:
     return index
 
 
-def _with_cells(index: MultiIndex, vectors: Column | str) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        steps = (batch.slice(start, ROWS_PER_STEP) for start in range(0, len(batch), ROWS_PER_STEP))
-        cells = np.concatenate([index.nearest_cells(_unit_rows(step, index.width)) for step in steps])
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * index.n_probes, cells.ravel())
+def _placed(vectors: DataFrame, index: MultiIndex, cores: Cores) -> DataFrame:
+    """Add the `cells` that each vector visits, its own first, and its `core`."""
 
-    return nearest_cells(vectors)
+    @F.arrow_udf("cells array<int>, core int")
+    def place(batch: pa.Array) -> pa.Array:
+        cells, core = [], []
+        for start in range(0, len(batch), ROWS_PER_STEP):
+            points = _unit_rows(batch.slice(start, ROWS_PER_STEP), index.width)
+            cells.append(index.nearest_cells(points).ravel())
+            core.append(cores.of(points))
+        lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * index.n_probes, np.concatenate(cells))
+        return pa.record_batch({"cells": lists, "core": np.concatenate(core)}).to_struct_array()
+
+    core = F.when(F.size("embedding") == index.width, F.col("place.core")).otherwise(NO_CORE).alias("core")
+    return vectors.withColumn("place", place("embedding")).select(*vectors.columns, "place.cells", core)
+
+
+def _chunk_counts(stays: DataFrame, chunk_size: int) -> DataFrame:
+    """Per cell: its `main_core`, and the chunks that its `hosts` and its `guests` fill `inside` and `outside` that."""
+
+    def chunks(side: str) -> Column:
+        inside = F.zeroifnull(f"main.{side}")
+        sizes = {"inside": inside, "outside": F.col(side) - inside}
+        return F.struct(*(F.ceil(size / chunk_size).alias(name) for name, size in sizes.items())).alias(side)
+
+    main = F.max(F.when(F.col("core") != NO_CORE, F.struct("hosts", "guests", "core"))).alias("main")
+    return (
+        stays.groupBy("cell", "core")
+        .agg(F.count_if("resident").alias("hosts"), F.count_if(~F.col("resident")).alias("guests"))
+        .groupBy("cell")
+        .agg(main, F.sum("hosts").alias("hosts"), F.sum("guests").alias("guests"))
+        .select("cell", F.col("main.core").alias("main_core"), chunks("hosts"), chunks("guests"))
+    )
 
 
 def _tiles(indexed: DataFrame, chunk_size: int) -> DataFrame:
     """A row for each vector's stay in its own cell, and for each visit, in tiles of bounded size.
 
-    A crowded cell deals its residents and its visitors into chunks, and every two such chunks make a tile.
+    A crowded cell deals its residents and its visitors into chunks. Every two such chunks make a tile, unless both
+    are of the cell's main core, so the rows of a tight crowd grow with its size and not with the square of that.
     """
-    stays = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("stay", "cell")
-    rows = indexed.select("*", stays).withColumns({"resident": F.col("stay") == 0, "width": F.size("embedding")})
-    resident = F.col("resident")
-    chunks = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(resident) / chunk_size).alias("resident_chunks"),
-        F.ceil(F.count_if(~resident) / chunk_size).alias("visitor_chunks"),
-    )
-    own_side = F.when(resident, F.col("resident_chunks")).otherwise(F.col("visitor_chunks"))
-    other_side = F.when(resident, F.col("visitor_chunks")).otherwise(F.col("resident_chunks"))
-    own, other = F.pmod(F.xxhash64("node"), own_side), F.col("other")
-    tile = F.when(resident, own * other_side + other).otherwise(other * own_side + own).alias("tile")
+    cells = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("stay", "cell")
+    stays = indexed.select("*", cells).withColumns({"resident": F.col("stay") == 0, "width": F.size("embedding")})
+    resident, in_core, draw = F.col("resident"), F.col("core") == F.col("main_core"), F.xxhash64("node")
+    own_side = F.when(resident, F.col("hosts")).otherwise(F.col("guests"))
+    other_side = F.when(resident, F.col("guests")).otherwise(F.col("hosts"))
+    n_partners = other_side.outside + F.when(in_core, 0).otherwise(other_side.inside)
+    own = F.when(in_core, own_side.outside + F.pmod(draw, own_side.inside)).otherwise(F.pmod(draw, own_side.outside))
+    tile = F.when(resident, F.shiftleft(own, 32) + F.col("other")).otherwise(F.shiftleft("other", 32) + own)
     # The grid has at most MAX_CODES squared cells, however many vectors there are.
     return (
-        rows.join(F.broadcast(staged(chunks.where("resident_chunks > 0"))), "cell")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other_side - 1)))
-        .select("cell", "width", tile, "resident", "node", "n_copies", "embedding", "cells")
+        stays.join(F.broadcast(staged(_chunk_counts(stays, chunk_size))), "cell")
+        .withColumn("other", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
+        .select("cell", "width", tile.alias("tile"), "resident", "node", "n_copies", "embedding", "cells", "core")
     )
 
 
+def _core_links(indexed: DataFrame) -> DataFrame:
+    """The links inside the cores, in the form that tiles give: each member links with all the others."""
+    members = indexed.where(F.col("core") != NO_CORE)
+    totals = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n_members"))
+    n_links = (F.col("n_members") - F.col("n_copies")).alias("n_links")
+    # There are at most `crowds.N_SEEDS` cores.
+    return members.join(F.broadcast(totals), "core").select("node", "root", n_links)
+
+
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """For each vector with links in a tile: their number, and one vector that stands for all that they connect.
 
-    Two vectors may each visit the other's cell. The cell with the lower number then counts the pair.
+    Two vectors may each visit the other's cell. The cell with the lower number then counts the pair. A pair within
+    one core is not counted here.
     """
     resident = tile["resident"].to_numpy()
-    nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
+    nodes, n_copies, core = (tile[name].to_numpy() for name in ("node", "n_copies", "core"))
     points = _unit_rows(tile["embedding"], tile["width"][0].as_py())
     cells, here = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1), tile["cell"][0].as_py()
     hosts, guests = np.flatnonzero(resident), np.flatnonzero(~resident)
-    host, guest = np.nonzero(points[hosts] @ points[guests].T >= threshold)
+    undecided = (core[hosts, None] != core[guests]) | (core[guests] == NO_CORE)
+    host, guest = np.nonzero(undecided & (points[hosts] @ points[guests].T >= threshold))
     host, guest = hosts[host], guests[guest]
     home = cells[guest, 0]
     returned = np.zeros(len(host), bool)
@@ -187,7 +223,8 @@ def _count_found(
     for step in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
         nodes, points, cells = parts(step)
         query, row = np.nonzero((query_points @ points.T >= threshold) & (query_nodes[:, None] != nodes))
-        found = np.zeros(len(row), bool)
+        core = step["core"].to_numpy()[row]
+        found = (core != NO_CORE) & (core == queries["core"].to_numpy()[query])
         for probe in range(index.n_probes):
             found |= (query_cells[query, probe] == cells[row, 0]) | (cells[row, probe] == query_cells[query, 0])
         n_links, n_found = n_links + len(row), n_found + int(found.sum())
@@ -229,8 +266,10 @@ class VectorIndex:
         sample = distinct.orderBy("vector_key").limit(max(min(sample_size, SAMPLE_NUMBERS // width), 1))
         points = _unit_rows(sample.select("embedding").toArrow()[0], width) if n_vectors else np.eye(1, width)
         n_codes = min(math.isqrt(n_vectors // cell_size) + 1, MAX_CODES)
-        self.index = fit_index(points, n_codes, threshold, target_recall)
-        self._indexed = staged(spread_if_small(distinct).withColumn("cells", _with_cells(self.index, "embedding")))
+        crowds = find_crowds(points, threshold, max(cell_size * len(points) / max(n_vectors, 1), 2))
+        points_per_code = math.ceil(len(points) / n_codes)
+        self.index = fit_index(thinned(points, crowds, points_per_code), n_codes, threshold, target_recall)
+        self._indexed = staged(_placed(spread_if_small(distinct), self.index, cores_of(points, crowds, threshold)))
 
     def duplicates(self, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         """Per row: `vec_id`, its `n_links`, the smallest id that it reaches, `component_id`, and if it is `kept`."""
@@ -244,6 +283,7 @@ class VectorIndex:
             .repartition(task_count(self._rows.sparkSession), *tile)
             .groupBy(*tile)
             .applyInArrow(link_tile, "node long, root long, n_links long")
+            .unionByName(_core_links(self._indexed))
         )
         nodes = self._indexed.select("vector_key", "node", "n_copies", "first_id")
         nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
