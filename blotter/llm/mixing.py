@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm.corpus import digest, document_key, keyed, rewritten, scan
 from blotter.llm.frames import first_rows, staged
 from blotter.operators.groups import with_running_total
-from blotter.runtime import spread_if_small
+from blotter.runtime import BROADCAST_LIMIT_BYTES, estimated_bytes, spread_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -66,6 +66,18 @@ def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_repeat
     return filling.select("source_key", "source_size", F.least(limit, weight * (level or 0.0)).alias("target"))
 
 
+def _with_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each document beside its source's target. If the sources are too many to broadcast, the join is salted.
+
+    Later steps would keep a partitioning by source alone, and adaptive execution would then leave a hot one whole.
+    """
+    if estimated_bytes(targets) <= BROADCAST_LIMIT_BYTES:
+        return sizes.join(F.broadcast(targets), "source_key")
+    salted = sizes.withColumn("salt", F.shiftright(F.xxhash64("serial"), 64 - SLICE_BITS))
+    copies = staged(salted.select("source_key", "salt").distinct().join(targets, "source_key"))
+    return salted.join(copies, ["source_key", "salt"]).drop("salt")
+
+
 def _with_sum_before(rows: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
     """Add the sum of `value` over the earlier rows with the same `keys`. Column `slice` must rise with `order`."""
 
@@ -157,7 +169,7 @@ class Mix:
         sizes = staged(texts.select("doc_id", "source", _source_key(), _row_key(), size, serial))
         targets = staged(source_targets(sizes, weights, budget, max_repeats))
         self._docs = docs
-        self._planned = sizes.join(targets, "source_key")
+        self._planned = _with_targets(sizes, targets)
         blocks = _blocks(self._planned, int(block_words), seed)
         self._pieces = blocks.join(source_schedule(targets, block_words), ["source_key", "block"])
 
