@@ -6,7 +6,7 @@ read fields by position either, and the `xpath` functions fail the job on a brok
 library's strict parser, fed in Arrow batches, does all three at about the same speed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
@@ -18,18 +18,26 @@ from pyspark.sql.types import StructType
 
 from blotter.schemas import DOCUMENT, HEADER_FIELDS, HEADER_READINGS, HEADER_TAG, RECORD_FIELDS, RECORD_TAG
 
+PARSE_BYTES = 1 << 16
 
-def _root(content: bytes | None) -> Element | None:
-    """The root element, or None unless `content` is well-formed XML in UTF-8."""
+
+def _children(content: bytes) -> Iterator[Element]:
+    """The root's children in order. Each leaves the tree once it is whole, so a long document never becomes one tree.
+
+    Raises `ExpatError`, at the latest after the last child, unless `content` is well-formed XML in UTF-8.
+    """
     tree = TreeBuilder()
+    holder = tree.start("holder", {})
     parser = ParserCreate("UTF-8")
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
-    try:
-        parser.Parse(content or b"", True)
-    except ExpatError:
-        return None
-    return tree.close()
+    for start in range(0, len(content), PARSE_BYTES):
+        for root in holder:
+            yield from root[:-1]
+            del root[:-1]
+        parser.Parse(content[start : start + PARSE_BYTES])
+    parser.Parse(b"", True)
+    yield from holder[0]
 
 
 def _text(field: Element | None) -> str | None:
@@ -47,22 +55,20 @@ def _by_position(parent: Element | None, tags: tuple[str, ...]) -> tuple:
     return texts + (None,) * (len(tags) - len(texts))
 
 
-def _untagged(elements: list[Element], records: list[tuple]) -> list[tuple[int, tuple]]:
-    nothing = (None,) * len(RECORD_FIELDS)
-    unread = (index for index, record in enumerate(records) if record == nothing)
-    in_order = ((index, _by_position(elements[index], RECORD_FIELDS)) for index in unread)
-    return [(index, record) for index, record in in_order if None not in record]
-
-
-def _read(content: Column, schema: StructType, extract: Callable[[Element], tuple]) -> Column:
-    """A struct of `well_formed` and the values that `extract` finds; they are null for a broken file."""
+def _read(content: Column, schema: StructType, extract: Callable[[Iterator[Element]], tuple]) -> Column:
+    """A struct of `well_formed` and what `extract` finds in all the root's children: nulls for a broken file."""
     arrow_type = to_arrow_type(schema)
     broken = (False,) + (None,) * (len(schema) - 1)
 
+    def values(text: bytes | None) -> tuple:
+        try:
+            return True, *extract(_children(text or b""))
+        except ExpatError:
+            return broken
+
     @F.arrow_udf(schema)
     def read_xml(contents: pa.Array) -> pa.Array:
-        roots = map(_root, contents.to_pylist())
-        return pa.array([broken if root is None else (True, *extract(root)) for root in roots], arrow_type)
+        return pa.array([values(text.as_py()) for text in contents], arrow_type)
 
     return read_xml(content.cast("binary"))
 
@@ -72,14 +78,19 @@ def read_document(content: Column, positional: bool = False) -> Column:
 
     Values are decoded and untrimmed; an absent field is null and an empty one is the empty string.
     """
-    fields = _by_position if positional else _by_tag
-
-    def extract(root: Element) -> tuple:
-        tags = [child.tag for child in root]
-        n_before_header = tags[: tags.index(HEADER_TAG)].count(RECORD_TAG) if HEADER_TAG in tags else None
-        elements = root.findall(RECORD_TAG)
-        records = [fields(record, RECORD_FIELDS) for record in elements]
-        return n_before_header, *fields(root.find(HEADER_TAG), HEADER_FIELDS), records, _untagged(elements, records)
+    fields, nothing = _by_position if positional else _by_tag, (None,) * len(RECORD_FIELDS)
+
+    def extract(children: Iterator[Element]) -> tuple:
+        header, n_before_header, records, untagged = None, None, [], []
+        for child in children:
+            if child.tag == RECORD_TAG:
+                record = fields(child, RECORD_FIELDS)
+                if record == nothing and None not in (in_order := _by_position(child, RECORD_FIELDS)):
+                    untagged.append((len(records), in_order))
+                records.append(record)
+            elif child.tag == HEADER_TAG and header is None:
+                header, n_before_header = child, len(records)
+        return n_before_header, *fields(header, HEADER_FIELDS), records, untagged
 
     return _read(content, DOCUMENT, extract)
 
@@ -87,8 +98,8 @@ def read_document(content: Column, positional: bool = False) -> Column:
 def read_header(content: Column) -> Column:
     """A document's header read by tag and by order."""
 
-    def extract(root: Element) -> tuple:
-        header = root.find(HEADER_TAG)
+    def extract(children: Iterator[Element]) -> tuple:
+        header, *_ = [child for child in children if child.tag == HEADER_TAG] or [None]
         return _by_tag(header, HEADER_FIELDS) + _by_position(header, HEADER_FIELDS)
 
     return _read(content, HEADER_READINGS, extract)

@@ -26,7 +26,7 @@ from blotter.sources.tables import scan_catalogs, scan_descriptions, scan_incide
 from blotter.spatial import hotspots, repeats
 from tests.helpers import frame, weighted
 
-TASK_HELPERS = ("_root", "_by_tag", "_label_share", "_one_start", "_fit_borough", "_calendar_terms", "_fit_volume")
+TASK_HELPERS = ("_children", "_by_tag", "_label_share", "_one_start", "_fit_borough", "_calendar_terms", "_fit_volume")
 
 
 def plan_of(result: DataFrame) -> str:
