@@ -17,7 +17,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import nulls_last, scan, utf8
-from blotter.llm.frames import staged
+from blotter.llm.frames import never_broadcast, staged
 from blotter.runtime import output_folder, task_count
 from blotter.sources.files import Files
 from blotter.sources.listing import locate
@@ -76,9 +76,8 @@ def _record_id(sort_key: bytes, copy: int = 0) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{sort_key.hex()} {copy}')}>"
 
 
-def _record(page: dict, copy: int, date: str) -> bytes:
-    """The record of a page; `copy` counts the earlier rows that are equal to it."""
-    original = page["original"]
+def _record(page: dict, original: dict | None, copy: int, date: str) -> bytes:
+    """The record of a page. `original` is the first of several with its payload; `copy` counts earlier equal rows."""
     revisit = original is not None and (copy > 0 or original["sort_key"] != page["sort_key"])
     block = HTTP_HEADER % page["size"] + (b"" if revisit else page["text"])
     fields = {
@@ -103,16 +102,26 @@ def _record(page: dict, copy: int, date: str) -> bytes:
     return f"WARC/1.1\r\n{header}\r\n".encode() + block + RECORD_END
 
 
-def _members(pages: Iterator[dict], date: str, file_bytes: int) -> Iterator[tuple[int, bytes]]:
+def _records(rows: Iterator[dict], date: str) -> Iterator[bytes]:
+    """The records of sorted rows. A row with an `original` is no page, but a note on the equal pages that follow it."""
+    for _, equal_rows in groupby(rows, itemgetter("sort_key")):
+        original, copies = None, count()
+        for row in equal_rows:
+            if row["original"]:
+                original = row["original"]
+            else:
+                yield _record(row, original, next(copies), date)
+
+
+def _members(records: Iterator[bytes], file_bytes: int) -> Iterator[tuple[int, bytes]]:
     """One shard's compressed records, each with the number of the file that it goes to."""
     number = filled = 0
-    for _, equal_pages in groupby(pages, itemgetter("sort_key")):
-        for copy, page in enumerate(equal_pages):
-            member = zlib.compress(_record(page, copy, date), COMPRESSION_LEVEL, GZIP_FRAMING)
-            if filled and filled + len(member) > file_bytes:
-                number, filled = number + 1, 0
-            filled += len(member)
-            yield number, member
+    for record in records:
+        member = zlib.compress(record, COMPRESSION_LEVEL, GZIP_FRAMING)
+        if filled and filled + len(member) > file_bytes:
+            number, filled = number + 1, 0
+        filled += len(member)
+        yield number, member
 
 
 def _write_file(folder: str, stem: str, members: Iterator[bytes]) -> dict:
@@ -135,7 +144,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     rows = (page for batch in text_slices(batches, BATCH_BYTES) for page in batch.to_pylist())
     for shard, pages in groupby(rows, itemgetter("shard")):
-        for number, members in groupby(_members(pages, date, file_bytes), itemgetter(0)):
+        for number, members in groupby(_members(_records(pages, date), file_bytes), itemgetter(0)):
             entry = _write_file(folder, f"{shard:05}-{number:05}", map(itemgetter(1), members))
             yield pa.RecordBatch.from_pylist([entry], FILES)
 
@@ -164,8 +173,9 @@ def write_warc(
     """Archive each (`page_id`, `url`, `html`) as one record in `folder`, and return the manifest.
 
     Of the pages with equal payloads of `revisit_bytes` or more, that with the smallest id is a response and the
-    others revisit it; their payloads are neither shuffled nor stored. A file exceeds `file_bytes` only if one
-    record does. A write that was stopped is simply started again; a finished archive raises `FileExistsError`.
+    others revisit it, without storing the payload again. Revisits are settled on digests alone and sorted in among
+    the pages as notes, so payloads are shuffled once, by address. A file exceeds `file_bytes` only if one record
+    does. A write that was stopped is simply started again; a finished archive raises `FileExistsError`.
 
     Null html is empty, and a null or empty address is `about:blank`. Null ids come last, and ties go by address.
     Of repeated rows the first is the response. Other columns are ignored, and no rows make an archive of no files.
@@ -192,6 +202,7 @@ def write_warc(
         .where("n_copies > 1")
         .drop("n_copies")
     )
+    notes = staged(entries.join(never_broadcast(originals), "sha1").select("sort_key", "original"))
     boundaries = _shard_boundaries(entries, shard_bytes)
 
     @F.arrow_udf("int")
@@ -200,11 +211,10 @@ def write_warc(
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = (
-        described.join(staged(originals), "sha1", "left")
-        .withColumn("text", F.when(F.col("sort_key") != F.col("original.sort_key"), b"").otherwise(F.col("text")))
+        described.unionByName(notes.withColumn("text", F.lit(b"")), allowMissingColumns=True)
         .withColumn("shard", shard_of("sort_key"))
         .repartitionById(len(boundaries) + 1, "shard")
-        .sortWithinPartitions("sort_key")
+        .sortWithinPartitions("sort_key", F.isnull("original"))
         .mapInArrow(partial(_write_shards, files.uri, date, file_bytes), from_arrow_schema(FILES))
     )
     table = f"manifest-{uuid.uuid4().hex}"
