@@ -4,6 +4,7 @@
 
 Each stage takes (spark, docs, folder), where the folder holds `labels` and `benchmark`, and works on all that the
 stage before it kept. Its result is written as Parquet and read again, so a lost executor costs part of one stage.
+Every stage reads long texts whole, carries other columns along whatever their names, and gives no rows for no rows.
 """
 
 import argparse
@@ -20,27 +21,44 @@ from blotter.llm.toxicity import drop_toxic, train_on_labels
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop what a classifier, trained on these documents and their confirmed toxic ones, rejects."""
+    """Drop what a classifier, trained on these documents and their confirmed toxic ones, rejects.
+
+    Null and empty texts score as texts without any cue, and equal texts score alike. A score of exactly 0.5 is
+    rejected. A label with a null id or a null value confirms nothing.
+    """
     return drop_toxic(docs, train_on_labels(docs, scan(spark, folder, "labels")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete runs of lines that an earlier place has, and the documents of which nothing is left."""
+    """Delete runs of lines that an earlier place has, and the documents of which nothing is left.
+
+    Null and blank texts stay. Null ids count as the latest, and repeated rows are one place, so they all fare alike.
+    """
     return without_repeated_runs(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, null ids coming last.
+
+    Null and blank texts make one group. Equal ids are settled by a digest of the text; of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and such items match nothing. Ids play no part, so repeated rows all fare alike.
+    """
     return drop_contaminated(docs, scan(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target, and give each use its slot in the mix."""
+    """Repeat or leave out documents until each source has its target, and give each use its slot in the mix.
+
+    Texts without words are never taken. The null source comes last, and repeated rows are separate documents. The
+    new columns `epoch`, `slot` and `taken` replace any namesakes.
+    """
     return Mix(docs).documents()
 
 

@@ -1,8 +1,10 @@
 """Each stage of the pipeline catches what was planted for it, and leaves the rest alone."""
 
+import pytest
+
 import corpus_pipeline
 from blotter.llm.frames import staged
-from tests.helpers import frame, rows
+from tests.helpers import assert_rows, frame, rows
 from tests.llm.texts import prose, with_clashing_columns
 
 QUESTION, PASSAGE, ARTICLE = prose(-1, 30), prose(1001, 60), prose(1002, 20_000)
@@ -53,5 +55,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(left[doc_id].startswith(text) for doc_id, text in mixed)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("toxicity", []), ("line_dedup", [0]), ("simhash_near_dedup", [0, 2, 4]), ("decontamination", [5])],
+)
+def test_each_filter_meets_the_odd_rows_itself(spark, tmp_path, stage, dropped):
+    texts = [(None, PASSAGE), (1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (4, QUESTION), (4, ARTICLE)]
+    folder = write_corpus(spark, tmp_path, texts, [(None, QUESTION), (1, None), (1, "")])
+    docs = with_clashing_columns(frame(spark, "doc_id long, text string, source string, n_chars long", texts))
+    expected = [row for number, row in enumerate(rows(docs)) if number not in dropped]
+    assert_rows(dict(corpus_pipeline.STAGES)[stage](spark, docs, folder), expected)
+
+
 def test_no_rows(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
