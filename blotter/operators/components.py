@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.skew import salted_join
 from blotter.runtime import materialize
 
 EDGES_PER_TASK = 200_000
@@ -58,6 +59,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         passes.append(lowest)
         edges = labels.join(lowest, "node").where(F.col("root") != F.col("lowest")).select("root", "lowest")
     for lowest in reversed(passes):
-        onward = lowest.join(labels.withColumnRenamed("node", "lowest"), "lowest", "left")
+        onward = salted_join(lowest, labels.withColumnRenamed("node", "lowest"), ["lowest"], "node", "left")
         labels = onward.select("node", F.coalesce("root", "lowest").alias("root"))
     return labels

@@ -68,6 +68,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join by itself; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast one side of a join if it is known to be small.
 

@@ -23,6 +23,9 @@ from blotter.schemas import Table
 from blotter.sources.store import Store
 from tests.samples import INPUT_TABLES
 
+# No table is small enough to broadcast, and nothing mends a skewed shuffle afterwards.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 class TableSet:
     """A folder of input tables."""
@@ -94,6 +97,19 @@ def records_of(document: ElementTree.Element) -> list[tuple]:
     return [tuple(field.text or "" for field in record) for record in document.findall("crime")]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the session other settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def stopping(after_commits: int = 0, once_published: bool = False) -> Iterator[None]:
     """Make the job in the block stop at a commit: with its rows written but not recorded, or `once_published`."""
