@@ -118,8 +118,8 @@ def scan_xml_files(
 def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch: int = 100_000) -> DataFrame:
     """The whole documents that appear as files under `inbox`, as a stream of the rows that `scan_xml_files` gives.
 
-    Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file stream passes
-    over files of no length; to quarantine those, give the empty rows of a scan of the inbox to `import_unfinished`.
+    Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file stream starts
+    a batch for a file of no length, but gives no row for it; `empty_xml_files` has those rows.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +134,13 @@ def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch:
     )
 
 
+def empty_xml_files(spark: SparkSession, inbox: str | PathLike) -> DataFrame:
+    """The files of no length under `inbox`, with the columns of `watch_xml_files`. No file is opened."""
+    files = list_files(spark, [str(inbox)]).where("length = 0").withColumn("document", F.col("path"))
+    content, encoding = map(F.lit, decode_document(b""))
+    return files.select(*_described(_file_id("path")), content.alias("content"), encoding.alias("encoding"))
+
+
 def read_daily_xml(spark: SparkSession, paths: Paths, positional: bool = False) -> DataFrame:
     """The documents under `paths` as nested rows, one per file, with raw values kept and broken files flagged."""
     return parse_documents(scan_xml_files(spark, paths), positional).drop("content", "untagged")

@@ -1,5 +1,7 @@
 """Continuous loading of the two feeds into the incident table."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,14 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.arguments import check_year
 from blotter.domain import DEFAULT_YEAR
 from blotter.ingest.entries import check_entries, entry_writes, seen_write, start_remembering, unseen
-from blotter.ingest.xml_import import check_deliveries, import_writes
+from blotter.ingest.xml_import import REJECTED_DOCUMENTS, check_deliveries, import_writes
 from blotter.runtime import cached
 from blotter.schemas import DELIVERIES, ENTRIES, FACT_COLUMNS
 from blotter.sources.store import INCIDENTS, Batch, Store
 from blotter.sources.tables import Folder, scan_catalogs
+from blotter.sources.xml_files import empty_xml_files, watch_xml_files
 from blotter.streaming.sink import write_to_store
 
 
+def _import_batch(
+    files: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store, year: int, batch: Batch
+) -> None:
+    with cached(check_deliveries(files, year)) as documents:
+        store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
+
+
 def stream_import_daily_xml(
     deliveries: DataFrame,
     descriptions: DataFrame,
@@ -25,17 +35,39 @@ def stream_import_daily_xml(
 ) -> StreamingQuery:
     """Import deliveries as they arrive, by the rules of the batch import. A bad file stops nothing.
 
-    `deliveries` is a stream of the delivery table, or of an inbox from `watch_xml_files`.
+    `deliveries` is a stream of the delivery table. For a folder of files there is `stream_import_inbox`.
     """
     check_year(year)
 
     def commit(files: DataFrame, batch: Batch) -> None:
-        with cached(check_deliveries(files, year)) as documents:
-            store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
+        _import_batch(files, descriptions, jurisdictions, store, year, batch)
 
     return write_to_store(deliveries, store, "delivery_stream", commit, interval=interval)
 
 
+def stream_import_inbox(
+    inbox: str | PathLike,
+    descriptions: DataFrame,
+    jurisdictions: DataFrame,
+    store: Store,
+    year: int = DEFAULT_YEAR,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Import each file that is moved into the folder `inbox` once, and quarantine the bad ones, empty files too.
+
+    The stream has no rows for empty files, so in each batch the executors list those that are not yet refused.
+    """
+    check_year(year)
+
+    def commit(files: DataFrame, batch: Batch) -> None:
+        empty = empty_xml_files(store.spark, inbox)
+        if store.has(REJECTED_DOCUMENTS) and not empty.isEmpty():
+            empty = empty.join(store.read(REJECTED_DOCUMENTS).where("position = 0"), "file_id", "left_anti")
+        _import_batch(files.unionByName(empty), descriptions, jurisdictions, store, year, batch)
+
+    return write_to_store(watch_xml_files(store.spark, inbox), store, "delivery_stream", commit, interval=interval)
+
+
 def stream_append_entries(entries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Store or refuse each submission once, however much later it is delivered again.
 

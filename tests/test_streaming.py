@@ -15,7 +15,7 @@ from blotter.reports.sql import HOTSPOT_REPORT_SQL, MONTHLY_BOROUGH_SHARE_SQL
 from blotter.schemas import CRIME, DELIVERIES, ENTRIES, FACT_COLUMNS, Table
 from blotter.sources.store import INCIDENTS, SEEN_ENTRIES
 from blotter.sources.tables import Folder, scan_catalogs, scan_descriptions, scan_incidents
-from blotter.sources.xml_files import scan_xml_files, watch_xml_files
+from blotter.sources.xml_files import scan_xml_files
 from blotter.streaming import feeds, monitors, reports, sql
 from tests.helpers import assert_matches_sql, assert_rows, frame, rows, stopping
 from tests.samples import BURGLARY, document, header, write_table
@@ -59,22 +59,25 @@ def test_an_inbox_is_imported_exactly_once(spark, small_city, store, tmp_path):
     inbox.mkdir()
 
     def catch_up() -> None:
-        files, catalogs = watch_xml_files(spark, inbox), scan_catalogs(spark, small_city)
-        feeds.stream_import_daily_xml(files, *catalogs, store).awaitTermination()
+        feeds.stream_import_inbox(inbox, *scan_catalogs(spark, small_city), store).awaitTermination()
 
     (inbox / "1.xml").write_text(document(header(1, 1), BURGLARY))
     catch_up()
     (inbox / "2.xml").write_text(document(header(1, 1), BURGLARY, "<crime/>"))
     # Made up to look like a transfer that broke off.
     (inbox / "3.xml").write_text("<cut")
+    (inbox / "4.xml").touch()
     with stopping(once_published=True):
         catch_up()
     catch_up()
-    (inbox / "4.xml").touch()
+    (inbox / "5.xml").touch()
+    catch_up()
+    streamed = store.segments(LEDGER)
     import_unfinished(scan_xml_files(spark, inbox), *scan_catalogs(spark, small_city), store)
+    assert store.segments(LEDGER) == streamed
     stored = store.read(INCIDENTS).join(store.read(LEDGER), "file_id")
     assert_rows(stored.select("file_name", "position"), [("1.xml", 1), ("2.xml", 1)])
-    refused = [("2.xml", "missing_field"), ("3.xml", "malformed"), ("4.xml", "malformed")]
+    refused = [("2.xml", "missing_field"), ("3.xml", "malformed"), ("4.xml", "malformed"), ("5.xml", "malformed")]
     assert_rows(store.read(REJECTED_DOCUMENTS).select("file_name", "reason"), refused)
 
 
