@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import expand, places_in, portions, split_words, text_slices
 from blotter.llm.corpus import keyed, scan, text_key, utf8
 from blotter.llm.frames import STAGING_OPTIONS, merged_spans, staged, total_length
+from blotter.operators.skew import lookup
 from blotter.runtime import output_folder, spread_if_small
 
 WINDOW_WORDS = 13
@@ -234,7 +235,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that exact 13-word matches do not contaminate."""
     index = build_index(docs)
     tainted = contamination(index, find_matches(index, benchmark)).where("contaminated").select("text_key").distinct()
-    return keyed(docs, text_key()).join(staged(tainted), "text_key", "left_anti").select("row.*")
+    return lookup(keyed(docs, text_key()), staged(tainted), ["text_key"], "row.doc_id", "left_anti").select("row.*")
 
 
 def run_contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter import runtime
 from blotter.operators.components import connected_components
-from blotter.runtime import output_folder
+from blotter.operators.skew import lookup
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
@@ -28,14 +29,10 @@ def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` as a table in the shared folder and read them from there.
 
     The table outlives any executor, and later steps read only the columns that they need. Spark knows its real
-    size, so a join broadcasts it only below the session's threshold. Otherwise both sides shuffle straight into
-    the join, which is what adaptive execution needs in order to split their hot keys.
+    size, so a join broadcasts it only below the session's threshold.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark)
-    with _releasing_shuffles(spark):
-        rows.write.options(**STAGING_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with _releasing_shuffles(rows.sparkSession):
+        return runtime.staged(rows, **STAGING_OPTIONS)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -78,6 +75,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.select(*(F.struct(F.col(end).alias("id")).alias(end) for end in links.columns))
     roots = connected_components(edges).select(F.col("node.id").alias("node"), F.col("root.id").alias("root"))
     rooted = staged(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_nodes"))
-    linked = staged(smallest.where(F.col("n_nodes") > 1).drop("n_nodes"))
-    return rooted.join(linked, "root", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("count"))
+    linked = staged(smallest.where("count > 1"))
+    named = lookup(rooted, linked.drop("count"), ["root"], "node", "left", counts=linked)
+    return named.withColumn("component_id", F.coalesce("component_id", "first_id"))

@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import document_key, keyed, nulls_last, rewritten, scan, utf8
 from blotter.llm.frames import merged_spans, never_broadcast, staged, total_length
+from blotter.operators.skew import salted_join
 from blotter.runtime import spread_if_small
 
 MIN_WORDS = 50
@@ -74,13 +75,13 @@ def _positions(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _after_earliest(rows: DataFrame, keys: list[str], *carried: str) -> DataFrame:
     """The rows that are not the earliest with their `keys`, with that row's `carried` columns in `earliest`."""
-    earliest = (
+    earliest = staged(
         rows.groupBy(*keys)
-        .agg(F.min(F.struct("place", *carried)).alias("earliest"), F.count("*").alias("n_places"))
-        .where("n_places > 1")
-        .drop("n_places")
+        .agg(F.min(F.struct("place", *carried)).alias("earliest"), F.count("*").alias("count"))
+        .where("count > 1")
     )
-    return rows.join(never_broadcast(earliest), keys).where(F.col("place") != F.col("earliest.place"))
+    paired = salted_join(rows, earliest.drop("count"), keys, "place", counts=earliest)
+    return paired.where(F.col("place") != F.col("earliest.place"))
 
 
 def _extension(side: str) -> Column:

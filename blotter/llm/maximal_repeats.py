@@ -6,7 +6,7 @@ now to the end of their repeated text.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,6 +26,7 @@ from blotter.llm.suffix_array import (
     maximal_intervals,
     repeat_occurrences,
 )
+from blotter.operators.skew import lookup
 from blotter.runtime import task_count
 
 
@@ -44,15 +45,15 @@ def _opening_suffixes(docs: DataFrame, min_length: int, shard_size: int) -> Data
     def suffixes_at(places: DataFrame) -> DataFrame:
         starts = places.groupBy("text_key").agg(F.collect_set("start").alias("starts"))
         return (
-            texts.join(staged(starts.join(merged_spans(found, "text_key"), "text_key")), "text_key")
+            lookup(texts, staged(starts.join(merged_spans(found, "text_key"), "text_key")), ["text_key"], "doc_id")
             .withColumn("start", F.explode("starts"))
             .withColumns({"shard": digest(F.substring("text", start + 1, min_length)), "depth": F.lit(min_length)})
             .withColumns({"left": left, "suffix": F.substring("text", start + 1, end - start)})
         )
 
-    contexts = staged(suffixes_at(found).select("text_key", "start", "shard", "left"))
+    contexts = staged(suffixes_at(found).select("text_key", "start", "shard", "left").distinct())
     diverse = contexts.groupBy("shard").agg(_left_context()).where(F.col("left") == DIVERSE)
-    openings = contexts.join(staged(diverse), "shard", "left_semi")
+    openings = lookup(contexts, staged(diverse), ["shard"], F.struct("text_key", "start"), "left_semi")
     return suffixes_at(openings).select("doc_id", "start", "left", "shard", "depth", "suffix")
 
 
@@ -70,12 +71,14 @@ def _in_small_shards(suffixes: DataFrame, shard_size: int) -> DataFrame:
     while True:
         suffixes = staged(suffixes)
         pivot = F.min(F.struct(F.xxhash64("suffix"), "suffix"))["suffix"].alias("pivot")
-        pivots = staged(suffixes.groupBy("shard").agg(pivot, F.count("*").alias("n")).where(F.col("n") > shard_size))
+        shards = suffixes.groupBy("shard").agg(pivot, F.count("*").alias("count"))
+        pivots = staged(shards.where(F.col("count") > shard_size))
         if pivots.isEmpty():
             return reduce(DataFrame.unionByName, [*settled, suffixes])
         lengths = F.arrow_udf(_common_prefixes, "int")("suffix", "pivot")
-        crowded = staged(suffixes.join(pivots, "shard").select(*suffixes.columns, lengths.alias("shared")))
-        settled.append(suffixes.join(pivots, "shard", "left_anti"))
+        with_pivots = partial(lookup, suffixes, pivots, ["shard"], F.struct("doc_id", "start"), counts=pivots)
+        crowded = staged(with_pivots("inner").select(*suffixes.columns, lengths.alias("shared")))
+        settled.append(with_pivots("left_anti"))
         settled.append(crowded.withColumn("suffix", F.substring("suffix", 1, shared)).drop("shared"))
         subtree = {"shard": digest(F.substring("suffix", 1, shared + 1)), "depth": shared + 1}
         suffixes = crowded.where(F.length("suffix") > shared).withColumns(subtree).drop("shared")
@@ -110,4 +113,5 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_size: int
         .distinct()
     )
     repeat_id = F.lower(F.hex(digest(F.substring("suffix", 1, F.col("length"))))).alias("repeat_id")
-    return places.join(staged(lengths), ["shard", "suffix_key"]).select(repeat_id, "length", "doc_id", "start")
+    occurrences = lookup(places, staged(lengths), ["shard", "suffix_key"], F.struct("doc_id", "start"))
+    return occurrences.select(repeat_id, "length", "doc_id", "start")

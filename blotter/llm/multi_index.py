@@ -21,6 +21,7 @@ from blotter.llm.corpus import digest, scan
 from blotter.llm.crowds import NO_CORE, Cores, cores_of, find_crowds, thinned
 from blotter.llm.frames import first_rows, staged, with_components
 from blotter.operators.components import smallest_connected
+from blotter.operators.skew import lookup
 from blotter.runtime import spread_if_small, task_count
 
 THRESHOLD = 0.95
@@ -288,7 +289,8 @@ class VectorIndex:
         nodes = self._indexed.select("vector_key", "node", "n_copies", "first_id")
         nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         component_id = F.coalesce("component_id", "vec_id")
-        return self._rows.join(staged(with_components(nodes, links.drop("n_links"))), "vector_key", "left").select(
+        groups = staged(with_components(nodes, links.drop("n_links")))
+        return lookup(self._rows, groups, ["vector_key"], "vec_id", "left").select(
             "vec_id",
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
             component_id.alias("component_id"),

@@ -19,6 +19,7 @@ from blotter.llm.batches import whole_groups
 from blotter.llm.corpus import document_key, keyed, nulls_last, scan, utf8
 from blotter.llm.frames import first_rows, staged, with_components
 from blotter.operators.components import smallest_connected
+from blotter.operators.skew import lookup
 from blotter.runtime import spread_if_small, task_count
 
 SHINGLE_WORDS = 4
@@ -81,7 +82,7 @@ def _tiles_across_chunks(members: DataFrame, chunk_size: int) -> DataFrame:
     own = F.when(inside, n_outside + _chunk(n_inside)).otherwise(_chunk(n_outside))
     n_partners = F.when(inside, n_outside).otherwise(n_outside + n_inside)
     return (
-        members.join(staged(chunks.where(n_outside > 0)), "bucket")
+        lookup(members, staged(chunks.where(n_outside > 0)), ["bucket"], "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "node")
     )
@@ -115,14 +116,15 @@ def fingerprint_components(nodes: DataFrame, max_distance: int, chunk_size: int
     """
     masks = block_masks(nodes.count(), max_distance)
     filed = _filed(spread_if_small(nodes.select("node")), masks)
-    n_chunks = F.ceil(F.count("*") / chunk_size).alias("n_chunks")
-    crowded = staged(filed.groupBy("bucket").agg(n_chunks).where("n_chunks > 1"))
-    tile = F.xxhash64("bucket", _chunk(F.col("n_chunks"))).alias("tile")
-    grouped = with_components(nodes, _links(filed.join(crowded, "bucket", "left").select(tile, "node"), max_distance))
+    crowded = staged(filed.groupBy("bucket").count().where(F.col("count") > chunk_size))
+    sized = lookup(filed, crowded, ["bucket"], "node", "left", counts=crowded)
+    tile = F.xxhash64("bucket", _chunk(F.ceil(F.col("count") / chunk_size))).alias("tile")
+    grouped = with_components(nodes, _links(sized.select(tile, "node"), max_distance))
     if crowded.isEmpty():
         return grouped
     roots = grouped.select("node", "root")
-    tiles = _tiles_across_chunks(staged(_filed(roots, masks).join(crowded, "bucket", "left_semi")), chunk_size)
+    members = lookup(_filed(roots, masks), crowded, ["bucket"], "node", "left_semi", counts=crowded)
+    tiles = _tiles_across_chunks(staged(members), chunk_size)
     return with_components(nodes, _links(tiles, max_distance).union(roots.where("node != root")))
 
 
@@ -138,7 +140,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     texts = spread_if_small(docs.select("doc_id", "text"))
     prints = staged(texts.select("doc_id", document_key(), fingerprint(utf8()).alias("node")))
     nodes = staged(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    return prints.join(staged(fingerprint_components(nodes, max_distance).drop("first_id")), "node")
+    return lookup(prints, staged(fingerprint_components(nodes, max_distance).drop("first_id")), ["node"], "doc_id")
 
 
 def near_duplicate_groups(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import expand, flat_bytes, run_starts, text_slices, whole_groups
 from blotter.llm.corpus import digest, scan, text_key, utf8
 from blotter.llm.frames import first_rows, merged_spans, never_broadcast, staged, total_length
+from blotter.operators.skew import lookup, salted_join
 from blotter.runtime import spread_if_small, task_count
 
 MIN_LENGTH = 200
@@ -65,6 +66,7 @@ def _mark_segments(min_length: int, anchor_length: int, batches: Iterator[pa.Rec
         heads = run_starts(row, minimizers, starts // width)
         n_anchors = np.diff(heads, append=len(row))
         columns = {
+            "draw": batch["draw"].take(row[heads]),
             "text_key": batch["text_key"].take(row[heads]),
             "start": starts[heads] + batch["offset"].to_numpy()[row[heads]],
             "length": last[heads + n_anchors - 1] - first[heads] + min_length,
@@ -83,19 +85,19 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
         .withColumn("text", F.substring("text", F.col("offset") + 1, CHUNK_BYTES + min_length - 1))
         .mapInArrow(
             partial(_mark_segments, min_length, anchor_length),
-            "text_key binary, start long, length long, minimizer long, n_anchors long",
+            "draw long, text_key binary, start long, length long, minimizer long, n_anchors long",
         )
     )
-    shared = marks.groupBy("minimizer").agg(F.sum("n_anchors").alias("n")).where("n > 1").select("minimizer")
+    shared = staged(marks.groupBy("minimizer").agg(F.sum("n_anchors").alias("count")).where("count > 1"))
     wanted = (
-        marks.join(never_broadcast(shared), "minimizer", "left_semi")
+        salted_join(marks, shared, ["minimizer"], F.struct("draw", "start"), "left_semi", counts=shared)
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("minimizer", "start", "length")).alias("marks"))
     )
     segment = F.substring("text", F.col("start") + 1, F.col("length"))
     # Results go back to documents by their text, so a third copy of a text would add nothing.
     return (
-        first_rows(texts, "text_key", 2)
+        first_rows(texts.drop("draw"), "text_key", 2)
         .join(never_broadcast(wanted), "text_key")
         .select("text_key", "text", F.inline("marks"))
         .select("text_key", "start", "minimizer", segment.alias("segment"))
@@ -173,26 +175,30 @@ def _occurrences(texts: DataFrame, min_length: int, anchor_length: int, shard_si
 
     Equal segments are merged before they travel. A shard that still has over `shard_size` segments is sharded
     again, with its segments as the texts and whole windows as the minimizers, which leaves one string per shard.
+    Each text comes with a `draw`, by which its copies are dealt over different tasks.
     """
     places = staged(_shared_segments(texts, min_length, anchor_length))
     segments = staged(places.groupBy("minimizer", "segment").count()).withColumn("text_key", digest("segment"))
-    crowded = staged(segments.groupBy("minimizer").count().where(F.col("count") > shard_size).select("minimizer"))
+    crowded = staged(segments.groupBy("minimizer").count().where(F.col("count") > shard_size))
+    by_crowding = partial(lookup, segments, crowded, ["minimizer"], "text_key", counts=crowded)
     reshard = anchor_length < min_length and not crowded.isEmpty()
     found = (
-        (segments.join(crowded, "minimizer", "left_anti") if reshard else segments)
+        (by_crowding("left_anti") if reshard else segments)
         .repartition(task_count(texts.sparkSession), "minimizer")
         .sortWithinPartitions("minimizer")
         .mapInArrow(partial(_scan_shards, min_length, nested), "text_key binary, start long, end long")
     )
     if reshard:
         copies = F.array_repeat("segment", F.least("count", F.lit(2)).cast("int"))
-        inner = segments.join(crowded, "minimizer", "left_semi").select("text_key", F.explode(copies).alias("text"))
+        draw = F.xxhash64("text_key").alias("draw")
+        inner = by_crowding("left_semi").select(draw, "text_key", F.explode(copies).alias("text"))
         windows = _occurrences(spread_if_small(staged(inner)), min_length, min_length, shard_size, nested)
         if not nested:
             windows = merged_spans(windows, "text_key").select("text_key", F.inline("spans"))
         found = found.unionByName(windows)
     placed = places.select("text_key", F.col("start").alias("offset"), digest("segment").alias("segment_key"))
-    return placed.join(staged(found.withColumnRenamed("text_key", "segment_key")), "segment_key").select(
+    found, counts = (side.withColumnRenamed("text_key", "segment_key") for side in (found, segments))
+    return lookup(placed, staged(found), ["segment_key"], F.struct("text_key", "offset"), counts=counts).select(
         "text_key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     )
 
@@ -201,7 +207,8 @@ def repeat_occurrences(docs: DataFrame, min_length: int, shard_size: int, nested
     """Where the shards' maximal repeats lie: `text_key`, `start`, `end`. A long repeat comes in overlapping pieces."""
     if not 1 <= min_length <= CHUNK_BYTES:
         raise ValueError(f"min_length must lie between 1 and {CHUNK_BYTES}")
-    texts = spread_if_small(docs.select("text")).select(text_key(), utf8().alias("text"))
+    draw = F.xxhash64("doc_id").alias("draw")
+    texts = spread_if_small(docs.select("doc_id", "text")).select(draw, text_key(), utf8().alias("text"))
     return _occurrences(texts, min_length, (min_length + 1) // 2, shard_size, nested)
 
 
@@ -225,9 +232,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_size: in
     """
     removed = merged_spans(repeat_occurrences(docs, min_length, shard_size, nested=False), "text_key")
     kept = F.arrow_udf(_without_spans, "binary")("text", "spans.start", "spans.end")
+    texts = docs.select("doc_id", text_key(), utf8().alias("text"))
     return (
-        docs.select("doc_id", text_key(), utf8().alias("text"))
-        .join(never_broadcast(removed), "text_key", "left")
+        salted_join(texts, staged(removed), ["text_key"], "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
     )

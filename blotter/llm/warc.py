@@ -28,7 +28,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import nulls_last, scan, utf8
-from blotter.llm.frames import never_broadcast, staged
+from blotter.llm.frames import staged
+from blotter.operators.skew import salted_join
 from blotter.runtime import output_folder, task_count
 from blotter.sources.files import Files
 from blotter.sources.listing import locate
@@ -195,14 +196,14 @@ def write_warc(
         sort_key.cast("binary").alias("sort_key"),
     )
     entries = staged(described.drop("text"))
-    originals = (
+    originals = staged(
         entries.where(F.col("size") >= revisit_bytes)
         .groupBy("sha1")
-        .agg(F.min(nulls_last("page_id", "sort_key", "url")).alias("original"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-        .drop("n_copies")
+        .agg(F.min(nulls_last("page_id", "sort_key", "url")).alias("original"), F.count("*").alias("count"))
+        .where("count > 1")
     )
-    notes = staged(entries.join(never_broadcast(originals), "sha1").select("sort_key", "original"))
+    copies = salted_join(entries, originals, ["sha1"], "sort_key", counts=originals)
+    notes = staged(copies.select("sort_key", "original"))
     boundaries = _shard_boundaries(entries, shard_bytes)
 
     @F.arrow_udf("int")
