@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import digest, scan
@@ -33,6 +33,9 @@ MAX_CODES = 1024
 SAMPLE_SIZE = 50_000
 SAMPLE_NUMBERS = 1 << 22
 CALIBRATION_PAIRS = 4000
+# Real links are measured from the ids divisible by the first number, and from about the second number of vectors.
+RECALL_EVERY = 50
+RECALL_DRAWS = 4000
 KMEANS_STEPS = 15
 ROWS_PER_STEP = 1024
 COSINES_PER_STEP = 1 << 21
@@ -100,23 +103,44 @@ class MultiIndex:
         return cells
 
 
+def _probes_needed(index: MultiIndex, points: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each column of `pairs`, two rows of `points`: the shortest traversal that takes one to the other's cell."""
+    needed, n_tried = np.zeros(pairs.shape[1], np.int64), 0
+    while len(missed := np.flatnonzero(needed == 0)):
+        involved = np.bincount(pairs[:, missed].ravel(), minlength=len(points)) > 0
+        one, other = (np.cumsum(involved) - 1)[pairs[:, missed]]
+        longer = replace(index, n_probes=min(max(2 * n_tried, 1), index.n_cells))
+        steps = np.array_split(points[involved], math.ceil(involved.sum() / ROWS_PER_STEP))
+        cells = np.concatenate([longer.nearest_cells(step) for step in steps])
+        one_home, other_home = cells[one, 0], cells[other, 0]
+        for probe in reversed(range(longer.n_probes)):
+            needed[missed[(cells[one, probe] == other_home) | (cells[other, probe] == one_home)]] = probe + 1
+        n_tried = longer.n_probes
+    return needed
+
+
+def _lengthened(index: MultiIndex, n_pairs: np.ndarray, target_recall: float) -> MultiIndex:
+    """The index with enough probes for `target_recall` of some pairs, of which `n_pairs[n]` need `n` probes."""
+    found = np.cumsum(n_pairs)
+    enough = int(np.searchsorted(found, target_recall * found[-1]))
+    return replace(index, n_probes=min(max(enough, index.n_probes), index.n_cells))
+
+
 def fit_index(points: np.ndarray, n_codes: int, threshold: float, target_recall: float, seed: int = 0) -> MultiIndex:
     """Fit codebooks to unit `points`, and lengthen the traversal until it finds `target_recall` of the hardest pairs.
 
-    Those are points paired with copies of themselves that are turned at random by the full threshold angle.
+    Those are points paired with copies of themselves that are turned by the full threshold angle towards other
+    points. Where the numbers of a vector are correlated, a turn in a random direction would seldom leave the cell.
     """
     index = MultiIndex(*(_codebook(half, n_codes) for half in np.array_split(points, 2, axis=1)))
     random = np.random.default_rng(seed)
-    origins = points[random.integers(len(points), size=CALIBRATION_PAIRS)]
-    aside = random.standard_normal(origins.shape)
+    origins, others = points[random.integers(len(points), size=(2, CALIBRATION_PAIRS))]
+    # The noise gives a direction to a point that has drawn itself.
+    aside = others + 1e-6 * random.standard_normal(origins.shape)
     aside -= origins * (aside * origins).sum(axis=1, keepdims=True)
     turned = threshold * origins + math.sqrt(1 - threshold**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-    while index.n_probes < index.n_cells:
-        there, back = index.nearest_cells(origins), index.nearest_cells(turned)
-        if ((there == back[:, :1]) | (back == there[:, :1])).any(axis=1).mean() >= target_recall:
-            break
-        index = replace(index, n_probes=min(math.ceil(index.n_probes * 1.25), index.n_cells))
-    return index
+    needed = _probes_needed(index, np.vstack([origins, turned]), np.arange(2 * CALIBRATION_PAIRS).reshape(2, -1))
+    return _lengthened(index, np.bincount(needed, minlength=index.n_cells + 1), target_recall)
 
 
 def _placed(vectors: DataFrame, index: MultiIndex, cores: Cores) -> DataFrame:
@@ -232,11 +256,58 @@ def _count_found(
     yield pa.record_batch({"n_links": [n_links], "n_found": [n_found]})
 
 
+def _count_needed(
+    index: MultiIndex, cores: Cores, queries: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's brute-force links, counted by the probes that they need. Links within a core need none."""
+    query_nodes, query_points = queries["node"].to_numpy(), _unit_rows(queries["embedding"], index.width)
+    query_core, size = cores.of(query_points), max(COSINES_PER_STEP // max(len(queries), 1), 1)
+    for step in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        nodes, points = step["node"].to_numpy(), _unit_rows(step["embedding"], index.width)
+        query, row = np.nonzero(query_points @ points.T >= cores.threshold)
+        core = cores.of(points)[row]
+        sought = (query_nodes[query] != nodes[row]) & ((core == NO_CORE) | (core != query_core[query]))
+        linked, query = np.unique(query[sought], return_inverse=True)
+        pairs = np.stack([query, len(linked) + row[sought]])
+        needed = _probes_needed(index, np.vstack([query_points[linked], points]), pairs)
+        keys, n_links = np.unique(linked[query] << 32 | needed, return_counts=True)
+        yield pa.record_batch({"node": query_nodes[keys >> 32], "needed": keys & 0xFFFFFFFF, "n_links": n_links})
+
+
+def _blocks(queries: DataFrame, width: int) -> Iterator[pa.Table]:
+    """All `queries`, in tables of about `SAMPLE_NUMBERS` numbers."""
+    queries = staged(queries)
+    n_blocks = math.ceil(queries.count() * width / SAMPLE_NUMBERS)
+    for number in range(n_blocks):
+        yield queries.where(F.pmod(F.xxhash64("node"), F.lit(n_blocks)) == number).toArrow()
+
+
+def _measured(
+    index: MultiIndex, cores: Cores, vectors: DataFrame, queries: DataFrame, target_recall: float
+) -> MultiIndex:
+    """The index with enough probes for `target_recall` of the brute-force links between `queries` and `vectors`.
+
+    The target also has to hold for the average query, so that a crowd's many easy links hide no loss elsewhere.
+    """
+    totals = np.zeros((index.n_cells + 1, 2))
+    share = F.col("n_links") / F.sum("n_links").over(Window.partitionBy("node"))
+    for block in _blocks(queries, index.width):
+        counts = vectors.mapInArrow(partial(_count_needed, index, cores, block), "node long, needed long, n_links long")
+        counts = counts.groupBy("node", "needed").agg(F.sum("n_links").alias("n_links")).withColumn("share", share)
+        for needed, *weights in counts.groupBy("needed").sum("n_links", "share").collect():
+            totals[needed] += weights
+    for weights in totals.T:
+        index = _lengthened(index, weights, target_recall)
+    return index
+
+
 class VectorIndex:
     """A multi-index of all rows of `vectors` (`vec_id`, `embedding`) for links at a cosine of `threshold` or more.
 
     Equal vectors are indexed once. The codebooks are fitted on at most `sample_size` vectors, drawn by hash, and
-    sized for about `cell_size` vectors a cell. A `target_recall` above 1 visits every cell.
+    sized for about `cell_size` vectors a cell. The traversal is then lengthened until it finds `target_recall` of the
+    links that brute force finds to all rows, both from the ids divisible by 50 and from vectors drawn by hash. A
+    `target_recall` above 1 visits every cell.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and vectors of
     different lengths never link. Rows with null or repeated ids are judged each by its own vector, and repeated
@@ -270,7 +341,17 @@ class VectorIndex:
         crowds = find_crowds(points, threshold, max(cell_size * len(points) / max(n_vectors, 1), 2))
         points_per_code = math.ceil(len(points) / n_codes)
         self.index = fit_index(thinned(points, crowds, points_per_code), n_codes, threshold, target_recall)
-        self._indexed = staged(_placed(spread_if_small(distinct), self.index, cores_of(points, crowds, threshold)))
+        cores, spread = cores_of(points, crowds, threshold), spread_if_small(distinct)
+        usual = spread.where(F.size("embedding") == width).select("vector_key", "node", "embedding")
+        drawn = usual.where(F.pmod(F.xxhash64("vector_key"), F.lit(max(n_vectors, 1))) < RECALL_DRAWS)
+        for queries in (self._with_ids_divisible(usual, RECALL_EVERY), drawn):
+            if self.index.n_probes < self.index.n_cells:
+                self.index = _measured(self.index, cores, usual, queries, target_recall)
+        self._indexed = staged(_placed(spread, self.index, cores))
+
+    def _with_ids_divisible(self, vectors: DataFrame, every: int) -> DataFrame:
+        asked = self._rows.where(F.col("vec_id") % every == 0).select("vector_key").distinct()
+        return vectors.join(asked, "vector_key", "left_semi")
 
     def duplicates(self, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         """Per row: `vec_id`, its `n_links`, the smallest id that it reaches, `component_id`, and if it is `kept`."""
@@ -297,17 +378,14 @@ class VectorIndex:
             F.col("vec_id").eqNullSafe(component_id).alias("kept"),
         )
 
-    def recall(self, every: int = 50) -> float:
+    def recall(self, every: int = RECALL_EVERY) -> float:
         """The share of brute-force links that the index finds, from the ids divisible by `every` to all rows.
 
         Equal vectors, which always link, and vectors of an unusual length are left out. No links give 1.
         """
         indexed = self._indexed.where(F.size("embedding") == self.index.width)
-        asked = self._rows.where(F.col("vec_id") % every == 0).select("vector_key").distinct()
-        queries = staged(indexed.join(asked, "vector_key", "left_semi"))
-        n_blocks, n_links, n_found = math.ceil(queries.count() * self.index.width / SAMPLE_NUMBERS), 0, 0
-        for number in range(n_blocks):
-            block = queries.where(F.pmod(F.xxhash64("node"), F.lit(n_blocks)) == number).toArrow()
+        n_links = n_found = 0
+        for block in _blocks(self._with_ids_divisible(indexed, every), self.index.width):
             counts = indexed.mapInArrow(
                 partial(_count_found, self.index, block, self._threshold), "n_links long, n_found long"
             )
