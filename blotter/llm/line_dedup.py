@@ -7,13 +7,18 @@ smallest line hash. Those minima are the fingerprints: no repeat can be missed b
 Each position of a fingerprint is joined to its earliest one, and the match is extended line by line in both
 directions. Windows inside the match are repeats. A window that reaches beyond it differs from the earliest
 position's wherever it occurs, so these windows are then compared among themselves. No step forms all pairs.
+
+Two kinds of repeat have too few words in whole lines for such a window. *Short runs* of several lines are hashed
+whole. A line in a *passage* that begins or ends inside other lines shares at least half of the words that it lacks
+on one side, so it is hashed with that many to either side. Where such an *anchor* recurs at a line that no run
+covers, all the passages around that line are compared.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate, chain, starmap
+from itertools import accumulate, batched, chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +33,11 @@ from blotter.operators.skew import salted_join
 from blotter.runtime import spread_if_small
 
 MIN_WORDS = 50
+MIN_LINES = 2
+# Lines with fewer words between them, such as two closing brackets, recur by chance.
+WORD_FLOOR = 5
 WINNOW_BYTES = 1 << 20
+MARKS_PER_BATCH = 1 << 13
 # A window takes `left` lines before its fingerprint and `right` after it, and is the text's lines [start, end).
 WINDOW = pa.struct({name: pa.int32() for name in ("left", "right", "start", "end")})
 POSITIONS = pa.schema(
@@ -42,25 +51,43 @@ POSITIONS = pa.schema(
         "windows": pa.list_(WINDOW),
     }
 )
+# A short run, an anchor or a passage, which stands for the text's lines [line, end).
+MARKS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "document_key": pa.binary(),
+        "line": pa.int32(),
+        "end": pa.int32(),
+        "fingerprint": pa.binary(),
+        "anchor": pa.bool_(),
+    }
+)
+
+
+def _filled_lines(text: bytes) -> tuple[list[int], list[bytes]]:
+    """The numbers of the lines that are not blank, followed by the count of all lines; and those lines, stripped."""
+    lines = [line.strip() for line in text.split(b"\n")]
+    return [*(number for number, line in enumerate(lines) if line), len(lines)], list(filter(None, lines))
+
+
+def _windows(reached: list[int], min_words: int, min_lines: int = 1) -> Iterator[tuple[int, int]]:
+    """The runs [start, end) that just reach both minima, in a text with `reached` words before each line."""
+    bounds = list(enumerate(reached))
+    forwards = ((start, max(bisect_left(reached, words + min_words), start + min_lines)) for start, words in bounds)
+    backwards = ((min(bisect_right(reached, words - min_words) - 1, end - min_lines), end) for end, words in bounds)
+    windows = dict.fromkeys(chain(forwards, backwards))
+    return ((start, end) for start, end in windows if start >= 0 and end < len(reached))
 
 
 def winnow(text: bytes, min_words: int) -> Iterator[dict]:
     """Each line that is some window's minimum, with those windows and their line hashes, nearest first."""
-    numbers, hashes, sizes = [], [], []
-    for number, line in enumerate(text.split(b"\n")):
-        if line := line.strip():
-            numbers.append(number)
-            hashes.append(xxh3_128_digest(line))
-            sizes.append(len(line.split(maxsplit=min_words)))
-    numbers.append(text.count(b"\n") + 1)
-    reached = list(accumulate(sizes, initial=0))
-    forwards = ((start, bisect_left(reached, words + min_words)) for start, words in enumerate(reached))
-    backwards = ((bisect_right(reached, words - min_words) - 1, end) for end, words in enumerate(reached))
+    numbers, lines = _filled_lines(text)
+    hashes = list(map(xxh3_128_digest, lines))
+    reached = list(accumulate((len(line.split(maxsplit=min_words)) for line in lines), initial=0))
     selected = defaultdict(list)
-    for start, end in dict.fromkeys(chain(forwards, backwards)):
-        if start >= 0 and end <= len(hashes):
-            line = hashes.index(min(hashes[start:end]), start)
-            selected[line].append((line - start, end - 1 - line, numbers[start], numbers[end]))
+    for start, end in _windows(reached, min_words):
+        line = hashes.index(min(hashes[start:end]), start)
+        selected[line].append((line - start, end - 1 - line, numbers[start], numbers[end]))
     for line, windows in selected.items():
         left, right = (max(window[side] for window in windows) for side in (0, 1))
         context = {"before": hashes[line - left : line][::-1], "after": hashes[line + 1 : line + 1 + right]}
@@ -73,6 +100,55 @@ def _positions(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_pylist(rows, POSITIONS)
 
 
+class _Text:
+    """The lines and words of a text. Its marks are tuples of `line`, `end`, `fingerprint` and `anchor`."""
+
+    def __init__(self, text: bytes, min_words: int):
+        self.numbers, self.lines = _filled_lines(text)
+        split = [line.split() for line in self.lines]
+        self.words, self.reached = list(chain.from_iterable(split)), list(accumulate(map(len, split), initial=0))
+        self.min_words, self.lacking = min_words, [min_words - len(words) for words in split]
+
+    def _in_context(self, line: int, n_words: int, lefts: Iterable[int], anchor: bool) -> Iterator[tuple]:
+        """A line with `n_words` words around it, for each number in `lefts` of those that stand before it."""
+        first, last = self.reached[line : line + 2]
+        for left in lefts:
+            if left <= first and (end := last + n_words - left) <= len(self.words):
+                parts = b" ".join(self.words[first - left : first]), self.lines[line], b" ".join(self.words[last:end])
+                yield self.numbers[line], self.numbers[line + 1], xxh3_128_digest(b"\n".join(parts)), anchor
+
+    def short_runs(self, min_lines: int, word_floor: int) -> Iterator[tuple]:
+        for start, end in _windows(self.reached, word_floor, min_lines):
+            if self.reached[end] - self.reached[start] < self.min_words:
+                yield self.numbers[start], self.numbers[end], xxh3_128_digest(b"\n".join(self.lines[start:end])), False
+
+    def anchors(self) -> Iterator[tuple]:
+        for line, lacking in enumerate(self.lacking):
+            if lacking > 0 and len(self.words) >= self.min_words:
+                half = (lacking + 1) // 2
+                yield from self._in_context(line, half, (0, half), True)
+
+    def passages(self, numbers: list[int]) -> Iterator[tuple]:
+        for line in (bisect_left(self.numbers, number) for number in numbers):
+            yield from self._in_context(line, self.lacking[line], range(self.lacking[line] + 1), False)
+
+
+def _marks(texts: DataFrame, marks_of: Callable[[dict], Iterable[tuple]]) -> DataFrame:
+    """The marks that `marks_of` gives for each row of `texts`, with their `place`."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = (doc for batch in text_slices(batches, WINNOW_BYTES) for doc in batch.to_pylist())
+        marks = ((doc["doc_id"], doc["document_key"], *found) for doc in docs for found in marks_of(doc))
+        for rows in batched(marks, MARKS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=MARKS)
+
+    return _placed(texts.mapInArrow(mark, from_arrow_schema(MARKS)))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return staged(rows).withColumn("place", nulls_last("doc_id", "document_key", "line"))
+
+
 def _after_earliest(rows: DataFrame, keys: list[str], *carried: str) -> DataFrame:
     """The rows that are not the earliest with their `keys`, with that row's `carried` columns in `earliest`."""
     earliest = staged(
@@ -90,15 +166,14 @@ def _extension(side: str) -> Column:
     return F.array_position(F.array_append(agree, False), False) - 1
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per `document_key` that has any, the `spans` of line numbers, from 0, that repeat an earlier run."""
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
-    positions = staged(
-        spread_if_small(docs.select("doc_id", "text"))
-        .select(F.col("doc_id").cast("long"), document_key(), utf8().alias("text"))
-        .mapInArrow(partial(_positions, min_words), from_arrow_schema(POSITIONS))
-    ).withColumn("place", nulls_last("doc_id", "document_key", "line"))
+def _texts(docs: DataFrame) -> DataFrame:
+    spread = spread_if_small(docs.select("doc_id", "text"))
+    return spread.select(F.col("doc_id").cast("long"), document_key(), utf8().alias("text"))
+
+
+def _long_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """The `place` and the lines [`start`, `end`) of each window that repeats an earlier one."""
+    positions = _placed(texts.mapInArrow(partial(_positions, min_words), from_arrow_schema(POSITIONS)))
     windows = staged(
         _after_earliest(positions, ["fingerprint"], "before", "after")
         .withColumns({"matched_left": _extension("before"), "matched_right": _extension("after")})
@@ -111,7 +186,44 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         )
     )
     others = _after_earliest(windows.where("NOT matched"), ["fingerprint", "before", "after"]).drop("earliest")
-    repeats = windows.where("matched").unionByName(others).select("place.document_key", "start", "end").distinct()
+    return windows.where("matched").unionByName(others).select("place", "start", "end")
+
+
+def _lines_in_passages(
+    texts: DataFrame, anchors: DataFrame, recurring: DataFrame, runs: DataFrame, min_words: int
+) -> DataFrame:
+    """The repeated passages around every line that shares an anchor with a `recurring` one outside the `runs`."""
+    covered = F.exists("spans", lambda span: (span["start"] <= F.col("line")) & (F.col("line") < span["end"]))
+    undecided = recurring.join(runs, "document_key", "left").where(F.col("spans").isNull() | ~covered)
+    sought = never_broadcast(undecided.select("fingerprint").distinct())
+    suspects = salted_join(anchors, sought, ["fingerprint"], "place", counts=recurring.groupBy("fingerprint").count())
+    lines = never_broadcast(suspects.groupBy("document_key").agg(F.collect_set("line").alias("lines")))
+
+    def passages(doc: dict) -> Iterator[tuple]:
+        return _Text(doc["text"], min_words).passages(doc["lines"])
+
+    return _after_earliest(_marks(texts.join(lines, "document_key"), passages), ["fingerprint"])
+
+
+def repeated_runs(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_lines: int = MIN_LINES, word_floor: int = WORD_FLOOR
+) -> DataFrame:
+    """Per `document_key` that has any, the `spans` of line numbers, from 0, that repeat an earlier run or passage."""
+    if min(min_words, min_lines, word_floor) < 1:
+        raise ValueError("min_lines, word_floor and min_words must be positive")
+
+    def short_runs_and_anchors(doc: dict) -> Iterator[tuple]:
+        text = _Text(doc["text"], min_words)
+        return chain(text.short_runs(min_lines, word_floor), text.anchors())
+
+    texts, span = _texts(docs), ["document_key", F.col("line").alias("start"), "end"]
+    long_runs = _long_runs(texts, min_words).select("place.document_key", "start", "end")
+    marks = _marks(texts, short_runs_and_anchors)
+    later = staged(_after_earliest(marks, ["fingerprint"]).select(*MARKS.names))
+    short_runs = later.where("NOT anchor").select(*span)
+    runs = never_broadcast(merged_spans(long_runs.unionByName(short_runs).distinct(), "document_key"))
+    in_passages = _lines_in_passages(texts, marks.where("anchor"), later.where("anchor"), runs, min_words)
+    repeats = runs.select("document_key", F.inline("spans")).unionByName(in_passages.select(*span).distinct())
     return merged_spans(repeats, "document_key")
 
 
@@ -126,20 +238,25 @@ def _without_lines(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Arra
     return pa.array(starmap(remainder, rows), pa.binary(), size=len(texts))
 
 
-def _edited(docs: DataFrame, min_words: int) -> DataFrame:
+def _edited(docs: DataFrame, min_words: int, min_lines: int, word_floor: int) -> DataFrame:
     """Each input `row` with its deleted `spans`, null if there are none, and the `text` that is left."""
     changed = F.col("spans").isNotNull()
     original = F.when(changed, F.col("row.text").cast("binary"))
     remainder = F.arrow_udf(_without_lines, "binary")(original, "spans.start", "spans.end").cast("string")
     return (
         keyed(docs, document_key())
-        .join(never_broadcast(repeated_runs(docs, min_words)), "document_key", "left")
+        .join(never_broadcast(repeated_runs(docs, min_words, min_lines, word_floor)), "document_key", "left")
         .select("row", "spans", F.when(changed, remainder).otherwise(F.col("row.text")).alias("text"))
     )
 
 
-def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete every line in a run of whole lines, of `min_words` words or more, that also starts at an earlier place.
+def delete_repeated_runs(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_lines: int = MIN_LINES, word_floor: int = WORD_FLOOR
+) -> DataFrame:
+    """Delete every whole line in a passage or in a run of lines that also starts at an earlier place.
+
+    A passage needs `min_words` words. It may begin and end inside lines, whose words count but are not deleted.
+    A run needs `min_lines` whole lines with `word_floor` words between them.
 
     Returns a row per input row: `doc_id`, `n_lines`, `n_removed` lines, the deleted `runs` of line numbers and the
     `text` that is left. Places are ordered by id and line, and judged on the input. Lines are compared by 128-bit
@@ -150,7 +267,7 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     gets the same result. Other columns are ignored, and no rows give no rows.
     """
     n_lines = F.when(F.col("row.text") != "", F.regexp_count("row.text", F.lit("\n")) + 1).otherwise(0)
-    return _edited(docs.select("doc_id", "text"), min_words).select(
+    return _edited(docs.select("doc_id", "text"), min_words, min_lines, word_floor).select(
         "row.doc_id",
         n_lines.cast("long").alias("n_lines"),
         total_length("spans").alias("n_removed"),
@@ -159,12 +276,14 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     )
 
 
-def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_runs(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_lines: int = MIN_LINES, word_floor: int = WORD_FLOOR
+) -> DataFrame:
     """`docs` with all its columns and the shortened texts. A document that loses all its words goes."""
-    rows = _edited(docs, min_words).where(F.col("spans").isNull() | F.col("text").rlike(r"\S"))
+    rows = _edited(docs, min_words, min_lines, word_floor).where(F.col("spans").isNull() | F.col("text").rlike(r"\S"))
     return rows.withColumn("row", rewritten(docs, F.col("spans").isNotNull(), F.col("text"))).select("row.*")
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 words or more, that an earlier place already has."""
+    """Every document without the runs of lines, and the lines in passages of 50 words, that an earlier place already has."""
     return delete_repeated_runs(scan(spark, folder, "documents"))

@@ -1,6 +1,8 @@
 """Winnowing against a list of every run of lines."""
 
 import random
+from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,22 +12,49 @@ from tests.helpers import assert_rows, rows
 from tests.llm.texts import CLASHING, documents, prose
 
 
-def deduplicated(docs: list[tuple], min_words: int) -> list[tuple]:
-    """`doc_id`, `n_lines`, `n_removed` and `text` for documents that are given in order."""
-    seen, expected = set(), []
+def filled_lines(text: str | None) -> list[tuple[int, int, str]]:
+    """The number of each line that is not blank, the number of the next such line, and its text."""
+    lines = (text or "").split("\n")
+    numbers = [number for number, line in enumerate(lines) if line.strip()]
+    return [(number, end, lines[number].strip()) for number, end in zip(numbers, [*numbers[1:], len(lines)])]
+
+
+def lines_in_runs(docs: list[tuple], min_words: int, min_lines: int = 1) -> set[tuple]:
+    seen, gone = set(), set()
     for doc_id, text in docs:
-        lines, gone = text.split("\n") if text else [], set()
-        filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
-        ends = [number for number, _ in filled[1:]] + [len(lines)]
+        filled = filled_lines(text)
         for start in range(len(filled)):
             run, n_words = (), 0
-            for (_, line), end in zip(filled[start:], ends[start:]):
+            for _, end, line in filled[start:]:
                 run, n_words = (*run, line), n_words + len(line.split())
-                if n_words >= min_words and run in seen:
-                    gone.update(range(filled[start][0], end))
+                if n_words >= min_words and len(run) >= min_lines and run in seen:
+                    gone.update((doc_id, number) for number in range(filled[start][0], end))
                 seen.add(run)
-        kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
-        expected.append((doc_id, len(lines), len(gone), text and kept))
+    return gone
+
+
+def lines_in_passages(docs: list[tuple], min_words: int) -> set[tuple]:
+    seen, gone = defaultdict(list), set()
+    for doc_id, text in docs:
+        words, last = (text or "").split(), 0
+        for start, end, line in filled_lines(text):
+            first, last = last, last + len(line.split())
+            sides = words[max(first - min_words, 0) : first][::-1], words[last : last + min_words]
+            shared = (sum(len(commonprefix(both)) for both in zip(sides, earlier)) for earlier in seen[line])
+            if any(last - first + n_words >= min_words for n_words in shared):
+                gone.update((doc_id, number) for number in range(start, end))
+            seen[line].append(sides)
+    return gone
+
+
+def deduplicated(docs: list[tuple], min_words: int, min_lines: int = 2, word_floor: int = 5) -> list[tuple]:
+    """`doc_id`, `n_lines`, `n_removed` and `text` for documents that are given in order."""
+    in_runs, expected = lines_in_runs(docs, min_words) | lines_in_runs(docs, word_floor, min_lines), []
+    gone = in_runs | lines_in_passages(docs, min_words)
+    for doc_id, text in docs:
+        lines = text.split("\n") if text else []
+        kept = [line for number, line in enumerate(lines) if (doc_id, number) not in gone]
+        expected.append((doc_id, len(lines), len(lines) - len(kept), text and "\n".join(kept)))
     return expected
 
 
@@ -36,6 +65,28 @@ def test_every_repeated_run_is_found_whatever_its_neighbours(spark, min_words):
     docs = [(number, "\n".join(draw.choices(lines, k=draw.randrange(40)))) for number in range(80)]
     found = line_dedup.delete_repeated_runs(documents(spark, docs[::-1]), min_words)
     assert_rows(found.drop("runs"), deduplicated(docs, min_words))
+    winnowed = line_dedup._long_runs(line_dedup._texts(documents(spark, docs[::-1])), min_words)
+    winnowed = winnowed.select("place.doc_id", F.explode(F.sequence("start", F.col("end") - 1)))
+    assert set(rows(winnowed)) == lines_in_runs(docs, min_words)
+
+
+def test_every_line_in_a_repeated_passage_is_found_wherever_the_passage_ends(spark):
+    draw = random.Random(0)
+    lines = [" ".join(draw.choices("ab", k=draw.randrange(7))) for _ in range(1200)]
+    docs = [(number, "\n".join(lines[number::100])) for number in range(100)]
+    in_passages, in_short_runs = lines_in_passages(docs, 12), lines_in_runs(docs, 5, 3)
+    assert in_passages - in_short_runs - lines_in_runs(docs, 12) and in_short_runs - in_passages
+    found = line_dedup.delete_repeated_runs(documents(spark, docs[::-1]), 12, min_lines=3)
+    assert_rows(found.drop("runs"), deduplicated(docs, 12, min_lines=3))
+
+
+def test_short_runs_and_passages_that_begin_and_end_inside_a_line(spark):
+    footer, line, tail, head = f"{prose(1, 3)}\n{prose(2, 2)}", prose(3, 10), prose(4, 35), prose(5, 5)
+    one_word_short = f"three {tail}\n{line}\n{prose(5, 4)} three"
+    unchanged = [footer, f"one {tail}\n{line}\n{head} one", one_word_short, "a b\nc d", "a b\nc d", line]
+    changed = {f"own\n{footer}": "own", f"two {tail}\n{line}\n{head} two": f"two {tail}\n{head} two"}
+    found = line_dedup.delete_repeated_runs(documents(spark, enumerate([*unchanged, *changed])))
+    assert_rows(found.select("doc_id", "text"), list(enumerate([*unchanged, *changed.values()])))
 
 
 def test_winnowing_selects_few_of_many_short_lines():
