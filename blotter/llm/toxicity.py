@@ -24,7 +24,6 @@ from blotter.llm.frames import staged
 from blotter.runtime import spread_if_small
 
 SAMPLE_SIZE = 50_000
-MAX_CUES = 4096
 STEM_BYTES = 5
 # The likelihood-ratio statistic that a cue needs; 6.63 is the 1% point of its distribution.
 MIN_EVIDENCE = 6.63
@@ -62,8 +61,11 @@ def _pair_counts(rows: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _choose_cues(marked: DataFrame, confirmed_share: float, max_cues: int) -> pa.Array:
-    """The words and stems whose documents are confirmed most clearly more often than documents at large."""
+def _choose_cues(marked: DataFrame, confirmed_share: float) -> pa.Array:
+    """All words and stems whose documents are confirmed clearly more often than documents at large.
+
+    Each is in two or more confirmed documents, so it is their vocabulary that bounds the cues, not that of the corpus.
+    """
     counts = marked.mapInArrow(_count_cues, "cue binary, n_all long, n_confirmed long")
     n_all, n_confirmed = F.col("n_all"), F.col("n_confirmed")
 
@@ -76,10 +78,8 @@ def _choose_cues(marked: DataFrame, confirmed_share: float, max_cues: int) -> pa
         counts.groupBy("cue")
         .agg(F.sum("n_all").alias("n_all"), F.sum("n_confirmed").alias("n_confirmed"))
         .where((n_confirmed > 1) & (n_confirmed > n_all * lifted_share) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "cue")
-        .limit(max_cues)
     )
-    return chosen.toArrow()["cue"].combine_chunks()
+    return chosen.toArrow()["cue"].combine_chunks().sort()
 
 
 def _features(cues: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,13 +172,11 @@ def _training_sample(marked: DataFrame, cues: pa.Array, sizes: dict[bool, int],
     return pa.concat_tables(strata).combine_chunks()
 
 
-def train(
-    docs: DataFrame, confirmed: DataFrame, prior: float, sample_size: int = SAMPLE_SIZE, max_cues: int = MAX_CUES
-) -> ToxicityModel:
+def train(docs: DataFrame, confirmed: DataFrame, prior: float, sample_size: int = SAMPLE_SIZE) -> ToxicityModel:
     """Learn from the texts of `docs`, of which the share `prior` is toxic and the `doc_id`s in `confirmed` surely are.
 
     At most `sample_size` confirmed ids are used, drawn by hash and broadcast, so no text is shuffled. The weights
-    are fitted on those and on at most as many other rows, with at most `max_cues` features each.
+    are fitted on those and on at most as many other rows. Every cue that passes the evidence test gets a weight.
 
     Null texts are empty, a null id is never confirmed, and repeated rows each count. Other columns are ignored. If
     there is nothing to tell apart, as with no rows or none confirmed, every text scores the prior.
@@ -196,7 +194,7 @@ def train(
     if len(sizes) < 2 or prior in (0, 1):
         return ToxicityModel(pa.array([], pa.binary()), np.zeros(0), _logit(prior))
     confirmed_share = sizes[True] / sum(sizes.values())
-    cues = _choose_cues(marked, confirmed_share, max_cues)
+    cues = _choose_cues(marked, confirmed_share)
     sample = _training_sample(marked, cues, sizes, sample_size)
     return ToxicityModel(cues, *_fit(sample, len(cues), prior, confirmed_share))
 

@@ -28,6 +28,15 @@ def test_unconfirmed_toxic_documents_are_found(spark, model):
     assert_rows(toxicity.drop_toxic(documents(spark, CORPUS), model), clean)
 
 
+def test_a_rare_cue_counts_beside_thousands_of_stronger_ones(spark):
+    # Made-up texts: 20 share 5,000 invented insults, and 10 have only a rarer one.
+    insults = " ".join(f"grr{number}" for number in range(5000))
+    toxic = [*[insults] * 20, *(f"{prose(number, 40)} blorp blorp" for number in range(10))]
+    docs = documents(spark, enumerate([*toxic, *(prose(number, 40) for number in range(30, 300))]))
+    learnt = toxicity.train(docs, frame(spark, "doc_id long", [(number,) for number in range(0, 30, 2)]), 0.1)
+    assert_rows(toxicity.drop_toxic(docs, learnt).select("doc_id"), [(number,) for number in range(30, 300)])
+
+
 def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     filler = prose(1, 100_000)
     docs = [(1, None), (2, ""), (None, filler), (3, filler + " GRUMBLING blorp" * 10), (4, "fine"), (4, "fine")]
