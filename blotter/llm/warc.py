@@ -35,7 +35,8 @@ from blotter.sources.files import Files
 from blotter.sources.listing import locate
 
 MANIFEST = "MANIFEST"
-FILE_BYTES = 1 << 30
+# A file is measured compressed and a shard before compression, which about halves it: one shard fills several files.
+FILE_BYTES = 2 << 20
 SHARD_BYTES = 16 << 20
 MAX_SHARDS = 1 << 15
 SAMPLES_PER_SHARD = 16

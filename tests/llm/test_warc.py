@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import random
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
@@ -73,6 +75,16 @@ def test_files_are_sorted_rolled_and_independent_of_partitioning(spark, tmp_path
     assert values("WARC-Refers-To") == values("WARC-Record-ID")[:1] * 99
 
 
+def test_the_default_sizes_roll_a_shard_into_several_full_files(spark, tmp_path):
+    # Made-up pages that fill three quarters of a shard and compress to about half.
+    draw, page_bytes = random.Random(0), warc.SHARD_BYTES // 400
+    crawl = [(number, f"https://example.org/{number}", draw.randbytes(page_bytes // 2).hex()) for number in range(300)]
+    files = sorted(rows(warc.write_warc(pages(spark, crawl), tmp_path).select("file", "n_bytes")))
+    rolled = [n_bytes for (name, n_bytes), (following, _) in pairwise(files) if name[:5] == following[:5]]
+    assert len(rolled) >= 2 and all(warc.FILE_BYTES - page_bytes < n_bytes <= warc.FILE_BYTES for n_bytes in rolled)
+    assert warc.read_warc(spark, tmp_path).count() == len(crawl)
+
+
 def test_a_stopped_write_shows_nothing_and_can_be_started_again(spark, tmp_path):
     with patch.object(Files, "create", side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError):
         warc.write_warc(pages(spark, CRAWL), tmp_path, **SMALL_FILES)
