@@ -34,9 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The one folder, inside the shared one, that holds this application's staged tables and unnamed outputs."""
+    return f"{shared_folder(spark)}/blotter-{spark.sparkContext.applicationId}"
+
+
 def output_folder(spark: SparkSession, folder: str | None = None) -> str:
-    """`folder` if the caller named one, else a new folder inside the shared one."""
-    return str(folder).rstrip("/") if folder else f"{shared_folder(spark)}/blotter-{uuid.uuid4().hex}"
+    """`folder` if the caller named one, else a new folder inside the run's."""
+    return str(folder).rstrip("/") if folder else f"{run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
