@@ -57,16 +57,19 @@ def hotspot_zones(incidents: DataFrame, cell_size: int = 500, density: int = 2)
     return sized.select(*zoned.columns, "zone_cells", "zone_n")
 
 
-def end_of_records(incidents: DataFrame, max_gap_days: int = 180) -> date | None:
-    """The last day that the bulk of the records leads up to without a gap of over `max_gap_days`.
+def end_of_records(incidents: DataFrame, min_share: float = 0.1, span_days: int = 28) -> tuple[date | None, int]:
+    """The last day on which recording was under way, and the number of incidents that are dated later.
 
-    The latest date will not do, since mistyped years put stray incidents far into the future.
+    The latest date will not do, since mistyped years put stray incidents far into the future. Those are told by
+    their thin volume, so an outage of any length ends nothing: a day counts if the `span_days` up to it hold at
+    least `min_share` of what such a span holds for the median incident.
     """
-    in_order = Window.orderBy("date")
-    past_the_middle = 2 * F.sum("n").over(in_order) >= F.sum("n").over(Window.partitionBy())
-    goes_on = F.datediff(F.lead("date").over(in_order), "date") <= max_gap_days
-    end = F.when(past_the_middle & ~goes_on.eqNullSafe(True), F.col("date"))
-    return count_by_day(incidents).select(end.alias("end")).agg(F.min("end")).first()[0]
+    daily = count_by_day(incidents).withColumn("number", F.unix_date("date"))
+    trailing = Window.orderBy("number").rangeBetween(1 - span_days, 0)
+    spans = materialize(daily.withColumn("volume", F.sum("n").over(trailing)))
+    usual = spans.agg(F.percentile("volume", 0.5, F.col("n"))).scalar()
+    last_day = spans.where(F.col("volume") >= min_share * usual).agg(F.max("date")).first()[0]
+    return last_day, spans.agg(F.zeroifnull(sum_if(F.col("date") > F.lit(last_day)))).first()[0]
 
 
 def _log_likelihood_ratio(n: Column, expected: Column, total: Column) -> Column:
@@ -93,9 +96,15 @@ def emerging_hotspots(
     is `significant` if its chance stays under 5% after allowing for the number of areas and spans tried.
 
     Returns `description, cell_x, cell_y, first_day, last_day, n, n_history, expected, relative_risk`,
-    `score` (the log-likelihood ratio) and `significant`, strongest first.
+    `score` (the log-likelihood ratio), `significant` and `n_left_out`, strongest first. The last is the number of
+    incidents in the whole table that are dated after `last_day`.
     """
-    last_day = check_day(as_of or end_of_records(incidents) or date.today())
+    if as_of:
+        last_day = check_day(as_of)
+        n_later = count_by_day(incidents).agg(F.zeroifnull(sum_if(F.col("date") > last_day))).first()[0]
+    else:
+        end, n_later = end_of_records(incidents)
+        last_day = end or date.today()
     located = filter_dated(join_categories(filter_located(incidents), descriptions)).where(F.col("date") <= last_day)
     shortest_span = F.coalesce(*(F.when(F.col("date") > last_day - timedelta(span), span) for span in sorted(spans)))
     cells = materialize(count_by(with_cell(located, cell_size), "description", *CELL, shortest_span.alias("within")))
@@ -136,6 +145,7 @@ def emerging_hotspots(
         (n / expected).alias("relative_risk"),
         "score",
         (F.col("score") >= F.log(tried / 0.05)).alias("significant"),
+        F.lit(n_later).cast("bigint").alias("n_left_out"),
     ).orderBy(F.desc("score"))
 
 

@@ -255,6 +255,18 @@ def test_emerging_hotspots_see_the_first_days_of_a_month(spark, day):
     assert found.last_day == end and found.n >= 40
 
 
+@pytest.mark.parametrize("days_since", [7, 300])
+def test_emerging_hotspots_look_past_an_outage_but_not_at_stray_years(spark, days_since):
+    rng, end = random.Random(days_since), date(2014, 6, 30)
+    recorded = [*range(days_since), *range(days_since + 200, days_since + 565)]
+    history = [(end - timedelta(ago), rng.randrange(20_000), rng.randrange(20_000)) for ago in recorded * 10]
+    rise, strays = [(end, 12_500, 12_500)] * 40, [(date(2102, 1, 1), 5, 5)] * 2 + [(date(1900, 1, 1), 5, 5)]
+    incidents = frame(spark, CRIME, [(f"{at:%m/%d/%Y}", None, x, y, 1, 1) for at, x, y in history + rise + strays])
+    result = hotspots.emerging_hotspots(incidents, frame(spark, DESCRIPTIONS, [(1, "THEFT", "")]))
+    [found] = result.where("significant").collect()
+    assert (found.last_day, found.n_left_out) == (end, 2) and found.n >= 40
+
+
 def test_emerging_hotspots_report_true_counts(spark, tables):
     category = {row.id: row.description for row in tables.rows("crime_description")}
     dated = (row for row in by_hand.located(tables) if row.day)
