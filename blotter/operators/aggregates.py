@@ -4,6 +4,7 @@ Every count is combined inside each task before the shuffle, so a hot key costs
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(as_weight(incident_count(rows)))
 
 
+def require_same_counts(before: list[DataFrame], after: list[DataFrame], *keys: str) -> None:
+    """Raise unless the tables `after` hold, for each combination of `keys`, as many incidents as those `before`."""
+    signed = (
+        rows.select(*keys, (F.lit(sign) * (F.col("n") if is_weighted(rows) else 1)).cast("bigint").alias("gained"))
+        for sign, side in ((-1, before), (1, after))
+        for rows in side
+    )
+    balance = reduce(DataFrame.union, signed).groupBy(*keys).agg(F.sum("gained").alias("gained"))
+    if wrong := balance.where(F.col("gained") != 0).first():
+        raise RuntimeError(f"the written rows do not add up, so nothing has been changed: {wrong}")
+
+
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
     """Partial counts `n` by `keys` and typed `date`, null where it is invalid, for the caller to sum up.
 

@@ -10,7 +10,7 @@ from blotter.functions.dates import file_name_of
 from blotter.operators.requests import Choice, check_requests
 from blotter.plans.batch import DOCUMENTS, EXPORT, Scope, publish
 from blotter.sources.store import Store
-from blotter.sources.tables import Source, scan_catalogs, scan_incidents, scan_requests
+from blotter.sources.tables import Source, scan_catalogs, scan_history, scan_requests
 
 OUTCOMES = "request_outcomes"
 
@@ -83,6 +83,6 @@ def answer_report_requests(
 
 def run_answer_report_requests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Answer the whole log of report requests, and say what became of each."""
-    requests, incidents = scan_requests(spark, source), scan_incidents(spark, source)
+    requests, incidents = scan_requests(spark, source), scan_history(spark, source)
     outcomes = answer_report_requests(requests, incidents, *scan_catalogs(spark, source), Store(spark, output))
     return outcomes.select("request_id", "job", "status", "n_rows")

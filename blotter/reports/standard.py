@@ -1,4 +1,4 @@
-"""The five standard reports."""
+"""The five standard reports. On a store with an archive they cover the archived incidents too."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from blotter.operators.ordering import (
 )
 from blotter.operators.projections import with_percentage, with_stddev
 from blotter.runtime import materialize
-from blotter.sources.tables import Source, scan_descriptions, scan_incidents
+from blotter.sources.tables import Source, scan_descriptions, scan_history
 
 
 def daily_category_counts(incidents: DataFrame, descriptions: DataFrame, days: Days) -> DataFrame:
@@ -114,24 +114,24 @@ def daily_count_summary(incidents: DataFrame, year: int | None = None) -> DataFr
 
 def run_daily_category_counts(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) -> DataFrame:
     """Count the incidents per borough and category on every day of a year."""
-    return daily_category_counts(scan_incidents(spark, source), scan_descriptions(spark, source), days_of(year))
+    return daily_category_counts(scan_history(spark, source), scan_descriptions(spark, source), days_of(year))
 
 
 def run_monthly_category_breakdown(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) -> DataFrame:
     """Break each month's grand larcenies down by borough and offence."""
-    return monthly_category_breakdown(scan_incidents(spark, source), scan_descriptions(spark, source), year=year)
+    return monthly_category_breakdown(scan_history(spark, source), scan_descriptions(spark, source), year=year)
 
 
 def run_monthly_borough_share(spark: SparkSession, source: Source, year: int = DEFAULT_YEAR) -> DataFrame:
     """Show how a year's grand larcenies shift between the boroughs from month to month."""
-    return monthly_borough_share(scan_incidents(spark, source), year)
+    return monthly_borough_share(scan_history(spark, source), year)
 
 
 def run_hotspot_report(spark: SparkSession, source: Source) -> DataFrame:
     """Name the busiest borough and the three things that happen there most."""
-    return hotspot_report(scan_incidents(spark, source), scan_descriptions(spark, source))
+    return hotspot_report(scan_history(spark, source), scan_descriptions(spark, source))
 
 
 def run_daily_count_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Say what an ordinary day looks like, and which days were the busiest and the quietest."""
-    return daily_count_summary(scan_incidents(spark, source))
+    return daily_count_summary(scan_history(spark, source))

@@ -58,6 +58,9 @@ REQUESTS = Table(
 
 FACT_COLUMNS = tuple(CRIME.columns)
 
+# All that the standard reports and the export read of an incident.
+COUNTED_COLUMNS = ("date", "borough", "crime_description_id", "jurisdiction_id")
+
 # In a store the date is typed, and each incident says where it came from. The two sent_ labels are
 # filled only while the offence is unknown, so that it can be resolved once the catalog learns it.
 STORED_CRIME = Table(

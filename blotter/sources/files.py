@@ -47,3 +47,7 @@ class Files:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"another application has just written {final}; run the job again")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller has made."""
+        self._system.delete(self._path(name), True)

@@ -8,7 +8,7 @@ early has therefore changed nothing, and a restarted job can tell what is left t
     crime/write=w5f0c.../month_start=2012-01-01/part-00000.parquet
     rejected_entries/write=w91ab.../part-00000.parquet
 
-Nothing is deleted. A replaced segment only leaves the manifest, so running readers are undisturbed.
+A commit deletes nothing. A replaced segment only leaves the manifest, so running readers are undisturbed.
 """
 
 import json
@@ -30,10 +30,11 @@ from blotter.sources.files import Files
 from blotter.sources.layout import deal_by_date
 
 INCIDENTS = STORED_CRIME.name
+ARCHIVE = "archived_counts"
 SEEN_ENTRIES = "seen_entries"
 
 # The tables whose every write is split into one segment for each value of a column.
-_SPLIT_BY = {INCIDENTS: "month_start", SEEN_ENTRIES: "id_range"}
+_SPLIT_BY = {INCIDENTS: "month_start", ARCHIVE: "month_start", SEEN_ENTRIES: "id_range"}
 _MANIFESTS = "_manifests/*.json"
 _publishing = threading.Lock()
 
@@ -63,6 +64,9 @@ class Store:
         self.root = output_folder(spark, root)
         self._files = Files(spark, self.root)
         self._last_version = 0
+        # The tables and segments that this object has written, and those that it has replaced.
+        self._written: set[tuple[str, str]] = set()
+        self._replaced: set[tuple[str, str]] = set()
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -115,6 +119,12 @@ class Store:
         unused = self._files.matching(_MANIFESTS)[:-1] + [folder for folder in written if folder not in live]
         return [f"{self.root}/{name}" for name in unused]
 
+    def discard_replaced(self, table: str) -> None:
+        """Delete the segments of `table` that this object has both written and replaced. Nobody may still read them."""
+        for own in [own for own in self._written & self._replaced if own[0] == table]:
+            self._files.remove("/".join(own))
+            self._written.remove(own)
+
     def replacement(self, table: str, rows: DataFrame) -> Write:
         """A write after which the table holds `rows` alone."""
         return Write(table, rows, self.segments(table))
@@ -138,6 +148,7 @@ class Store:
         if self.has_applied(batch):
             return
         staged = side_by_side(self.spark, [partial(self._stage, write) for write in writes])
+        self._written.update((write.table, segment) for write, new in zip(writes, staged) for segment in new)
         if verify:
             verify(*(self._load(write.table, write.rows.schema, new) for write, new in zip(writes, staged)))
         with _publishing:
@@ -151,6 +162,7 @@ class Store:
                 manifest["batches"][batch.name] = batch.number
             manifest["version"] += 1
             self._publish(manifest)
+            self._replaced.update((write.table, segment) for write in writes for segment in write.replaces)
 
     def _stage(self, write: Write) -> list[str]:
         """Write rows where no reader looks yet, and return their segments."""

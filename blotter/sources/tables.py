@@ -5,9 +5,11 @@ from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.schemas import CRIME, DELIVERIES, DESCRIPTIONS, ENTRIES, JURISDICTIONS, REQUESTS, Table
-from blotter.sources.store import Store
+from blotter.functions.numbers import as_weight
+from blotter.schemas import COUNTED_COLUMNS, CRIME, DELIVERIES, DESCRIPTIONS, ENTRIES, JURISDICTIONS, REQUESTS, Table
+from blotter.sources.store import ARCHIVE, Store
 
 
 class TableSource(Protocol):
@@ -74,6 +76,19 @@ def scan_incidents(spark: SparkSession, source: Source) -> DataFrame:
     return as_source(spark, source).scan(spark, CRIME)
 
 
+def scan_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The incidents together with those that a store has archived, for the jobs that need no coordinates.
+
+    If there is an archive, each row stands for `n` incidents.
+    """
+    source = as_source(spark, source)
+    incidents, columns = source.scan(spark, CRIME), ("month_start", *COUNTED_COLUMNS)
+    if not (isinstance(source, Store) and source.has(ARCHIVE)):
+        return incidents
+    both = source.read(ARCHIVE).select(*columns, "n").union(incidents.select(*columns, F.lit(1)))
+    return both.select(*columns, as_weight(F.col("n")))
+
+
 def scan_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """The offence catalog: a category and a specificity for each id."""
     return as_source(spark, source).scan(spark, DESCRIPTIONS)
