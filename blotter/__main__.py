@@ -28,6 +28,7 @@ def command_line() -> argparse.ArgumentParser:
     batch.add_argument("--category", default=GRAND_LARCENY, help="category to break down (default: %(default)s)")
     batch.add_argument("--inbox", help="import this folder of XML files and not the source's delivery table")
     batch.add_argument("--positional", action="store_true", help="read the documents' fields by order and not by tag")
+    batch.add_argument("--join-into", metavar="FOLDER", help="also leave each exported day there as one plain file")
     return parser
 
 

@@ -16,26 +16,30 @@ from blotter.runtime import materialize, spread_if_small
 from blotter.sources.tables import Source, scan_deliveries
 
 
+def _bag_digest(digest: str) -> Column:
+    """Aggregate: the sum of SHA-256 digests in four 32-bit lanes. It depends only on which occur how often."""
+    return F.array(*(F.sum(F.conv(F.substring(digest, first, 8), 16, 10).cast("bigint")) for first in (1, 9, 17, 25)))
+
+
 def duplicate_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Files that repeat the records of the sender's earlier file for the same day, whatever the layout.
 
-    Files are compared by SHA-256 digests, so no text is shuffled.
+    Files are compared by sums of their records' digests, so no text is shuffled, and a day that came in parts equals
+    the same day in one file. It has the `same_text` only as a copy in the same parts.
     Returns `file_id, original_file_id, date, n_incidents, same_text`.
     """
-
-    def of_all_parts(digest: Column) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(digest)), ""), 256)
-
-    documents = check_deliveries(deliveries.withColumn("text_digest", F.sha2("content", 256)), year)
+    placed_text = F.concat(records_before(deliveries).cast("string"), F.lit(":"), "content")
+    documents = check_deliveries(deliveries.withColumn("text_digest", F.sha2(placed_text, 256)), year)
     complete = F.filter("crimes", lambda record: missing_field(record).isNull())
     files = materialize(
         readable(documents)
-        .withColumn("records", F.sort_array(complete))
+        .withColumn("record", F.explode_outer(complete))
+        .withColumn("record_digest", F.sha2(F.to_json("record"), 256))
         .groupBy("file_id", "sender", "date", "received_at")
         .agg(
-            of_all_parts(F.col("text_digest")).alias("text_digest"),
-            of_all_parts(F.sha2(F.to_json("records"), 256)).alias("records_digest"),
-            F.sum(F.size("records")).alias("n_incidents"),
+            _bag_digest("text_digest").alias("text_digest"),
+            _bag_digest("record_digest").alias("records_digest"),
+            F.count("record_digest").alias("n_incidents"),
         )
     ).where(F.col("n_incidents") > 0)
     arrival = F.struct("received_at", "file_id", "text_digest")

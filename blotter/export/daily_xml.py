@@ -9,21 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.arguments import Days, check_days, days_of
+from blotter.arguments import Days, check_days, check_positive, days_of
 from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import midnight
 from blotter.functions.numbers import wide
 from blotter.ingest.entries import accepted_entries
 from blotter.operators.aggregates import count_by
-from blotter.operators.documents import nest_documents, render_documents, with_empty_days
+from blotter.operators.documents import INCIDENTS_PER_PIECE, nest_documents, render_documents, with_empty_days
 from blotter.operators.filters import filter_day, filter_year
 from blotter.operators.joins import join_star
 from blotter.operators.projections import project_report, with_file_name, with_parsed_date
 from blotter.runtime import cached, materialize, output_folder
-from blotter.schemas import FACT_COLUMNS, RECORD_FIELDS
+from blotter.schemas import COUNTED_COLUMNS, FACT_COLUMNS, RECORD_FIELDS
 from blotter.sources.store import Store, Write, upserted
-from blotter.sources.tables import Source, scan_catalogs, scan_entries, scan_incidents
-from blotter.sources.xml_parts import write_daily_xml, written_days
+from blotter.sources.tables import Source, scan_catalogs, scan_entries, scan_history, scan_incidents
+from blotter.sources.xml_parts import join_parts, write_daily_xml, written_days
 
 _INDEX = "documents"
 SPLIT_DOCUMENTS = "split_documents"
@@ -31,7 +31,7 @@ SPLIT_DOCUMENTS = "split_documents"
 
 def exported_counts(incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days) -> DataFrame:
     """The incidents of `days` that both catalogs can label, counted by day, borough and ids."""
-    counts = count_by(filter_day(incidents, days), "date", "borough", "crime_description_id", "jurisdiction_id")
+    counts = count_by(filter_day(incidents, days), *COUNTED_COLUMNS)
     return join_star(with_parsed_date(counts), descriptions, jurisdictions)
 
 
@@ -53,23 +53,32 @@ def _index(spark: SparkSession, path: str) -> Store:
     return Store(spark, f"{path}/_index")
 
 
-def _publish(report: DataFrame, days: list[date], path: str) -> None:
-    write_daily_xml(nest_documents(report, days), path)
+def _publish(report: DataFrame, days: list[date], path: str, part_size: int = INCIDENTS_PER_PIECE) -> None:
+    write_daily_xml(nest_documents(report, days, part_size), path)
     index, written = _index(report.sparkSession, path), _index_rows(filter_day(report, days), days)
     index.commit(index.replacement(_INDEX, upserted(index, _INDEX, written, ["date"])))
 
 
 def export_daily_xml(
-    incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days, path: str
+    incidents: DataFrame,
+    descriptions: DataFrame,
+    jurisdictions: DataFrame,
+    days: Days,
+    path: str,
+    join_into: str | None = None,
+    part_size: int = INCIDENTS_PER_PIECE,
 ) -> DataFrame:
     """Write each of `days` under `path` as a document of its labelled incidents, in borough order.
 
     A day without incidents gets a header alone. Incidents with an id that its catalog lacks are left
-    out. Documents of other days stay as they are. Returns `date, file_name, n_incidents`.
+    out. Documents of other days stay as they are. A document lies in parts of `part_size` incidents; with
+    `join_into`, it is also put into that folder as one plain file. Returns `date, file_name, n_incidents`.
     """
-    days = check_days(days)
+    days, part_size = check_days(days), check_positive("part_size", part_size)
     with cached(_report(incidents, descriptions, jurisdictions, days)) as report:
-        _publish(report, days, path)
+        _publish(report, days, path, part_size)
+    if join_into:
+        join_parts(incidents.sparkSession, path, join_into, days)
     written = filter_day(_index(incidents.sparkSession, path).read(_INDEX), days)
     return with_file_name(written).select("date", "file_name", "n_incidents")
 
@@ -133,11 +142,15 @@ def incidents_then_and_now(spark: SparkSession, source: Source, day: date) -> tu
 
 
 def run_export_daily_xml(
-    spark: SparkSession, source: Source, output: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    year: int = DEFAULT_YEAR,
+    join_into: str | None = None,
 ) -> DataFrame:
     """Write every day of a year as an XML document."""
-    incidents, catalogs = scan_incidents(spark, source), scan_catalogs(spark, source)
-    return export_daily_xml(incidents, *catalogs, days_of(year), output_folder(spark, output))
+    incidents, catalogs = scan_history(spark, source), scan_catalogs(spark, source)
+    return export_daily_xml(incidents, *catalogs, days_of(year), output_folder(spark, output), join_into)
 
 
 def run_export_changed_days(
@@ -154,5 +167,5 @@ def run_export_split_documents(
     spark: SparkSession, source: Source, output: str | None = None, year: int = DEFAULT_YEAR, limit: int = 100
 ) -> DataFrame:
     """Write a year as XML documents of bounded size, for receivers that cannot take a whole day."""
-    incidents, catalogs = scan_incidents(spark, source), scan_catalogs(spark, source)
+    incidents, catalogs = scan_history(spark, source), scan_catalogs(spark, source)
     return export_split_documents(incidents, *catalogs, days_of(year), Store(spark, output), limit)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="no"?>'
 
-# Ends each part of an exported document.
-PART_MARK = "<!-- part %d of %d, after %d records -->"
+# Ends each part of an exported document. One of several parts also names the edition that it belongs to.
+PART_MARK = "<!-- part %d of %d, after %d records%s -->"
+EDITION_NOTE = ", edition "
 
 # The ampersand comes first. A carriage return is escaped because readers turn a bare one into a line feed.
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}

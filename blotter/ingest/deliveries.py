@@ -25,6 +25,8 @@ from blotter.sources.tables import Source, scan_catalogs, scan_deliveries
 
 # The files that have lost to a later version of their document.
 SUPERSEDED = "superseded_deliveries"
+# The files whose import has been undone.
+WITHDRAWN = "withdrawn_deliveries"
 FILES_PER_COMMIT = 50_000_000
 
 _DOCUMENT_KEY = ["sender", "file_name"]
@@ -124,7 +126,8 @@ def import_latest_deliveries(
     )
 
 
-def _with_stored_counts(files: DataFrame, store: Store) -> DataFrame:
+def with_stored_counts(files: DataFrame, store: Store) -> DataFrame:
+    """Add to each `file_id` its `n_stored` incidents, and the `n_unresolved` among them that have an unknown id."""
     unresolved = (F.col("crime_description_id") == UNKNOWN_ID) | (F.col("jurisdiction_id") == UNKNOWN_ID)
     stored = (
         store.read(INCIDENTS)
@@ -137,7 +140,7 @@ def _with_stored_counts(files: DataFrame, store: Store) -> DataFrame:
 def delivery_status(store: Store) -> DataFrame:
     """What became of each finished file: `file_id, status, n_stored, n_unresolved, n_rejected`."""
     status = F.when(F.col("date").isNull(), "rejected").otherwise("imported")
-    files = _with_stored_counts(store.read(LEDGER).select("file_id", status.alias("status")).distinct(), store)
+    files = with_stored_counts(store.read(LEDGER).select("file_id", status.alias("status")).distinct(), store)
     refused_records = store.read(REJECTED_DOCUMENTS).where(F.col("position") > 0)
     refused = refused_records.groupBy("file_id").agg(F.count("*").alias("n_rejected"))
     return files.join(refused, "file_id", "left").fillna(0, "n_rejected")
@@ -145,7 +148,7 @@ def delivery_status(store: Store) -> DataFrame:
 
 def document_status(store: Store) -> DataFrame:
     """Each document's current version: `sender, file_name, file_id, date, n_versions, n_stored, n_unresolved`."""
-    documents = _with_stored_counts(_latest_versions(store.read(LEDGER)), store)
+    documents = with_stored_counts(_latest_versions(store.read(LEDGER)), store)
     return documents.select(*_DOCUMENT_KEY, "file_id", "date", "n_versions", "n_stored", "n_unresolved")
 
 

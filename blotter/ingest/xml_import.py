@@ -27,9 +27,11 @@ _LEDGER_COLUMNS = {"sender": "STRING", "file_name": "STRING", "received_at": "TI
 def check_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR, positional: bool = False) -> DataFrame:
     """Parse each delivery, and add its header's `date` or else the `reason` to refuse the whole file.
 
-    The reason is 'malformed', 'no_header' or 'bad_date'. Only a refused file keeps its `content`.
+    The reason is 'malformed', 'no_header' or 'bad_date'. Only a refused file keeps its `content`, and of one that
+    came in slices only the first is left.
     """
     documents = with_incident_date(parse_documents(deliveries, positional), year)
+    documents = documents.where((records_before(documents) == 0) | F.col("date").isNotNull())
     reason = (
         F.when(~F.col("well_formed"), "malformed")
         .when(F.col("n_before_header").isNull(), "no_header")
@@ -40,7 +42,7 @@ def check_deliveries(deliveries: DataFrame, year: int = DEFAULT_YEAR, positional
             "reason": reason,
             "content": F.when(F.col("date").isNull(), F.col("content")),
             # Read in order, a record has no date until the header has come.
-            "first_dated": F.col("n_before_header") + 1 if positional else F.lit(1),
+            "first_dated": records_before(documents) + F.col("n_before_header") + 1 if positional else F.lit(1),
         }
     ).drop("well_formed", "n_before_header", "jour", "mois")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.arguments import Days, check_days, check_positive
 from blotter.functions.documents import read_document
-from blotter.functions.markup import DECLARATION, PART_MARK, element, escape, writable
+from blotter.functions.markup import DECLARATION, EDITION_NOTE, PART_MARK, element, escape, writable
 from blotter.functions.numbers import is_weighted, quotient
 from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_day
@@ -19,6 +19,8 @@ from blotter.schemas import HEADER_FIELDS, HEADER_TAG, RECORD_FIELDS, RECORD_TAG
 INCIDENTS_PER_PIECE = 20_000
 INCIDENTS_PER_BLOCK = 1_000_000
 
+CLOSING = f"\n</{ROOT_TAG}>"
+
 
 def parse_documents(deliveries: DataFrame, positional: bool = False) -> DataFrame:
     """Add `well_formed, n_before_header, jour, mois, crimes, untagged` to rows that hold a document's `content`."""
@@ -29,10 +31,25 @@ def parse_documents(deliveries: DataFrame, positional: bool = False) -> DataFram
 
 
 def records_before(documents: DataFrame) -> Column:
-    """How many records of a row's document come before it: 0 unless the row is a later part of an export."""
+    """How many records of a row's document come before it: 0 unless the row is a later slice of it."""
     return F.col("n_before") if "n_before" in documents.columns else F.lit(0)
 
 
+def merge_slices(slices: DataFrame) -> DataFrame:
+    """One row per `file_id`, with the records of all its parsed slices in order and the other columns of its first."""
+    others = [column for column in slices.columns if column not in ("file_id", "n_before", "n_before_header", "crimes")]
+    in_order = F.sort_array(F.collect_list(F.struct("n_before", "crimes")))
+    return (
+        slices.groupBy("file_id")
+        .agg(
+            F.min_by(F.struct(*others), "n_before").alias("first"),
+            F.sum("n_before_header").cast("int").alias("n_before_header"),
+            F.flatten(in_order["crimes"]).alias("crimes"),
+        )
+        .select("file_id", "first.*", "n_before_header", "crimes")
+    )
+
+
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """One row per record, with its `position` from 1, its four labels and the document's other columns."""
     carried = [column for column in documents.columns if column not in ("crimes", "untagged")]
@@ -61,31 +78,37 @@ def _cut(runs: DataFrame, size: int, name: str) -> DataFrame:
     )
 
 
+def _runs(report: DataFrame, days: list[date]) -> DataFrame:
+    """The incidents of `days` as they are written, counted in `n`; and for each day one row without labels."""
+    labels = (writable(F.col(field)).alias(field) for field in RECORD_FIELDS)
+    counted = report if is_weighted(report) else count_by(report, "date", *RECORD_FIELDS)
+    return with_empty_days(with_parsed_date(filter_day(counted, days)).select("date", *labels, "n"), days)
+
+
 def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIECE) -> DataFrame:
     """Gather each day's labelled incidents, in borough order, into numbered pieces of `limit` incidents.
 
     Every one of `days` gets a piece, an empty one if need be. Equal incidents travel as runs with
-    their number `n`, so the sort and the shuffles stay small however large a day is.
-    Returns `date, piece, n_pieces, n_incidents, runs, n_before`.
+    their number `n`, so the sort and the shuffles stay small however large a day is. The `edition` is a
+    fingerprint of the whole day and of `limit`. Returns `date, piece, n_pieces, n_incidents, runs, n_before, edition`.
     """
     days, limit = check_days(days), check_positive("limit", limit)
     spark = report.sparkSession
-    labels = (writable(F.col(field)).alias(field) for field in RECORD_FIELDS)
-    counted = report if is_weighted(report) else count_by(report, "date", *RECORD_FIELDS)
-    runs = with_parsed_date(filter_day(counted, days)).select("date", *labels, "n")
     day = Window.partitionBy("date").orderBy(*RECORD_FIELDS, "n").rowsBetween(Window.unboundedPreceding, 0)
-    day_total = F.sum("n").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = (
-        with_empty_days(runs, days)
-        .withColumns({"end": F.sum("n").over(day), "n_pieces": quotient(day_total - 1, limit) + 1})
-        .withColumn("start", F.col("end") - F.col("n"))
-    )
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fingerprint = F.sum(F.hash(*RECORD_FIELDS, "n")).over(whole_day)
+    places = {
+        "end": F.sum("n").over(day),
+        "n_pieces": quotient(F.sum("n").over(whole_day) - 1, limit) + 1,
+        "edition": F.xxhash64(fingerprint, F.lit(limit)),
+    }
+    placed = _runs(report, days).withColumns(places).withColumn("start", F.col("end") - F.col("n"))
     # Blocks are dealt out first, so that no task cuts up a whole day.
     blocks = _cut(placed, limit * pieces_per_block(limit), "block").repartition(task_count(spark), "date", "block")
     n = (F.col("end") - F.col("start")).alias("n")
     return (
         _cut(blocks, limit, "piece")
-        .groupBy("date", "block", "piece", "n_pieces")
+        .groupBy("date", "block", "piece", "n_pieces", "edition")
         .agg(
             F.sum(n).alias("n_incidents"),
             F.sort_array(F.collect_list(F.when(n > 0, F.struct(*RECORD_FIELDS, n)))).alias("runs"),
@@ -97,32 +120,44 @@ def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIE
             "n_incidents",
             "runs",
             (F.col("piece") * limit).alias("n_before"),
+            "edition",
         )
     )
 
 
-def _rendered(pieces: DataFrame, opens: Column, closes: Column, *trailer: Column) -> DataFrame:
-    def records(run: Column) -> Column:
-        record = element(RECORD_TAG, *(element(field, escape(run[field])) for field in RECORD_FIELDS))
-        return F.repeat(F.concat(F.lit("\n  "), record), run["n"].cast("int"))
-
+def _opening() -> Column:
     header = element(HEADER_TAG, *(element(field, F.col(field)) for field in HEADER_FIELDS))
-    content = F.concat_ws(
-        "",
-        F.when(opens, F.concat(F.lit(f"{DECLARATION}\n<{ROOT_TAG}>\n  "), header)),
-        F.transform("runs", records),
-        F.when(closes, F.lit(f"\n</{ROOT_TAG}>")),
-        *trailer,
-    )
+    return F.concat(F.lit(f"{DECLARATION}\n<{ROOT_TAG}>\n  "), header)
+
+
+def _record(run: Column) -> Column:
+    fields = (element(field, escape(run[field])) for field in RECORD_FIELDS)
+    return F.concat(F.lit("\n  "), element(RECORD_TAG, *fields))
+
+
+def _rendered(pieces: DataFrame, opens: Column, closes: Column, *trailer: Column) -> DataFrame:
+    records = F.transform("runs", lambda run: F.repeat(_record(run), run["n"].cast("int")))
+    content = F.concat_ws("", F.when(opens, _opening()), records, F.when(closes, CLOSING), *trailer)
     return with_date_parts(pieces).withColumn("content", content).drop(*HEADER_FIELDS)
 
 
 def render_documents(pieces: DataFrame) -> DataFrame:
     """Add each piece's XML text as `content`, a whole document of its own."""
-    return _rendered(pieces, F.lit(True), F.lit(True)).drop("n_before")
+    return _rendered(pieces, F.lit(True), F.lit(True)).drop("n_before", "edition")
 
 
 def render_parts(pieces: DataFrame) -> DataFrame:
     """Add each piece's XML text as `content`, such that a day's pieces, joined in order, are one document."""
-    mark = F.format_string(f"\n{PART_MARK}", "piece", "n_pieces", "n_before")
+    edition = F.when(F.col("n_pieces") > 1, F.concat(F.lit(EDITION_NOTE), F.hex("edition"))).otherwise("")
+    mark = F.format_string(f"\n{PART_MARK}", "piece", "n_pieces", "n_before", edition)
     return _rendered(pieces, F.col("piece") == 1, F.col("piece") == F.col("n_pieces"), mark)
+
+
+def render_runs(report: DataFrame, days: Days) -> DataFrame:
+    """Each day's document, up to its `CLOSING`, in run-length form: `date, text, n` and the four labels.
+
+    Sorted by the labels, a day starts with its opening, whose `n` is 0. Each further `text` is a record that stands
+    `n` times in a row. The catalogs and the boroughs bound the number of rows, however large a day is.
+    """
+    text = F.when(F.col("borough").isNull(), _opening()).otherwise(_record(F.struct(*RECORD_FIELDS)))
+    return with_date_parts(_runs(report, check_days(days))).select("date", text.alias("text"), "n", *RECORD_FIELDS)

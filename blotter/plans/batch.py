@@ -14,12 +14,12 @@ from blotter.export.daily_xml import export_daily_xml
 from blotter.ingest.entries import append_incidents
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.xml_import import import_deliveries
-from blotter.operators.aggregates import count_by
+from blotter.operators.aggregates import count_by, incident_count
 from blotter.reports import standard
 from blotter.runtime import materialize, side_by_side
-from blotter.schemas import DELIVERIES, ENTRIES
+from blotter.schemas import COUNTED_COLUMNS, DELIVERIES, ENTRIES
 from blotter.sources.store import INCIDENTS, Store
-from blotter.sources.tables import Source, require_columns, scan_catalogs, scan_deliveries, scan_entries
+from blotter.sources.tables import Source, require_columns, scan_catalogs, scan_deliveries, scan_entries, scan_history
 from blotter.sources.xml_files import scan_xml_files
 
 IMPORT, APPEND, EXPORT = "import_daily_xml", "append_incidents", "export_daily_xml"
@@ -30,12 +30,13 @@ DOCUMENTS = "documents"
 
 @dataclass(frozen=True)
 class Scope:
-    """What the export or a report covers."""
+    """What the export or a report covers, and the folder, if any, in which the export puts each day as one file."""
 
     year: int
     days: list[date]
     months: list[int]
     category: str = GRAND_LARCENY
+    join_into: str | None = None
 
 
 # Each report as a function of the incidents, the offence catalog and the scope.
@@ -61,11 +62,12 @@ def publish(
     """
     if len(jobs) > 1:
         # One scan serves them all: none needs more detail than these counts.
-        incidents = materialize(count_by(incidents, "date", "borough", "crime_description_id", "jurisdiction_id"))
+        incidents = materialize(count_by(incidents, *COUNTED_COLUMNS))
 
     def run(job: str, scope: Scope) -> DataFrame:
         if job == EXPORT:
-            return export_daily_xml(incidents, descriptions, jurisdictions, scope.days, f"{store.root}/{DOCUMENTS}")
+            path = f"{store.root}/{DOCUMENTS}"
+            return export_daily_xml(incidents, descriptions, jurisdictions, scope.days, path, scope.join_into)
         store.commit(store.replacement(job, REPORTS[job](incidents, descriptions, scope)))
         return store.read(job)
 
@@ -77,7 +79,8 @@ def _covered_incidents(job: str, result: DataFrame, store: Store) -> Column:
     if job == EXPORT:
         return F.sum("n_incidents")
     if job == "daily_count_summary":
-        return store.read(INCIDENTS).agg(F.count("*")).scalar()
+        incidents = scan_history(store.spark, store)
+        return incidents.agg(incident_count(incidents)).scalar()
     return F.sum("n") if job in REPORTS else F.count("*")
 
 
@@ -94,19 +97,21 @@ def run_all_jobs(
     category: str = GRAND_LARCENY,
     inbox: str | None = None,
     positional: bool = False,
+    join_into: str | None = None,
 ) -> DataFrame:
     """Run all eight `JOBS`, or the one named `job`, on the store in `output`.
 
     A new store is first loaded from `source`. Each feed is appended once per `run_id`, so a stopped run
     is simply started again, and new feeds take a new id. Documents are imported from the folder `inbox`
-    if one is given, and from the source's delivery table otherwise. Bad arguments are refused before
-    anything is written. Returns `job, n_rows, n_incidents` for each job.
+    if one is given, and from the source's delivery table otherwise. With `join_into`, the export also
+    leaves each day in that folder as one plain file. Bad arguments are refused before anything is written.
+    Returns `job, n_rows, n_incidents` for each job.
     """
     if job not in (None, *JOBS):
         raise ValueError(f"unknown job {job!r}; choose from {', '.join(JOBS)}")
     jobs = [job] if job else list(JOBS)
     days = days_of(year) if days is None else check_days(days, check_year(year))
-    scope = Scope(year, days, check_months(months), check_category(category))
+    scope = Scope(year, days, check_months(months), check_category(category), join_into)
     store, loads = Store(spark, output), {}
     if IMPORT in jobs:
         if not inbox:
@@ -124,7 +129,7 @@ def run_all_jobs(
         load_incident_store(source, store)
     results = dict(zip(loads, side_by_side(spark, list(loads.values()))))
     others = {name: scope for name in jobs if name not in loads}
-    results |= publish(others, store.read(INCIDENTS), *scan_catalogs(spark, store), store)
+    results |= publish(others, scan_history(spark, store), *scan_catalogs(spark, store), store)
 
     summaries = (
         result.agg(

@@ -27,7 +27,7 @@ from blotter.sources.tables import (
     scan_jurisdictions,
     scan_requests,
 )
-from blotter.sources.xml_files import read_daily_xml
+from blotter.sources.xml_files import read_document_slices
 from blotter.sources.xml_parts import write_daily_xml
 
 
@@ -62,7 +62,7 @@ def written_records(spark: SparkSession, source: Source, output: str | None = No
     """The records of a year's documents, written as files and read back."""
     path = output_folder(spark, output)
     write_daily_xml(nested_documents(spark, source), path)
-    return documents.flatten_documents(read_daily_xml(spark, path)).select("jour", "mois", *RECORD_FIELDS)
+    return documents.flatten_documents(read_document_slices(spark, path)).select("jour", "mois", *RECORD_FIELDS)
 
 
 def delivered_records(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,25 +5,27 @@ Tasks reach the files through Arrow, which opens shared mounts, HDFS and the com
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.runtime import materialize, task_count
 from blotter.sources.files import Files
+from blotter.sources.tables import stream_options
 
 # A task that has listed this many entries hands the folders that it has not opened to the next round.
 ENTRIES_PER_TASK = 50_000
 FILES_PER_TASK = 2000
 BYTES_PER_TASK = 64 << 20
 BYTES_PER_BATCH = 16 << 20
+WRITE_BUFFER_BYTES = 1 << 20
 
 _ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.timestamp("us", "UTC")})
 _systems: dict[str, tuple[FileSystem, str]] = {}
@@ -38,9 +40,13 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def read_file(uri: str) -> bytes:
+def open_file(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
-    with system.open_input_file(path) as file:
+    return system.open_input_file(path)
+
+
+def read_file(uri: str) -> bytes:
+    with open_file(uri) as file:
         return file.read()
 
 
@@ -50,7 +56,7 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     system, path = locate(folder)
     system.create_dir(path)
     draft = f"{path}/_{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft) as stream:
+    with system.open_output_stream(draft, buffer_size=WRITE_BUFFER_BYTES) as stream:
         yield stream
     system.move(draft, f"{path}/{name}")
 
@@ -102,18 +108,39 @@ def list_files(spark: SparkSession, paths: list[str], entries_per_task: int = EN
     return reduce(DataFrame.union, rounds)
 
 
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that appear under `folder`, as a stream of the rows that `list_files` gives. No file is opened.
+
+    Each path comes once, so a file must get its name when it is complete. Spark's file stream starts a batch for a
+    file of no length, but gives no row for it.
+    """
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
+    files = spark.readStream.load(folder, "binaryFile", schema, **options)
+    return files.select("path", "length", F.col("modificationTime").alias("modified"))
+
+
+def listing_size() -> tuple[Column, Column]:
+    """Aggregates: the number of rows in a listing, and their bytes."""
+    return F.count("*"), F.zeroifnull(F.sum("length"))
+
+
 def dealt_for_reading(files: DataFrame, n_files: int, n_bytes: int) -> DataFrame:
-    """Share out a listing so that every task reads a bounded number of files and of bytes."""
+    """Share out files, or stretches of them from an `offset`, so that every task reads a bounded number of bytes."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, n_files // FILES_PER_TASK, n_bytes // BYTES_PER_TASK), F.col("path"))
+    place = (name for name in ("path", "offset") if name in files.columns)
+    return files.repartition(max(cores, n_files // FILES_PER_TASK, n_bytes // BYTES_PER_TASK), *place)
 
 
-def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Inside a task: slices of a listing with their files' bytes, a few megabytes at a time."""
+def with_contents(
+    batches: Iterator[pa.RecordBatch], read: Callable[..., bytes] = read_file, arguments: Sequence[str] = ("path",)
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Inside a task: rows of a listing, a few megabytes at a time, with what `read` gives for their `arguments`."""
     for batch in batches:
         contents, size = [], 0
-        for end, (path, length) in enumerate(zip(batch["path"].to_pylist(), batch["length"].to_pylist()), 1):
-            contents.append(read_file(path) if length else b"")
+        rows = zip(*(batch[name].to_pylist() for name in ("length", *arguments)))
+        for end, (length, *values) in enumerate(rows, 1):
+            contents.append(read(*values) if length else b"")
             size += length
             if size >= BYTES_PER_BATCH or end == len(batch):
                 yield batch[end - len(contents) : end], contents

@@ -1,7 +1,5 @@
 """Daily documents that come as files, presented as rows of the delivery table."""
 
-import codecs
-import re
 from collections.abc import Iterator
 from os import PathLike
 
@@ -9,77 +7,74 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.documents import parse_documents
-from blotter.sources.listing import dealt_for_reading, list_files, with_contents
-from blotter.sources.tables import stream_options
-from blotter.sources.xml_parts import FOLDER_PREFIX, checked_parts, document_folder
-
-FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+from blotter.arguments import check_positive
+from blotter.operators.documents import merge_slices, parse_documents
+from blotter.sources.encodings import decode_document
+from blotter.sources.listing import dealt_for_reading, list_files, listing_size, with_contents
+from blotter.sources.xml_parts import assembled, described_parts, document_folder, document_name, part_slices
+from blotter.sources.xml_slices import SLICE_BYTES, as_slices, cut_files, slice_content
 
 Paths = str | PathLike | list[str]
 
-# The first bytes that give away a Unicode encoding: a byte-order mark, or the start of a declaration.
-_SIGNATURES = {
-    codecs.BOM_UTF8: "UTF-8",
-    codecs.BOM_UTF32_LE: "UTF-32LE",
-    codecs.BOM_UTF32_BE: "UTF-32BE",
-    codecs.BOM_UTF16_LE: "UTF-16LE",
-    codecs.BOM_UTF16_BE: "UTF-16BE",
-    b"<\0?\0": "UTF-16LE",
-    b"\0<\0?": "UTF-16BE",
-}
-_DECLARED = re.compile(r"""\ufeff?<\?xml\s[^>]*?\bencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""", re.ASCII)
-_DECLARATION_BYTES = 1024
-_DESCRIBED = "file_id BIGINT, sender STRING, file_name STRING, received_at TIMESTAMP_NTZ, path STRING"
-_DECODED = "content STRING, encoding STRING"
-
-
-def decode_document(content: bytes, encoding: str | None = None) -> tuple[str | None, str]:
-    """A file's text and the name of its encoding: the one given, else the one it declares, else its mark's or UTF-8.
-
-    The text is null if the bytes are invalid in that encoding or contradict it. No character is replaced.
-    """
-    signed = next((name for start, name in _SIGNATURES.items() if content.startswith(start)), None)
-    family = signed and signed.removesuffix("LE").removesuffix("BE")
-    declared = _DECLARED.match(content[:_DECLARATION_BYTES].decode(signed or "latin-1", "ignore"))
-    name = encoding or (declared[1] if declared else family or "UTF-8")
-    try:
-        if signed and codecs.lookup(name).name not in (codecs.lookup(signed).name, codecs.lookup(family).name):
-            return None, name
-        text = content.decode(signed or name)
-        text.encode()
-    except (LookupError, UnicodeError):
-        return None, name
-    return None if declared and not _DECLARED.match(text) else text, name
-
+# The largest document that is gathered into one row.
+DOCUMENT_BYTES = 256 << 20
 
-def _with_texts(files: pa.RecordBatch, contents: list[bytes], encoding: str | None) -> pa.RecordBatch:
-    texts, names = zip(*(decode_document(content, encoding) for content in contents))
-    return files.append_column("content", pa.array(texts, pa.string())).append_column("encoding", pa.array(names))
+_LOCATION = ("path", "offset", "length", "prefix", "suffix", "held")
+_DELIVERIES = (
+    "file_id BIGINT, sender STRING, file_name STRING, received_at TIMESTAMP_NTZ, n_before BIGINT, path STRING, "
+    "content STRING, encoding STRING"
+)
 
 
-def _described(file_id: Column) -> list[Column]:
-    """The columns that say which delivery a `document` is."""
-    name = F.regexp_replace(F.split_part("document", F.lit("/"), F.lit(-1)), f"^{FOLDER_PREFIX}", "")
-    return [
-        file_id.alias("file_id"),
-        F.split_part("document", F.lit("/"), F.lit(-2)).alias("sender"),
-        name.alias("file_name"),
-        F.col("modified").cast("timestamp_ntz").alias("received_at"),
-        F.col("path"),
-    ]
+def delivery_names() -> list[Column]:
+    """The `sender` and the `file_name` of a `document`."""
+    return [F.split_part("document", F.lit("/"), F.lit(-2)).alias("sender"), document_name().alias("file_name")]
 
 
-def _file_id(path: str) -> Column:
-    return F.xxhash64(path, F.unix_millis("modified"))
+def hashed_id(version: str = "version") -> Column:
+    return F.xxhash64(version, F.unix_millis("modified")).alias("file_id")
 
 
 def _number_in_name() -> Column:
-    return F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1).try_cast("bigint")
+    return F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1).try_cast("bigint").alias("file_id")
+
+
+def _listed(spark: SparkSession, paths: Paths) -> DataFrame:
+    return list_files(spark, [str(path) for path in (paths if isinstance(paths, list) else [paths])])
+
+
+def sliced(files: DataFrame, encoding: str | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """The slices of listed files, shared out for reading: small files whole, large ones cut, and exports by part."""
+    is_part, is_large = document_folder().isNotNull(), F.col("length") > check_positive("slice_bytes", slice_bytes)
+    *size, n_parts, n_large = files.agg(*listing_size(), F.count_if(is_part), F.count_if(is_large & ~is_part)).first()
+    slices = as_slices(files.where(~is_part & ~is_large))
+    if n_large:
+        slices = slices.union(cut_files(files.where(is_large & ~is_part), slice_bytes, encoding))
+    if n_parts:
+        slices = slices.union(part_slices(assembled(described_parts(files), ["document"])))
+    return dealt_for_reading(slices, *size)
+
+
+def read_slices(slices: DataFrame, encoding: str | None = None, ids_from_names: bool = False) -> DataFrame:
+    """Each slice as a row of the delivery table, with its `n_before`, its `path` and its `encoding`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, contents in with_contents(batches, slice_content, _LOCATION):
+            texts, names = zip(*(decode_document(content, encoding) for content in contents))
+            described = batch.drop_columns(list(_LOCATION[1:])).append_column("content", pa.array(texts, pa.string()))
+            yield described.append_column("encoding", pa.array(names))
+
+    file_id = _number_in_name() if ids_from_names else hashed_id()
+    received_at = F.col("modified").cast("timestamp_ntz").alias("received_at")
+    return slices.select(file_id, *delivery_names(), received_at, "n_before", *_LOCATION).mapInArrow(read, _DELIVERIES)
 
 
 def scan_xml_files(
-    spark: SparkSession, paths: Paths, ids_from_names: bool = False, encoding: str | None = None
+    spark: SparkSession,
+    paths: Paths,
+    ids_from_names: bool = False,
+    encoding: str | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Every document in or under `paths`, with the columns of the delivery table, its `path` and its `encoding`.
 
@@ -87,60 +82,46 @@ def scan_xml_files(
     a hash of its whole path and that time. With `ids_from_names`, all files must be called NUMBER.xml, each with
     another number, which is then its id. Files are decoded as they declare, unless their `encoding` is known.
 
-    An exported document is one delivery under its exported name. Each of its parts is a row that can be parsed
-    alone, with the number of records before it in `n_before`. If a part is missing, the document is one empty row.
+    The key is `file_id, n_before`. A file of over `slice_bytes` and an export in parts are one delivery each, but
+    come in several rows that can be parsed alone; `n_before` counts the records in the earlier ones. If any
+    stretch of such a document is missing or broken, it is one empty row.
     """
-    files = list_files(spark, [str(path) for path in (paths if isinstance(paths, list) else [paths])])
-    numbers = F.count_distinct(_number_in_name()) if ids_from_names else F.count("*")
-    sizes = F.count("*"), F.zeroifnull(F.sum("length")), F.count(document_folder()), numbers
-    n_files, n_bytes, n_parts, n_ids = files.agg(*sizes).first()
-    if n_ids < n_files:
+    files = _listed(spark, paths)
+    if ids_from_names and files.agg(F.count_distinct(_number_in_name()) < F.count("*")).first()[0]:
         raise ValueError("to take ids from names, every file must be called NUMBER.xml with a number of its own")
-    path, none, empty = F.col("path"), F.lit(0).cast("bigint"), F.lit(b"")
-    whole = {"document": path, "version": path, "n_before": none, "prefix": empty, "suffix": empty}
-    listed = files.where(document_folder().isNull()).withColumns(whole)
-    if n_parts:
-        listed = listed.unionByName(checked_parts(files).drop("complete"))
+    return read_slices(sliced(files, encoding, slice_bytes), encoding, ids_from_names)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, contents in with_contents(batches):
-            wrapped = zip(batch["prefix"].to_pylist(), contents, batch["suffix"].to_pylist())
-            yield _with_texts(batch.drop_columns(["length", "prefix", "suffix"]), [*map(b"".join, wrapped)], encoding)
 
-    file_id = _number_in_name() if ids_from_names else _file_id("version")
-    return (
-        dealt_for_reading(listed, n_files, n_bytes)
-        .select(*_described(file_id), "n_before", "length", "prefix", "suffix")
-        .mapInArrow(read, f"{_DESCRIBED}, n_before BIGINT, {_DECODED}")
-    )
+def _nested(slices: DataFrame, positional: bool) -> DataFrame:
+    return parse_documents(read_slices(slices), positional).drop("content", "untagged")
 
 
-def watch_xml_files(spark: SparkSession, inbox: str | PathLike, files_per_batch: int = 100_000) -> DataFrame:
-    """The whole documents that appear as files under `inbox`, as a stream of the rows that `scan_xml_files` gives.
+def read_document_slices(
+    spark: SparkSession, paths: Paths, positional: bool = False, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The documents under `paths`, whatever their size, as nested rows of bounded size. The key is `file_id, n_before`.
 
-    Each path is read once, so a file must be moved into the inbox when it is complete. Spark's file stream starts
-    a batch for a file of no length, but gives no row for it; `empty_xml_files` has those rows.
+    Each row has its document's name and header, and in `crimes` the records that follow its first `n_before`.
+    Raw values are kept. A broken or incomplete document is one row that is not `well_formed`.
     """
+    return _nested(sliced(_listed(spark, paths), slice_bytes=slice_bytes), positional)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_with_texts(batch.drop_columns("content"), batch["content"].to_pylist(), None) for batch in batches)
-
-    options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
-    return (
-        spark.readStream.load(str(inbox), "binaryFile", FILE_SCHEMA, **options)
-        .withColumns({"document": F.col("path"), "modified": F.col("modificationTime")})
-        .select(*_described(_file_id("path")), "content")
-        .mapInArrow(decode, f"{_DESCRIBED}, {_DECODED}")
-    )
-
-
-def empty_xml_files(spark: SparkSession, inbox: str | PathLike) -> DataFrame:
-    """The files of no length under `inbox`, with the columns of `watch_xml_files`. No file is opened."""
-    files = list_files(spark, [str(inbox)]).where("length = 0").withColumn("document", F.col("path"))
-    content, encoding = map(F.lit, decode_document(b""))
-    return files.select(*_described(_file_id("path")), content.alias("content"), encoding.alias("encoding"))
 
+def read_daily_xml(
+    spark: SparkSession,
+    paths: Paths,
+    positional: bool = False,
+    slice_bytes: int = SLICE_BYTES,
+    max_bytes: int = DOCUMENT_BYTES,
+) -> DataFrame:
+    """The same with one row per document, whether it lies in one file or in parts. The key is `file_id`.
 
-def read_daily_xml(spark: SparkSession, paths: Paths, positional: bool = False) -> DataFrame:
-    """The documents under `paths` as nested rows, one per file, with raw values kept and broken files flagged."""
-    return parse_documents(scan_xml_files(spark, paths), positional).drop("content", "untagged")
+    Only documents of several slices are shuffled. A row has to fit in a task, so a document of over `max_bytes`
+    raises ValueError before any is gathered; `read_document_slices` has no such limit.
+    """
+    slices = sliced(_listed(spark, paths), slice_bytes=slice_bytes)
+    sizes = slices.groupBy("document").agg(F.sum("length").alias("n_bytes"))
+    if large := sizes.where(F.col("n_bytes") > check_positive("max_bytes", max_bytes)).first():
+        raise ValueError(f"{large.document} has {large.n_bytes} bytes, too many for one row; read it in slices")
+    whole = _nested(slices.where("whole"), positional).drop("n_before")
+    return whole.unionByName(merge_slices(_nested(slices.where("NOT whole"), positional)))

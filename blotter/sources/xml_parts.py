@@ -2,11 +2,13 @@
 
 A part ends between two records, with a comment that says which part of how many it is. Put end to end, the parts
 are the document; a day that needs only one has it whole in that file. So any number of tasks can write and read a
-day, and a reader can still tell whether it has all of it.
+day, and a reader can still tell whether it has all of it. The comment also names the day's edition, so parts of
+two different exports of a day are never taken for one document.
 """
 
 import re
 from collections.abc import Iterator
+from datetime import date
 from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
@@ -15,18 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.functions.dates import day_of_file_name
-from blotter.functions.markup import PART_MARK
+from blotter.functions.markup import EDITION_NOTE, PART_MARK
 from blotter.functions.numbers import quotient
 from blotter.operators.documents import INCIDENTS_PER_PIECE, pieces_per_block, render_parts
 from blotter.operators.projections import with_file_name
-from blotter.runtime import materialize, task_count
+from blotter.operators.skew import lookup
+from blotter.runtime import materialize, staged, task_count
 from blotter.schemas import HEADER_TAG, ROOT_TAG
 from blotter.sources.files import Files
-from blotter.sources.listing import dealt_for_reading, list_files, new_file, read_file, with_contents
+from blotter.sources.listing import dealt_for_reading, list_files, listing_size, new_file, read_file, with_contents
+from blotter.sources.xml_slices import as_slices
 
 FOLDER_PREFIX = "file_name="
 
-_MARK = re.compile(re.escape(PART_MARK).replace("%d", "([0-9]{1,18})").encode() + rb"\s*\Z")
+_EDITION = f"(?:{EDITION_NOTE}([0-9A-F]+))?"
+_MARK = re.compile(re.escape(PART_MARK).replace("%d", "([0-9]{1,18})").replace("%s", _EDITION).encode() + rb"\s*\Z")
 _MARK_BYTES = 200
 _OPENING, _CLOSING = f"<{ROOT_TAG}>".encode(), f"</{ROOT_TAG}>".encode()
 _PARTS = pa.schema(
@@ -38,6 +43,7 @@ _PARTS = pa.schema(
         "part": pa.int64(),
         "n_parts": pa.int64(),
         "n_before": pa.int64(),
+        "edition": pa.string(),
         "sound": pa.bool_(),
         "head": pa.binary(),
     }
@@ -74,11 +80,18 @@ def document_folder() -> Column:
     return F.nullif(F.regexp_extract("path", rf"(?s)\A(.*/{FOLDER_PREFIX}[^/]*)/[^/]*\z", 1), F.lit(""))
 
 
+def document_name() -> Column:
+    """The name of a `document`: that of its file, or the one that it was exported under."""
+    return F.regexp_replace(F.split_part("document", F.lit("/"), F.lit(-1)), f"^{FOLDER_PREFIX}", "")
+
+
 def _describe(content: bytes) -> dict:
     """Where a part belongs and whether it is sound. A file without the comment is taken for a whole document."""
     mark = _MARK.search(content[-_MARK_BYTES:])
-    part, n_parts, n_before = map(int, mark.groups()) if mark else (1, 1, 0)
-    described = {"part": part, "n_parts": n_parts, "n_before": n_before, "sound": 1 <= part <= n_parts}
+    *numbers, edition = mark.groups(b"") if mark else (1, 1, 0, b"")
+    part, n_parts, n_before = map(int, numbers)
+    place = {"part": part, "n_parts": n_parts, "n_before": n_before, "edition": edition}
+    described = place | {"sound": 1 <= part <= n_parts and (part == 1) == (n_before == 0)}
     if n_parts == 1:
         return described
     try:
@@ -95,45 +108,56 @@ def _describe_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(rows, _PARTS)
 
 
-def checked_parts(files: DataFrame) -> DataFrame:
-    """The parts among listed `files`, each with the `prefix` and `suffix` that let it be parsed alone.
+def described_parts(files: DataFrame) -> DataFrame:
+    """The parts among listed `files`: the `document` of each, what its comment says, and whether it is `sound`."""
+    files = files.withColumn("document", document_folder()).where("document IS NOT NULL")
+    dealt = dealt_for_reading(files, *files.agg(*listing_size()).first())
+    return staged(dealt.mapInArrow(_describe_parts, from_arrow_schema(_PARTS)))
+
+
+def assembled(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the struct `delivery`, which describes all parts with the same `keys`.
 
-    All parts of a `document` get its `modified` time and its `version`, and `n_before` counts the records in
-    earlier parts. A document with a missing, doubled or broken part is one row that is not `complete`, of length 0.
+    It is `complete` if they are of one edition, and none is missing, doubled or broken.
     """
-    files = files.withColumn("document", document_folder()).where("document IS NOT NULL")
-    dealt = dealt_for_reading(files, *files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
-    parts = materialize(dealt.mapInArrow(_describe_parts, from_arrow_schema(_PARTS)))
     found = F.count("*")
     all_there = (F.min("n_parts") == found) & (F.max("n_parts") == found) & (F.count_distinct("part") == found)
-    documents = parts.groupBy("document").agg(
-        (F.every("sound") & all_there).alias("complete"),
+    delivery = F.struct(
+        (F.every("sound") & all_there & (F.min("edition") == F.max("edition"))).alias("complete"),
         F.max("modified").alias("modified"),
         F.min("path").alias("version"),
         F.max("head").alias("head"),
     )
-    complete, part = F.col("complete"), F.col("part")
-    return (
-        parts.drop("modified", "head")
-        .join(documents, "document")
-        .where(complete | (F.col("path") == F.col("version")))
-        .select(
-            *("document", "path", "modified", "version", "complete"),
-            *(F.when(complete, F.col(name)).otherwise(0).alias(name) for name in ("length", "n_before")),
-            F.when(complete & (part > 1), F.col("head")).otherwise(b"").alias("prefix"),
-            F.when(complete & (part < F.col("n_parts")), _CLOSING).otherwise(b"").alias("suffix"),
-        )
+    return lookup(parts, staged(parts.groupBy(*keys).agg(delivery.alias("delivery"))), keys, "path")
+
+
+def part_slices(parts: DataFrame, **more: Column) -> DataFrame:
+    """Assembled parts as slices. A delivery that is not complete is one slice of no length."""
+    complete, part, version = F.col("delivery.complete"), F.col("part"), F.col("delivery.version")
+    return as_slices(
+        parts.where(complete | (F.col("path") == version)),
+        document=F.col("document"),
+        version=version,
+        modified=F.col("delivery.modified"),
+        whole=~complete | (F.col("n_parts") == 1),
+        n_before=F.when(complete, F.col("n_before")).otherwise(0),
+        length=F.when(complete, F.col("length")).otherwise(0),
+        prefix=F.when(complete & (part > 1), F.col("delivery.head")).otherwise(b""),
+        suffix=F.when(complete & (part < F.col("n_parts")), _CLOSING).otherwise(b""),
+        **more,
     )
 
 
-def join_parts(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Stream each document under `path` into the single file `target`/NAME, for receivers that need one.
+def join_parts(spark: SparkSession, path: str, target: str, days: list[date] | None = None) -> DataFrame:
+    """Stream each document under `path`, or those of `days`, into the single file `target`/NAME.
 
     Documents are joined side by side, and a task holds one part at a time. If any is incomplete, nothing is
     written. Returns `file_name, n_bytes`.
     """
-    parts, folder = checked_parts(list_files(spark, [str(path)])), Files(spark, str(target)).uri
-    if broken := parts.where(~F.col("complete")).first():
+    files = list_files(spark, [str(path)]).withColumn("document", document_folder())
+    chosen = files if days is None else files.where(day_of_file_name(document_name()).isin(days))
+    parts, folder = assembled(described_parts(chosen), ["document"]), Files(spark, str(target)).uri
+    if broken := parts.where(~F.col("delivery.complete")).first():
         raise ValueError(f"{broken.document} is incomplete")
 
     def join(document: pa.Table) -> pa.Table:

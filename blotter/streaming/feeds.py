@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.arguments import check_year
+from blotter.arguments import check_positive, check_year
 from blotter.domain import DEFAULT_YEAR
 from blotter.ingest.entries import check_entries, entry_writes, seen_write, start_remembering, unseen
+from blotter.ingest.pending import receive_parts
 from blotter.ingest.xml_import import REJECTED_DOCUMENTS, check_deliveries, import_writes
-from blotter.runtime import cached
+from blotter.runtime import cached, materialize
 from blotter.schemas import DELIVERIES, ENTRIES, FACT_COLUMNS
-from blotter.sources.store import INCIDENTS, Batch, Store
+from blotter.sources.listing import list_files, watch_files
+from blotter.sources.store import INCIDENTS, Batch, Store, Write
 from blotter.sources.tables import Folder, scan_catalogs
-from blotter.sources.xml_files import empty_xml_files, watch_xml_files
+from blotter.sources.xml_files import hashed_id, read_slices, sliced
+from blotter.sources.xml_parts import document_folder
 from blotter.streaming.sink import write_to_store
 
 
 def _import_batch(
-    files: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store, year: int, batch: Batch
+    files: DataFrame, catalogs: tuple[DataFrame, DataFrame], store: Store, year: int, batch: Batch, *more: Write
 ) -> None:
     with cached(check_deliveries(files, year)) as documents:
-        store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
+        store.commit(*import_writes(documents, *catalogs, batch), *more, batch=batch)
 
 
 def stream_import_daily_xml(
@@ -40,11 +43,20 @@ def stream_import_daily_xml(
     check_year(year)
 
     def commit(files: DataFrame, batch: Batch) -> None:
-        _import_batch(files, descriptions, jurisdictions, store, year, batch)
+        _import_batch(files, (descriptions, jurisdictions), store, year, batch)
 
     return write_to_store(deliveries, store, "delivery_stream", commit, interval=interval)
 
 
+def _new_empty_files(inbox: str, store: Store) -> DataFrame:
+    """The files of no length that are not yet refused. The stream has no rows for them, so the executors list them."""
+    empty = list_files(store.spark, [inbox]).where("length = 0")
+    if not store.has(REJECTED_DOCUMENTS) or empty.isEmpty():
+        return empty
+    refused = store.read(REJECTED_DOCUMENTS).where("position = 0").select("file_id")
+    return empty.select("*", hashed_id("path")).join(refused, "file_id", "left_anti").drop("file_id")
+
+
 def stream_import_inbox(
     inbox: str | PathLike,
     descriptions: DataFrame,
@@ -52,20 +64,26 @@ def stream_import_inbox(
     store: Store,
     year: int = DEFAULT_YEAR,
     interval: str | None = None,
+    files_per_batch: int = 100_000,
 ) -> StreamingQuery:
-    """Import each file that is moved into the folder `inbox` once, and quarantine the bad ones, empty files too.
+    """Import each document that is moved into the folder `inbox` once, and quarantine the bad ones, empty files too.
 
-    The stream has no rows for empty files, so in each batch the executors list those that are not yet refused.
+    A plain file of any size is imported as it arrives. An exported document is stored under its exported name when
+    its last part arrives, and nothing of it before; until then its parts wait in the store, across batches and
+    restarts. `ingest.pending` tells what has been received and what is missing.
     """
     check_year(year)
+    watched = watch_files(store.spark, str(inbox), check_positive("files_per_batch", files_per_batch))
 
-    def commit(files: DataFrame, batch: Batch) -> None:
-        empty = empty_xml_files(store.spark, inbox)
-        if store.has(REJECTED_DOCUMENTS) and not empty.isEmpty():
-            empty = empty.join(store.read(REJECTED_DOCUMENTS).where("position = 0"), "file_id", "left_anti")
-        _import_batch(files.unionByName(empty), descriptions, jurisdictions, store, year, batch)
+    def commit(arrived: DataFrame, batch: Batch) -> None:
+        files, is_part = materialize(_new_empty_files(str(inbox), store).union(arrived)), document_folder().isNotNull()
+        slices, waiting = sliced(files.where(~is_part)), []
+        if not files.where(is_part).isEmpty():
+            finished, waiting = receive_parts(files, store)
+            slices = slices.union(finished)
+        _import_batch(read_slices(slices), (descriptions, jurisdictions), store, year, batch, *waiting)
 
-    return write_to_store(watch_xml_files(store.spark, inbox), store, "delivery_stream", commit, interval=interval)
+    return write_to_store(watched, store, "delivery_stream", commit, interval=interval)
 
 
 def stream_append_entries(entries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -63,6 +63,10 @@ def _read(delivery: SimpleNamespace, positional: bool) -> SimpleNamespace:
     return file
 
 
+def read_text(content: str, positional: bool = False) -> SimpleNamespace:
+    return _read(SimpleNamespace(content=content), positional)
+
+
 @cache
 def files(tables: TableSet, positional: bool = False) -> list[SimpleNamespace]:
     """Each delivery with its `header`, `records`, `date` or `reason`, and the records `kept` with their places."""

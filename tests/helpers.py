@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.functions.numbers import as_weight
-from blotter.schemas import Table
+from blotter.schemas import CRIME, Table
 from blotter.sources.store import Store
 from tests.samples import INPUT_TABLES
 
@@ -59,6 +59,12 @@ def weighted(counts: DataFrame) -> DataFrame:
     return counts.select(*counts.drop("n").columns, as_weight(counts.n))
 
 
+def counted_day(spark: SparkSession, boroughs: dict[str | None, int]) -> DataFrame:
+    """6 May 2012, with so many incidents of one offence in each borough."""
+    counts = [("5/6/2012", borough, 0, 0, 1, 1, n) for borough, n in boroughs.items()]
+    return weighted(frame(spark, f"{CRIME.ddl}, n BIGINT", counts))
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

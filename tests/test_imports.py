@@ -12,10 +12,11 @@ from blotter.ingest.entries import REJECTED_ENTRIES, append_incidents
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.xml_import import REJECTED_DOCUMENTS, import_daily_xml, import_deliveries, import_rejects
 from blotter.schemas import DELIVERIES, FACT_COLUMNS
+from blotter.sources.encodings import decode_document
 from blotter.sources.listing import list_files
 from blotter.sources.store import INCIDENTS
 from blotter.sources.tables import scan_catalogs, scan_deliveries, scan_descriptions, scan_entries
-from blotter.sources.xml_files import decode_document, scan_xml_files
+from blotter.sources.xml_files import scan_xml_files
 from tests.helpers import assert_rows, frame, rows, stopping
 from tests.samples import BURGLARY, PICKPOCKET, SMALL_CITY, delivery, document, header, record
 
