@@ -97,3 +97,10 @@ round_0 AS (
 published AS (SELECT month_start, description, place, count(*) AS n FROM round_8 WHERE place IS NOT NULL GROUP BY ALL)
 SELECT month_start, description, place.*, n FROM published
 """
+
+# A file's size depends on its layout, so `n_bytes` is left out.
+HANDED_OVER_FILES_SQL = f"""{WITH_INCIDENTS}
+SELECT strftime(date, 'NYP_%m_%d_%Y.xml') AS file_name, date, count(jurisdiction_id) AS n_incidents,
+       count(DISTINCT coalesce(borough, '')) FILTER (jurisdiction_id IS NOT NULL) AS n_boroughs
+FROM calendar LEFT JOIN labelled USING (date) GROUP BY date
+"""
