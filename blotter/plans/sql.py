@@ -139,3 +139,16 @@ SELECT max(mean) AS mean, max(variance) AS variance, max(stddev) AS stddev FROM
 DAILY_COUNT_VARIANCE_SQL = f"SELECT mean, variance FROM ({DAILY_COUNT_STDDEV_SQL})"
 
 MEAN_DAILY_COUNT_SQL = f"SELECT mean FROM ({DAILY_COUNT_STDDEV_SQL})"
+
+RETENTION_SUMMARY_SQL = f"""{WITH_ENTRIES},
+everything AS (
+    SELECT date, borough, crime_description_id, jurisdiction_id FROM dated
+    UNION ALL
+    SELECT date, borough, crime_description_id, jurisdiction_id FROM accepted
+),
+counted AS (SELECT *, date < DATE '2012-03-15' AS old, count(*) AS n FROM everything GROUP BY ALL)
+SELECT date_trunc('month', date)::DATE AS month_start, borough,
+       coalesce(sum(n) FILTER (NOT old), 0)::BIGINT AS n_live, count(*) FILTER (old) AS n_groups,
+       coalesce(sum(n) FILTER (old), 0)::BIGINT AS n_archived
+FROM counted GROUP BY ALL
+"""

@@ -4,12 +4,12 @@ import pytest
 
 from blotter.audits import incidents, repairs
 from blotter.audits import sql as audits_sql
-from blotter.export import daily_xml, flat_table, mirror, open_data, round_trip
+from blotter.export import daily_xml, flat_table, hand_over, mirror, open_data, round_trip
 from blotter.export import sql as export_sql
 from blotter.ingest import entries, load
 from blotter.ingest import sql as ingest_sql
 from blotter.operators.projections import with_parsed_date
-from blotter.plans import requests, steps
+from blotter.plans import requests, retention, steps
 from blotter.plans import sql as plans_sql
 from blotter.reports import breakdowns, daily, standard, trends
 from blotter.reports import sql as reports_sql
@@ -30,6 +30,10 @@ def namesakes(sql, *modules) -> dict:
     return {functions[name]: text for name, text in statements.items() if name in functions}
 
 
+def handed_over_files(spark, folder):
+    return hand_over.run_hand_over_daily_files(spark, folder).drop("n_bytes")
+
+
 STATED = {
     **namesakes(reports_sql, standard, breakdowns, trends, daily),
     **namesakes(audits_sql, incidents),
@@ -47,6 +51,8 @@ STATED = {
     open_data.run_publish_open_data: export_sql.OPEN_DATA_SQL,
     round_trip.run_xml_round_trip: export_sql.ROUND_TRIP_SQL,
     requests.run_answer_report_requests: plans_sql.REQUEST_OUTCOMES_SQL,
+    retention.run_archive_old_incidents: plans_sql.RETENTION_SUMMARY_SQL,
+    handed_over_files: export_sql.HANDED_OVER_FILES_SQL,
     feeds.run_stream_append_entries: streaming_sql.STORED_SUBMISSIONS_SQL,
     live.run_stream_monthly_borough_share: reports_sql.MONTHLY_BOROUGH_SHARE_SQL,
     live.run_stream_hotspot_report: reports_sql.HOTSPOT_REPORT_SQL,
