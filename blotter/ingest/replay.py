@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.audits.repairs import repaired_date
 from blotter.domain import BOROUGHS
-from blotter.ingest.deliveries import SUPERSEDED
+from blotter.ingest.deliveries import SUPERSEDED, WITHDRAWN
 from blotter.ingest.entries import REJECTED_ENTRIES, append_incidents, check_entries
 from blotter.ingest.xml_import import REJECTED_DOCUMENTS, import_deliveries, records_as_incidents
 from blotter.runtime import broadcast_if_small, side_by_side, staged
@@ -30,8 +30,9 @@ def _retried_entries(items: DataFrame) -> DataFrame:
 
 
 def _retried_records(items: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store) -> DataFrame:
-    """The same for files and records. A record of a version that a later one has replaced stays where it is."""
-    replaced = store.read_or_empty(SUPERSEDED, items.select("file_id")).distinct().withColumn("replaced", F.lit(True))
+    """The same for files and records. A record of a replaced or withdrawn delivery stays where it is."""
+    gone = (store.read_or_empty(table, items).select("file_id") for table in (SUPERSEDED, WITHDRAWN))
+    replaced = DataFrame.union(*gone).distinct().withColumn("replaced", F.lit(True))
     marked = items.withColumn("item", F.struct("*")).join(broadcast_if_small(replaced), "file_id", "left")
     recovered = (F.col("untagged").isNotNull() & F.col("replaced").isNull()).alias("recovered")
     records = marked.select("item", recovered, "file_id", "position", "date", "untagged.*")
