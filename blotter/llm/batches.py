@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 # Lower-cases A-Z and turns every ASCII byte that is no letter or digit into 0.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -57,14 +58,17 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def split_words(
+    texts: pa.Array, folding: bytes = WORD_BYTES, gap: bytes = b"\0"
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of `texts`, every word as an index into those, and each text's offset in words.
 
-    A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
+    Bytes are translated by the table `folding`, and a word is a run of those that have not become the `gap`. By
+    default that is a run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
     """
     data, offsets = flat_bytes(texts)
-    folded = np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8)
-    inside = folded != 0
+    folded = np.frombuffer(data.tobytes().translate(folding), np.uint8)
+    inside = folded != ord(gap)
     after_gap = np.concatenate([[True], ~inside])
     after_gap[offsets] = True
     opens = inside & after_gap[:-1]
@@ -78,3 +82,27 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def places_in(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
     """The index of each term in `vocabulary`, or -1."""
     return pc.index_in(terms.cast(vocabulary.type), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def hashed(values: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each of some non-null byte strings."""
+    hashes = map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(values)).view(np.int64)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Signed 64-bit hashes, scrambled one to one."""
+    bits = hashes.view(np.uint64)
+    return ((bits ^ bits >> 29) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+
+
+def row_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One integer for each row of some columns of numbers from 0 to 2 ** 31, which compares as the row does."""
+    first, *others = columns
+    keys = first.astype(np.int64)
+    for column in others:
+        n_bits = int(column.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + n_bits > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << n_bits | column
+    return keys

@@ -2,7 +2,10 @@
 
 import random
 from collections.abc import Iterable
+from dataclasses import dataclass
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,24 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(frame(spark, "doc_id long, text string", list(rows)))
 
 
+def labelled_documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """The same for (lang, source, text), with null ids."""
+    return with_clashing_columns(frame(spark, "lang string, source string, text string, doc_id long", list(rows)))
+
+
+@dataclass(frozen=True)
+class OneTable:
+    """A single table for DuckDB to answer from."""
+
+    name: str
+    rows: DataFrame
+
+    def sql(self, query: str) -> pa.Table:
+        with duckdb.connect() as database:
+            database.register(self.name, self.rows.toArrow())
+            return database.sql(query).to_arrow_table()
+
+
 def components(n: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
     """For each of `n` rows, the rows that it reaches."""
     groups = [{row} for row in range(n)]
