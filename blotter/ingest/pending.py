@@ -73,9 +73,10 @@ def receive_parts(files: DataFrame, store: Store) -> tuple[DataFrame, list[Write
 
     size = parts.select("length").union(arrived.where(alone).select("length")).agg(*listing_size()).first()
     to_hold = dealt_for_reading(waiting.where("new").select("path", "length"), *size)
+    new_bytes = to_hold.mapInArrow(_compressed, "path STRING, held BINARY")
     writes = [
         Write(PENDING_PARTS, waiting.select(arrived.columns).hint("rebalance"), replaces=record),
-        Write(HELD_PARTS, to_hold.mapInArrow(_compressed, "path STRING, held BINARY"), _released_segments(store, waiting)),
+        Write(HELD_PARTS, new_bytes, replaces=_released_segments(store, waiting)),
     ]
     return dealt_for_reading(slices, *size), writes
 

@@ -1,6 +1,7 @@
 """Documents of any size keep one identity and all their records, however they are cut or parted."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -27,8 +28,8 @@ CHILDREN = [
 
 def slices_of(content: bytes, slice_bytes: int) -> list[tuple[int, bytes]]:
     whole = {"n_before": 0, "offset": 0, "length": len(content), "prefix": b"", "suffix": b""}
-    cuts = (whole | found for found in cut_file(pa.BufferReader(content), slice_bytes))
-    return [(cut["n_before"], cut["prefix"] + content[cut["offset"] :][: cut["length"]] + cut["suffix"]) for cut in cuts]
+    cuts = (SimpleNamespace(**whole | found) for found in cut_file(pa.BufferReader(content), slice_bytes))
+    return [(cut.n_before, cut.prefix + content[cut.offset :][: cut.length] + cut.suffix) for cut in cuts]
 
 
 def read(content: bytes):
