@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.frames import staged
 from blotter.runtime import task_count
-from blotter.sources.listing import locate
+from blotter.sources.listing import list_files, open_file
 
 BLOCK_TOKENS = 1 << 22
 
@@ -26,8 +26,7 @@ def _find_separators(
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):
             first, length = block["first"], min(block_tokens, block["file_tokens"] - block["first"])
-            system, path = locate(block["file"])
-            with system.open_input_file(path) as file:
+            with open_file(block["file"]) as file:
                 tokens = np.frombuffer(file.read_at(length * dtype.itemsize, first * dtype.itemsize), dtype, length)
             ends = first + np.flatnonzero(tokens == separator)
             if first + length == block["file_tokens"] and tokens[-1] != separator:
@@ -40,20 +39,21 @@ def count_tokens(
     folder: str,
     separator: int,
     dtype: str = "<u2",
-    pattern: str = "*.bin",
+    suffix: str = ".bin",
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """One row per document in the token files under `folder`: `file`, `position`, `start`, `n_tokens`, `terminated`.
 
-    `position` numbers a file's documents from 0, and `start` is the offset in tokens. `n_tokens` leaves the
-    separator out, so two separators in a row enclose an empty document. A document may span any number of blocks,
-    but no two files: tokens after a file's last separator are a document that is not `terminated`. Bytes too few
-    for a last token are ignored. Empty files hold no documents, and a folder without files gives no rows.
+    The executors list the files whose names end in `suffix`. `position` numbers a file's documents from 0, and
+    `start` is the offset in tokens. `n_tokens` leaves the separator out, so two separators in a row enclose an empty
+    document. A document may span any number of blocks, but no two files: tokens after a file's last separator are a
+    document that is not `terminated`. Bytes too few for a last token are ignored. Empty files hold no documents, and
+    a folder without files gives no rows.
     """
     token = np.dtype(dtype)
     if block_tokens < 1 or not np.iinfo(token).min <= separator <= np.iinfo(token).max:
         raise ValueError(f"block_tokens must be positive, and the separator must fit the type {token}")
-    listing = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    listing = list_files(spark, [str(folder)]).where(F.col("path").endswith(suffix))
     blocks = staged(
         listing.select(F.col("path").alias("file"), F.expr(f"length div {token.itemsize}").alias("file_tokens"))
         .where("file_tokens > 0")
