@@ -3,11 +3,13 @@
 The index is partitioned by document. A *segment* covers a few megabytes of whole documents and stores their terms,
 each term's word positions, and where each document starts. The commonest word is therefore spread over all
 segments, and no posting is ever shuffled. The index is built once and serves any number of benchmarks.
+
+Equal windows are searched once, however many items have them and however often.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import expand, places_in, portions, split_words, text_slices
+from blotter.llm.batches import expand, places_in, portions, row_keys, run_starts, split_words, text_slices
 from blotter.llm.corpus import keyed, scan, text_key, utf8
 from blotter.llm.frames import STAGING_OPTIONS, merged_spans, staged, total_length
 from blotter.operators.skew import lookup
@@ -78,15 +80,18 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
 
 
 class _Postings:
-    """The posting lists of one segment."""
+    """The posting lists of one segment. They are decoded only once some window has all its terms there."""
 
     def __init__(self, segment: pa.RecordBatch):
         self.terms = pa.array(segment["terms"][0].as_py().split(), pa.large_binary())
         self.counts = _unpacked(segment["counts"][0].as_py()).astype(np.int64)
-        self._list_starts = np.cumsum(self.counts) - self.counts
-        positions = np.cumsum(_unpacked(segment["gaps"][0].as_py()), dtype=np.uint32)
+        self._list_starts, self._gaps = np.cumsum(self.counts) - self.counts, segment["gaps"][0]
+
+    @cached_property
+    def _postings(self) -> np.ndarray:
+        positions = np.cumsum(_unpacked(self._gaps.as_py()), dtype=np.uint32)
         postings = np.repeat(np.arange(len(self.counts)), self.counts) << POSITION_BITS | positions
-        self._postings = np.append(postings, len(self.counts) << POSITION_BITS)
+        return np.append(postings, len(self.counts) << POSITION_BITS)
 
     def positions(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All positions of the terms, each with its index in `terms`."""
@@ -121,16 +126,30 @@ def _intersect(postings: _Postings, phrases: np.ndarray, slop: int) -> tuple[np.
     return phrase, start, end
 
 
+def _owner_lists(window: np.ndarray, item: np.ndarray, n_items: int) -> tuple[np.ndarray, pa.Array]:
+    """From the item of each occurrence of a window: each window's index into a table of the distinct lists of items."""
+    pairs = np.unique(window << 32 | item)
+    firsts, item = run_starts(pairs >> 32), pairs & 0xFFFFFFFF
+    ends, owners, lists = np.append(firsts, len(pairs))[1:], item[firsts], {(one,): one for one in range(n_items)}
+    for shared in np.flatnonzero(ends - firsts > 1):
+        owners[shared] = lists.setdefault(tuple(item[firsts[shared] : ends[shared]].tolist()), len(lists))
+    return owners, pa.array(list(lists), pa.list_(pa.int64()))
+
+
 @dataclass(frozen=True)
 class _Windows:
-    """The windows of a block of benchmark items: `length` of `words` from `start`, which belong to `item`."""
+    """The distinct windows of a block of benchmark items, each `length` of `words` from `start`.
+
+    The items that have a window are `owner_lists[owners]`, as indices into `item_ids`.
+    """
 
     item_ids: pa.Array
     terms: pa.Array
     words: np.ndarray
-    item: np.ndarray
     start: np.ndarray
     length: np.ndarray
+    owners: np.ndarray
+    owner_lists: pa.Array
 
     @classmethod
     def of(cls, items: list[tuple[str, bytes]], window_words: int) -> "_Windows":
@@ -138,10 +157,13 @@ class _Windows:
         sizes = np.diff(offsets)
         lengths = np.minimum(sizes, window_words)
         item, start = expand(offsets[:-1], np.minimum(sizes, sizes - lengths + 1))
-        return cls(pa.array([item_id for item_id, _ in items], pa.string()), terms, words, item, start, lengths[item])
+        length, item_ids = lengths[item], pa.array([item_id for item_id, _ in items], pa.string())
+        spelt = row_keys((words.take(start + at, mode="clip") + 1) * (at < length) for at in range(window_words))
+        _, first, window = np.unique(spelt, return_index=True, return_inverse=True)
+        return cls(item_ids, terms, words, start[first], length[first], *_owner_lists(window, item, len(items)))
 
     def phrases(self, postings: _Postings, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Items and term numbers of the windows whose words all occur in a segment, in steps of bounded work."""
+        """Owners and term numbers of the windows whose words all occur in a segment, in steps of bounded work."""
         words = places_in(postings.terms, self.terms)[self.words]
         n_missing = np.concatenate([[0], np.cumsum(words < 0)])
         possible = n_missing[self.start + self.length] == n_missing[self.start]
@@ -150,29 +172,74 @@ class _Windows:
             for windows in np.array_split(alike, len(alike) // WINDOWS_PER_LOOKUP + 1):
                 phrases = words[self.start[windows, None] + np.arange(length)]
                 for step in portions(postings.counts[phrases].min(axis=1) * (slop + 1), CANDIDATES_PER_STEP):
-                    yield self.item[windows[step]], phrases[step]
-
-
-def _search_segments(block: Broadcast, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                    yield self.owners[windows[step]], phrases[step]
+
+    def items(self, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every item of each of `owners`, beside its index into those, in steps of bounded size."""
+        offsets, members = self.owner_lists.offsets.to_numpy(), self.owner_lists.values.to_numpy()
+        sizes = offsets[owners + 1] - offsets[owners]
+        for step in portions(sizes, CANDIDATES_PER_STEP):
+            owner, place = expand(offsets[owners[step]], sizes[step])
+            yield step.start + owner, members[place]
+
+
+class _Search:
+    """The windows of one block, looked up in one segment. Positions count from the start of the segment."""
+
+    def __init__(self, segment: pa.RecordBatch, windows: _Windows, slop: int):
+        self._segment, self._windows, self._slop = segment, windows, slop
+        self._documents = segment["documents"].flatten()
+        self._bounds = np.append(0, np.cumsum(self._documents.field("n_words").to_numpy()))
+
+    def _document(self, position: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._bounds, position, "right") - 1
+
+    def _occurrences(self) -> Iterator[np.ndarray]:
+        """Document, owners, start and end of each occurrence, in steps."""
+        postings = _Postings(self._segment)
+        for owners, phrases in self._windows.phrases(postings, self._slop):
+            phrase, start, end = _intersect(postings, phrases, self._slop)
+            document = self._document(start)
+            yield np.stack([document, owners[phrase], start, end])[:, end <= self._bounds[document + 1]]
+
+    def _rows(self, document: np.ndarray, item: np.ndarray | None, *span: np.ndarray) -> pa.RecordBatch:
+        no_position = pa.nulls(len(document), pa.int64())
+        start, end = (bound - self._bounds[document] for bound in span) if span else (no_position, no_position)
+        columns = {
+            "segment": np.repeat(self._segment["segment"].to_numpy(), len(document)),
+            "document": document,
+            "doc_id": self._documents.field("doc_id").take(document),
+            "item_id": pa.nulls(len(document), pa.string()) if item is None else self._windows.item_ids.take(item),
+        }
+        return pa.record_batch(columns | {"start": start, "end": end})
+
+    def matches(self) -> Iterator[pa.RecordBatch]:
+        for document, owners, start, end in self._occurrences():
+            for match, item in self._windows.items(owners):
+                yield self._rows(document[match], item, start[match], end[match])
+
+    def hits(self) -> Iterator[pa.RecordBatch]:
+        reach, found = np.zeros(self._bounds[-1], np.int64), np.zeros(0, np.int64)
+        for document, owners, start, end in self._occurrences():
+            np.maximum.at(reach, start, end)
+            found = np.union1d(found, document << 32 | owners)
+        if not len(found):
+            return
+        starts = np.flatnonzero(reach)
+        ends = np.maximum.accumulate(reach[starts])
+        opens = np.append(True, starts[1:] >= ends[:-1])
+        yield self._rows(self._document(starts[opens]), None, starts[opens], ends[np.roll(opens, -1)])
+        for owner, item in self._windows.items(found & 0xFFFFFFFF):
+            pairs = np.unique(found[owner] >> 32 << 32 | item)
+            yield self._rows(pairs >> 32, pairs & 0xFFFFFFFF)
+
+
+def _search_segments(
+    block: Broadcast, slop: int, report: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     windows = _Windows(**block.value)
     for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        postings, documents = _Postings(segment), segment["documents"].flatten()
-        ends = np.cumsum(documents.field("n_words").to_numpy())
-        for items, phrases in windows.phrases(postings, slop):
-            found = np.stack(_intersect(postings, phrases, slop))
-            document = np.searchsorted(ends, found[1], "right")
-            within = found[2] <= ends[document]
-            (phrase, start, end), document = found[:, within], document[within]
-            first_word = np.append(0, ends)[document]
-            columns = {
-                "segment": np.repeat(segment["segment"].to_numpy(), len(document)),
-                "document": document,
-                "doc_id": documents.field("doc_id").take(document),
-                "item_id": windows.item_ids.take(items[phrase]),
-                "start": start - first_word,
-                "end": end - first_word,
-            }
-            yield pa.record_batch(columns)
+        yield from report(_Search(segment, windows, slop))
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -187,6 +254,20 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[
     yield block
 
 
+def _search(
+    index: DataFrame, benchmark: DataFrame, window_words: int, slop: int, block_bytes: int, report: Callable
+) -> DataFrame:
+    if window_words < 1 or slop < 0:
+        raise ValueError("window_words must be positive and slop must not be negative")
+    passes = []
+    for items in _item_blocks(benchmark, block_bytes):
+        # A broadcast names its classes instead of carrying them, so only the arrays are sent.
+        block = index.sparkSession.sparkContext.broadcast(vars(_Windows.of(items, window_words)))
+        passes.append(staged(index.mapInArrow(partial(_search_segments, block, slop, report), MATCH_SCHEMA)))
+        block.unpersist()
+    return reduce(DataFrame.unionByName, passes)
+
+
 def find_matches(
     index: DataFrame,
     benchmark: DataFrame,
@@ -194,21 +275,28 @@ def find_matches(
     slop: int = 0,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """Every occurrence of a benchmark window: `doc_id`, `item_id` as text, and the words [`start`, `end`).
+    """Every occurrence of a benchmark window, once: `doc_id`, `item_id` as text, and the words [`start`, `end`).
 
     A window is `window_words` consecutive words of an item, or all the words of a shorter item. With a `slop`,
     up to that many other words may come between them; the shortest match from each start is given. `segment` and
     `document` name the indexed row. The benchmark is broadcast in blocks of `block_bytes`, one pass for each.
     """
-    if window_words < 1 or slop < 0:
-        raise ValueError("window_words must be positive and slop must not be negative")
-    passes = []
-    for items in _item_blocks(benchmark, block_bytes):
-        # A broadcast names its classes instead of carrying them, so only the arrays are sent.
-        block = index.sparkSession.sparkContext.broadcast(vars(_Windows.of(items, window_words)))
-        passes.append(staged(index.mapInArrow(partial(_search_segments, block, slop), MATCH_SCHEMA)))
-        block.unpersist()
-    return reduce(DataFrame.unionByName, passes)
+    return _search(index, benchmark, window_words, slop, block_bytes, _Search.matches).distinct()
+
+
+def find_hits(
+    index: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    slop: int = 0,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+) -> DataFrame:
+    """The same matches, merged inside each task to what `contamination` needs.
+
+    A document gets one row without an item for each run of overlapping matches, and one without a position for
+    each item. So the rows add up where items and occurrences would multiply.
+    """
+    return _search(index, benchmark, window_words, slop, block_bytes, _Search.hits)
 
 
 def contamination(index: DataFrame, matches: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
@@ -220,7 +308,7 @@ def contamination(index: DataFrame, matches: DataFrame, words_per_hit: int = WOR
     ignored. No documents give no rows, and no items give no hits.
     """
     row = ["segment", "document"]
-    hits = merged_spans(matches.select(*row, "start", "end"), *row)
+    hits = merged_spans(matches.select(*row, "start", "end").dropna(), *row)
     items = matches.groupBy(*row).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return (
@@ -234,14 +322,14 @@ def contamination(index: DataFrame, matches: DataFrame, words_per_hit: int = WOR
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that exact 13-word matches do not contaminate."""
     index = build_index(docs)
-    tainted = contamination(index, find_matches(index, benchmark)).where("contaminated").select("text_key").distinct()
+    tainted = contamination(index, find_hits(index, benchmark)).where("contaminated").select("text_key").distinct()
     return lookup(keyed(docs, text_key()), staged(tainted), ["text_key"], "row.doc_id", "left_anti").select("row.*")
 
 
 def run_contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and which items those are from."""
     index = build_index(scan(spark, folder, "documents"))
-    return contamination(index, find_matches(index, scan(spark, folder, "benchmark"))).select(
+    return contamination(index, find_hits(index, scan(spark, folder, "benchmark"))).select(
         "doc_id",
         "n_words",
         "n_hit",

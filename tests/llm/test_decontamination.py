@@ -7,7 +7,7 @@ import re
 import pytest
 
 from blotter.llm import decontamination
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows
 from tests.llm.texts import CLASHING, documents, prose
 
 ITEMS = "item_id long, text string"
@@ -54,8 +54,29 @@ def test_phrase_and_proximity_matches_over_many_segments_and_blocks(spark, slop)
     index = decontamination.build_index(documents(spark, docs), segment_bytes=100)
     found = decontamination.find_matches(index, frame(spark, ITEMS, items), 4, slop, block_bytes=30)
     windows = windows_of([(str(item_id), text) for item_id, text in items], 4)
-    expected = [(doc_id, *match) for doc_id, text in docs for match in matches(words_of(text), windows, slop)]
+    expected = {(doc_id, *match) for doc_id, text in docs for match in matches(words_of(text), windows, slop)}
     assert_rows(found.select("doc_id", "item_id", "start", "end"), expected)
+    hits = decontamination.find_hits(index, frame(spark, ITEMS, items), 4, slop, block_bytes=30)
+    assert_rows(decontamination.contamination(index, hits), rows(decontamination.contamination(index, found)))
+
+
+def test_a_periodic_item_in_a_periodic_text_gives_each_match_once(spark):
+    index = decontamination.build_index(documents(spark, [(1, "0 " * 10_000)]))
+    benchmark = frame(spark, ITEMS, [(7, "0 " * 500)])
+    hits = decontamination.find_hits(index, benchmark)
+    assert decontamination.find_matches(index, benchmark).count() == 9988 and hits.count() == 2
+    assert rows(decontamination.contamination(index, hits).drop("text_key")) == [(1, 10_000, 10_000, ["7"], True)]
+    assert len(decontamination._Windows.of([("7", b"0 " * 500)], 13).start) == 1
+
+
+def test_a_prefix_that_many_items_share_is_searched_as_one_window(spark):
+    prefix = prose(0, 13)
+    items, docs = [(number, f"{prefix} own{number}") for number in range(1000)], [(1, f"{prefix} x " * 50), (2, prefix)]
+    assert len(decontamination._Windows.of([(str(number), text.encode()) for number, text in items], 13).start) == 1001
+    index = decontamination.build_index(documents(spark, docs))
+    hits = decontamination.find_hits(index, frame(spark, ITEMS, items))
+    assert hits.count() == 51 + 2 * 1000
+    assert_rows(decontamination.contamination(index, hits).drop("text_key"), report(docs, items))
 
 
 def test_odd_rows(spark):
@@ -68,8 +89,8 @@ def test_odd_rows(spark):
     ]
     expected, benchmark = report(docs, items), frame(spark, ITEMS, items)
     index = decontamination.build_index(documents(spark, docs))
-    found = decontamination.contamination(index, decontamination.find_matches(index, benchmark))
-    assert_rows(found.drop("text_key"), expected)
+    for search in (decontamination.find_matches, decontamination.find_hits):
+        assert_rows(decontamination.contamination(index, search(index, benchmark)).drop("text_key"), expected)
     clean = [(*doc, *CLASHING) for doc, row in zip(docs, expected) if not row[-1]]
     assert_rows(decontamination.drop_contaminated(documents(spark, docs), benchmark), clean)
 
