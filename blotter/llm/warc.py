@@ -30,15 +30,17 @@ from blotter.llm.batches import text_slices
 from blotter.llm.corpus import nulls_last, scan, utf8
 from blotter.llm.frames import staged
 from blotter.operators.skew import salted_join
-from blotter.runtime import output_folder, task_count
+from blotter.runtime import estimated_bytes, output_folder, task_count
 from blotter.sources.files import Files
 from blotter.sources.listing import locate
 
 MANIFEST = "MANIFEST"
 # A file is measured compressed and a shard before compression, which about halves it: one shard fills several files.
-FILE_BYTES = 2 << 20
-SHARD_BYTES = 16 << 20
-MAX_SHARDS = 1 << 15
+FILE_BYTES = 256 << 20
+SHARD_BYTES = 2 << 30
+MIN_SHARD_BYTES = 16 << 20
+# Every task holds the boundaries of all shards. At the default size, this many shards take 256 TiB.
+MAX_SHARDS = 1 << 17
 SAMPLES_PER_SHARD = 16
 BATCH_BYTES = 4 << 20
 COMPRESSION_LEVEL = 4
@@ -147,17 +149,19 @@ def _write_shards(
     rows = (page for batch in text_slices(batches, BATCH_BYTES) for page in batch.to_pylist())
     for shard, pages in groupby(rows, itemgetter("shard")):
         for number, members in groupby(_members(_records(pages, date), file_bytes), itemgetter(0)):
-            entry = _write_file(folder, f"{shard:05}-{number:05}", map(itemgetter(1), members))
+            entry = _write_file(folder, f"{shard:06}-{number:05}", map(itemgetter(1), members))
             yield pa.RecordBatch.from_pylist([entry], FILES)
 
 
 def _shard_boundaries(entries: DataFrame, shard_bytes: int) -> list[bytes]:
-    """Sort keys that cut the pages into shards of about `shard_bytes`, or into `MAX_SHARDS` larger ones.
+    """Sort keys that cut the pages into shards of about `shard_bytes`.
 
     Spark's own range partitioner samples anew in every run. This sample is drawn by hash and weighted by size.
     """
     total = entries.agg(F.sum(F.col("size") + 1)).first()[0] or 1
-    n_shards = min(math.ceil(total / shard_bytes), MAX_SHARDS)
+    n_shards = math.ceil(total / shard_bytes)
+    if n_shards > MAX_SHARDS:
+        raise ValueError(f"{total} bytes make over {MAX_SHARDS} shards; raise shard_bytes or write several archives")
     spacing = math.ceil(total / (n_shards * SAMPLES_PER_SHARD))
     drawn = entries.where(F.pmod(F.xxhash64("sort_key"), F.lit(spacing)) <= F.col("size"))
     sample = sorted(bytes(row.sort_key) for row in drawn.select("sort_key").distinct().collect())
@@ -177,7 +181,8 @@ def write_warc(
     Of the pages with equal payloads of `revisit_bytes` or more, that with the smallest id is a response and the
     others revisit it, without storing the payload again. Revisits are settled on digests alone and sorted in among
     the pages as notes, so payloads are shuffled once, by address. A file exceeds `file_bytes` only if one record
-    does. A write that was stopped is simply started again; a finished archive raises `FileExistsError`.
+    does. A write that was stopped is simply started again; a finished archive raises `FileExistsError`. A
+    `shard_bytes` that would make over `MAX_SHARDS` shards raises `ValueError` before any file is written.
 
     Null html is empty, and a null or empty address is `about:blank`. Null ids come last, and ties go by address.
     Of repeated rows the first is the response. Other columns are ignored, and no rows make an archive of no files.
@@ -292,8 +297,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return entries.mapInArrow(partial(_read_files, Files(spark, str(folder)).uri), from_arrow_schema(RECORDS))
 
 
+def sizes_for(pages: DataFrame) -> dict[str, int]:
+    """`file_bytes` and `shard_bytes`: the defaults, both scaled down for a crawl that would else leave tasks idle."""
+    shard_bytes = min(max(estimated_bytes(pages) // task_count(pages.sparkSession), MIN_SHARD_BYTES), SHARD_BYTES)
+    return {"file_bytes": shard_bytes * FILE_BYTES // SHARD_BYTES, "shard_bytes": shard_bytes}
+
+
 def run_archive_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive all pages, and describe each record as it is read back."""
-    output = output_folder(spark, output)
-    write_warc(scan(spark, folder, "pages"), output)
+    pages, output = scan(spark, folder, "pages"), output_folder(spark, output)
+    write_warc(pages, output, **sizes_for(pages))
     return read_warc(spark, output).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

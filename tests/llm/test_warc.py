@@ -63,7 +63,7 @@ def test_files_are_sorted_rolled_and_independent_of_partitioning(spark, tmp_path
     warc.write_warc(pages(spark, CRAWL[::-1]).repartition(7), tmp_path / "two", **SMALL_FILES)
     files = archives(tmp_path / "one")
     assert files == archives(tmp_path / "two") and max(map(len, files.values())) <= SMALL_FILES["file_bytes"]
-    assert 2 < len({name[:5] for name in files}) < len(files)
+    assert 2 < len({name[:6] for name in files}) < len(files)
     listed = [(name, len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()]
     assert_rows(manifest.drop("n_records"), listed)
     lines = gzip.decompress(b"".join(files.values())).decode().split("\r\n")
@@ -75,16 +75,25 @@ def test_files_are_sorted_rolled_and_independent_of_partitioning(spark, tmp_path
     assert values("WARC-Refers-To") == values("WARC-Record-ID")[:1] * 99
 
 
-def test_the_default_sizes_roll_a_shard_into_several_full_files(spark, tmp_path):
+def test_the_sizes_for_a_small_crawl_roll_a_shard_into_several_full_files(spark, tmp_path):
     # Made-up pages that fill three quarters of a shard and compress to about half.
-    draw, page_bytes = random.Random(0), warc.SHARD_BYTES // 400
+    draw, page_bytes = random.Random(0), warc.MIN_SHARD_BYTES // 400
     crawl = [(number, f"https://example.org/{number}", draw.randbytes(page_bytes // 2).hex()) for number in range(300)]
-    files = sorted(rows(warc.write_warc(pages(spark, crawl), tmp_path).select("file", "n_bytes")))
-    rolled = [n_bytes for (name, n_bytes), (following, _) in pairwise(files) if name[:5] == following[:5]]
-    assert len(rolled) >= 2 and all(warc.FILE_BYTES - page_bytes < n_bytes <= warc.FILE_BYTES for n_bytes in rolled)
+    sizes = warc.sizes_for(pages(spark, crawl))
+    files = sorted(rows(warc.write_warc(pages(spark, crawl), tmp_path, **sizes).select("file", "n_bytes")))
+    rolled = [n_bytes for (name, n_bytes), (following, _) in pairwise(files) if name[:6] == following[:6]]
+    assert len(rolled) >= 2 and all(0 <= sizes["file_bytes"] - n_bytes < page_bytes for n_bytes in rolled)
     assert warc.read_warc(spark, tmp_path).count() == len(crawl)
 
 
+def test_a_large_crawl_gets_large_files_and_no_shard_size_is_overridden(spark, tmp_path, monkeypatch):
+    assert warc.sizes_for(spark.range(10**13)) == {"file_bytes": 256 << 20, "shard_bytes": 2 << 30}
+    monkeypatch.setattr(warc, "MAX_SHARDS", 2)
+    with pytest.raises(ValueError, match="raise shard_bytes"):
+        warc.write_warc(pages(spark, CRAWL), tmp_path, **SMALL_FILES)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_stopped_write_shows_nothing_and_can_be_started_again(spark, tmp_path):
     with patch.object(Files, "create", side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError):
         warc.write_warc(pages(spark, CRAWL), tmp_path, **SMALL_FILES)
