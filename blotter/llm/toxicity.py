@@ -8,6 +8,7 @@ The model is linear in the counts of *cues*: words and word stems that confirmed
 Cues are counted over the whole corpus; only their weights are fitted on a sample.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,9 @@ from blotter.llm.frames import staged
 from blotter.runtime import spread_if_small
 
 SAMPLE_SIZE = 50_000
+# The model travels to every task. A cue takes its own bytes, an offset and a weight.
+MODEL_BYTES = 64 << 20
+BYTES_BESIDE_CUE = 12
 STEM_BYTES = 5
 # The likelihood-ratio statistic that a cue needs; 6.63 is the 1% point of its distribution.
 MIN_EVIDENCE = 6.63
@@ -37,6 +41,8 @@ LEARNING_RATE = 0.15
 PENALTY = 0.01
 SAMPLE_SCHEMA = "draw long, confirmed boolean, cues array<int>, values array<float>"
 
+logger = logging.getLogger(__name__)
+
 
 def _cue_layers(texts: pa.Array) -> tuple[list[tuple[pa.Array, np.ndarray]], np.ndarray]:
     """For words and for stems, the distinct ones and every word's index into them; and the texts' numbers of words."""
@@ -61,7 +67,7 @@ def _pair_counts(rows: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _choose_cues(marked: DataFrame, confirmed_share: float) -> pa.Array:
+def _choose_cues(marked: DataFrame, confirmed_share: float) -> DataFrame:
     """All words and stems whose documents are confirmed clearly more often than documents at large.
 
     Each is in two or more confirmed documents, so it is their vocabulary that bounds the cues, not that of the corpus.
@@ -79,7 +85,7 @@ def _choose_cues(marked: DataFrame, confirmed_share: float) -> pa.Array:
         .agg(F.sum("n_all").alias("n_all"), F.sum("n_confirmed").alias("n_confirmed"))
         .where((n_confirmed > 1) & (n_confirmed > n_all * lifted_share) & (evidence >= MIN_EVIDENCE))
     )
-    return chosen.toArrow()["cue"].combine_chunks().sort()
+    return staged(chosen)
 
 
 def _features(cues: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,11 +178,15 @@ def _training_sample(marked: DataFrame, cues: pa.Array, sizes: dict[bool, int],
     return pa.concat_tables(strata).combine_chunks()
 
 
-def train(docs: DataFrame, confirmed: DataFrame, prior: float, sample_size: int = SAMPLE_SIZE) -> ToxicityModel:
+def train(
+    docs: DataFrame, confirmed: DataFrame, prior: float, sample_size: int = SAMPLE_SIZE, model_bytes: int = MODEL_BYTES
+) -> ToxicityModel:
     """Learn from the texts of `docs`, of which the share `prior` is toxic and the `doc_id`s in `confirmed` surely are.
 
     At most `sample_size` confirmed ids are used, drawn by hash and broadcast, so no text is shuffled. The weights
     are fitted on those and on at most as many other rows. Every cue that passes the evidence test gets a weight.
+    The cues are measured before they are gathered. If they exceed `model_bytes`, none is dropped: training starts
+    again from half as many examples, whose vocabulary is smaller.
 
     Null texts are empty, a null id is never confirmed, and repeated rows each count. Other columns are ignored. If
     there is nothing to tell apart, as with no rows or none confirmed, every text scores the prior.
@@ -194,7 +204,12 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, sample_size: int
     if len(sizes) < 2 or prior in (0, 1):
         return ToxicityModel(pa.array([], pa.binary()), np.zeros(0), _logit(prior))
     confirmed_share = sizes[True] / sum(sizes.values())
-    cues = _choose_cues(marked, confirmed_share)
+    chosen = _choose_cues(marked, confirmed_share).select("cue")
+    n_bytes = chosen.agg(F.sum(F.length("cue") + BYTES_BESIDE_CUE)).first()[0]
+    if n_bytes and n_bytes > model_bytes:
+        logger.warning("the cues of %d examples take %d bytes; training on half as many", sizes[True], n_bytes)
+        return train(docs, confirmed, prior, sizes[True] // 2, model_bytes)
+    cues = chosen.toArrow()["cue"].combine_chunks().sort()
     sample = _training_sample(marked, cues, sizes, sample_size)
     return ToxicityModel(cues, *_fit(sample, len(cues), prior, confirmed_share))
 

@@ -1,6 +1,9 @@
-"""The positive-unlabelled classifier on documents that it has not seen."""
+"""The positive-unlabelled classifier against a plain dense version, and on documents that it has not seen."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -63,6 +66,80 @@ def test_a_negative_risk_on_clean_documents_is_undone():
     assert np.sign(usual).tolist() == [-1, 1, 1, 1] and np.sign(overfitted).tolist() == [1, -1, -1, -1]
 
 
+def risks(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> tuple[float, float]:
+    """The risk on toxic documents, and the estimate of that on clean ones, as the textbook writes them."""
+    as_clean = 1 / (1 + np.exp(-margins))
+    return prior * (1 - as_clean[confirmed]).mean(), as_clean.mean() - prior * as_clean[confirmed].mean()
+
+
+def objective_gradient(features: np.ndarray, parameters: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
+    """By complex steps: the gradient of the whole risk, or of the negated clean risk where that is negative."""
+    overfitted = risks(features @ parameters, confirmed, prior)[1] < 0
+    nudged = (risks(features @ parameters + 1e-20j * column, confirmed, prior) for column in features.T)
+    return np.array([(-clean if overfitted else toxic + clean).imag / 1e-20 for toxic, clean in nudged])
+
+
+@pytest.mark.parametrize(("lead", "negative"), [(0, False), (8, True)])
+def test_the_gradient_is_that_of_the_non_negative_risk(lead, negative):
+    confirmed, prior = np.arange(40) < 6, 0.4
+    margins = np.random.default_rng(0).normal(size=40) + lead * (confirmed - 0.5)
+    found = toxicity.risk_gradient(margins, prior * confirmed / 6, np.full(40, 1 / 40))
+    assert (risks(margins, confirmed, prior)[1] < 0) == negative
+    assert np.allclose(found, objective_gradient(np.eye(40), margins, confirmed, prior), rtol=1e-9, atol=0)
+
+
+def cues_in(text: str) -> tuple[Counter, int]:
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+    return Counter(words + [word[:5] + b"*" for word in words]), len(words)
+
+
+def qualifies(n_all: int, n_confirmed: int, share: float) -> bool:
+    sides = ((n_confirmed, share), (n_all - n_confirmed, 1 - share))
+    evidence = sum(2 * seen * math.log(seen / (n_all * expected)) for seen, expected in sides if seen)
+    return n_confirmed > 1 and n_confirmed * (1 - share) > 2 * share * (n_all - n_confirmed) and evidence >= 6.63
+
+
+def test_cues_weights_and_scores_equal_those_of_a_dense_fit(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 60)
+    corpus, prior, confirmed = CORPUS[:300], 0.3, np.arange(300) % 15 == 0
+    counts, n_words = zip(*(cues_in(text) for _, text in corpus))
+    n_all, n_confirmed = (Counter(cue for found in docs for cue in found) for docs in (counts, counts[::15]))
+    cues = sorted(cue for cue in n_all if qualifies(n_all[cue], n_confirmed[cue], confirmed.mean()))
+    damped = np.array([[found[cue] for cue in cues] for found in counts]) / (1 + np.array([n_words]).T / 100) ** 0.25
+    features = np.column_stack([damped.astype(np.float32), np.ones(300)])
+    parameters, mean, square, n_negative = np.append(np.zeros(len(cues)), math.log(prior / (1 - prior))), 0, 0, 0
+    for step in range(1, 61):
+        n_negative += risks(features @ parameters, confirmed, prior)[1] < 0
+        gradient = objective_gradient(features, parameters, confirmed, prior)
+        gradient[:-1] += toxicity.PENALTY * prior / confirmed.sum()
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        parameters -= toxicity.LEARNING_RATE * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.999**step))
+        parameters[:-1] = parameters[:-1].clip(0)
+
+    learnt = toxicity.train(documents(spark, corpus), frame(spark, "doc_id long", CONFIRMED), prior)
+    assert learnt.cues.to_pylist() == cues and 0 < n_negative < 60
+    assert np.allclose([*learnt.weights, learnt.bias], parameters, atol=1e-4)
+    scores = dict(rows(documents(spark, corpus).select("doc_id", learnt.score())))
+    assert np.allclose([scores[row] for row in range(300)], 1 / (1 + np.exp(-features @ parameters)), atol=1e-4)
+
+
+def test_cues_that_outgrow_the_model_halve_the_sample_and_none_of_its_cues_is_dropped(spark):
+    tables = documents(spark, CORPUS), frame(spark, "doc_id long", CONFIRMED)
+    halved = toxicity.train(*tables, 0.2, sample_size=30)
+    n_bytes = sum(len(cue) + toxicity.BYTES_BESIDE_CUE for cue in halved.cues.to_pylist())
+    bounded = toxicity.train(*tables, 0.2, model_bytes=n_bytes)
+    assert bounded.cues == halved.cues and np.array_equal(bounded.weights, halved.weights)
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark, tmp_path):
+    # The toxic label's document is absent, so every text scores the prior of one in two.
+    docs = documents(spark, [(1, "text")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id long, toxic int", [(1, 0), (2, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows(toxicity.run_toxicity_scores(spark, str(tmp_path))) == [(1, False, 0.5, 1)]
+    assert toxicity.drop_toxic(docs, toxicity.train_on_labels(docs, scan(spark, tmp_path, "labels"))).isEmpty()
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, table_set):
     docs, labels = (scan(spark, table_set("sf0.01").folder, table) for table in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
