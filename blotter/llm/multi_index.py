@@ -28,14 +28,16 @@ THRESHOLD = 0.95
 TARGET_RECALL = 0.99
 CELL_SIZE = 128
 CHUNK_SIZE = 1024
-MAX_CODES = 1024
+# The most codes in a codebook. Cells grow past `CELL_SIZE` only above two billion distinct vectors.
+MAX_CODES = 4096
 # Codebooks are fitted on at most this many vectors and numbers; recall is measured in blocks of as many numbers.
 SAMPLE_SIZE = 50_000
 SAMPLE_NUMBERS = 1 << 22
 CALIBRATION_PAIRS = 4000
-# Real links are measured from the ids divisible by the first number, and from about the second number of vectors.
-RECALL_EVERY = 50
+# The probes are set from the real links of about this many vectors, whatever the size of the table.
 RECALL_DRAWS = 4000
+# The recall that is reported on request is that of the ids divisible by this number.
+RECALL_EVERY = 50
 KMEANS_STEPS = 15
 ROWS_PER_STEP = 1024
 COSINES_PER_STEP = 1 << 21
@@ -140,7 +142,7 @@ def fit_index(points: np.ndarray, n_codes: int, threshold: float, target_recall:
     aside -= origins * (aside * origins).sum(axis=1, keepdims=True)
     turned = threshold * origins + math.sqrt(1 - threshold**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
     needed = _probes_needed(index, np.vstack([origins, turned]), np.arange(2 * CALIBRATION_PAIRS).reshape(2, -1))
-    return _lengthened(index, np.bincount(needed, minlength=index.n_cells + 1), target_recall)
+    return _lengthened(index, np.bincount(needed), target_recall)
 
 
 def _placed(vectors: DataFrame, index: MultiIndex, cores: Cores) -> DataFrame:
@@ -192,9 +194,8 @@ def _tiles(indexed: DataFrame, chunk_size: int) -> DataFrame:
     n_partners = other_side.outside + F.when(in_core, 0).otherwise(other_side.inside)
     own = F.when(in_core, own_side.outside + F.pmod(draw, own_side.inside)).otherwise(F.pmod(draw, own_side.outside))
     tile = F.when(resident, F.shiftleft(own, 32) + F.col("other")).otherwise(F.shiftleft("other", 32) + own)
-    # The grid has at most MAX_CODES squared cells, however many vectors there are.
     return (
-        stays.join(F.broadcast(staged(_chunk_counts(stays, chunk_size))), "cell")
+        lookup(stays, staged(_chunk_counts(stays, chunk_size)), ["cell"], "node")
         .withColumn("other", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .select("cell", "width", tile.alias("tile"), "resident", "node", "n_copies", "embedding", "cells", "core")
     )
@@ -289,15 +290,15 @@ def _measured(
 
     The target also has to hold for the average query, so that a crowd's many easy links hide no loss elsewhere.
     """
-    totals = np.zeros((index.n_cells + 1, 2))
+    totals = [(0, 0, 0.0)]
     share = F.col("n_links") / F.sum("n_links").over(Window.partitionBy("node"))
     for block in _blocks(queries, index.width):
         counts = vectors.mapInArrow(partial(_count_needed, index, cores, block), "node long, needed long, n_links long")
         counts = counts.groupBy("node", "needed").agg(F.sum("n_links").alias("n_links")).withColumn("share", share)
-        for needed, *weights in counts.groupBy("needed").sum("n_links", "share").collect():
-            totals[needed] += weights
-    for weights in totals.T:
-        index = _lengthened(index, weights, target_recall)
+        totals += counts.groupBy("needed").sum("n_links", "share").collect()
+    needed, *weightings = zip(*totals)
+    for weights in weightings:
+        index = _lengthened(index, np.bincount(needed, weights), target_recall)
     return index
 
 
@@ -305,9 +306,10 @@ class VectorIndex:
     """A multi-index of all rows of `vectors` (`vec_id`, `embedding`) for links at a cosine of `threshold` or more.
 
     Equal vectors are indexed once. The codebooks are fitted on at most `sample_size` vectors, drawn by hash, and
-    sized for about `cell_size` vectors a cell. The traversal is then lengthened until it finds `target_recall` of the
-    links that brute force finds to all rows, both from the ids divisible by 50 and from vectors drawn by hash. A
-    `target_recall` above 1 visits every cell.
+    sized for about `cell_size` vectors a cell. Each has at most `max_codes` codes, and no more than the sample has
+    vectors; beyond that, cells hold more and cost more, but lose no link. The traversal is then lengthened until it
+    finds `target_recall` of the links that brute force finds from about `n_draws` vectors to all rows, which takes
+    the same number of scans at any size. A `target_recall` above 1 visits every cell.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and vectors of
     different lengths never link. Rows with null or repeated ids are judged each by its own vector, and repeated
@@ -321,9 +323,13 @@ class VectorIndex:
         target_recall: float = TARGET_RECALL,
         cell_size: int = CELL_SIZE,
         sample_size: int = SAMPLE_SIZE,
+        max_codes: int = MAX_CODES,
+        n_draws: int = RECALL_DRAWS,
     ):
         if not -1 <= threshold <= 1:
             raise ValueError("threshold must be a cosine")
+        if not 1 <= max_codes <= math.isqrt(np.iinfo(np.int32).max):
+            raise ValueError("max_codes must be positive, and its square must fit 32 bits")
         finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
         usable = finite & F.exists("embedding", lambda number: number != 0)
         vector_key = F.when(usable, digest(F.col("embedding").cast("string"))).alias("vector_key")
@@ -337,16 +343,15 @@ class VectorIndex:
         width = max(width or 0, 2)
         sample = distinct.orderBy("vector_key").limit(max(min(sample_size, SAMPLE_NUMBERS // width), 1))
         points = _unit_rows(sample.select("embedding").toArrow()[0], width) if n_vectors else np.eye(1, width)
-        n_codes = min(math.isqrt(n_vectors // cell_size) + 1, MAX_CODES)
+        n_codes = min(math.isqrt(n_vectors // cell_size) + 1, max_codes)
         crowds = find_crowds(points, threshold, max(cell_size * len(points) / max(n_vectors, 1), 2))
         points_per_code = math.ceil(len(points) / n_codes)
         self.index = fit_index(thinned(points, crowds, points_per_code), n_codes, threshold, target_recall)
         cores, spread = cores_of(points, crowds, threshold), spread_if_small(distinct)
         usual = spread.where(F.size("embedding") == width).select("vector_key", "node", "embedding")
-        drawn = usual.where(F.pmod(F.xxhash64("vector_key"), F.lit(max(n_vectors, 1))) < RECALL_DRAWS)
-        for queries in (self._with_ids_divisible(usual, RECALL_EVERY), drawn):
-            if self.index.n_probes < self.index.n_cells:
-                self.index = _measured(self.index, cores, usual, queries, target_recall)
+        drawn = usual.where(F.pmod(F.xxhash64("vector_key"), F.lit(max(n_vectors, 1))) < n_draws)
+        if self.index.n_probes < self.index.n_cells:
+            self.index = _measured(self.index, cores, usual, drawn, target_recall)
         self._indexed = staged(_placed(spread, self.index, cores))
 
     def _with_ids_divisible(self, vectors: DataFrame, every: int) -> DataFrame:
@@ -381,7 +386,8 @@ class VectorIndex:
     def recall(self, every: int = RECALL_EVERY) -> float:
         """The share of brute-force links that the index finds, from the ids divisible by `every` to all rows.
 
-        Equal vectors, which always link, and vectors of an unusual length are left out. No links give 1.
+        Equal vectors, which always link, and vectors of an unusual length are left out. No links give 1. This is
+        an audit that no search needs: with a fixed `every`, its work grows with the square of the table.
         """
         indexed = self._indexed.where(F.size("embedding") == self.index.width)
         n_links = n_found = 0
