@@ -1,23 +1,23 @@
 """Deleting later repeats of runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A *window* is a run of lines that just reaches `min_words`, counted forwards from its first line or backwards from
-its last. Every repeated run that is long enough is a union of repeated windows, and equal windows have the same
-smallest line hash. Those minima are the fingerprints: no repeat can be missed by joining on them alone.
+A run of lines counts if it has `min_words` words, or `min_lines` lines with `word_floor` words. A *window* is a run
+that just counts, going forwards from its first line or backwards from its last. Every repeated run is a union of
+repeated windows, and equal windows have the same smallest line hash. Those minima are the fingerprints: no repeat
+can be missed by joining on them alone.
 
 Each position of a fingerprint is joined to its earliest one, and the match is extended line by line in both
 directions. Windows inside the match are repeats. A window that reaches beyond it differs from the earliest
 position's wherever it occurs, so these windows are then compared among themselves. No step forms all pairs.
 
-Two kinds of repeat have too few words in whole lines for such a window. *Short runs* of several lines are hashed
-whole. A line in a *passage* that begins or ends inside other lines shares at least half of the words that it lacks
-on one side, so it is hashed with that many to either side. Where such an *anchor* recurs at a line that no run
-covers, all the passages around that line are compared.
+That leaves the lone line in a repeated *passage* that begins and ends inside other lines. It shares at least half of
+the words that it lacks on one side, so it is hashed with that many to either side. Only where such an *anchor* recurs
+at a line that no window covers are the passages around that line compared.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from dataclasses import astuple, dataclass
 from itertools import accumulate, batched, chain, starmap
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import document_key, keyed, nulls_last, rewritten, scan, utf8
 from blotter.llm.frames import merged_spans, never_broadcast, staged, total_length
-from blotter.operators.skew import salted_join
+from blotter.operators.skew import lookup, salted_join
 from blotter.runtime import spread_if_small
 
 MIN_WORDS = 50
@@ -40,97 +40,84 @@ WINNOW_BYTES = 1 << 20
 MARKS_PER_BATCH = 1 << 13
 # A window takes `left` lines before its fingerprint and `right` after it, and is the text's lines [start, end).
 WINDOW = pa.struct({name: pa.int32() for name in ("left", "right", "start", "end")})
-POSITIONS = pa.schema(
+# A mark stands at the lines [line, end). That of a window minimum has its windows and their other line hashes,
+# nearest first; an anchor or a passage has none.
+MARKS = pa.schema(
     {
         "doc_id": pa.int64(),
         "document_key": pa.binary(),
         "line": pa.int32(),
+        "end": pa.int32(),
         "fingerprint": pa.binary(),
         "before": pa.list_(pa.binary()),
         "after": pa.list_(pa.binary()),
         "windows": pa.list_(WINDOW),
     }
 )
-# A short run, an anchor or a passage, which stands for the text's lines [line, end).
-MARKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "document_key": pa.binary(),
-        "line": pa.int32(),
-        "end": pa.int32(),
-        "fingerprint": pa.binary(),
-        "anchor": pa.bool_(),
-    }
-)
 
 
-def _filled_lines(text: bytes) -> tuple[list[int], list[bytes]]:
-    """The numbers of the lines that are not blank, followed by the count of all lines; and those lines, stripped."""
-    lines = [line.strip() for line in text.split(b"\n")]
-    return [*(number for number, line in enumerate(lines) if line), len(lines)], list(filter(None, lines))
+@dataclass(frozen=True)
+class Rule:
+    """How much has to repeat for its lines to go."""
 
+    min_words: int = MIN_WORDS
+    min_lines: int = MIN_LINES
+    word_floor: int = WORD_FLOOR
 
-def _windows(reached: list[int], min_words: int, min_lines: int = 1) -> Iterator[tuple[int, int]]:
-    """The runs [start, end) that just reach both minima, in a text with `reached` words before each line."""
-    bounds = list(enumerate(reached))
-    forwards = ((start, max(bisect_left(reached, words + min_words), start + min_lines)) for start, words in bounds)
-    backwards = ((min(bisect_right(reached, words - min_words) - 1, end - min_lines), end) for end, words in bounds)
-    windows = dict.fromkeys(chain(forwards, backwards))
-    return ((start, end) for start, end in windows if start >= 0 and end < len(reached))
+    def __post_init__(self):
+        if min(astuple(self)) < 1:
+            raise ValueError("min_lines, word_floor and min_words must be positive")
 
+    def windows(self, reached: list[int]) -> Iterator[tuple[int, int]]:
+        """The runs [start, end) that just count, in a text with `reached` words before each line."""
+        windows = {}
+        for bound, words in enumerate(reached):
+            by_lines = max(bisect_left(reached, words + self.word_floor), bound + self.min_lines)
+            windows[bound, min(bisect_left(reached, words + self.min_words), by_lines)] = None
+            by_lines = min(bisect_right(reached, words - self.word_floor) - 1, bound - self.min_lines)
+            windows[max(bisect_right(reached, words - self.min_words) - 1, by_lines), bound] = None
+        return ((start, end) for start, end in windows if start >= 0 and end < len(reached))
 
-def winnow(text: bytes, min_words: int) -> Iterator[dict]:
-    """Each line that is some window's minimum, with those windows and their line hashes, nearest first."""
-    numbers, lines = _filled_lines(text)
-    hashes = list(map(xxh3_128_digest, lines))
-    reached = list(accumulate((len(line.split(maxsplit=min_words)) for line in lines), initial=0))
-    selected = defaultdict(list)
-    for start, end in _windows(reached, min_words):
-        line = hashes.index(min(hashes[start:end]), start)
-        selected[line].append((line - start, end - 1 - line, numbers[start], numbers[end]))
-    for line, windows in selected.items():
-        left, right = (max(window[side] for window in windows) for side in (0, 1))
-        context = {"before": hashes[line - left : line][::-1], "after": hashes[line + 1 : line + 1 + right]}
-        yield {"line": numbers[line], "fingerprint": hashes[line], "windows": windows, **context}
 
+class Lines:
+    """The lines of a text that are not blank, stripped. Its marks are tuples of the `MARKS` columns from `line` on."""
 
-def _positions(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, WINNOW_BYTES):
-        rows = [doc | position for doc in batch.to_pylist() for position in winnow(doc["text"], min_words)]
-        yield pa.RecordBatch.from_pylist(rows, POSITIONS)
-
-
-class _Text:
-    """The lines and words of a text. Its marks are tuples of `line`, `end`, `fingerprint` and `anchor`."""
-
-    def __init__(self, text: bytes, min_words: int):
-        self.numbers, self.lines = _filled_lines(text)
+    def __init__(self, text: bytes, rule: Rule):
+        lines = [line.strip() for line in text.split(b"\n")]
+        self.numbers = [*(number for number, line in enumerate(lines) if line), len(lines)]
+        self.lines, self.rule = list(filter(None, lines)), rule
         split = [line.split() for line in self.lines]
         self.words, self.reached = list(chain.from_iterable(split)), list(accumulate(map(len, split), initial=0))
-        self.min_words, self.lacking = min_words, [min_words - len(words) for words in split]
-
-    def _in_context(self, line: int, n_words: int, lefts: Iterable[int], anchor: bool) -> Iterator[tuple]:
+        self.lacking = [rule.min_words - len(words) for words in split]
+
+    def winnow(self) -> Iterator[tuple]:
+        """A mark for each line that is some window's minimum."""
+        hashes, numbers, selected = list(map(xxh3_128_digest, self.lines)), self.numbers, defaultdict(list)
+        for start, end in self.rule.windows(self.reached):
+            line = hashes.index(min(hashes[start:end]), start)
+            selected[line].append((line - start, end - 1 - line, numbers[start], numbers[end]))
+        for line, windows in selected.items():
+            lefts, rights, *_ = zip(*windows)
+            before, after = hashes[line - max(lefts) : line][::-1], hashes[line + 1 : line + 1 + max(rights)]
+            yield numbers[line], numbers[line + 1], hashes[line], before, after, windows
+
+    def _in_context(self, line: int, n_words: int, lefts: Iterable[int]) -> Iterator[tuple]:
         """A line with `n_words` words around it, for each number in `lefts` of those that stand before it."""
         first, last = self.reached[line : line + 2]
         for left in lefts:
             if left <= first and (end := last + n_words - left) <= len(self.words):
                 parts = b" ".join(self.words[first - left : first]), self.lines[line], b" ".join(self.words[last:end])
-                yield self.numbers[line], self.numbers[line + 1], xxh3_128_digest(b"\n".join(parts)), anchor
-
-    def short_runs(self, min_lines: int, word_floor: int) -> Iterator[tuple]:
-        for start, end in _windows(self.reached, word_floor, min_lines):
-            if self.reached[end] - self.reached[start] < self.min_words:
-                yield self.numbers[start], self.numbers[end], xxh3_128_digest(b"\n".join(self.lines[start:end])), False
+                yield self.numbers[line], self.numbers[line + 1], xxh3_128_digest(b"\n".join(parts)), None, None, None
 
     def anchors(self) -> Iterator[tuple]:
         for line, lacking in enumerate(self.lacking):
-            if lacking > 0 and len(self.words) >= self.min_words:
+            if lacking > 0 and len(self.words) >= self.rule.min_words:
                 half = (lacking + 1) // 2
-                yield from self._in_context(line, half, (0, half), True)
+                yield from self._in_context(line, half, (0, half))
 
     def passages(self, numbers: list[int]) -> Iterator[tuple]:
         for line in (bisect_left(self.numbers, number) for number in numbers):
-            yield from self._in_context(line, self.lacking[line], range(self.lacking[line] + 1), False)
+            yield from self._in_context(line, self.lacking[line], range(self.lacking[line] + 1))
 
 
 def _marks(texts: DataFrame, marks_of: Callable[[dict], Iterable[tuple]]) -> DataFrame:
@@ -142,11 +129,8 @@ def _marks(texts: DataFrame, marks_of: Callable[[dict], Iterable[tuple]]) -> Dat
         for rows in batched(marks, MARKS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), schema=MARKS)
 
-    return _placed(texts.mapInArrow(mark, from_arrow_schema(MARKS)))
-
-
-def _placed(rows: DataFrame) -> DataFrame:
-    return staged(rows).withColumn("place", nulls_last("doc_id", "document_key", "line"))
+    marks = staged(texts.mapInArrow(mark, from_arrow_schema(MARKS)))
+    return marks.withColumn("place", nulls_last("doc_id", "document_key", "line"))
 
 
 def _after_earliest(rows: DataFrame, keys: list[str], *carried: str) -> DataFrame:
@@ -171,60 +155,56 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread.select(F.col("doc_id").cast("long"), document_key(), utf8().alias("text"))
 
 
-def _long_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The `place` and the lines [`start`, `end`) of each window that repeats an earlier one."""
-    positions = _placed(texts.mapInArrow(partial(_positions, min_words), from_arrow_schema(POSITIONS)))
+def _repeated_windows(minima: DataFrame) -> DataFrame:
+    """The `place` of the minimum and the lines [`start`, `end`) of each window that repeats an earlier one."""
+    positions = minima.select("place", "fingerprint", "before", "after", "windows")
+    matched = (F.col("left") <= F.col("matched_left")) & (F.col("right") <= F.col("matched_right"))
+    content = F.struct("fingerprint", F.slice("before", 1, F.col("left")), F.slice("after", 1, F.col("right")))
     windows = staged(
         _after_earliest(positions, ["fingerprint"], "before", "after")
         .withColumns({"matched_left": _extension("before"), "matched_right": _extension("after")})
         .select("*", F.inline("windows"))
-        .select(
-            *("place", "start", "end", "fingerprint"),
-            F.slice("before", 1, F.col("left")).alias("before"),
-            F.slice("after", 1, F.col("right")).alias("after"),
-            ((F.col("left") <= F.col("matched_left")) & (F.col("right") <= F.col("matched_right"))).alias("matched"),
-        )
+        .select("place", "start", "end", F.when(~matched, content).alias("unmatched"))
     )
-    others = _after_earliest(windows.where("NOT matched"), ["fingerprint", "before", "after"]).drop("earliest")
-    return windows.where("matched").unionByName(others).select("place", "start", "end")
+    others = _after_earliest(windows.where("unmatched IS NOT NULL"), ["unmatched"]).drop("earliest")
+    return windows.where("unmatched IS NULL").unionByName(others).select("place", "start", "end")
 
 
-def _lines_in_passages(
-    texts: DataFrame, anchors: DataFrame, recurring: DataFrame, runs: DataFrame, min_words: int
-) -> DataFrame:
-    """The repeated passages around every line that shares an anchor with a `recurring` one outside the `runs`."""
-    covered = F.exists("spans", lambda span: (span["start"] <= F.col("line")) & (F.col("line") < span["end"]))
-    undecided = recurring.join(runs, "document_key", "left").where(F.col("spans").isNull() | ~covered)
-    sought = never_broadcast(undecided.select("fingerprint").distinct())
+def _lines_in_passages(texts: DataFrame, anchors: DataFrame, runs: DataFrame, rule: Rule) -> DataFrame:
+    """The marks of the repeated passages around every line that shares an anchor with a later line outside `runs`.
+
+    Lines are looked up one by one, so that no step grows with the length of their document.
+    """
+    anchors, line = anchors.select("fingerprint", "place"), ["document_key", "line"]
+    recurring = staged(_after_earliest(anchors, ["fingerprint"]).select("fingerprint", "place.*"))
+    covered = runs.select("document_key", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+    sought = never_broadcast(recurring.join(covered.hint("merge"), line, "left_anti").select("fingerprint").distinct())
     suspects = salted_join(anchors, sought, ["fingerprint"], "place", counts=recurring.groupBy("fingerprint").count())
-    lines = never_broadcast(suspects.groupBy("document_key").agg(F.collect_set("line").alias("lines")))
+    lines = staged(suspects.groupBy("place.document_key").agg(F.collect_set("place.line").alias("lines")))
 
     def passages(doc: dict) -> Iterator[tuple]:
-        return _Text(doc["text"], min_words).passages(doc["lines"])
+        return Lines(doc["text"], rule).passages(doc["lines"])
 
-    return _after_earliest(_marks(texts.join(lines, "document_key"), passages), ["fingerprint"])
+    suspected = lookup(texts, lines, ["document_key"], F.spark_partition_id())
+    return _after_earliest(_marks(suspected, passages).select("fingerprint", "place", "end"), ["fingerprint"])
 
 
 def repeated_runs(
     docs: DataFrame, min_words: int = MIN_WORDS, min_lines: int = MIN_LINES, word_floor: int = WORD_FLOOR
 ) -> DataFrame:
     """Per `document_key` that has any, the `spans` of line numbers, from 0, that repeat an earlier run or passage."""
-    if min(min_words, min_lines, word_floor) < 1:
-        raise ValueError("min_lines, word_floor and min_words must be positive")
+    rule, texts = Rule(min_words, min_lines, word_floor), _texts(docs)
 
-    def short_runs_and_anchors(doc: dict) -> Iterator[tuple]:
-        text = _Text(doc["text"], min_words)
-        return chain(text.short_runs(min_lines, word_floor), text.anchors())
+    def minima_and_anchors(doc: dict) -> Iterator[tuple]:
+        lines = Lines(doc["text"], rule)
+        return chain(lines.winnow(), lines.anchors())
 
-    texts, span = _texts(docs), ["document_key", F.col("line").alias("start"), "end"]
-    long_runs = _long_runs(texts, min_words).select("place.document_key", "start", "end")
-    marks = _marks(texts, short_runs_and_anchors)
-    later = staged(_after_earliest(marks, ["fingerprint"]).select(*MARKS.names))
-    short_runs = later.where("NOT anchor").select(*span)
-    runs = never_broadcast(merged_spans(long_runs.unionByName(short_runs).distinct(), "document_key"))
-    in_passages = _lines_in_passages(texts, marks.where("anchor"), later.where("anchor"), runs, min_words)
-    repeats = runs.select("document_key", F.inline("spans")).unionByName(in_passages.select(*span).distinct())
-    return merged_spans(repeats, "document_key")
+    marks = _marks(texts, minima_and_anchors)
+    windows = _repeated_windows(marks.where("windows IS NOT NULL"))
+    runs = staged(windows.select("place.document_key", "start", "end").distinct())
+    in_passages = _lines_in_passages(texts, marks.where("windows IS NULL"), runs, rule)
+    lone_lines = in_passages.select("place.document_key", "place.line", "end").distinct()
+    return merged_spans(runs.union(lone_lines), "document_key")
 
 
 def _without_lines(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -285,5 +265,5 @@ def without_repeated_runs(
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of lines, and the lines in passages of 50 words, that an earlier place already has."""
+    """Every document without the runs of lines, and the lines in passages of 50 words, that an earlier place has."""
     return delete_repeated_runs(scan(spark, folder, "documents"))

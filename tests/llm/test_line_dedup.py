@@ -1,6 +1,7 @@
 """Winnowing against a list of every run of lines."""
 
 import random
+import time
 from collections import defaultdict
 from os.path import commonprefix
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import line_dedup
+from blotter.llm.line_dedup import Lines, Rule
 from tests.helpers import assert_rows, rows
 from tests.llm.texts import CLASHING, documents, prose
 
@@ -65,9 +67,10 @@ def test_every_repeated_run_is_found_whatever_its_neighbours(spark, min_words):
     docs = [(number, "\n".join(draw.choices(lines, k=draw.randrange(40)))) for number in range(80)]
     found = line_dedup.delete_repeated_runs(documents(spark, docs[::-1]), min_words)
     assert_rows(found.drop("runs"), deduplicated(docs, min_words))
-    winnowed = line_dedup._long_runs(line_dedup._texts(documents(spark, docs[::-1])), min_words)
+    texts, rule = line_dedup._texts(documents(spark, docs[::-1])), Rule(min_words)
+    winnowed = line_dedup._repeated_windows(line_dedup._marks(texts, lambda doc: Lines(doc["text"], rule).winnow()))
     winnowed = winnowed.select("place.doc_id", F.explode(F.sequence("start", F.col("end") - 1)))
-    assert set(rows(winnowed)) == lines_in_runs(docs, min_words)
+    assert set(rows(winnowed)) == lines_in_runs(docs, min_words) | lines_in_runs(docs, 5, 2)
 
 
 def test_every_line_in_a_repeated_passage_is_found_wherever_the_passage_ends(spark):
@@ -91,7 +94,30 @@ def test_short_runs_and_passages_that_begin_and_end_inside_a_line(spark):
 
 def test_winnowing_selects_few_of_many_short_lines():
     text = "\n".join(prose(seed, 2) for seed in range(2000))
-    assert len(list(line_dedup.winnow(text.encode(), 50))) < 2000 / 10
+    assert len(list(Lines(text.encode(), Rule(word_floor=50)).winnow())) < 2000 / 10
+    assert len(list(Lines(text.encode(), Rule()).winnow())) < 2000 * 0.55
+
+
+def test_a_two_line_footer_goes_by_winnowing_alone(spark, monkeypatch):
+    footer, find = f"{prose(1, 3)}\n{prose(2, 2)}", line_dedup._repeated_windows
+    docs = documents(spark, [(number, f"{prose(10 + number, 60)}\n{footer}") for number in range(2)])
+    assert_rows(line_dedup.delete_repeated_runs(docs).select("n_removed"), [(0,), (2,)])
+    monkeypatch.setattr(line_dedup, "_repeated_windows", lambda minima: find(minima.limit(0)))
+    assert_rows(line_dedup.delete_repeated_runs(docs).select("n_removed"), [(0,), (0,)])
+
+
+def test_a_long_text_of_repeated_blocks_takes_linear_time(spark):
+    block = "\n".join(prose(seed, 4) for seed in range(4))
+
+    def seconds(n_blocks: int) -> float:
+        docs = documents(spark, [(1, "\n".join(f"{block}\nown{number}" for number in range(n_blocks)))])
+        started = time.perf_counter()
+        found = rows(line_dedup.delete_repeated_runs(docs).select("n_removed", F.size("runs")))
+        assert found == [(4 * (n_blocks - 1), n_blocks - 1)]
+        return time.perf_counter() - started
+
+    # The longer text has 10 MB. Work that grows with the square would take a hundred times as long.
+    assert seconds(90_000) < 20 * seconds(9000)
 
 
 def test_odd_rows(spark):
