@@ -29,19 +29,20 @@ from xxhash import xxh3_128_digest
 from blotter.llm.batches import text_slices
 from blotter.llm.corpus import document_key, keyed, nulls_last, rewritten, scan, utf8
 from blotter.llm.frames import merged_spans, never_broadcast, staged, total_length
-from blotter.operators.skew import lookup, salted_join
-from blotter.runtime import spread_if_small
+from blotter.operators.skew import salted_join
+from blotter.runtime import spread_if_small, task_count
 
 MIN_WORDS = 50
 MIN_LINES = 2
 # Lines with fewer words between them, such as two closing brackets, recur by chance.
 WORD_FLOOR = 5
+HASH_BYTES = 16
 WINNOW_BYTES = 1 << 20
 MARKS_PER_BATCH = 1 << 13
 # A window takes `left` lines before its fingerprint and `right` after it, and is the text's lines [start, end).
 WINDOW = pa.struct({name: pa.int32() for name in ("left", "right", "start", "end")})
 # A mark stands at the lines [line, end). That of a window minimum has its windows and their other line hashes,
-# nearest first; an anchor or a passage has none.
+# nearest first and end to end; an anchor has none.
 MARKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,11 +50,13 @@ MARKS = pa.schema(
         "line": pa.int32(),
         "end": pa.int32(),
         "fingerprint": pa.binary(),
-        "before": pa.list_(pa.binary()),
-        "after": pa.list_(pa.binary()),
+        "before": pa.binary(),
+        "after": pa.binary(),
         "windows": pa.list_(WINDOW),
     }
 )
+# One of the `n_passages` that run through a line.
+PASSAGES = pa.schema([*list(MARKS)[:5], pa.field("n_passages", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ class Rule:
 
 
 class Lines:
-    """The lines of a text that are not blank, stripped. Its marks are tuples of the `MARKS` columns from `line` on."""
+    """The lines of a text that are not blank, stripped. Its marks and passages are rows from the column `line` on."""
 
     def __init__(self, text: bytes, rule: Rule):
         lines = [line.strip() for line in text.split(b"\n")]
@@ -99,7 +102,7 @@ class Lines:
         for line, windows in selected.items():
             lefts, rights, *_ = zip(*windows)
             before, after = hashes[line - max(lefts) : line][::-1], hashes[line + 1 : line + 1 + max(rights)]
-            yield numbers[line], numbers[line + 1], hashes[line], before, after, windows
+            yield numbers[line], numbers[line + 1], hashes[line], b"".join(before), b"".join(after), windows
 
     def _in_context(self, line: int, n_words: int, lefts: Iterable[int]) -> Iterator[tuple]:
         """A line with `n_words` words around it, for each number in `lefts` of those that stand before it."""
@@ -107,47 +110,55 @@ class Lines:
         for left in lefts:
             if left <= first and (end := last + n_words - left) <= len(self.words):
                 parts = b" ".join(self.words[first - left : first]), self.lines[line], b" ".join(self.words[last:end])
-                yield self.numbers[line], self.numbers[line + 1], xxh3_128_digest(b"\n".join(parts)), None, None, None
+                yield self.numbers[line], self.numbers[line + 1], xxh3_128_digest(b"\n".join(parts))
 
     def anchors(self) -> Iterator[tuple]:
         for line, lacking in enumerate(self.lacking):
             if lacking > 0 and len(self.words) >= self.rule.min_words:
                 half = (lacking + 1) // 2
-                yield from self._in_context(line, half, (0, half))
+                yield from ((*anchor, None, None, None) for anchor in self._in_context(line, half, (0, half)))
 
     def passages(self, numbers: list[int]) -> Iterator[tuple]:
         for line in (bisect_left(self.numbers, number) for number in numbers):
-            yield from self._in_context(line, self.lacking[line], range(self.lacking[line] + 1))
+            found = list(self._in_context(line, self.lacking[line], range(self.lacking[line] + 1)))
+            yield from ((*passage, len(found)) for passage in found)
 
 
-def _marks(texts: DataFrame, marks_of: Callable[[dict], Iterable[tuple]]) -> DataFrame:
-    """The marks that `marks_of` gives for each row of `texts`, with their `place`."""
+def _marks(texts: DataFrame, marks_of: Callable[[dict], Iterable[tuple]], schema: pa.Schema = MARKS) -> DataFrame:
+    """The rows that `marks_of` gives for each row of `texts`."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = (doc for batch in text_slices(batches, WINNOW_BYTES) for doc in batch.to_pylist())
         marks = ((doc["doc_id"], doc["document_key"], *found) for doc in docs for found in marks_of(doc))
         for rows in batched(marks, MARKS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=MARKS)
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    marks = staged(texts.mapInArrow(mark, from_arrow_schema(MARKS)))
-    return marks.withColumn("place", nulls_last("doc_id", "document_key", "line"))
+    return texts.mapInArrow(mark, from_arrow_schema(schema))
 
 
-def _after_earliest(rows: DataFrame, keys: list[str], *carried: str) -> DataFrame:
-    """The rows that are not the earliest with their `keys`, with that row's `carried` columns in `earliest`."""
+def _place() -> Column:
+    return nulls_last("doc_id", "document_key", "line").alias("place")
+
+
+def _with_earliest(rows: DataFrame, key: str, *carried: str) -> DataFrame:
+    """The rows that share their `key`, with the `carried` columns of the `earliest` and whether they are `later`."""
     earliest = staged(
-        rows.groupBy(*keys)
-        .agg(F.min(F.struct("place", *carried)).alias("earliest"), F.count("*").alias("count"))
+        rows.groupBy(key)
+        .agg(F.min(F.struct(_place(), *carried)).alias("earliest"), F.count("*").alias("count"))
         .where("count > 1")
     )
-    paired = salted_join(rows, earliest.drop("count"), keys, "place", counts=earliest)
-    return paired.where(F.col("place") != F.col("earliest.place"))
+    paired = salted_join(rows, earliest, [key], _place(), counts=earliest)
+    return paired.withColumn("later", _place() != F.col("earliest.place"))
+
+
+def _nearest(side: str, n_lines: Column) -> Column:
+    return F.substring(side, 1, n_lines * HASH_BYTES)
 
 
 def _extension(side: str) -> Column:
     """For how many lines the match with the earliest position goes on to one side."""
-    agree = F.zip_with(side, f"earliest.{side}", lambda own, other: own.eqNullSafe(other))
-    return F.array_position(F.array_append(agree, False), False) - 1
+    steps = F.sequence(F.lit(0), (F.length(side) / HASH_BYTES).cast("int"))
+    return F.array_max(F.filter(steps, lambda n: _nearest(side, n) == _nearest(f"earliest.{side}", n)))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -155,56 +166,76 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread.select(F.col("doc_id").cast("long"), document_key(), utf8().alias("text"))
 
 
-def _repeated_windows(minima: DataFrame) -> DataFrame:
-    """The `place` of the minimum and the lines [`start`, `end`) of each window that repeats an earlier one."""
-    positions = minima.select("place", "fingerprint", "before", "after", "windows")
-    matched = (F.col("left") <= F.col("matched_left")) & (F.col("right") <= F.col("matched_right"))
-    content = F.struct("fingerprint", F.slice("before", 1, F.col("left")), F.slice("after", 1, F.col("right")))
-    windows = staged(
-        _after_earliest(positions, ["fingerprint"], "before", "after")
-        .withColumns({"matched_left": _extension("before"), "matched_right": _extension("after")})
-        .select("*", F.inline("windows"))
-        .select("place", "start", "end", F.when(~matched, content).alias("unmatched"))
-    )
-    others = _after_earliest(windows.where("unmatched IS NOT NULL"), ["unmatched"]).drop("earliest")
-    return windows.where("unmatched IS NULL").unionByName(others).select("place", "start", "end")
+def _recurring(marks: DataFrame) -> DataFrame:
+    """The marks that share their fingerprint, each with its match extended to `matched_left` and `matched_right`."""
+    extended = {"matched_left": _extension("before"), "matched_right": _extension("after")}
+    joined = _with_earliest(staged(marks), "fingerprint", "before", "after")
+    return staged(joined.withColumns(extended).drop("earliest"))
 
 
-def _lines_in_passages(texts: DataFrame, anchors: DataFrame, runs: DataFrame, rule: Rule) -> DataFrame:
-    """The marks of the repeated passages around every line that shares an anchor with a later line outside `runs`.
+def _repeated_windows(recurring: DataFrame) -> DataFrame:
+    """The document and the lines [`start`, `end`) of each window that repeats an earlier one."""
+    left, right, span = F.col("left"), F.col("right"), ["doc_id", "document_key", "start", "end"]
+    matched = (left <= F.col("matched_left")) & (right <= F.col("matched_right"))
+    # No line before a window's minimum has its hash, so these bytes tell windows apart.
+    content = F.concat(_nearest("before", left), "fingerprint", _nearest("after", right))
+    windows = recurring.where("later").drop("end").select("*", F.inline("windows"))
+    others = _with_earliest(windows.where(~matched).select(*span, "line", content.alias("content")), "content")
+    return windows.where(matched).select(span).union(others.where("later").select(span))
+
+
+def _lines_in_passages(dealt: DataFrame, anchors: DataFrame, runs: DataFrame, rule: Rule) -> DataFrame:
+    """The lines outside `runs` that have a later anchor, and are not the earliest in all the passages through them.
 
     Lines are looked up one by one, so that no step grows with the length of their document.
     """
-    anchors, line = anchors.select("fingerprint", "place"), ["document_key", "line"]
-    recurring = staged(_after_earliest(anchors, ["fingerprint"]).select("fingerprint", "place.*"))
+    line = ["document_key", "line"]
     covered = runs.select("document_key", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
-    sought = never_broadcast(recurring.join(covered.hint("merge"), line, "left_anti").select("fingerprint").distinct())
-    suspects = salted_join(anchors, sought, ["fingerprint"], "place", counts=recurring.groupBy("fingerprint").count())
-    lines = staged(suspects.groupBy("place.document_key").agg(F.collect_set("place.line").alias("lines")))
+    later = anchors.where("later").select(*line, "end", "fingerprint", "count")
+    undecided = staged(later.join(covered.hint("merge"), line, "left_anti"))
+    sought = undecided.select("fingerprint", "count").distinct()
+    suspects = salted_join(anchors, sought.drop("count"), ["fingerprint"], _place(), counts=sought)
+    lines = never_broadcast(suspects.groupBy("document_key").agg(F.collect_set("line").alias("lines")))
 
     def passages(doc: dict) -> Iterator[tuple]:
         return Lines(doc["text"], rule).passages(doc["lines"])
 
-    suspected = lookup(texts, lines, ["document_key"], F.spark_partition_id())
-    return _after_earliest(_marks(suspected, passages).select("fingerprint", "place", "end"), ["fingerprint"])
+    # Spark shares a shuffle only between steps that read the same columns, and the editing reads whole rows.
+    whole_row = F.length(F.col("row").cast("string"))
+    doc_id, text = F.col("row.doc_id").cast("long").alias("doc_id"), utf8("row.text").alias("text")
+    texts = dealt.join(lines, "document_key").select(doc_id, "document_key", text, "lines", whole_row)
+    original = (
+        _marks(texts, passages, PASSAGES)
+        .groupBy("fingerprint")
+        .agg(F.min(F.struct(_place(), "n_passages")).alias("first"))
+        .groupBy("first.place.document_key", "first.place.line", "first.n_passages")
+        .count()
+        .where("count = n_passages")
+    )
+    return undecided.join(original.hint("merge"), line, "left_anti").select(*line, "end")
+
+
+def _dealt(docs: DataFrame) -> DataFrame:
+    """Each `row` by its `document_key`. This is the only shuffle of the texts."""
+    # A key that cannot be null keeps joins from putting filters of their own under the shuffle.
+    key = F.coalesce(document_key(), F.lit(b"")).alias("document_key")
+    return keyed(docs, key).repartition(task_count(docs.sparkSession), "document_key")
 
 
 def repeated_runs(
     docs: DataFrame, min_words: int = MIN_WORDS, min_lines: int = MIN_LINES, word_floor: int = WORD_FLOOR
 ) -> DataFrame:
     """Per `document_key` that has any, the `spans` of line numbers, from 0, that repeat an earlier run or passage."""
-    rule, texts = Rule(min_words, min_lines, word_floor), _texts(docs)
+    rule = Rule(min_words, min_lines, word_floor)
 
     def minima_and_anchors(doc: dict) -> Iterator[tuple]:
         lines = Lines(doc["text"], rule)
         return chain(lines.winnow(), lines.anchors())
 
-    marks = _marks(texts, minima_and_anchors)
-    windows = _repeated_windows(marks.where("windows IS NOT NULL"))
-    runs = staged(windows.select("place.document_key", "start", "end").distinct())
-    in_passages = _lines_in_passages(texts, marks.where("windows IS NULL"), runs, rule)
-    lone_lines = in_passages.select("place.document_key", "place.line", "end").distinct()
-    return merged_spans(runs.union(lone_lines), "document_key")
+    recurring = _recurring(_marks(_texts(docs), minima_and_anchors))
+    runs = staged(_repeated_windows(recurring).drop("doc_id").distinct())
+    lone_lines = _lines_in_passages(_dealt(docs), recurring.where("windows IS NULL"), runs, rule)
+    return merged_spans(runs.union(lone_lines.distinct()), "document_key")
 
 
 def _without_lines(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -224,8 +255,8 @@ def _edited(docs: DataFrame, min_words: int, min_lines: int, word_floor: int) ->
     original = F.when(changed, F.col("row.text").cast("binary"))
     remainder = F.arrow_udf(_without_lines, "binary")(original, "spans.start", "spans.end").cast("string")
     return (
-        keyed(docs, document_key())
-        .join(never_broadcast(repeated_runs(docs, min_words, min_lines, word_floor)), "document_key", "left")
+        _dealt(docs)
+        .join(repeated_runs(docs, min_words, min_lines, word_floor).hint("merge"), "document_key", "left")
         .select("row", "spans", F.when(changed, remainder).otherwise(F.col("row.text")).alias("text"))
     )
 
@@ -246,7 +277,8 @@ def delete_repeated_runs(
     different texts with one id are ordered by their digests. Rows with the same id and text are one place, so each
     gets the same result. Other columns are ignored, and no rows give no rows.
     """
-    n_lines = F.when(F.col("row.text") != "", F.regexp_count("row.text", F.lit("\n")) + 1).otherwise(0)
+    n_breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
+    n_lines = F.when(F.col("row.text") != "", n_breaks + 1).otherwise(0)
     return _edited(docs.select("doc_id", "text"), min_words, min_lines, word_floor).select(
         "row.doc_id",
         n_lines.cast("long").alias("n_lines"),

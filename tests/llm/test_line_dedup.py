@@ -1,6 +1,7 @@
 """Winnowing against a list of every run of lines."""
 
 import random
+import re
 import time
 from collections import defaultdict
 from os.path import commonprefix
@@ -68,8 +69,9 @@ def test_every_repeated_run_is_found_whatever_its_neighbours(spark, min_words):
     found = line_dedup.delete_repeated_runs(documents(spark, docs[::-1]), min_words)
     assert_rows(found.drop("runs"), deduplicated(docs, min_words))
     texts, rule = line_dedup._texts(documents(spark, docs[::-1])), Rule(min_words)
-    winnowed = line_dedup._repeated_windows(line_dedup._marks(texts, lambda doc: Lines(doc["text"], rule).winnow()))
-    winnowed = winnowed.select("place.doc_id", F.explode(F.sequence("start", F.col("end") - 1)))
+    minima = line_dedup._marks(texts, lambda doc: Lines(doc["text"], rule).winnow())
+    winnowed = line_dedup._repeated_windows(line_dedup._recurring(minima))
+    winnowed = winnowed.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)))
     assert set(rows(winnowed)) == lines_in_runs(docs, min_words) | lines_in_runs(docs, 5, 2)
 
 
@@ -120,6 +122,16 @@ def test_a_long_text_of_repeated_blocks_takes_linear_time(spark):
     assert seconds(90_000) < 20 * seconds(9000)
 
 
+@pytest.mark.parametrize("edit", [line_dedup.delete_repeated_runs, line_dedup.without_repeated_runs])
+def test_the_texts_are_shuffled_once(spark, tmp_path, edit):
+    line, tail = prose(3, 10), prose(4, 45)
+    documents(spark, [(1, f"one {tail}\n{line}"), (2, f"two {tail}\n{line}")]).write.parquet(f"{tmp_path}/docs")
+    edited = edit(spark.read.parquet(f"{tmp_path}/docs"))
+    assert f"two {tail}" in [row.text for row in edited.collect()]
+    plan = edited._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", plan)) == 1
+
+
 def test_odd_rows(spark):
     passage, short = f"{prose(1, 30)}\n{prose(2, 20)}", prose(3, 49)
     long_text = "\n".join(prose(seed, 6) for seed in range(10, 20_000))
