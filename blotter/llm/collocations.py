@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from blotter.arguments import check_positive
 from blotter.functions.numbers import quotient, wide
 from blotter.llm.corpus import scan, utf8
-from blotter.llm.frames import staged
+from blotter.llm.frames import highest_rows, staged
 from blotter.llm.suffix_subtrees import MEMORY_BYTES, phrase_counts
-from blotter.operators.ordering import top_rows
 from blotter.operators.skew import lookup, salted_join
-from blotter.runtime import spread_if_small, task_count
+from blotter.runtime import spread_if_small
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -106,11 +105,9 @@ def mine_collocations(
     counts = phrase_counts(texts, max_words, min_count, memory_bytes)
     totals = staged(counts.where("n_words = 0").groupBy("lang").agg(F.sum("count").alias("n")))
     scored = scored_phrases(counts.where("n_words > 0"), max_words)
-    kept = scored.where(100 * wide("n_longer") < subsumed_percent * wide("a"))
-    # A language is ranked in heats first, so that only the best of each heat meet in one task.
-    order, heat = [F.desc("score"), F.desc("a"), "phrase"], F.pmod(F.xxhash64("phrase"), task_count(docs.sparkSession))
-    finalists = top_rows(kept.withColumn("heat", heat), per_language, order, "lang", "heat")
-    return lookup(staged(top_rows(finalists, per_language, order, "lang")), totals, ["lang"], "rank").select(
+    kept = staged(scored.where(100 * wide("n_longer") < subsumed_percent * wide("a")))
+    best = highest_rows(kept, per_language, ["score", "a"], "phrase", "lang")
+    return lookup(staged(best), totals, ["lang"], "rank").select(
         F.col("lang").cast("string"),
         F.col("rank").cast("long"),
         F.col("phrase").cast("string"),

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from blotter import runtime
 from blotter.operators.components import connected_components
+from blotter.operators.ordering import top_rows
 from blotter.operators.skew import lookup
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+GRADES_PER_DOUBLING = 8
 
 
 @contextmanager
@@ -46,6 +48,22 @@ def first_rows(rows: DataFrame, key: str, n: int = 1, order: Column | None = Non
     return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
 
+def highest_rows(rows: DataFrame, k: int, scores: list[str], name: str, *keys: str) -> DataFrame:
+    """The first `k` rows for any `keys`, with their `rank`: by falling `scores`, and then by their distinct `name`.
+
+    A coarse histogram of the first score, which must not be negative, sets each group a bar that its first `k` rows
+    reach. Any number may tie there, so those run in heats, and only each heat's first `k` meet. `rows` is read twice.
+    """
+    graded = rows.withColumn("grade", F.floor(GRADES_PER_DOUBLING * F.log2(F.col(scores[0]) + 1.0)))
+    n_better = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("grade"))) - F.col("count")
+    needed = graded.groupBy(*keys, "grade").count().withColumn("n_better", n_better).where(F.col("n_better") < k)
+    bars = staged(needed.groupBy(*keys).agg(F.min("grade").alias("bar")))
+    heat = F.pmod(F.xxhash64(name), runtime.task_count(rows.sparkSession))
+    contenders = lookup(graded, bars, list(keys), name).where("grade >= bar").withColumn("heat", heat)
+    order = [*map(F.desc, scores), name]
+    return top_rows(top_rows(contenders, k, order, *keys, "heat"), k, order, *keys).select(*rows.columns, "rank")
+
+
 def merged_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """One row per document, named by `keys`, with the union of its [`start`, `end`) as the sorted array `spans`."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
