@@ -30,7 +30,7 @@ from blotter.llm.batches import flat_bytes, hashed, mixed, portions, row_keys, r
 from blotter.llm.frames import staged
 from blotter.runtime import task_count
 
-MEMORY_BYTES = 256 << 20
+MEMORY_BYTES = 128 << 20
 # What a leaf takes while its subtree is built, with words of ordinary length.
 LEAF_BYTES = 256
 # A prefix is placed by name if it fills one part in this many of a group. The rest are spread by hash.
@@ -38,7 +38,8 @@ LISTED_PER_GROUP = 64
 # Groups that are filled by hash aim at this share of the budget, which leaves room for chance.
 HASHED_FILL = 0.75
 MAX_LISTED = 1 << 20
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
+GROUPS_PER_TASK = 16
 PHRASES_PER_BATCH = 1 << 16
 
 # Blanks part words, and stops part the pieces within which phrases lie.
@@ -287,9 +288,10 @@ def phrase_counts(
     partition = partition_prefixes(texts, max_words, budget, max_listed)
     # At most `max_listed` hashes for each depth. A broadcast cannot carry a class, so only the fields are sent.
     shared = spark.sparkContext.broadcast(vars(partition))
+    n_tasks = max(min(partition.n_groups, task_count(spark)), partition.n_groups // GROUPS_PER_TASK)
     counts = staged(
         texts.mapInArrow(partial(_route, shared, max_words), _LEAF_SCHEMA)
-        .repartitionById(min(partition.n_groups, task_count(spark)), "group")
+        .repartitionById(n_tasks, "group")
         .sortWithinPartitions("group")
         .mapInArrow(build, _PHRASE_SCHEMA)
     )
