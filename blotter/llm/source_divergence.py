@@ -19,9 +19,8 @@ from blotter.arguments import check_positive
 from blotter.functions.numbers import quotient, wide
 from blotter.llm.batches import row_keys, run_starts, split_words, text_slices
 from blotter.llm.corpus import scan, utf8
-from blotter.llm.frames import staged
+from blotter.llm.frames import highest_rows, staged
 from blotter.llm.quadtree import Quadtree, encode, height_for, row_pair_sums
-from blotter.operators.ordering import top_rows
 from blotter.operators.skew import lookup
 from blotter.runtime import spread_if_small, task_count
 
@@ -222,9 +221,10 @@ class SourceAudit:
 
         Ranks go by falling value, and ties by the UTF-8 order of the item.
         """
-        order, group = [F.desc("value"), "item"], ["lang", "source"]
-        pairs = self.pairs().withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        terms = top_rows(self.overused_terms(), terms_per_source, order, *group)
+        group = ["lang", "source"]
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("value"), "item"))
+        pairs = self.pairs().withColumn("rank", rank)
+        terms = highest_rows(staged(self.overused_terms()), terms_per_source, ["value"], "item", *group)
         both = pairs.withColumn("part", F.lit("pair")).unionByName(terms.withColumn("part", F.lit("term")))
         return both.select(*(F.col(name).cast("string") for name in (*group, "part", "item")), "value", "rank")
 
