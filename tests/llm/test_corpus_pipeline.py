@@ -67,5 +67,29 @@ def test_each_filter_meets_the_odd_rows_itself(spark, tmp_path, stage, dropped):
     assert_rows(dict(corpus_pipeline.STAGES)[stage](spark, docs, folder), expected)
 
 
+def test_a_near_copy_of_many_lines_reaches_simhash_as_its_edited_lines_only(spark):
+    lines = [prose(seed, 200) for seed in range(100)]
+    edited = f"{lines[7]} edited"
+    texts = [(1, "\n".join(lines)), (2, "\n".join([*lines[:7], edited, *lines[8:]]))]
+    docs, stages = frame(spark, "doc_id long, text string", texts), dict(corpus_pipeline.STAGES)
+    assert_rows(stages["simhash_near_dedup"](spark, docs, ""), texts[:1])
+    shortened = staged(stages["line_dedup"](spark, docs, ""))
+    assert_rows(stages["simhash_near_dedup"](spark, shortened, ""), [texts[0], (2, edited)])
+
+
+def test_the_toxicity_stage_rejects_a_score_of_exactly_one_half(spark, tmp_path):
+    frame(spark, "doc_id long, toxic int", [(1, 0), (2, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = frame(spark, "doc_id long, text string", [(1, "a")])
+    assert corpus_pipeline.filter_toxicity(spark, docs, str(tmp_path)).isEmpty()
+
+
+def test_the_mix_replaces_the_namesakes_of_its_own_columns(spark):
+    docs = frame(spark, "doc_id long, text string, source string", [(1, "a b c d", "web"), (2, "e f", None)])
+    clashing = docs.selectExpr("*", "'old' AS epoch", "array(1) AS slot", "-1 AS taken")
+    plain, mixed = (corpus_pipeline.mix_sources(spark, given, "") for given in (docs, clashing))
+    assert mixed.dtypes == plain.dtypes and not plain.isEmpty()
+    assert_rows(mixed, rows(plain))
+
+
 def test_no_rows(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
