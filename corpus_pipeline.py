@@ -41,6 +41,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep one document of each group of near duplicates: that with the smallest id, null ids coming last.
 
     Null and blank texts make one group. Equal ids are settled by a digest of the text; of repeated rows one stays.
+    Texts are compared as the stage before has left them, so a near copy that has lost the lines which it shared with
+    its original may no longer be near it. Its edited lines then stay.
     """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
