@@ -12,37 +12,39 @@ WITH pieces AS (
     SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_folded("text")}, '[.,;:!?\x0A-\x0D]')) AS piece
     FROM documents
 ),
-split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
-occurrences AS (
-    SELECT lang, size,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM split, range(1, 5) AS sizes(size)
+split AS (SELECT row_number() OVER () AS number, lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+placed AS (SELECT number, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+extended AS (
+    SELECT lang, word, word || ' ' || lead(word, 1) OVER piece AS two, two || ' ' || lead(word, 2) OVER piece AS three,
+           three || ' ' || lead(word, 3) OVER piece AS four
+    FROM placed WINDOW piece AS (PARTITION BY number ORDER BY place)
 ),
+occurrences AS (SELECT lang, unnest([1, 2, 3, 4]) AS size, unnest([word, two, three, four]) AS phrase FROM extended),
 totals AS (SELECT lang, count(*) AS n FROM occurrences WHERE size = 1 GROUP BY lang),
 frequent AS (
     SELECT lang, size, phrase, string_split(phrase, ' ') AS words, count(*) AS a
-    FROM occurrences GROUP BY lang, size, phrase HAVING a >= 30
+    FROM occurrences WHERE phrase IS NOT NULL GROUP BY lang, size, phrase HAVING a >= 30
 ),
-spans AS (
-    SELECT *, array_to_string(words[first:last], ' ') AS part
+spans AS MATERIALIZED (
+    SELECT lang, phrase, size, a, first, last, array_to_string(words[first:last], ' ') AS part
     FROM frequent, range(1, 5) AS firsts(first), range(1, 5) AS lasts(last)
     WHERE first <= last AND last <= size AND last - first + 1 < size
 ),
-cuts AS (
-    SELECT head.lang, head.phrase, head.a, head.last AS cut, one.a AS l, other.a AS r,
-           (2000000 * head.a::HUGEINT // (one.a + other.a))::BIGINT AS score
-    FROM spans AS head
-    JOIN spans AS rest ON (rest.lang, rest.phrase, rest.first) = (head.lang, head.phrase, head.last + 1)
-    JOIN frequent AS one ON one.lang = head.lang AND one.phrase = head.part
-    JOIN frequent AS other ON other.lang = head.lang AND other.phrase = rest.part
-    WHERE head.first = 1 AND rest.last = rest.size
-    QUALIFY row_number() OVER (PARTITION BY head.lang, head.phrase ORDER BY score, cut) = 1
-)
+cuts AS MATERIALIZED (
+    SELECT lang, phrase, a, if(first = 1, last, first - 1) AS cut,
+           max(n_part) FILTER (first = 1) AS l, max(n_part) FILTER (first > 1) AS r
+    FROM spans JOIN (SELECT lang, phrase AS part, a AS n_part FROM frequent) USING (lang, part)
+    WHERE first = 1 OR last = size GROUP BY ALL
+),
+weakest AS (
+    SELECT *, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1
+),
+longer AS (SELECT lang, part AS phrase, max(a) AS n_longer FROM spans GROUP BY lang, part)
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
        phrase, a, l, r, n, score, cut
-FROM cuts JOIN totals USING (lang)
-WHERE NOT EXISTS (SELECT 1 FROM spans WHERE lang = cuts.lang AND part = cuts.phrase AND 100 * a >= 80 * cuts.a)
-QUALIFY rank <= 2000
+FROM weakest LEFT JOIN longer USING (lang, phrase) JOIN totals USING (lang)
+WHERE 100 * coalesce(n_longer, 0) < 80 * a QUALIFY rank <= 2000
 """
 
 SOURCE_DIVERGENCE_SQL = rf"""
