@@ -69,6 +69,12 @@ def archive_old_incidents(store: Store, keep_from: date | str) -> list[str]:
     return left_over
 
 
+def refuse_archived(files: DataFrame, store: Store) -> None:
+    """Raise if any of these `file_id`s has archived incidents, which could not be taken out of their counts again."""
+    if store.has(ARCHIVED_DELIVERIES) and (old := store.read(ARCHIVED_DELIVERIES).join(files, "file_id").first()):
+        raise ValueError(f"delivery {old.file_id} can be neither withdrawn nor replaced: it has been archived")
+
+
 def retention_summary(store: Store) -> DataFrame:
     """Per `month_start` and `borough`: the `n_live` incidents, and the archive's `n_groups` rows and `n_archived`."""
     rows = store.read(INCIDENTS).select("month_start", "borough", F.lit(None).cast("bigint").alias("n"))

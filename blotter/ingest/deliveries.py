@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.arguments import check_positive
 from blotter.domain import DEFAULT_YEAR, UNKNOWN_ID
+from blotter.ingest.archive import refuse_archived
 from blotter.ingest.xml_import import (
     LEDGER,
     REJECTED_DOCUMENTS,
@@ -89,6 +90,7 @@ def _latest_versions(ledger: DataFrame) -> DataFrame:
 
 def _withdrawal(store: Store, file_ids: DataFrame) -> list[Write]:
     """The write, if one is needed, that takes the incidents of these files out of the store."""
+    refuse_archived(file_ids, store)
     imported, files = F.col("file_id").isNotNull(), broadcast_if_small(file_ids)
     segments = store.segments_holding(INCIDENTS, lambda rows: rows.where(imported).join(files, "file_id", "left_semi"))
     if not segments:
@@ -99,31 +101,40 @@ def _withdrawal(store: Store, file_ids: DataFrame) -> list[Write]:
     return [incident_write(kept, replaces=segments)]
 
 
-def import_latest_deliveries(
-    deliveries: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store, year: int = DEFAULT_YEAR
-) -> None:
-    """Merge deliveries so that the store holds the incidents of each document's latest readable version.
-
-    Files with the same sender and name are versions of one document. Batches may come in any order
-    and more than once, and versions that another import stored take part too. Only the segments that
-    hold superseded incidents are rewritten.
-    """
-    documents = staged(check_deliveries(_unfinished(deliveries, store), year))
+def upsert_writes(
+    documents: DataFrame, names: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store
+) -> list[Write]:
+    """The writes that store checked documents, and leave each `sender, file_name` of `names` its latest version."""
     arrivals = ledger_rows(documents)
     # Written out, the names join as a plain table, which lets Spark split a document with many versions.
-    names = staged(deliveries.select(_DOCUMENT_KEY).distinct())
+    names = staged(names.select(_DOCUMENT_KEY).distinct())
     earlier = store.read_or_empty(LEDGER, arrivals).join(broadcast_if_small(names), _DOCUMENT_KEY)
+    if store.has(WITHDRAWN):
+        earlier = earlier.join(store.read(WITHDRAWN), "file_id", "left_anti")
     versions = earlier.unionByName(arrivals)
     winners = broadcast_if_small(staged(_latest_versions(versions).select("file_id")))
     losers = staged(versions.select("file_id").join(winners, "file_id", "left_anti"))
     current = documents.join(winners, "file_id", "left_semi")
-    store.commit(
+    return [
         incident_write(imported_incidents(current, descriptions, jurisdictions)),
         *_withdrawal(store, losers),
         quarantine_write(documents),
         Write(LEDGER, arrivals),
         Write(SUPERSEDED, losers),
-    )
+    ]
+
+
+def import_latest_deliveries(
+    deliveries: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, store: Store, year: int = DEFAULT_YEAR
+) -> None:
+    """Merge deliveries so that the store holds the incidents of each document's latest readable version.
+
+    Files with the same sender and name are versions of one document. Batches may come in any order
+    and more than once, and versions that another import stored take part too, unless they were withdrawn.
+    Only the segments that hold superseded incidents are rewritten. Replacing an archived version raises ValueError.
+    """
+    documents = staged(check_deliveries(_unfinished(deliveries, store), year))
+    store.commit(*upsert_writes(documents, deliveries, descriptions, jurisdictions, store))
 
 
 def with_stored_counts(files: DataFrame, store: Store) -> DataFrame:

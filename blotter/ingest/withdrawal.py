@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.audits.deliveries import duplicate_deliveries, file_date_audit
 from blotter.domain import DEFAULT_YEAR
-from blotter.ingest.archive import ARCHIVED_DELIVERIES
+from blotter.ingest.archive import refuse_archived
 from blotter.ingest.deliveries import WITHDRAWN
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.xml_import import import_deliveries
@@ -27,11 +27,6 @@ def _by_file(incidents: DataFrame, files: DataFrame, how: str) -> DataFrame:
     return lookup(incidents, files, ["file_id"], F.struct("position", "entry_id", *FACT_COLUMNS), how)
 
 
-def _refuse_archived(files: DataFrame, store: Store) -> None:
-    if store.has(ARCHIVED_DELIVERIES) and (old := store.read(ARCHIVED_DELIVERIES).join(files, "file_id").first()):
-        raise ValueError(f"delivery {old.file_id} cannot be withdrawn: its incidents have been archived as counts")
-
-
 def withdraw_deliveries(deliveries: DataFrame, store: Store) -> DataFrame:
     """Take the incidents of the `deliveries`, named by `file_id`, out of the store, and return what that changed.
 
@@ -43,7 +38,7 @@ def withdraw_deliveries(deliveries: DataFrame, store: Store) -> DataFrame:
     reason = F.min("reason") if "reason" in deliveries.columns else F.lit(None)
     named = staged(deliveries.dropna(subset="file_id").groupBy("file_id").agg(reason.cast("string").alias("reason")))
     files = named.select("file_id")
-    _refuse_archived(files, store)
+    refuse_archived(files, store)
     imported = F.col("file_id").isNotNull()
     segments = store.segments_holding(INCIDENTS, lambda rows: _by_file(rows.where(imported), files, "left_semi"))
     unrecorded = named.join(store.read_or_empty(WITHDRAWN, named), "file_id", "left_anti")

@@ -1,5 +1,6 @@
 """Continuous loading of the two feeds into the incident table."""
 
+from collections.abc import Callable
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.arguments import check_positive, check_year
 from blotter.domain import DEFAULT_YEAR
+from blotter.ingest.deliveries import upsert_writes
 from blotter.ingest.entries import check_entries, entry_writes, seen_write, start_remembering, unseen
 from blotter.ingest.pending import receive_parts
 from blotter.ingest.xml_import import REJECTED_DOCUMENTS, check_deliveries, import_writes
-from blotter.runtime import cached, materialize
+from blotter.runtime import cached, materialize, staged
 from blotter.schemas import DELIVERIES, ENTRIES, FACT_COLUMNS
 from blotter.sources.listing import list_files, watch_files
 from blotter.sources.store import INCIDENTS, Batch, Store, Write
@@ -20,12 +22,7 @@ from blotter.sources.xml_files import hashed_id, read_slices, sliced
 from blotter.sources.xml_parts import document_folder
 from blotter.streaming.sink import write_to_store
 
-
-def _import_batch(
-    files: DataFrame, catalogs: tuple[DataFrame, DataFrame], store: Store, year: int, batch: Batch, *more: Write
-) -> None:
-    with cached(check_deliveries(files, year)) as documents:
-        store.commit(*import_writes(documents, *catalogs, batch), *more, batch=batch)
+FILES_PER_BATCH = 100_000
 
 
 def stream_import_daily_xml(
@@ -43,7 +40,8 @@ def stream_import_daily_xml(
     check_year(year)
 
     def commit(files: DataFrame, batch: Batch) -> None:
-        _import_batch(files, (descriptions, jurisdictions), store, year, batch)
+        with cached(check_deliveries(files, year)) as documents:
+            store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
 
     return write_to_store(deliveries, store, "delivery_stream", commit, interval=interval)
 
@@ -57,6 +55,32 @@ def _new_empty_files(inbox: str, store: Store) -> DataFrame:
     return empty.select("*", hashed_id("path")).join(refused, "file_id", "left_anti").drop("file_id")
 
 
+def _watch_inbox(
+    inbox: str,
+    store: Store,
+    year: int,
+    interval: str | None,
+    files_per_batch: int,
+    name: str,
+    writes: Callable[[DataFrame, Batch], list[Write]],
+) -> StreamingQuery:
+    """Start a query that commits the `writes` for the checked documents that each batch of files completes."""
+    check_year(year)
+    watched = watch_files(store.spark, inbox, check_positive("files_per_batch", files_per_batch))
+
+    def commit(arrived: DataFrame, batch: Batch) -> None:
+        if store.has_applied(batch):
+            return
+        files, is_part = materialize(_new_empty_files(inbox, store).union(arrived)), document_folder().isNotNull()
+        slices, waiting = sliced(files.where(~is_part)), []
+        if not files.where(is_part).isEmpty():
+            finished, waiting = receive_parts(files, store)
+            slices = slices.union(finished)
+        store.commit(*writes(staged(check_deliveries(read_slices(slices), year)), batch), *waiting, batch=batch)
+
+    return write_to_store(watched, store, name, commit, interval=interval)
+
+
 def stream_import_inbox(
     inbox: str | PathLike,
     descriptions: DataFrame,
@@ -64,7 +88,7 @@ def stream_import_inbox(
     store: Store,
     year: int = DEFAULT_YEAR,
     interval: str | None = None,
-    files_per_batch: int = 100_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Import each document that is moved into the folder `inbox` once, and quarantine the bad ones, empty files too.
 
@@ -72,18 +96,31 @@ def stream_import_inbox(
     its last part arrives, and nothing of it before; until then its parts wait in the store, across batches and
     restarts. `ingest.pending` tells what has been received and what is missing.
     """
-    check_year(year)
-    watched = watch_files(store.spark, str(inbox), check_positive("files_per_batch", files_per_batch))
 
-    def commit(arrived: DataFrame, batch: Batch) -> None:
-        files, is_part = materialize(_new_empty_files(str(inbox), store).union(arrived)), document_folder().isNotNull()
-        slices, waiting = sliced(files.where(~is_part)), []
-        if not files.where(is_part).isEmpty():
-            finished, waiting = receive_parts(files, store)
-            slices = slices.union(finished)
-        _import_batch(read_slices(slices), (descriptions, jurisdictions), store, year, batch, *waiting)
+    def writes(documents: DataFrame, batch: Batch) -> list[Write]:
+        return import_writes(documents, descriptions, jurisdictions, batch)
+
+    return _watch_inbox(str(inbox), store, year, interval, files_per_batch, "delivery_stream", writes)
+
+
+def stream_receive_exported_days(
+    inbox: str | PathLike,
+    descriptions: DataFrame,
+    jurisdictions: DataFrame,
+    store: Store,
+    year: int = DEFAULT_YEAR,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """The same for a receiver that must hold each day once, however often its sender exports it.
+
+    A later version takes the place of the earlier one in the commit that completes it, and not before.
+    """
+
+    def writes(documents: DataFrame, batch: Batch) -> list[Write]:
+        return upsert_writes(documents, documents, descriptions, jurisdictions, store)
 
-    return write_to_store(watched, store, "delivery_stream", commit, interval=interval)
+    return _watch_inbox(str(inbox), store, year, interval, files_per_batch, "export_stream", writes)
 
 
 def stream_append_entries(entries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

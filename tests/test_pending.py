@@ -13,7 +13,7 @@ from blotter.ingest.xml_import import LEDGER, REJECTED_DOCUMENTS
 from blotter.sources.store import INCIDENTS
 from blotter.sources.tables import scan_catalogs
 from blotter.sources.xml_files import read_daily_xml, scan_xml_files
-from blotter.streaming.feeds import stream_import_inbox
+from blotter.streaming.feeds import stream_import_inbox, stream_receive_exported_days
 from tests.helpers import assert_rows, counted_day, document_files, rows, stopping
 
 MAY_6 = "NYP_05_06_2012.xml"
@@ -40,9 +40,9 @@ class Link:
             (file := self.folder / f"part-{self.n_sent}.txt").write_text(text)
             os.utime(file, (datetime(2012, 6, self.n_sent).timestamp(),) * 2)
 
-    def receive(self, *parts: str, **options) -> list[tuple]:
+    def receive(self, *parts: str, job=stream_import_inbox, **options) -> list[tuple]:
         self.send(*parts)
-        stream_import_inbox(self.inbox, *self.catalogs, self.store, **options).awaitTermination()
+        job(self.inbox, *self.catalogs, self.store, **options).awaitTermination()
         return rows(pending.reception_status(self.store).select("status", "n_stored"))
 
     def stored(self) -> list[tuple]:
@@ -104,3 +104,12 @@ def test_a_doubled_part_doubles_nothing_but_a_whole_second_copy_is_a_delivery(li
     one, two = link.export({"BRONX": 3}, part_size=2)
     assert link.receive(one, one, two) == [("imported", 3)]
     assert link.receive(two) == [("imported", 6)] and store.read(LEDGER).select("file_id").distinct().count() == 2
+
+
+def test_a_day_that_is_exported_again_replaces_the_earlier_one_once_it_is_complete(link, store):
+    old, new = link.export({"BRONX": 3}, part_size=2), link.export({"QUEENS": 4}, part_size=2)
+    assert link.receive(*old, new[1], job=stream_receive_exported_days) == [("imported", 3)]
+    with stopping():
+        link.receive(new[0], job=stream_receive_exported_days)
+    assert link.receive(job=stream_receive_exported_days) == [("imported", 4)]
+    assert link.stored() == list(enumerate(["QUEENS"] * 4, 1))

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from blotter.ingest.archive import archive_old_incidents
-from blotter.ingest.deliveries import WITHDRAWN
+from blotter.ingest.deliveries import WITHDRAWN, import_latest_deliveries
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.replay import replay_quarantine
 from blotter.ingest.withdrawal import WITHDRAWN_INCIDENTS, run_withdraw_deliveries, withdraw_deliveries
@@ -92,8 +92,22 @@ def test_a_large_delivery_leaves_without_broadcasts_and_a_replay_brings_none_of_
     assert per_file(imported) == {None: 16, 1: 2, 2: 2}
 
 
-def test_an_archived_delivery_cannot_be_withdrawn(imported):
+def test_a_withdrawn_version_no_longer_outranks_others(spark, small_city, store):
+    def merge(*version) -> None:
+        files = frame(spark, DELIVERIES, [delivery(*version)])
+        import_latest_deliveries(files, *scan_catalogs(spark, small_city), store)
+
+    merge(2, CONTENTS[2], 20)
+    withdraw(store, 2)
+    merge(1, CONTENTS[1], 10)
+    assert per_file(store) == {1: 2}
+
+
+def test_an_archived_delivery_can_be_neither_withdrawn_nor_replaced(spark, small_city, imported):
     archive_old_incidents(imported, "2/1")
     with pytest.raises(ValueError, match="archived"):
         withdraw(imported, 1, 3)
+    later_version = frame(spark, DELIVERIES, [delivery(5, CONTENTS[1], day=2)])
+    with pytest.raises(ValueError, match="archived"):
+        import_latest_deliveries(later_version, *scan_catalogs(spark, small_city), imported)
     assert per_file(imported)[3] == 3000
