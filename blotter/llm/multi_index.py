@@ -2,7 +2,7 @@
 
 Each half of a vector has its own codebook, so two small codebooks make a grid of very many cells. Every vector
 lives in its nearest cell and visits the next nearest, in multi-sequence order, as far as the target recall needs.
-Visitors and residents are then compared exactly. Tasks return link counts and spanning links, never the pairs.
+Visitors and residents are then compared exactly, block by block of neighbouring cells, in `cell_blocks`.
 The members of a tight crowd, a *core*, are known to link, and are compared only with the vectors outside it.
 """
 
@@ -17,10 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import digest, scan
+from blotter.llm.cell_blocks import (
+    COSINES_PER_STEP,
+    ROWS_PER_STEP,
+    Blocks,
+    block_links,
+    close_pairs,
+    plan_blocks,
+    unit_rows,
+)
+from blotter.llm.corpus import scan
 from blotter.llm.crowds import NO_CORE, Cores, cores_of, find_crowds, thinned
 from blotter.llm.frames import first_rows, staged, with_components
-from blotter.operators.components import smallest_connected
 from blotter.operators.skew import lookup
 from blotter.runtime import spread_if_small, task_count
 
@@ -39,17 +47,16 @@ RECALL_DRAWS = 4000
 # The recall that is reported on request is that of the ids divisible by this number.
 RECALL_EVERY = 50
 KMEANS_STEPS = 15
-ROWS_PER_STEP = 1024
-COSINES_PER_STEP = 1 << 21
 
 
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors scaled to length 1 in double precision, then cut or padded to `width`."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    rows = np.zeros((len(vectors), lengths.max(initial=width)))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True))[:, :width]
+def _vector_key() -> Column:
+    """128 bits that are the same for equal vectors; null for one that is empty, zero, or not all finite numbers."""
+    vector = F.col("embedding")
+    # NaN is the greatest number to Spark, and a search for it gives null in a vector that holds a null.
+    largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+    usable = (largest > 0) & (largest < math.inf) & ~F.array_contains(vector, math.nan)
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), vector)), 16, "0") for seed in range(2))
+    return F.when(usable, F.unhex(F.concat(*halves))).alias("vector_key")
 
 
 def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
@@ -57,6 +64,15 @@ def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
 
 
+def _chained(codes: np.ndarray) -> np.ndarray:
+    """The codes, each followed by the nearest that is left, so that cells with near numbers lie near each other."""
+    order, used = [0], np.zeros(len(codes), bool)
+    while len(order) < len(codes):
+        used[order[-1]] = True
+        order.append(np.where(used, np.inf, _distances(codes[order[-1]], codes)).argmin())
+    return codes[order]
+
+
 def _codebook(points: np.ndarray, n_codes: int) -> np.ndarray:
     """A few Lloyd steps from the first points. Any codebook is correct, since the probes are set to suit it."""
     codes = points[:n_codes].copy()
@@ -66,7 +82,7 @@ def _codebook(points: np.ndarray, n_codes: int) -> np.ndarray:
         sums, counts = np.zeros_like(codes), np.bincount(nearest, minlength=len(codes))
         np.add.at(sums, nearest, points)
         codes[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-    return codes
+    return _chained(codes)
 
 
 @dataclass(frozen=True)
@@ -152,7 +168,7 @@ def _placed(vectors: DataFrame, index: MultiIndex, cores: Cores) -> DataFrame:
     def place(batch: pa.Array) -> pa.Array:
         cells, core = [], []
         for start in range(0, len(batch), ROWS_PER_STEP):
-            points = _unit_rows(batch.slice(start, ROWS_PER_STEP), index.width)
+            points = unit_rows(batch.slice(start, ROWS_PER_STEP), index.width)
             cells.append(index.nearest_cells(points).ravel())
             core.append(cores.of(points))
         lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * index.n_probes, np.concatenate(cells))
@@ -162,45 +178,6 @@ def _placed(vectors: DataFrame, index: MultiIndex, cores: Cores) -> DataFrame:
     return vectors.withColumn("place", place("embedding")).select(*vectors.columns, "place.cells", core)
 
 
-def _chunk_counts(stays: DataFrame, chunk_size: int) -> DataFrame:
-    """Per cell: its `main_core`, and the chunks that its `hosts` and its `guests` fill `inside` and `outside` that."""
-
-    def chunks(side: str) -> Column:
-        inside = F.zeroifnull(f"main.{side}")
-        sizes = {"inside": inside, "outside": F.col(side) - inside}
-        return F.struct(*(F.ceil(size / chunk_size).alias(name) for name, size in sizes.items())).alias(side)
-
-    main = F.max(F.when(F.col("core") != NO_CORE, F.struct("hosts", "guests", "core"))).alias("main")
-    return (
-        stays.groupBy("cell", "core")
-        .agg(F.count_if("resident").alias("hosts"), F.count_if(~F.col("resident")).alias("guests"))
-        .groupBy("cell")
-        .agg(main, F.sum("hosts").alias("hosts"), F.sum("guests").alias("guests"))
-        .select("cell", F.col("main.core").alias("main_core"), chunks("hosts"), chunks("guests"))
-    )
-
-
-def _tiles(indexed: DataFrame, chunk_size: int) -> DataFrame:
-    """A row for each vector's stay in its own cell, and for each visit, in tiles of bounded size.
-
-    A crowded cell deals its residents and its visitors into chunks. Every two such chunks make a tile, unless both
-    are of the cell's main core, so the rows of a tight crowd grow with its size and not with the square of that.
-    """
-    cells = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("stay", "cell")
-    stays = indexed.select("*", cells).withColumns({"resident": F.col("stay") == 0, "width": F.size("embedding")})
-    resident, in_core, draw = F.col("resident"), F.col("core") == F.col("main_core"), F.xxhash64("node")
-    own_side = F.when(resident, F.col("hosts")).otherwise(F.col("guests"))
-    other_side = F.when(resident, F.col("guests")).otherwise(F.col("hosts"))
-    n_partners = other_side.outside + F.when(in_core, 0).otherwise(other_side.inside)
-    own = F.when(in_core, own_side.outside + F.pmod(draw, own_side.inside)).otherwise(F.pmod(draw, own_side.outside))
-    tile = F.when(resident, F.shiftleft(own, 32) + F.col("other")).otherwise(F.shiftleft("other", 32) + own)
-    return (
-        lookup(stays, staged(_chunk_counts(stays, chunk_size)), ["cell"], "node")
-        .withColumn("other", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
-        .select("cell", "width", tile.alias("tile"), "resident", "node", "n_copies", "embedding", "cells", "core")
-    )
-
-
 def _core_links(indexed: DataFrame) -> DataFrame:
     """The links inside the cores, in the form that tiles give: each member links with all the others."""
     members = indexed.where(F.col("core") != NO_CORE)
@@ -210,31 +187,6 @@ def _core_links(indexed: DataFrame) -> DataFrame:
     return members.join(F.broadcast(totals), "core").select("node", "root", n_links)
 
 
-def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """For each vector with links in a tile: their number, and one vector that stands for all that they connect.
-
-    Two vectors may each visit the other's cell. The cell with the lower number then counts the pair. A pair within
-    one core is not counted here.
-    """
-    resident = tile["resident"].to_numpy()
-    nodes, n_copies, core = (tile[name].to_numpy() for name in ("node", "n_copies", "core"))
-    points = _unit_rows(tile["embedding"], tile["width"][0].as_py())
-    cells, here = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1), tile["cell"][0].as_py()
-    hosts, guests = np.flatnonzero(resident), np.flatnonzero(~resident)
-    undecided = (core[hosts, None] != core[guests]) | (core[guests] == NO_CORE)
-    host, guest = np.nonzero(undecided & (points[hosts] @ points[guests].T >= threshold))
-    host, guest = hosts[host], guests[guest]
-    home = cells[guest, 0]
-    returned = np.zeros(len(host), bool)
-    for probe in cells.T:
-        returned |= probe[host] == home
-    counted = np.where(home == here, nodes[host] < nodes[guest], ~returned | (here < home))
-    host, guest = host[counted], guest[counted]
-    n_links = np.bincount(host, n_copies[guest], len(tile)) + np.bincount(guest, n_copies[host], len(tile))
-    linked, root = n_links > 0, smallest_connected(len(tile), host, guest)
-    return pa.table({"node": nodes[linked], "root": nodes[root[linked]], "n_links": n_links[linked].astype(np.int64)})
-
-
 def _count_found(
     index: MultiIndex, queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -242,7 +194,7 @@ def _count_found(
 
     def parts(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cells = pc.list_flatten(rows["cells"]).to_numpy().reshape(len(rows), index.n_probes)
-        return rows["node"].to_numpy(), _unit_rows(rows["embedding"], index.width), cells
+        return rows["node"].to_numpy(), unit_rows(rows["embedding"], index.width), cells
 
     (query_nodes, query_points, query_cells), n_links, n_found = parts(queries), 0, 0
     size = max(COSINES_PER_STEP // max(len(queries), 1), 1)
@@ -261,11 +213,11 @@ def _count_needed(
     index: MultiIndex, cores: Cores, queries: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each query's brute-force links, counted by the probes that they need. Links within a core need none."""
-    query_nodes, query_points = queries["node"].to_numpy(), _unit_rows(queries["embedding"], index.width)
+    query_nodes, query_points = queries["node"].to_numpy(), unit_rows(queries["embedding"], index.width)
     query_core, size = cores.of(query_points), max(COSINES_PER_STEP // max(len(queries), 1), 1)
     for step in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
-        nodes, points = step["node"].to_numpy(), _unit_rows(step["embedding"], index.width)
-        query, row = np.nonzero(query_points @ points.T >= cores.threshold)
+        nodes, points = step["node"].to_numpy(), unit_rows(step["embedding"], index.width)
+        query, row = close_pairs(query_points, points, cores.threshold)
         core = cores.of(points)[row]
         sought = (query_nodes[query] != nodes[row]) & ((core == NO_CORE) | (core != query_core[query]))
         linked, query = np.unique(query[sought], return_inverse=True)
@@ -330,11 +282,8 @@ class VectorIndex:
             raise ValueError("threshold must be a cosine")
         if not 1 <= max_codes <= math.isqrt(np.iinfo(np.int32).max):
             raise ValueError("max_codes must be positive, and its square must fit 32 bits")
-        finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
-        usable = finite & F.exists("embedding", lambda number: number != 0)
-        vector_key = F.when(usable, digest(F.col("embedding").cast("string"))).alias("vector_key")
         self._threshold = threshold
-        self._rows = staged(spread_if_small(vectors.select("vec_id", "embedding")).select("*", vector_key))
+        self._rows = staged(spread_if_small(vectors.select("vec_id", "embedding")).select("*", _vector_key()))
         rows = self._rows.where("vector_key IS NOT NULL")
         copies = rows.groupBy("vector_key").agg(F.count("*").alias("n_copies"), F.min("vec_id").alias("first_id"))
         distinct = copies.join(first_rows(rows.drop("vec_id"), "vector_key"), "vector_key")
@@ -342,7 +291,7 @@ class VectorIndex:
         n_vectors, width = distinct.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
         width = max(width or 0, 2)
         sample = distinct.orderBy("vector_key").limit(max(min(sample_size, SAMPLE_NUMBERS // width), 1))
-        points = _unit_rows(sample.select("embedding").toArrow()[0], width) if n_vectors else np.eye(1, width)
+        points = unit_rows(sample.select("embedding").toArrow()[0], width) if n_vectors else np.eye(1, width)
         n_codes = min(math.isqrt(n_vectors // cell_size) + 1, max_codes)
         crowds = find_crowds(points, threshold, max(cell_size * len(points) / max(n_vectors, 1), 2))
         points_per_code = math.ceil(len(points) / n_codes)
@@ -353,25 +302,19 @@ class VectorIndex:
         if self.index.n_probes < self.index.n_cells:
             self.index = _measured(self.index, cores, usual, drawn, target_recall)
         self._indexed = staged(_placed(spread, self.index, cores))
+        self._cell_size = n_vectors // self.index.n_cells + 1
 
     def _with_ids_divisible(self, vectors: DataFrame, every: int) -> DataFrame:
         asked = self._rows.where(F.col("vec_id") % every == 0).select("vector_key").distinct()
         return vectors.join(asked, "vector_key", "left_semi")
 
+    def _cell_blocks(self, chunk_size: int) -> Blocks:
+        return plan_blocks(self._indexed, len(self.index.second), self.index.width, self._cell_size, chunk_size)
+
     def duplicates(self, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         """Per row: `vec_id`, its `n_links`, the smallest id that it reaches, `component_id`, and if it is `kept`."""
-        tile, threshold = ["cell", "width", "tile"], self._threshold
-
-        def link_tile(rows: pa.Table) -> pa.Table:
-            return _link_tile(threshold, rows)
-
-        links = staged(
-            _tiles(self._indexed, chunk_size)
-            .repartition(task_count(self._rows.sparkSession), *tile)
-            .groupBy(*tile)
-            .applyInArrow(link_tile, "node long, root long, n_links long")
-            .unionByName(_core_links(self._indexed))
-        )
+        compared = block_links(self._indexed, self._cell_blocks(chunk_size), self._threshold)
+        links = staged(compared.unionByName(_core_links(self._indexed)))
         nodes = self._indexed.select("vector_key", "node", "n_copies", "first_id")
         nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         component_id = F.coalesce("component_id", "vec_id")
