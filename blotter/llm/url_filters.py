@@ -162,15 +162,19 @@ def candidates(addresses: DataFrame, index: DataFrame) -> DataFrame:
     return lookup(_postings(addresses), index.drop("count"), ["token"], "address", counts=counts)
 
 
+def precedence() -> Column:
+    """Of the rules that fit an address, that with the greatest of these structs decides."""
+    allows = (F.col("verdict") == ALLOW).alias("allows")
+    return F.struct("is_site", F.length("rule").alias("length"), allows, "rule")
+
+
 def _judged(pages: DataFrame, rules: DataFrame, default: str, max_unindexed: int) -> DataFrame:
     """Each page as the struct `row`, with the `best` rule that fits it, if any does, and its `verdict`."""
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"not a verdict: {default!r}")
     addresses = staged(pages.groupBy(address_of()).count())
-    allows = (F.col("verdict") == ALLOW).alias("allows")
-    precedence = F.struct("is_site", F.length("rule").alias("length"), allows, "rule")
     fitting = candidates(addresses, index_rules(rules, addresses, max_unindexed)).where(F.rlike("address", "regex"))
-    best = staged(fitting.groupBy("address").agg(F.max(precedence).alias("best")))
+    best = staged(fitting.groupBy("address").agg(F.max(precedence()).alias("best")))
     verdict = F.when(F.col("best").isNull(), default).when(F.col("best.allows"), ALLOW).otherwise(BLOCK)
     # Equal rows hash alike, so the reading task takes part in dealing out a hot address.
     salt = F.struct(F.spark_partition_id(), *(["row.page_id"] if "page_id" in pages.columns else []))
