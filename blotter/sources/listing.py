@@ -26,6 +26,7 @@ FILES_PER_TASK = 2000
 BYTES_PER_TASK = 64 << 20
 BYTES_PER_BATCH = 16 << 20
 WRITE_BUFFER_BYTES = 1 << 20
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.timestamp("us", "UTC")})
 _systems: dict[str, tuple[FileSystem, str]] = {}
@@ -113,7 +114,12 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 
     Each path comes once, so a file must get its name when it is complete. Spark's file stream starts a batch for a
     file of no length, but gives no row for it.
+
+    Left to itself, Spark starts a task for every folder at each look, and for every file of a batch. Unless the
+    session sets `LISTING_TASKS`, it is therefore given the usual number of tasks, and keeps that setting.
     """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, task_count(spark))
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
     files = spark.readStream.load(folder, "binaryFile", schema, **options)
