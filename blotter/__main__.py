@@ -2,12 +2,16 @@
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.arguments import ALL_MONTHS
 from blotter.domain import DEFAULT_YEAR, GRAND_LARCENY
+from blotter.ingest.pending import reception_status
 from blotter.plans.batch import JOBS, run_all_jobs
 from blotter.plans.registry import registered_jobs, store_job_result
+from blotter.sources.store import Store
+from blotter.sources.tables import scan_catalogs
+from blotter.streaming.feeds import stream_import_inbox, stream_receive_exported_days
 
 
 def command_line() -> argparse.ArgumentParser:
@@ -17,7 +21,8 @@ def command_line() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run any one job and store its result")
     job.add_argument("name", help="a job from the list")
     batch = commands.add_parser("batch", help="load a store, add both feeds, export the year and write five reports")
-    for command in (job, batch):
+    receive = commands.add_parser("receive", help="store each document of a watched folder once it is complete")
+    for command in (job, batch, receive):
         command.add_argument("source", help="folder with the input tables")
         command.add_argument("output", help="folder of the store that receives everything written")
     batch.add_argument("--job", choices=JOBS, help="run this part alone")
@@ -29,9 +34,25 @@ def command_line() -> argparse.ArgumentParser:
     batch.add_argument("--inbox", help="import this folder of XML files and not the source's delivery table")
     batch.add_argument("--positional", action="store_true", help="read the documents' fields by order and not by tag")
     batch.add_argument("--join-into", metavar="FOLDER", help="also leave each exported day there as one plain file")
+    receive.add_argument("inbox", help="folder in which files and exported parts arrive")
+    receive.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year of the documents")
+    receive.add_argument("--every", metavar="INTERVAL", help="keep watching, and look this often, as in '1 minute'")
+    receive.add_argument("--append", action="store_true", help="add a re-sent document instead of replacing the old")
     return parser
 
 
+def receive_documents(
+    spark: SparkSession, source: str, output: str, inbox: str, year: int, every: str | None, append: bool
+) -> DataFrame:
+    """Take in what has reached `inbox` since the last run, and say where each name stands."""
+    store, watch = Store(spark, output), stream_import_inbox if append else stream_receive_exported_days
+    watch(inbox, *scan_catalogs(spark, source), store, year, every).awaitTermination()
+    return reception_status(store).orderBy("status", "file_name", ascending=[False, True])
+
+
+COMMANDS = {"job": store_job_result, "batch": run_all_jobs, "receive": receive_documents}
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = command_line()
     options = vars(parser.parse_args(arguments))
@@ -42,7 +63,7 @@ def main(arguments: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName("blotter").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        result = run_all_jobs(spark, **options) if command == "batch" else store_job_result(spark, **options)
+        result = COMMANDS[command](spark, **options)
     except ValueError as refusal:
         parser.error(str(refusal))
     result.show(truncate=60)

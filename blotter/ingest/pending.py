@@ -1,8 +1,9 @@
 """Documents whose parts arrive at different times, and the store's record of those that are still incomplete.
 
 `pending_parts` has one narrow row for each waiting part, and is written anew whenever parts arrive. `held_parts`
-has their bytes, compressed and written once, so a file may leave the inbox as soon as its batch is committed. Both
-change in the commit that stores a finished document, so a stop at any moment loses and doubles nothing.
+has their compressed bytes, so a file may leave the inbox as soon as its batch is committed; it never has twice as
+many parts as are waiting. Both change in the commit that stores a finished document, so a stop at any moment loses
+and doubles nothing.
 
 The first copies of an edition's parts make one delivery, their second copies another, and so on. What is stored
 therefore depends neither on the order of arrival nor on where batches end.
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_of_file_name
@@ -30,6 +31,11 @@ PENDING_PARTS = "pending_parts"
 HELD_PARTS = "held_parts"
 
 _EDITION = ["document", "edition", "n_parts"]
+_STATUS = "sender STRING, file_name STRING, date DATE, status STRING, n_stored BIGINT, n_unresolved BIGINT"
+_WAITING = (
+    "sender STRING, file_name STRING, edition STRING, n_parts BIGINT, n_arrived BIGINT, first_missing BIGINT, "
+    "last_arrival TIMESTAMP"
+)
 
 
 def _in_deliveries(parts: DataFrame) -> DataFrame:
@@ -42,14 +48,27 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield files.select(["path"]).append_column("held", pa.array([zlib.compress(part, 1) for part in contents]))
 
 
-def _segments_with(store: Store, parts: DataFrame) -> list[str]:
-    paths = broadcast_if_small(parts.select("path"))
-    return store.segments_holding(HELD_PARTS, lambda held: held.join(paths, "path", "left_semi"))
+def _segment_use(store: Store, parts: DataFrame, waits: Column) -> list[Row]:
+    """Each `segment` of held bytes with its `n_held` parts, and how many of `parts` there wait and leave."""
+    if not store.segments(HELD_PARTS):
+        return []
+    states = broadcast_if_small(parts.select("path", waits.alias("waits")))
+    counts = {"n_held": F.count("*"), "n_waiting": F.count_if("waits"), "n_leaving": F.count_if(~F.col("waits"))}
+    by_segment = store.read_segmented(HELD_PARTS).join(states, "path", "left").groupBy("segment")
+    return by_segment.agg(*(count.alias(name) for name, count in counts.items())).collect()
 
 
-def _released_segments(store: Store, waiting: DataFrame) -> set[str]:
-    """The segments of held bytes that none of the `waiting` parts needs."""
-    return set(store.segments(HELD_PARTS)).difference(_segments_with(store, waiting))
+def _holding_write(store: Store, use: list[Row], waiting: DataFrame, new_bytes: DataFrame) -> Write:
+    """The write that holds `new_bytes` and gives up every segment of which at most half is still `waiting`.
+
+    What waits there moves to the new segment. That costs no more parts than it frees, and a document that never
+    completes cannot keep the bytes of all those that arrived with it.
+    """
+    kept = {own.segment for own in use if 2 * own.n_waiting > own.n_held}
+    if sparse := [own.segment for own in use if own.n_waiting and own.segment not in kept]:
+        paths = broadcast_if_small(waiting.select("path"))
+        new_bytes = new_bytes.union(store.read(HELD_PARTS, sparse).join(paths, "path", "left_semi"))
+    return Write(HELD_PARTS, new_bytes, replaces=set(store.segments(HELD_PARTS)) - kept)
 
 
 def receive_parts(files: DataFrame, store: Store) -> tuple[DataFrame, list[Write]]:
@@ -67,7 +86,8 @@ def receive_parts(files: DataFrame, store: Store) -> tuple[DataFrame, list[Write
     finished, waiting = parts.where("delivery.complete"), parts.where("NOT delivery.complete")
 
     slices = as_slices(arrived.where(alone), document=F.col("document")).union(part_slices(finished.where("new")))
-    if holding := _segments_with(store, finished):
+    use = _segment_use(store, parts, ~F.col("delivery.complete"))
+    if holding := [own.segment for own in use if own.n_leaving]:
         held = store.read(HELD_PARTS, holding).join(broadcast_if_small(finished.where("NOT new")), "path")
         slices = slices.union(part_slices(held, held=F.col("held")))
 
@@ -76,13 +96,15 @@ def receive_parts(files: DataFrame, store: Store) -> tuple[DataFrame, list[Write
     new_bytes = to_hold.mapInArrow(_compressed, "path STRING, held BINARY")
     writes = [
         Write(PENDING_PARTS, waiting.select(arrived.columns).hint("rebalance"), replaces=record),
-        Write(HELD_PARTS, new_bytes, replaces=_released_segments(store, waiting)),
+        _holding_write(store, use, waiting, new_bytes),
     ]
     return dealt_for_reading(slices, *size), writes
 
 
 def pending_documents(store: Store) -> DataFrame:
     """What is waiting: `sender, file_name, edition, n_parts, n_arrived, first_missing, last_arrival`."""
+    if not store.has(PENDING_PARTS):
+        return store.spark.createDataFrame([], _WAITING)
     parts = _in_deliveries(store.read(PENDING_PARTS)).withColumn("version", F.col("delivery.version"))
     # Each part asks for the next, and the first is always asked for.
     asked = parts.select("version", F.explode(F.array(F.lit(1), F.col("part") + 1)).alias("part")).distinct()
@@ -111,7 +133,7 @@ def abandon_pending(store: Store, quiet_since: datetime) -> None:
         quarantine_write(refused),
         Write(LEDGER, ledger_rows(refused)),
         Write(PENDING_PARTS, waiting.hint("rebalance"), replaces=record),
-        Write(HELD_PARTS, store.read(HELD_PARTS, []), _released_segments(store, waiting)),
+        _holding_write(store, _segment_use(store, parts, ~stale), waiting, store.read(HELD_PARTS, [])),
     )
 
 
@@ -121,6 +143,8 @@ def reception_status(store: Store) -> DataFrame:
     `date` is the day in the name. The `status` is 'imported' once a delivery under that name has been stored, else
     'pending' while parts of one wait, else 'rejected'. `n_unresolved` counts the stored incidents with an unknown id.
     """
+    if not store.has(LEDGER):
+        return store.spark.createDataFrame([], _STATUS)
     status = F.when(F.col("date").isNull(), "rejected").otherwise("imported").alias("status")
     files = with_stored_counts(store.read(LEDGER).select("file_id", "sender", "file_name", status).distinct(), store)
     if store.has(PENDING_PARTS):

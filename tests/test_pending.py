@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pytest
 
+from blotter.__main__ import main
 from blotter.export.daily_xml import export_daily_xml
 from blotter.ingest import pending
 from blotter.ingest.deliveries import import_unfinished
 from blotter.ingest.xml_import import LEDGER, REJECTED_DOCUMENTS
+from blotter.runtime import task_count
+from blotter.sources.listing import LISTING_TASKS, watch_files
 from blotter.sources.store import INCIDENTS
 from blotter.sources.tables import scan_catalogs
 from blotter.sources.xml_files import read_daily_xml, scan_xml_files
 from blotter.streaming.feeds import stream_import_inbox, stream_receive_exported_days
-from tests.helpers import assert_rows, counted_day, document_files, rows, stopping
+from tests.helpers import assert_rows, configured, counted_day, document_files, rows, stopping
 
 MAY_6 = "NYP_05_06_2012.xml"
 
@@ -100,6 +103,38 @@ def test_parts_of_two_editions_are_never_mixed_and_a_stale_one_can_be_abandoned(
     assert pending.pending_documents(store).isEmpty()
 
 
+def test_a_document_that_lags_does_not_keep_the_bytes_of_finished_ones(link, store):
+    slow, quick = link.export({"BRONX": 3}, part_size=2), link.export({"QUEENS": 8}, part_size=2)
+    link.receive(slow[0], *quick[:3])
+    assert store.read(pending.HELD_PARTS).count() == 4
+    for file in link.folder.iterdir():
+        file.write_text("the inbox need not keep what has been received")
+    assert link.receive(quick[3]) == [("imported", 8)]
+    assert store.read(pending.HELD_PARTS).count() == 1
+    assert link.receive(slow[1]) == [("imported", 11)] and store.read(pending.HELD_PARTS).isEmpty()
+
+
+def test_the_command_line_reports_on_an_empty_inbox_and_on_a_waiting_day(link, small_city, store, capsys):
+    command = ["receive", small_city, store.root, str(link.inbox)]
+    main(command)
+    at_first = [pending.reception_status(store), pending.pending_documents(store)]
+    assert all(report.isEmpty() for report in at_first)
+    link.send(link.export({"BRONX": 3}, part_size=2)[0])
+    main(command)
+    assert f"{MAY_6}|2012-05-06|pending" in capsys.readouterr().out
+    later = [pending.reception_status(store), pending.pending_documents(store)]
+    assert [report.dtypes for report in at_first] == [report.dtypes for report in later]
+
+
+def test_watching_bounds_the_listing_tasks_unless_the_session_does(spark, tmp_path):
+    with configured(spark, {LISTING_TASKS: "3"}):
+        watch_files(spark, str(tmp_path), 1)
+        assert spark.conf.get(LISTING_TASKS) == "3"
+        spark.conf.unset(LISTING_TASKS)
+        watch_files(spark, str(tmp_path), 1)
+        assert spark.conf.get(LISTING_TASKS) == str(task_count(spark))
+
+
 def test_a_doubled_part_doubles_nothing_but_a_whole_second_copy_is_a_delivery(link, store):
     one, two = link.export({"BRONX": 3}, part_size=2)
     assert link.receive(one, one, two) == [("imported", 3)]
