@@ -11,8 +11,9 @@ from blotter.arguments import check_positive
 from blotter.operators.documents import merge_slices, parse_documents
 from blotter.sources.encodings import decode_document
 from blotter.sources.listing import dealt_for_reading, list_files, listing_size, with_contents
+from blotter.sources.xml_cuts import cut_files
 from blotter.sources.xml_parts import assembled, described_parts, document_folder, document_name, part_slices
-from blotter.sources.xml_slices import SLICE_BYTES, as_slices, cut_files, slice_content
+from blotter.sources.xml_slices import SLICE_BYTES, as_slices, slice_content
 
 Paths = str | PathLike | list[str]
 

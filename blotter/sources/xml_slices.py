@@ -7,25 +7,16 @@ If the file may be gone, `held` has a compressed copy of the bytes.
 """
 
 import zlib
-from collections.abc import Iterator
-from itertools import batched, pairwise
-from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.runtime import staged, task_count
-from blotter.schemas import HEADER_TAG, RECORD_TAG
-from blotter.sources.encodings import HEAD_BYTES, detect_encoding
-from blotter.sources.listing import FILES_PER_TASK, open_file
+from blotter.sources.listing import open_file
 
 SLICE_BYTES = 8 << 20
 
-_STREAM_BYTES = 1 << 20
-# The XML parser's names for the codecs that it has built in. It borrows those with one byte a character.
-_PARSER_ENCODINGS = {"utf-8": "UTF-8", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE"}
 _SLICES = pa.schema(
     {
         "document": pa.string(),
@@ -58,97 +49,3 @@ def slice_content(path: str, offset: int, length: int, prefix: bytes, suffix: by
         return prefix + zlib.decompress(held) + suffix
     with open_file(path) as file:
         return prefix + file.read_at(length, offset) + suffix
-
-
-class _Outline:
-    """Where a document's header and root lie and where it can be cut, noted while it streams through the parser."""
-
-    def __init__(self, file: pa.NativeFile, codec: str, slice_bytes: int):
-        # The first byte of each slice, and the number of records before it.
-        self.cuts = [(0, 0)]
-        self.first_child = self.header_start = self.header_end = self.root_end = None
-        self.entities_hold_markup = False
-        self._slice_bytes, self._depth, self._n_records = slice_bytes, 0, 0
-        self._parser = parser = ParserCreate(_PARSER_ENCODINGS.get(codec, codec))
-        parser.StartElementHandler, parser.EndElementHandler = self._open, self._close
-        parser.EntityDeclHandler = self._declare
-        for offset in range(0, file.size(), _STREAM_BYTES):
-            parser.Parse(file.read_at(_STREAM_BYTES, offset))
-        parser.Parse(b"", True)
-
-    def _declare(self, name: str, is_parameter: bool, value: str | None, *external: str | None) -> None:
-        self.entities_hold_markup |= "<" in (value or "")
-
-    def _open(self, tag: str, attributes: dict) -> None:
-        self._depth += 1
-        if self._depth != 2:
-            return
-        offset = self._parser.CurrentByteIndex
-        self.first_child = self.first_child or offset
-        if self.header_start is not None:
-            self.header_end = self.header_end or offset
-        elif tag == HEADER_TAG:
-            self.header_start = offset
-        if tag == RECORD_TAG:
-            start, n_before = self.cuts[-1]
-            if offset - start >= self._slice_bytes and self._n_records > n_before:
-                self.cuts.append((offset, self._n_records))
-            self._n_records += 1
-
-    def _close(self, tag: str) -> None:
-        self._depth -= 1
-        if self._depth == 0:
-            self.root_end = self._parser.CurrentByteIndex
-            self.header_end = self.header_end or self.root_end
-
-
-def cut_file(file: pa.NativeFile, slice_bytes: int, encoding: str | None = None) -> Iterator[dict]:
-    """The slices of one file, as far as each differs from the whole file.
-
-    A broken file gives one slice of no length, so that none of its records is used. A file stays whole if its
-    entities hold markup, or if it is in a multi-byte encoding other than UTF-8 and UTF-16.
-    """
-
-    def between(start: int, end: int) -> bytes:
-        return file.read_at(end - start, start)
-
-    codec, _ = detect_encoding(between(0, HEAD_BYTES), encoding)
-    try:
-        outline = codec and _Outline(file, codec, slice_bytes)
-    except ExpatError:
-        outline = None
-    except ValueError:
-        yield {}
-        return
-    if outline is None or outline.entities_hold_markup or len(outline.cuts) == 1:
-        yield {} if outline else {"length": 0}
-        return
-    opening, closing = between(0, outline.first_child), between(outline.root_end, file.size())
-    header_at = outline.header_start or 0
-    header = between(header_at, outline.header_end) if header_at else b""
-    for (start, n_before), (end, _) in pairwise([*outline.cuts, (file.size(), None)]):
-        # The header stays on its side of the records, which matters when fields are read in order.
-        prefix = opening * (start > 0) + header * (header_at < start)
-        suffix = header * (header_at >= end) + closing * (end < file.size())
-        place = {"whole": False, "n_before": n_before, "offset": start, "length": end - start}
-        yield place | {"prefix": prefix, "suffix": suffix}
-
-
-def cut_files(files: DataFrame, slice_bytes: int = SLICE_BYTES, encoding: str | None = None) -> DataFrame:
-    """Cut listed files between records, into slices of `slice_bytes` and at most one more record.
-
-    Only a pass from its first byte tells that a file is well-formed. Each is streamed through once for that, in
-    constant memory and without extracting anything; its slices are then parsed by any number of tasks.
-    """
-
-    def slices_of(listed: dict) -> Iterator[dict]:
-        uncut = _UNCUT | listed | {"document": listed["path"], "version": listed["path"]}
-        with open_file(listed["path"]) as file:
-            yield from (uncut | changes for changes in cut_file(file, slice_bytes, encoding))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (found for batch in batches for listed in batch.to_pylist() for found in slices_of(listed))
-        return (pa.RecordBatch.from_pylist(list(rows), _SLICES) for rows in batched(slices, FILES_PER_TASK))
-
-    dealt = files.select("path", "length", "modified").repartition(task_count(files.sparkSession), "path")
-    return staged(dealt.mapInArrow(cut, from_arrow_schema(_SLICES)))

@@ -1,20 +1,21 @@
 """Documents of any size keep one identity and all their records, however they are cut or parted."""
 
 from datetime import date
-from types import SimpleNamespace
+from operator import attrgetter
+from random import Random
+from xml.etree import ElementTree
 
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from blotter.audits.deliveries import duplicate_deliveries
 from blotter.export.daily_xml import export_daily_xml
 from blotter.ingest.xml_import import LEDGER, REJECTED_DOCUMENTS, import_deliveries
 from blotter.sources.encodings import decode_document
+from blotter.sources.listing import list_files
 from blotter.sources.tables import scan_catalogs
+from blotter.sources.xml_cuts import SLICES_PER_BLOCK, cut_files, parsed_blocks
 from blotter.sources.xml_files import read_daily_xml, read_document_slices, scan_xml_files
-from blotter.sources.xml_slices import cut_file
+from blotter.sources.xml_slices import slice_content
 from tests import by_hand
 from tests.helpers import assert_rows, counted_day, rows
 from tests.samples import BURGLARY, PICKPOCKET, document, header, record
@@ -24,48 +25,100 @@ CHILDREN = [
     *(BURGLARY, PICKPOCKET, record("é", "", None, "x"), "<crime/>", header(6, 5), header(7, 8)),
     *("<!-- <crime> -->", "<![CDATA[<crime>]]>", f"<other>{BURGLARY}{header(1, 1)}</other>", "\r\n &amp; "),
 ]
+ENCODINGS = ["UTF-8", "utf8", "UTF-16", "UTF-16BE", "ISO-8859-1", "windows-1252"]
 
 
-def slices_of(content: bytes, slice_bytes: int) -> list[tuple[int, bytes]]:
-    whole = {"n_before": 0, "offset": 0, "length": len(content), "prefix": b"", "suffix": b""}
-    cuts = (SimpleNamespace(**whole | found) for found in cut_file(pa.BufferReader(content), slice_bytes))
-    return [(cut.n_before, cut.prefix + content[cut.offset :][: cut.length] + cut.suffix) for cut in cuts]
+@pytest.fixture
+def listed(spark, tmp_path_factory):
+    """Lists some contents as the files of a new folder, each under its index."""
+
+    def write(contents: list[bytes]):
+        folder = tmp_path_factory.mktemp("files")
+        for index, content in enumerate(contents):
+            (folder / str(index)).write_bytes(content)
+        return list_files(spark, [str(folder)])
+
+    return write
+
+
+def slices_of(files, slice_bytes: int) -> list[list[tuple[int, bytes]]]:
+    by_file = by_hand.grouped(cut_files(files, slice_bytes).collect(), lambda cut: int(cut.path.rpartition("/")[2]))
+    location = attrgetter("path", "offset", "length", "prefix", "suffix", "held")
+    assert all(cut.whole == (len(cuts) == 1) for cuts in by_file.values() for cut in cuts)
+    return [sorted((cut.n_before, slice_content(*location(cut))) for cut in by_file[file]) for file in sorted(by_file)]
 
 
 def read(content: bytes):
     return by_hand.read_text(decode_document(content)[0].partition("?>")[2], positional=True)
 
 
-@given(
-    st.lists(st.sampled_from(CHILDREN), max_size=12),
-    st.integers(1, 600),
-    st.sampled_from(["UTF-8", "utf8", "UTF-16", "UTF-16BE", "ISO-8859-1", "windows-1252"]),
-)
-def test_slices_together_read_as_their_file(children, slice_bytes, encoding):
-    content = f"{document(*children, root='any')}<!-- end -->".replace("UTF-8", encoding).encode(encoding)
+def assert_reads_as(slices: list[tuple[int, bytes]], content: bytes) -> None:
     whole, records, kept = read(content), [], []
-    for n_before, piece in slices_of(content, slice_bytes):
+    for n_before, piece in slices:
         part = read(piece)
         assert n_before == len(records) and part.header == whole.header
         records += part.records
         kept += [(n_before + position, labels) for position, labels in part.kept]
-    assert (records, kept) == (whole.records, whole.kept)
+    assert (records, kept) == (whole.records, whole.kept) and len(dict(slices)) == len(slices)
+
+
+def drawn_document(draw: Random, encoding: str = "UTF-8") -> bytes:
+    children = draw.choices(CHILDREN, k=draw.randrange(25))
+    return f"{document(*children, root='any')}<!-- <crime> -->".replace("UTF-8", encoding).encode(encoding)
+
 
+@pytest.mark.parametrize("slice_bytes", [1, 23, 150, 600])
+def test_slices_together_read_as_their_file(listed, slice_bytes):
+    draw = Random(slice_bytes)
+    contents = [drawn_document(draw, encoding) for encoding in ENCODINGS * 25]
+    for content, slices in zip(contents, slices_of(listed(contents), slice_bytes), strict=True):
+        assert_reads_as(slices, content)
 
-def test_slices_are_bounded_and_a_fault_anywhere_leaves_none():
+
+def test_blocks_refuse_just_the_files_that_one_parse_refuses(listed):
+    draw, contents = Random(7), []
+    for _ in range(300):
+        # Damaged on purpose for the test, after the declaration; some of the damage is harmless.
+        at = draw.randrange(60, len(content := drawn_document(draw)))
+        contents.append(content[:at] + draw.choice([b"&", b"<", b" ", b"<!--", b"-->", b"</any>"]) + content[at:])
+    n_sound = 0
+    for content, slices in zip(contents, slices_of(listed(contents), 30), strict=True):
+        try:
+            ElementTree.fromstring(content)
+        except ElementTree.ParseError:
+            assert slices == [(0, b"")]
+        else:
+            assert_reads_as(slices, content)
+            n_sound += 1
+    assert 20 < n_sound < 280
+
+
+def test_slices_are_bounded_and_a_fault_anywhere_leaves_none(listed):
     content = document(header(1, 1), BURGLARY * 20_000).encode()
-    slices = slices_of(content, 10_000)
-    assert len(slices) > 300 and max(len(piece) for _, piece in slices) < 10_500
     # Damaged on purpose for the test.
-    for broken in (content[:-1], content + b"x", content[:-200] + b"&" + content[-200:], b"\xff" + content):
-        assert slices_of(broken, 10_000) == [(0, b"")]
+    broken = [content[:-1], content + b"x", content[:-200] + b"&" + content[-200:], b"\xff" + content]
+    slices, *of_broken = slices_of(listed([content, *broken]), 10_000)
+    assert len(slices) > 300 and max(len(piece) for _, piece in slices) < 10_500
+    assert of_broken == [[(0, b"")]] * len(broken)
+
+
+def test_only_the_blocks_around_a_bad_guess_are_parsed_together(listed):
+    half, block_bytes = BURGLARY * 2000, 1000 * SLICES_PER_BLOCK
+    plain, commented = (document(header(1, 1), half, gap, half).encode() for gap in ("", f"<!--{BURGLARY * 100}-->"))
+    files = listed([plain, plain[:-1], commented])
+    by_file = by_hand.grouped(parsed_blocks(files, 1000).where("offset > 0").collect(), attrgetter("path"))
+    found = [[(block.verdict, block.limit - block.offset) for block in by_file[path]] for path in sorted(by_file)]
+    assert [max(blocks) for blocks in found[:2]] == [("sound", block_bytes), ("broken", block_bytes)]
+    (joined,) = (size for _, size in found[2] if size > block_bytes)
+    assert joined < 10 * block_bytes and min(map(len, found)) > 100
+    assert_reads_as(slices_of(files, 1000)[2], commented)
 
 
-def test_a_file_that_cannot_be_cut_stays_whole():
+def test_a_file_that_cannot_be_cut_stays_whole(listed):
     with_entity = f'<!DOCTYPE r [<!ENTITY two "<crime/><crime/>">]><r>{header(1, 1)}&two;&two;</r>'.encode()
     wide = (document(BURGLARY * 3).replace("UTF-8", name).encode(name) for name in ("UTF-32", "Shift_JIS"))
-    for content in (with_entity, *wide):
-        assert slices_of(content, 1) == [(0, content)]
+    contents = [with_entity, *wide]
+    assert slices_of(listed(contents), 1) == [[(0, content)] for content in contents]
 
 
 @pytest.fixture(scope="module")
