@@ -16,7 +16,7 @@ from blotter.sources.store import Store, upserted
 from blotter.sources.tables import Source, scan_catalogs, scan_history
 from blotter.sources.xml_files import read_slices, sliced
 from blotter.sources.xml_slices import SLICE_BYTES
-from blotter.sources.xml_whole import write_whole_documents
+from blotter.sources.xml_whole import BLOCK_BYTES, write_whole_documents
 
 HANDED_OVER = "handed_over_files"
 
@@ -91,16 +91,23 @@ def verify_daily_files(expected: DataFrame, folder: str, slice_bytes: int = SLIC
 
 
 def hand_over_daily_files(
-    incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days, folder: str, store: Store
+    incidents: DataFrame,
+    descriptions: DataFrame,
+    jurisdictions: DataFrame,
+    days: Days,
+    folder: str,
+    store: Store,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Put the export's document for each of `days` directly into `folder`, as one file whatever its size.
 
     Each finished file is read back and checked before it enters the store's table `handed_over_files`. The files and
-    rows of other days stay as they are. Returns `file_name, date, n_incidents, n_boroughs, n_bytes` for `days`.
+    rows of other days stay as they are. On a shared mount, a file is written in blocks of `block_bytes` side by side.
+    Returns `file_name, date, n_incidents, n_boroughs, n_bytes` for `days`.
     """
     days, receiver = check_days(days), Files(store.spark, str(folder)).uri
     report = project_report(exported_counts(incidents, descriptions, jurisdictions, days))
-    files = verify_daily_files(write_whole_documents(report, days, folder), folder)
+    files = verify_daily_files(write_whole_documents(report, days, folder, block_bytes), folder)
     listed = upserted(store, HANDED_OVER, files.withColumn("folder", F.lit(receiver)), ["folder", "file_name"])
     store.commit(store.replacement(HANDED_OVER, listed.hint("rebalance")))
     return files

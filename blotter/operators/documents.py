@@ -69,7 +69,7 @@ def pieces_per_block(limit: int) -> int:
     return max(1, INCIDENTS_PER_BLOCK // limit)
 
 
-def _cut(runs: DataFrame, size: int, name: str) -> DataFrame:
+def cut_spans(runs: DataFrame, size: int, name: str) -> DataFrame:
     """Split the spans from `start` to `end` at every multiple of `size`; `name` numbers the parts from 0."""
     start, end, part = F.col("start"), F.col("end"), F.col(name)
     parts = F.sequence(quotient(start, size), quotient(F.greatest(start, end - 1), size))
@@ -104,10 +104,10 @@ def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIE
     }
     placed = _runs(report, days).withColumns(places).withColumn("start", F.col("end") - F.col("n"))
     # Blocks are dealt out first, so that no task cuts up a whole day.
-    blocks = _cut(placed, limit * pieces_per_block(limit), "block").repartition(task_count(spark), "date", "block")
+    blocks = cut_spans(placed, limit * pieces_per_block(limit), "block")
     n = (F.col("end") - F.col("start")).alias("n")
     return (
-        _cut(blocks, limit, "piece")
+        cut_spans(blocks.repartition(task_count(spark), "date", "block"), limit, "piece")
         .groupBy("date", "block", "piece", "n_pieces", "edition")
         .agg(
             F.sum(n).alias("n_incidents"),

@@ -1,15 +1,17 @@
 """Days handed over as single files, read with a plain XML parser."""
 
 from datetime import date
+from math import ceil
 from xml.etree import ElementTree
 
 import pytest
 
 from blotter.__main__ import main
-from blotter.export.daily_xml import export_daily_xml
+from blotter.export.daily_xml import export_daily_xml, exported_counts
 from blotter.export.hand_over import HANDED_OVER, hand_over_daily_files, verify_daily_files
+from blotter.operators.projections import project_report
+from blotter.sources import xml_whole
 from blotter.sources.tables import scan_catalogs, scan_incidents
-from blotter.sources.xml_whole import _write_document
 from tests.helpers import assert_rows, counted_day, document_files, records_of, rows
 
 JANUARY_15, MAY_6, JULY_4 = "NYP_01_15_2012.xml", "NYP_05_06_2012.xml", "NYP_07_04_2012.xml"
@@ -67,14 +69,35 @@ def test_the_check_notices_damage(outbox, store):
             verify_daily_files(listed, outbox, slice_bytes)
 
 
-def test_a_failed_write_leaves_the_earlier_file_under_the_name(tmp_path):
+@pytest.mark.parametrize(("block_bytes", "on_a_mount"), [(7, True), (1000, True), (7, False)])
+def test_a_file_written_in_blocks_has_the_same_bytes(spark, catalogs, tmp_path, monkeypatch, block_bytes, on_a_mount):
+    # Made-up boroughs, so that blocks end inside characters and escapes.
+    day = counted_day(spark, {"QUEENS": 17, None: 1, "a\r\n<b>&": 2, "\U0001f6b2\U0001f6b2": 3})
+    report = project_report(exported_counts(day, *catalogs, DAYS))
+    whole = rows(xml_whole.write_whole_documents(report, DAYS, tmp_path / "whole"))
+    monkeypatch.setattr(xml_whole, "_takes_blocks", lambda folder: on_a_mount)
+    written = xml_whole.write_whole_documents(report, DAYS, tmp_path / "in blocks", block_bytes)
+    assert_rows(written, [(name, n, size, ceil(size / block_bytes) if on_a_mount else 1) for name, n, size, _ in whole])
+    one, other = ({file.name: file.read_bytes() for file in folder.iterdir()} for folder in tmp_path.iterdir())
+    assert one == other and len(boroughs_in(tmp_path / "in blocks" / MAY_6)) == 23
+
+
+def test_blocks_may_be_written_in_any_order_and_twice(tmp_path):
+    for start, end in [(8, 12), (0, 4), (4, 8), (0, 4)]:
+        run = {"text": b"abc", "n": 4, "origin": 0, "start": start, "end": end}
+        xml_whole._write_block(f"file:{tmp_path}", MAY_6, [run], f"file:{tmp_path}/_draft", start)
+    assert (tmp_path / "_draft").read_bytes() == b"abc" * 4
+
+
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_a_failed_write_leaves_the_earlier_file_under_the_name(tmp_path, in_blocks):
     def runs():
-        yield {"text": b"<unfinished>", "n": 1}
+        yield {"text": b"<unfinished>", "n": 1, "origin": 0, "start": 0, "end": 12}
         raise OSError("executor lost")
 
     (tmp_path / MAY_6).write_text("earlier")
     with pytest.raises(OSError, match="executor lost"):
-        _write_document(f"file:{tmp_path}", MAY_6, runs())
+        xml_whole._write_block(f"file:{tmp_path}", MAY_6, runs(), f"file:{tmp_path}/_draft" if in_blocks else None)
     assert {file.name: file.read_text() for file in tmp_path.glob("NYP*")} == {MAY_6: "earlier"}
 
 
