@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.arguments import ALL_MONTHS
 from blotter.domain import DEFAULT_YEAR, GRAND_LARCENY
-from blotter.ingest.pending import reception_status
+from blotter.export.shipping import ship_export
+from blotter.ingest.pending import receipt, reception_status
 from blotter.plans.batch import JOBS, run_all_jobs
 from blotter.plans.registry import registered_jobs, store_job_result
 from blotter.sources.store import Store
@@ -38,6 +39,10 @@ def command_line() -> argparse.ArgumentParser:
     receive.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year of the documents")
     receive.add_argument("--every", metavar="INTERVAL", help="keep watching, and look this often, as in '1 minute'")
     receive.add_argument("--append", action="store_true", help="add a re-sent document instead of replacing the old")
+    ship = commands.add_parser("ship", help="send an export to a receiver's watched folder")
+    ship.add_argument("export", help="folder of the exported documents")
+    ship.add_argument("inbox", help="this sender's own folder in the receiver's inbox")
+    ship.add_argument("--receiver", metavar="STORE", help="send only what this store has not received")
     return parser
 
 
@@ -50,7 +55,13 @@ def receive_documents(
     return reception_status(store).orderBy("status", "file_name", ascending=[False, True])
 
 
-COMMANDS = {"job": store_job_result, "batch": run_all_jobs, "receive": receive_documents}
+def ship_documents(spark: SparkSession, export: str, inbox: str, receiver: str | None) -> DataFrame:
+    """Send what the store at `receiver` lacks, or without one everything, and say what was sent of each document."""
+    sent = ship_export(spark, export, inbox, receipt(Store(spark, receiver)) if receiver else None)
+    return sent.orderBy("n_sent", "file_name", ascending=[False, True])
+
+
+COMMANDS = {"job": store_job_result, "batch": run_all_jobs, "receive": receive_documents, "ship": ship_documents}
 
 
 def main(arguments: list[str] | None = None) -> None:

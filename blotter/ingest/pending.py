@@ -3,7 +3,7 @@
 `pending_parts` has one narrow row for each waiting part, and is written anew whenever parts arrive. `held_parts`
 has their compressed bytes, so a file may leave the inbox as soon as its batch is committed; it never has twice as
 many parts as are waiting. Both change in the commit that stores a finished document, so a stop at any moment loses
-and doubles nothing.
+and doubles nothing. That commit also notes the document's edition in `received_editions`, for the sender's receipt.
 
 The first copies of an edition's parts make one delivery, their second copies another, and so on. What is stored
 therefore depends neither on the order of arrival nor on where batches end.
@@ -23,15 +23,17 @@ from blotter.ingest.xml_import import LEDGER, check_deliveries, ledger_rows, qua
 from blotter.runtime import broadcast_if_small, staged
 from blotter.sources.listing import dealt_for_reading, listing_size, with_contents
 from blotter.sources.store import Store, Write
-from blotter.sources.xml_files import delivery_names, read_slices
+from blotter.sources.xml_files import delivery_names, hashed_id, read_slices
 from blotter.sources.xml_parts import assembled, described_parts, part_slices
 from blotter.sources.xml_slices import as_slices
 
 PENDING_PARTS = "pending_parts"
 HELD_PARTS = "held_parts"
+RECEIVED_EDITIONS = "received_editions"
 
 _EDITION = ["document", "edition", "n_parts"]
 _STATUS = "sender STRING, file_name STRING, date DATE, status STRING, n_stored BIGINT, n_unresolved BIGINT"
+_RECEIPT = "sender STRING, file_name STRING, edition STRING, part BIGINT"
 _WAITING = (
     "sender STRING, file_name STRING, edition STRING, n_parts BIGINT, n_arrived BIGINT, first_missing BIGINT, "
     "last_arrival TIMESTAMP"
@@ -94,7 +96,10 @@ def receive_parts(files: DataFrame, store: Store) -> tuple[DataFrame, list[Write
     size = parts.select("length").union(arrived.where(alone).select("length")).agg(*listing_size()).first()
     to_hold = dealt_for_reading(waiting.where("new").select("path", "length"), *size)
     new_bytes = to_hold.mapInArrow(_compressed, "path STRING, held BINARY")
+    in_one = arrived.where(alone).select("edition", F.col("path").alias("version"), "modified")
+    in_parts = finished.where("part = 1").select("edition", "delivery.version", "delivery.modified")
     writes = [
+        Write(RECEIVED_EDITIONS, in_one.union(in_parts).select(hashed_id(), "edition").hint("rebalance")),
         Write(PENDING_PARTS, waiting.select(arrived.columns).hint("rebalance"), replaces=record),
         _holding_write(store, use, waiting, new_bytes),
     ]
@@ -117,6 +122,20 @@ def pending_documents(store: Store) -> DataFrame:
     )
 
 
+def receipt(store: Store) -> DataFrame:
+    """What no sender need send again: `sender, file_name, edition, part`.
+
+    There is a row for each waiting part, and one with a null `part` for the latest stored edition under each name.
+    Refused files are not in it. A withdrawn delivery is, so that it does not come back with the next shipment.
+    """
+    if not store.has(RECEIVED_EDITIONS):
+        return store.spark.createDataFrame([], _RECEIPT)
+    stored = store.read(LEDGER).where("date IS NOT NULL").join(store.read(RECEIVED_EDITIONS), "file_id")
+    latest = F.max_by("edition", F.struct("received_at", "file_id")).alias("edition")
+    waiting = store.read(PENDING_PARTS).select(*delivery_names(), "edition", "part").distinct()
+    return waiting.unionByName(stored.groupBy("sender", "file_name").agg(latest), allowMissingColumns=True)
+
+
 def abandon_pending(store: Store, quiet_since: datetime) -> None:
     """Stop waiting for the documents of which no part has come since `quiet_since`, and refuse them as 'incomplete'.
 

@@ -6,6 +6,7 @@ day, and a reader can still tell whether it has all of it. The comment also name
 two different exports of a day are never taken for one document.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
 from datetime import date
@@ -86,14 +87,17 @@ def document_name() -> Column:
 
 
 def _describe(content: bytes) -> dict:
-    """Where a part belongs and whether it is sound. A file without the comment is taken for a whole document."""
+    """Where a part belongs and whether it is sound. A file without the comment is taken for a whole document.
+
+    The edition of a whole document is a digest of its bytes.
+    """
     mark = _MARK.search(content[-_MARK_BYTES:])
     *numbers, edition = mark.groups(b"") if mark else (1, 1, 0, b"")
     part, n_parts, n_before = map(int, numbers)
     place = {"part": part, "n_parts": n_parts, "n_before": n_before, "edition": edition}
     described = place | {"sound": 1 <= part <= n_parts and (part == 1) == (n_before == 0)}
     if n_parts == 1:
-        return described
+        return described | {"edition": hashlib.sha256(content).hexdigest()}
     try:
         ParserCreate("UTF-8").Parse(_OPENING * (part > 1) + content + _CLOSING * (part < n_parts), True)
     except ExpatError:
@@ -131,6 +135,14 @@ def assembled(parts: DataFrame, keys: list[str]) -> DataFrame:
     return lookup(parts, staged(parts.groupBy(*keys).agg(delivery.alias("delivery"))), keys, "path")
 
 
+def complete_parts(files: DataFrame) -> DataFrame:
+    """The described parts among listed `files`. Raises ValueError unless all their documents are complete."""
+    parts = assembled(described_parts(files), ["document"])
+    if broken := parts.where(~F.col("delivery.complete")).first():
+        raise ValueError(f"{broken.document} is incomplete")
+    return parts
+
+
 def part_slices(parts: DataFrame, **more: Column) -> DataFrame:
     """Assembled parts as slices. A delivery that is not complete is one slice of no length."""
     complete, part, version = F.col("delivery.complete"), F.col("part"), F.col("delivery.version")
@@ -156,9 +168,7 @@ def join_parts(spark: SparkSession, path: str, target: str, days: list[date] | N
     """
     files = list_files(spark, [str(path)]).withColumn("document", document_folder())
     chosen = files if days is None else files.where(day_of_file_name(document_name()).isin(days))
-    parts, folder = assembled(described_parts(chosen), ["document"]), Files(spark, str(target)).uri
-    if broken := parts.where(~F.col("delivery.complete")).first():
-        raise ValueError(f"{broken.document} is incomplete")
+    parts, folder = complete_parts(chosen), Files(spark, str(target)).uri
 
     def join(document: pa.Table) -> pa.Table:
         name = document["document"][0].as_py().rpartition(f"/{FOLDER_PREFIX}")[2]
