@@ -49,7 +49,8 @@ _UNFOLDED = bytes(range(256))
 _LEAF_SCHEMA = "group int, lang binary, n_leaves int, words binary, numbers binary"
 _PHRASE_SCHEMA = "lang binary, n_words int, phrase binary, count long"
 # A leaf stands for `weight` suffixes of `length` words, and counts for its ancestors from the depth `top` down.
-_NUMBERS = np.dtype([("length", "u1"), ("top", "u1"), ("weight", "<u4")])
+# Its first `shared` words are those of the leaf before it in its bundle, and do not travel again.
+_NUMBERS = np.dtype([("length", "u1"), ("shared", "u1"), ("top", "u1"), ("weight", "<u4")])
 
 
 class _Suffixes:
@@ -156,9 +157,26 @@ def _spelt(terms: pa.Array, words: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(terms, blank, nothing).take(words[words > 0] - 1)
 
 
+def _unspelt(spelt: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ones among words that are each followed by a blank, and every word as an index into those."""
+    content, _ = flat_bytes(spelt)
+    encoded = _stretches(content, np.append(0, np.flatnonzero(content == ord(" ")) + 1)).dictionary_encode()
+    return pc.binary_slice(encoded.dictionary, 0, -1), encoded.indices.to_numpy()
+
+
+def _shared_words(words: list[np.ndarray], firsts: np.ndarray) -> np.ndarray:
+    """How many leading columns each row has in common with the one before it; none for the rows `firsts`."""
+    alike, shared = np.ones(len(words[0]), bool), np.zeros(len(words[0]), np.uint8)
+    alike[firsts] = False
+    for column in words:
+        alike[1:] &= column[1:] == column[:-1]
+        shared += alike
+    return shared
+
+
 def _stretches(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _merge_equal(columns: Iterable[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +188,7 @@ def _merge_equal(columns: Iterable[np.ndarray], weights: np.ndarray) -> tuple[np
 
 
 def _routed(suffixes: _Suffixes, partition: Partition, max_words: int) -> pa.RecordBatch:
-    """A batch's distinct leaves, bundled in one row for each group and language."""
+    """A batch's distinct leaves in order, bundled in one row for each group and language."""
     levels = [
         (starts, hashes, np.where(in_trunk, depth, suffixes.length[starts]), np.full(len(starts), depth))
         for depth, (starts, hashes, in_trunk) in enumerate(suffixes.descend(partition.extended), 1)
@@ -179,16 +197,17 @@ def _routed(suffixes: _Suffixes, partition: Partition, max_words: int) -> pa.Rec
     group, lang = partition.group_of(hashes), suffixes.lang[starts]
     words = [(suffixes.words.take(starts + place, mode="clip") + 1) * (place < length) for place in range(max_words)]
     kept, weight = _merge_equal([group, lang, *words], np.ones(len(starts), np.int64))
-    numbers = np.rec.fromarrays([length[kept], top[kept], weight], _NUMBERS)
-    text, word_offsets = flat_bytes(_spelt(suffixes.terms, np.column_stack([column[kept] for column in words])))
-    firsts = run_starts(group[kept], lang[kept])
-    bounds = np.append(firsts, len(kept))
+    words, firsts = [column[kept] for column in words], run_starts(group[kept], lang[kept])
+    length, shared, bounds = length[kept], _shared_words(words, firsts), np.append(firsts, len(kept))
+    numbers = np.rec.fromarrays([length, shared, top[kept], weight], _NUMBERS)
+    own_words = np.column_stack([column * (shared <= place) for place, column in enumerate(words)])
+    text, word_offsets = flat_bytes(_spelt(suffixes.terms, own_words))
     columns = {
         "group": group[kept[firsts]].astype(np.int32),
         "lang": suffixes.langs.take(lang[kept[firsts]]),
         "n_leaves": np.diff(bounds).astype(np.int32),
-        "words": _stretches(text, word_offsets[np.append(0, np.cumsum(length[kept]))[bounds]]),
-        "numbers": _stretches(numbers.view(np.uint8), bounds * _NUMBERS.itemsize),
+        "words": _stretches(text, word_offsets[np.append(0, np.cumsum(length - shared))[bounds]]).cast(pa.binary()),
+        "numbers": _stretches(numbers.view(np.uint8), bounds * _NUMBERS.itemsize).cast(pa.binary()),
     }
     return pa.record_batch(columns)
 
@@ -213,12 +232,16 @@ class _Subtrees:
 
     def add(self, bundles: pa.RecordBatch) -> None:
         numbers = flat_bytes(bundles["numbers"])[0].view(_NUMBERS)
-        terms, words, _ = split_words(bundles["words"], _UNFOLDED, b" ")
+        terms, words = _unspelt(bundles["words"])
         self.terms, term_numbers = _united(self.terms, terms)
         self.langs, lang_numbers = _united(self.langs, bundles["lang"])
         paths = np.zeros((len(numbers), self.paths.shape[1]), np.int32)
         paths[:, 0] = lang_numbers.repeat(bundles["n_leaves"].to_numpy())
-        paths[:, 1:][np.arange(paths.shape[1] - 1) < numbers["length"][:, None]] = term_numbers[words] + 1
+        places = np.arange(paths.shape[1] - 1)
+        own = numbers["shared"][:, None] <= places
+        paths[:, 1:][own & (places < numbers["length"][:, None])] = term_numbers[words] + 1
+        for column, is_own in zip(paths.T[1:-1], own.T):
+            column[:] = column[is_own][np.cumsum(is_own) - 1]
         paths, top = np.concatenate([self.paths, paths]), np.concatenate([self.top, numbers["top"]])
         kept, self.weight = _merge_equal(paths.T, np.concatenate([self.weight, numbers["weight"]]))
         self.paths, self.top = paths[kept], top[kept]

@@ -52,6 +52,13 @@ def test_a_hot_word_is_extended_until_every_group_fits_the_budget(spark):
     assert n_leaves.max() <= budget and 10 < partition.n_groups < 60
 
 
+def test_leaves_that_begin_alike_send_those_words_once():
+    batch, nothing = pa.record_batch([[b"en", b"fr"], [b"a b c. a b d", b"a b"]], ["lang", "text"]), np.zeros(0, int)
+    in_one_group = suffix_subtrees.Partition(nothing, nothing, nothing, 1, 1)
+    bundles = suffix_subtrees._routed(suffix_subtrees._Suffixes(batch, 4), in_one_group, 4)
+    assert bundles["words"].to_pylist() == [b"a b c d b c d c d ", b"a b b "]
+
+
 def test_packing_respects_the_budget():
     sizes = np.random.default_rng(0).integers(1, 101, 500)
     loads = np.bincount(suffix_subtrees.pack(sizes, 100), sizes)
