@@ -10,13 +10,14 @@ from blotter.functions.dates import day_from_parts, day_of_file_name
 from blotter.operators.documents import parse_documents
 from blotter.operators.projections import project_report
 from blotter.runtime import broadcast_if_small, staged
+from blotter.sources.blocks import BLOCK_BYTES
 from blotter.sources.files import Files
 from blotter.sources.listing import list_files
 from blotter.sources.store import Store, upserted
 from blotter.sources.tables import Source, scan_catalogs, scan_history
 from blotter.sources.xml_files import read_slices, sliced
 from blotter.sources.xml_slices import SLICE_BYTES
-from blotter.sources.xml_whole import BLOCK_BYTES, write_whole_documents
+from blotter.sources.xml_whole import write_whole_documents
 
 HANDED_OVER = "handed_over_files"
 

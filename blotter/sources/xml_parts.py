@@ -23,10 +23,11 @@ from blotter.functions.numbers import quotient
 from blotter.operators.documents import INCIDENTS_PER_PIECE, pieces_per_block, render_parts
 from blotter.operators.projections import with_file_name
 from blotter.operators.skew import lookup
-from blotter.runtime import materialize, staged, task_count
+from blotter.runtime import staged, task_count
 from blotter.schemas import HEADER_TAG, ROOT_TAG
+from blotter.sources.blocks import BLOCK_BYTES, placed, write_in_blocks
 from blotter.sources.files import Files
-from blotter.sources.listing import dealt_for_reading, list_files, listing_size, new_file, read_file, with_contents
+from blotter.sources.listing import dealt_for_reading, list_files, listing_size, open_file, with_contents
 from blotter.sources.xml_slices import as_slices
 
 FOLDER_PREFIX = "file_name="
@@ -160,21 +161,21 @@ def part_slices(parts: DataFrame, **more: Column) -> DataFrame:
     )
 
 
-def join_parts(spark: SparkSession, path: str, target: str, days: list[date] | None = None) -> DataFrame:
-    """Stream each document under `path`, or those of `days`, into the single file `target`/NAME.
+def _stretch_of_part(span: dict) -> Iterator[bytes]:
+    with open_file(span["path"]) as file:
+        yield file.read_at(span["end"] - span["start"], span["start"] - span["origin"])
 
-    Documents are joined side by side, and a task holds one part at a time. If any is incomplete, nothing is
-    written. Returns `file_name, n_bytes`.
+
+def join_parts(
+    spark: SparkSession, path: str, target: str, days: list[date] | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Copy each document under `path`, or those of `days`, into the single file `target`/NAME.
+
+    Documents are joined side by side, and on a shared mount so are the blocks of each. A task holds one part at a
+    time. If any document is incomplete, nothing is written. Returns `file_name, n_bytes`.
     """
     files = list_files(spark, [str(path)]).withColumn("document", document_folder())
     chosen = files if days is None else files.where(day_of_file_name(document_name()).isin(days))
-    parts, folder = complete_parts(chosen), Files(spark, str(target)).uri
-
-    def join(document: pa.Table) -> pa.Table:
-        name = document["document"][0].as_py().rpartition(f"/{FOLDER_PREFIX}")[2]
-        with new_file(folder, name) as stream:
-            n_bytes = sum(stream.write(read_file(part)) for part in document.sort_by("n_before")["path"].to_pylist())
-        return pa.table({"file_name": [name], "n_bytes": [n_bytes]})
-
-    documents = parts.select("document", "path", "n_before").repartition(task_count(spark), "document")
-    return materialize(documents.groupBy("document").applyInArrow(join, "file_name STRING, n_bytes BIGINT"))
+    parts = complete_parts(chosen).select(document_name().alias("file_name"), "path", "length", "n_before")
+    spans = placed(parts.withColumn("n", F.lit(1)), F.col("length"), "n_before")
+    return write_in_blocks(spans, target, _stretch_of_part, block_bytes).select("file_name", "n_bytes")

@@ -1,113 +1,42 @@
 """Writing each day as one plain XML file, for receivers that know nothing of parts.
 
-A day travels in run-length form, so a running sum gives every byte its place before any is written. The file is cut
-into blocks, and a task only repeats the bytes of its block's runs. On a shared mount each block goes straight to its
-place in a hidden draft, so any number of tasks write one large day. Other file systems take a file only as one stream,
-and there a day is one block. Either way neither the shuffle nor a task's memory grows with the day.
+A day travels in run-length form, so a running sum gives every byte its place before any is written, and the task for a
+block of the file only repeats bytes. Filtering, labelling, counting, sorting and escaping happen before, and neither
+the shuffle nor a task's memory grows with the day.
 """
 
-import os
-import sys
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from itertools import groupby
-from operator import itemgetter
-from typing import BinaryIO
+from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.arguments import Days, check_positive
-from blotter.operators.documents import CLOSING, cut_spans, render_runs
+from blotter.arguments import Days
+from blotter.operators.documents import CLOSING, render_runs
 from blotter.operators.projections import with_file_name
-from blotter.runtime import staged, task_count
 from blotter.schemas import RECORD_FIELDS
-from blotter.sources.files import Files
-from blotter.sources.listing import WRITE_BUFFER_BYTES, locate, new_file
+from blotter.sources.blocks import BLOCK_BYTES, placed, write_in_blocks
+from blotter.sources.listing import WRITE_BUFFER_BYTES
 
-# A multiple of any page size, so that no two machines write to one page of a file.
-BLOCK_BYTES = 256 << 20
 
-
-def _placed_runs(report: DataFrame, days: Days) -> DataFrame:
-    """Each file's opening, runs and ending, with the bytes from `start` to `end` that each fills, and its `size`."""
-    unlabelled = F.col("borough").isNull()
-    ends_file = F.explode(F.when(unlabelled, F.lit([False, True])).otherwise(F.lit([False])))
-    of_file = Window.partitionBy("file_name")
-    so_far = of_file.orderBy("ends_file", *RECORD_FIELDS, "n").rowsBetween(Window.unboundedPreceding, 0)
-    n_bytes = F.length("text") * F.greatest("n", F.lit(1)).cast("long")
-    return (
-        with_file_name(render_runs(report, days))
-        .where(unlabelled | (F.col("n") > 0))
-        .withColumn("ends_file", ends_file)
-        .withColumn("text", F.when(F.col("ends_file"), f"{CLOSING}\n").otherwise(F.col("text")).cast("binary"))
-        .withColumns({"end": F.sum(n_bytes).over(so_far), "size": F.sum(n_bytes).over(of_file)})
-        .select("file_name", "size", "text", "n", (F.col("end") - n_bytes).alias("start"), "end")
-    )
-
-
-def _takes_blocks(folder: str) -> bool:
-    return folder.startswith("file:")
-
-
-@contextmanager
-def _opened_at(uri: str, offset: int) -> Iterator[BinaryIO]:
-    """A stream into a file on a shared mount that leaves all bytes as they are, except those that it writes."""
-    system, path = locate(uri)
-    system.create_dir(os.path.dirname(path))
-    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb", WRITE_BUFFER_BYTES) as stream:
-        stream.seek(offset)
-        yield stream
-        stream.flush()
-        os.fsync(stream)
-
-
-def _write_runs(stream: BinaryIO, runs: Iterable[dict]) -> dict:
-    """Write the bytes from `start` to `end` of runs that repeat their `text` from their `origin` on."""
-    n_incidents = n_bytes = 0
-    for run in runs:
-        text, size = run["text"], run["end"] - run["start"]
-        phase = (run["start"] - run["origin"]) % len(text)
-        copies = (text[phase:] + text[:phase]) * (min(size, WRITE_BUFFER_BYTES) // len(text) + 1)
-        n_bytes += sum(stream.write(copies[: size - done]) for done in range(0, size, len(copies)))
-        n_incidents += run["n"] if run["start"] == run["origin"] else 0
-    return {"n_incidents": n_incidents, "n_bytes": n_bytes}
-
-
-def _write_block(folder: str, name: str, runs: Iterable[dict], draft: str | None = None, offset: int = 0) -> dict:
-    """Write `runs` as the whole file `name`, or else at their `offset` in its `draft`."""
-    with _opened_at(draft, offset) if draft else new_file(folder, name) as stream:
-        return {"file_name": name} | _write_runs(stream, runs)
+def _repeated_text(run: dict) -> Iterator[bytes]:
+    text, size = run["text"], run["end"] - run["start"]
+    phase = (run["start"] - run["origin"]) % len(text)
+    copies = (text[phase:] + text[:phase]) * (min(size, WRITE_BUFFER_BYTES) // len(text) + 1)
+    return (copies[: size - done] for done in range(0, size, len(copies)))
 
 
 def write_whole_documents(report: DataFrame, days: Days, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write the labelled incidents of each of `days` as the file `folder`/NAME, in place of any earlier one.
 
-    A file gets its name when all of it is written, and a retried task writes the same bytes again. `block_bytes`
-    changes no file. Returns `file_name, n_incidents, n_bytes, n_blocks`.
+    A file gets its name when it is finished. Returns `file_name, n_incidents, n_bytes, n_blocks`.
     """
-    spark, block_bytes = report.sparkSession, check_positive("block_bytes", block_bytes)
-    target = Files(spark, str(folder)).uri
-    drafts, block_bytes = f"{target}/_{uuid.uuid4().hex}.", block_bytes if _takes_blocks(target) else sys.maxsize
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in batches for run in batch.to_pylist())
-        for (name, size, block), own in groupby(runs, itemgetter("file_name", "size", "block")):
-            draft = drafts + name if size > block_bytes else None
-            yield pa.RecordBatch.from_pylist([_write_block(target, name, own, draft, block * block_bytes)])
-
-    blocks = (
-        cut_spans(_placed_runs(report, days).withColumn("origin", F.col("start")), block_bytes, "block")
-        .repartition(task_count(spark), "file_name", "block")
-        .sortWithinPartitions("file_name", "start")
-        .mapInArrow(write, "file_name STRING, n_incidents BIGINT, n_bytes BIGINT")
+    opens = F.col("borough").isNull()
+    runs = (
+        with_file_name(render_runs(report, days))
+        .where(opens | (F.col("n") > 0))
+        .withColumn("closes", F.explode(F.when(opens, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("text", F.when(F.col("closes"), f"{CLOSING}\n").otherwise(F.col("text")).cast("binary"))
     )
-    totals = (F.sum(name).alias(name) for name in ("n_incidents", "n_bytes"))
-    files = staged(blocks.groupBy("file_name").agg(*totals, F.count("*").alias("n_blocks")))
-    # At most one name for each of `days`.
-    for (name,) in files.where("n_blocks > 1").select("file_name").collect():
-        system, draft = locate(drafts + name)
-        system.move(draft, f"{os.path.dirname(draft)}/{name}")
-    return files
+    n_bytes = F.length("text") * F.greatest("n", F.lit(1)).cast("long")
+    spans = placed(runs, n_bytes, "closes", *RECORD_FIELDS, "n").drop("date", "closes", *RECORD_FIELDS)
+    return write_in_blocks(spans, folder, _repeated_text, block_bytes).withColumnRenamed("n", "n_incidents")

@@ -10,8 +10,9 @@ from blotter.__main__ import main
 from blotter.export.daily_xml import export_daily_xml, exported_counts
 from blotter.export.hand_over import HANDED_OVER, hand_over_daily_files, verify_daily_files
 from blotter.operators.projections import project_report
-from blotter.sources import xml_whole
+from blotter.sources import blocks, xml_whole
 from blotter.sources.tables import scan_catalogs, scan_incidents
+from blotter.sources.xml_parts import join_parts
 from tests.helpers import assert_rows, counted_day, document_files, records_of, rows
 
 JANUARY_15, MAY_6, JULY_4 = "NYP_01_15_2012.xml", "NYP_05_06_2012.xml", "NYP_07_04_2012.xml"
@@ -75,7 +76,7 @@ def test_a_file_written_in_blocks_has_the_same_bytes(spark, catalogs, tmp_path,
     day = counted_day(spark, {"QUEENS": 17, None: 1, "a\r\n<b>&": 2, "\U0001f6b2\U0001f6b2": 3})
     report = project_report(exported_counts(day, *catalogs, DAYS))
     whole = rows(xml_whole.write_whole_documents(report, DAYS, tmp_path / "whole"))
-    monkeypatch.setattr(xml_whole, "_takes_blocks", lambda folder: on_a_mount)
+    monkeypatch.setattr(blocks, "_takes_blocks", lambda folder: on_a_mount)
     written = xml_whole.write_whole_documents(report, DAYS, tmp_path / "in blocks", block_bytes)
     assert_rows(written, [(name, n, size, ceil(size / block_bytes) if on_a_mount else 1) for name, n, size, _ in whole])
     one, other = ({file.name: file.read_bytes() for file in folder.iterdir()} for folder in tmp_path.iterdir())
@@ -83,9 +84,10 @@ def test_a_file_written_in_blocks_has_the_same_bytes(spark, catalogs, tmp_path,
 
 
 def test_blocks_may_be_written_in_any_order_and_twice(tmp_path):
+    folder = f"file:{tmp_path}"
     for start, end in [(8, 12), (0, 4), (4, 8), (0, 4)]:
         run = {"text": b"abc", "n": 4, "origin": 0, "start": start, "end": end}
-        xml_whole._write_block(f"file:{tmp_path}", MAY_6, [run], f"file:{tmp_path}/_draft", start)
+        blocks._write_block(folder, MAY_6, [run], xml_whole._repeated_text, f"{folder}/_draft", start)
     assert (tmp_path / "_draft").read_bytes() == b"abc" * 4
 
 
@@ -96,8 +98,9 @@ def test_a_failed_write_leaves_the_earlier_file_under_the_name(tmp_path, in_bloc
         raise OSError("executor lost")
 
     (tmp_path / MAY_6).write_text("earlier")
+    draft = f"file:{tmp_path}/_draft" if in_blocks else None
     with pytest.raises(OSError, match="executor lost"):
-        xml_whole._write_block(f"file:{tmp_path}", MAY_6, runs(), f"file:{tmp_path}/_draft" if in_blocks else None)
+        blocks._write_block(f"file:{tmp_path}", MAY_6, runs(), xml_whole._repeated_text, draft, 0)
     assert {file.name: file.read_text() for file in tmp_path.glob("NYP*")} == {MAY_6: "earlier"}
 
 
@@ -107,6 +110,9 @@ def test_the_export_joins_the_days_that_it_writes(spark, catalogs, tmp_path):
     export_daily_xml(day, *catalogs, "5/6", export, join_into=str(tmp_path / "joined"))
     [file] = (tmp_path / "joined").iterdir()
     assert file.name == MAY_6 and boroughs_in(file) == ["BRONX"] + ["QUEENS"] * 20_000
+    joined = join_parts(spark, export, tmp_path / "in blocks", [date(2012, 5, 6)], block_bytes=100_003)
+    [in_blocks] = (tmp_path / "in blocks").iterdir()
+    assert in_blocks.read_bytes() == file.read_bytes() and rows(joined) == [(MAY_6, file.stat().st_size)]
 
 
 def test_the_batch_run_offers_single_files(spark, small_city, store, tmp_path):
