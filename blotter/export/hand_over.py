@@ -7,6 +7,7 @@ from blotter.arguments import Days, check_days, days_of
 from blotter.domain import DEFAULT_YEAR
 from blotter.export.daily_xml import exported_counts
 from blotter.functions.dates import day_from_parts, day_of_file_name
+from blotter.functions.documents import document_parser
 from blotter.operators.documents import parse_documents
 from blotter.operators.projections import project_report
 from blotter.runtime import broadcast_if_small, staged
@@ -48,7 +49,7 @@ def inspect_daily_files(names: DataFrame, folder: str, slice_bytes: int = SLICE_
     files = list_files(spark, [str(folder)]).join(broadcast_if_small(paths), "path")
     boroughs, year = F.coalesce("crimes.borough", F.array()), F.date_format(day_of_file_name(file_name), "yyyy")
     slices = staged(
-        parse_documents(read_slices(sliced(files, slice_bytes=slice_bytes))).select(
+        parse_documents(read_slices(sliced(files, slice_bytes=slice_bytes), parser=document_parser())).select(
             "file_name",
             "n_before",
             day_from_parts(F.col("mois"), F.col("jour"), year).alias("date"),

@@ -6,7 +6,7 @@ read fields by position either, and the `xpath` functions fail the job on a brok
 library's strict parser, fed in Arrow batches, does all three at about the same speed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 from blotter.schemas import DOCUMENT, HEADER_FIELDS, HEADER_READINGS, HEADER_TAG, RECORD_FIELDS, RECORD_TAG
 
 PARSE_BYTES = 1 << 16
+# Parsed records take several times the room of their text, so they leave Python after this much of it.
+TEXT_PER_BATCH = 1 << 20
+
+# Inside a task: one struct for each text in UTF-8.
+Parser = Callable[[Iterable[bytes | None]], pa.StructArray]
 
 
 def _children(content: bytes) -> Iterator[Element]:
@@ -55,8 +60,8 @@ def _by_position(parent: Element | None, tags: tuple[str, ...]) -> tuple:
     return texts + (None,) * (len(tags) - len(texts))
 
 
-def _read(content: Column, schema: StructType, extract: Callable[[Iterator[Element]], tuple]) -> Column:
-    """A struct of `well_formed` and what `extract` finds in all the root's children: nulls for a broken file."""
+def _parser(schema: StructType, extract: Callable[[Iterator[Element]], tuple]) -> Parser:
+    """Gives `well_formed` and what `extract` finds in all the root's children: nulls for a broken file."""
     arrow_type = to_arrow_type(schema)
     broken = (False,) + (None,) * (len(schema) - 1)
 
@@ -66,15 +71,31 @@ def _read(content: Column, schema: StructType, extract: Callable[[Iterator[Eleme
         except ExpatError:
             return broken
 
+    return lambda texts: pa.array([values(text) for text in texts], arrow_type)
+
+
+def _portions(contents: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in lists that end once they hold `TEXT_PER_BATCH` bytes. Null counts as empty."""
+    texts, size = [], 0
+    for end, content in enumerate(contents, 1):
+        texts.append(content.as_py() or b"")
+        size += len(texts[-1])
+        if size >= TEXT_PER_BATCH or end == len(contents):
+            yield texts
+            texts, size = [], 0
+
+
+def _read(content: Column, schema: StructType, parser: Parser) -> Column:
     @F.arrow_udf(schema)
-    def read_xml(contents: pa.Array) -> pa.Array:
-        return pa.array([values(text.as_py()) for text in contents], arrow_type)
+    def read_xml(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portions in map(_portions, batches):
+            yield from map(parser, portions)
 
     return read_xml(content.cast("binary"))
 
 
-def read_document(content: Column, positional: bool = False) -> Column:
-    """The header and records of a document, with fields found by tag or, if `positional`, by order.
+def document_parser(positional: bool = False) -> Parser:
+    """Gives the header and records of a document, with fields found by tag or, if `positional`, by order.
 
     Values are decoded and untrimmed; an absent field is null and an empty one is the empty string.
     """
@@ -92,7 +113,12 @@ def read_document(content: Column, positional: bool = False) -> Column:
                 header, n_before_header = child, len(records)
         return n_before_header, *fields(header, HEADER_FIELDS), records, untagged
 
-    return _read(content, DOCUMENT, extract)
+    return _parser(DOCUMENT, extract)
+
+
+def read_document(content: Column, positional: bool = False) -> Column:
+    """The header and records of a document, as `document_parser` finds them."""
+    return _read(content, DOCUMENT, document_parser(positional))
 
 
 def read_header(content: Column) -> Column:
@@ -102,4 +128,4 @@ def read_header(content: Column) -> Column:
         header, *_ = [child for child in children if child.tag == HEADER_TAG] or [None]
         return _by_tag(header, HEADER_FIELDS) + _by_position(header, HEADER_FIELDS)
 
-    return _read(content, HEADER_READINGS, extract)
+    return _read(content, HEADER_READINGS, _parser(HEADER_READINGS, extract))

@@ -13,7 +13,7 @@ from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_day
 from blotter.operators.projections import with_date_parts, with_parsed_date
 from blotter.runtime import spread_if_small, task_count
-from blotter.schemas import HEADER_FIELDS, HEADER_TAG, RECORD_FIELDS, RECORD_TAG, ROOT_TAG
+from blotter.schemas import HEADER_FIELDS, HEADER_TAG, PARSED, RECORD_FIELDS, RECORD_TAG, ROOT_TAG
 
 # A piece is the most of a day that one row or file holds; a block is the most of a day that one task writes.
 INCIDENTS_PER_PIECE = 20_000
@@ -23,7 +23,12 @@ CLOSING = f"\n</{ROOT_TAG}>"
 
 
 def parse_documents(deliveries: DataFrame, positional: bool = False) -> DataFrame:
-    """Add `well_formed, n_before_header, jour, mois, crimes, untagged` to rows that hold a document's `content`."""
+    """Add `well_formed, n_before_header, jour, mois, crimes, untagged` to rows that hold a document's `content`.
+
+    Files that were read with a parser bring these along, as that parser found them.
+    """
+    if PARSED in deliveries.columns:
+        return deliveries.select("*", F.inline(F.array(PARSED))).drop(PARSED)
     # Files have been shared out for reading already.
     spread = deliveries if "path" in deliveries.columns else spread_if_small(deliveries)
     # The one-element inline keeps the optimizer from copying the parse into every later filter.

@@ -98,6 +98,9 @@ DOCUMENT = StructType(
     ]
 )
 
+# The column that holds the DOCUMENT of a file that was parsed as it was read.
+PARSED = "parsed_document"
+
 # A header read both ways: by tag, and by the order of its elements.
 HEADER_READINGS = StructType(
     [

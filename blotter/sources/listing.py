@@ -24,7 +24,7 @@ from blotter.sources.tables import stream_options
 ENTRIES_PER_TASK = 50_000
 FILES_PER_TASK = 2000
 BYTES_PER_TASK = 64 << 20
-BYTES_PER_BATCH = 16 << 20
+BYTES_PER_BATCH = 1 << 20
 WRITE_BUFFER_BYTES = 1 << 20
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -141,7 +141,7 @@ def dealt_for_reading(files: DataFrame, n_files: int, n_bytes: int) -> DataFrame
 def with_contents(
     batches: Iterator[pa.RecordBatch], read: Callable[..., bytes] = read_file, arguments: Sequence[str] = ("path",)
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Inside a task: rows of a listing, a few megabytes at a time, with what `read` gives for their `arguments`."""
+    """Inside a task: rows of a listing, about a megabyte at a time, with what `read` gives for their `arguments`."""
     for batch in batches:
         contents, size = [], 0
         rows = zip(*(batch[name].to_pylist() for name in ("length", *arguments)))

@@ -6,9 +6,12 @@ from os import PathLike
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.arguments import check_positive
+from blotter.functions.documents import Parser, document_parser
 from blotter.operators.documents import merge_slices, parse_documents
+from blotter.schemas import DOCUMENT, PARSED
 from blotter.sources.encodings import decode_document
 from blotter.sources.listing import dealt_for_reading, list_files, listing_size, with_contents
 from blotter.sources.xml_cuts import cut_files
@@ -21,10 +24,6 @@ Paths = str | PathLike | list[str]
 DOCUMENT_BYTES = 256 << 20
 
 _LOCATION = ("path", "offset", "length", "prefix", "suffix", "held")
-_DELIVERIES = (
-    "file_id BIGINT, sender STRING, file_name STRING, received_at TIMESTAMP_NTZ, n_before BIGINT, path STRING, "
-    "content STRING, encoding STRING"
-)
 
 
 def delivery_names() -> list[Column]:
@@ -56,18 +55,33 @@ def sliced(files: DataFrame, encoding: str | None = None, slice_bytes: int = SLI
     return dealt_for_reading(slices, *size)
 
 
-def read_slices(slices: DataFrame, encoding: str | None = None, ids_from_names: bool = False) -> DataFrame:
-    """Each slice as a row of the delivery table, with its `n_before`, its `path` and its `encoding`."""
+def read_slices(
+    slices: DataFrame, encoding: str | None = None, ids_from_names: bool = False, parser: Parser | None = None
+) -> DataFrame:
+    """Each slice as a row of the delivery table, with its `n_before`, its `path` and its `encoding`.
+
+    Given a `document_parser`, the process that reads a slice parses it too, ready for `parse_documents`. A task then
+    needs one Python process instead of two, and no text gathers in large batches on its way to the second.
+    """
+    schema = StructType().add("content", "string").add("encoding", "string")
+    if parser:
+        schema.add(PARSED, DOCUMENT)
+
+    def described(contents: list[bytes]) -> pa.StructArray:
+        texts, names = zip(*(decode_document(content, encoding) for content in contents))
+        parsed = [parser((text or "").encode() for text in texts)] if parser else []
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(names), *parsed], schema.names)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, contents in with_contents(batches, slice_content, _LOCATION):
-            texts, names = zip(*(decode_document(content, encoding) for content in contents))
-            described = batch.drop_columns(list(_LOCATION[1:])).append_column("content", pa.array(texts, pa.string()))
-            yield described.append_column("encoding", pa.array(names))
+    @F.arrow_udf(schema)
+    def read(locations: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, contents in with_contents(map(pa.RecordBatch.from_struct_array, locations), slice_content, _LOCATION):
+            yield described(contents)
 
     file_id = _number_in_name() if ids_from_names else hashed_id()
     received_at = F.col("modified").cast("timestamp_ntz").alias("received_at")
-    return slices.select(file_id, *delivery_names(), received_at, "n_before", *_LOCATION).mapInArrow(read, _DELIVERIES)
+    found = read(F.struct(*_LOCATION)).alias("found")
+    deliveries = slices.select(file_id, *delivery_names(), received_at, "n_before", "path", found)
+    return deliveries.select("*", "found.*").drop("found")
 
 
 def scan_xml_files(
@@ -76,6 +90,7 @@ def scan_xml_files(
     ids_from_names: bool = False,
     encoding: str | None = None,
     slice_bytes: int = SLICE_BYTES,
+    parser: Parser | None = None,
 ) -> DataFrame:
     """Every document in or under `paths`, with the columns of the delivery table, its `path` and its `encoding`.
 
@@ -85,16 +100,17 @@ def scan_xml_files(
 
     The key is `file_id, n_before`. A file of over `slice_bytes` and an export in parts are one delivery each, but
     come in several rows that can be parsed alone; `n_before` counts the records in the earlier ones. If any
-    stretch of such a document is missing or broken, it is one empty row.
+    stretch of such a document is missing or broken, it is one empty row. For `parser`, see `read_slices`.
     """
     files = _listed(spark, paths)
     if ids_from_names and files.agg(F.count_distinct(_number_in_name()) < F.count("*")).first()[0]:
         raise ValueError("to take ids from names, every file must be called NUMBER.xml with a number of its own")
-    return read_slices(sliced(files, encoding, slice_bytes), encoding, ids_from_names)
+    return read_slices(sliced(files, encoding, slice_bytes), encoding, ids_from_names, parser)
 
 
 def _nested(slices: DataFrame, positional: bool) -> DataFrame:
-    return parse_documents(read_slices(slices), positional).drop("content", "untagged")
+    deliveries = read_slices(slices, parser=document_parser(positional))
+    return parse_documents(deliveries, positional).drop("content", "untagged")
 
 
 def read_document_slices(

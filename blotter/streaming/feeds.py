@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.arguments import check_positive, check_year
 from blotter.domain import DEFAULT_YEAR
+from blotter.functions.documents import document_parser
 from blotter.ingest.deliveries import upsert_writes
 from blotter.ingest.entries import check_entries, entry_writes, seen_write, start_remembering, unseen
 from blotter.ingest.pending import receive_parts
@@ -76,7 +77,8 @@ def _watch_inbox(
         if not files.where(is_part).isEmpty():
             finished, waiting = receive_parts(files, store)
             slices = slices.union(finished)
-        store.commit(*writes(staged(check_deliveries(read_slices(slices), year)), batch), *waiting, batch=batch)
+        documents = staged(check_deliveries(read_slices(slices, parser=document_parser()), year))
+        store.commit(*writes(documents, batch), *waiting, batch=batch)
 
     return write_to_store(watched, store, name, commit, interval=interval)
 
