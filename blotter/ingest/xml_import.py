@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain import DEFAULT_YEAR, IMPORTED_COORDINATES, UNKNOWN_ID
+from blotter.functions.documents import document_parser
 from blotter.operators.documents import flatten_documents, parse_documents, records_before
 from blotter.operators.joins import resolve_description_id, resolve_jurisdiction_id
 from blotter.operators.projections import with_default_coordinates, with_incident_date
@@ -165,7 +166,7 @@ def import_daily_xml(
     encoding: str | None = None,
 ) -> DataFrame:
     """Import the documents that `scan_xml_files` finds in or under `paths`, as `import_deliveries` does."""
-    deliveries = scan_xml_files(spark, paths, ids_from_names, encoding)
+    deliveries = scan_xml_files(spark, paths, ids_from_names, encoding, parser=document_parser(positional))
     return import_deliveries(deliveries, descriptions, jurisdictions, store, year, positional, batch)
 
 

@@ -55,3 +55,10 @@ def exported_day(spark, small_city, tmp_path):
 def test_received_parts_are_read_and_parsed_by_one_process(spark, small_city, store, exported_day, python_steps):
     feeds.stream_receive_exported_days(exported_day, *scan_catalogs(spark, small_city), store).awaitTermination()
     assert store.read(INCIDENTS).count() == 5 and python_steps == [1]
+
+
+def test_encoded_files_are_read_and_parsed_by_one_process(spark, small_city, store, tmp_path, python_steps):
+    text = f"<day><date><jour>6</jour><mois>5</mois></date>{RECORD.replace('QUEENS', 'QUÉENS')}</day>"
+    (file := tmp_path / "1.xml").write_text(text, "UTF-16")
+    imported = xml_import.import_daily_xml(spark, file, *scan_catalogs(spark, small_city), store)
+    assert [row.borough for row in imported.collect()] == ["QUÉENS"] and python_steps == [1]
