@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.arguments import days_of
 from blotter.domain import DEFAULT_YEAR
 from blotter.export.daily_xml import export_daily_xml, exported_counts
+from blotter.functions.documents import document_parser
 from blotter.ingest.xml_import import accepted_records, check_deliveries, refusals
 from blotter.operators.aggregates import count_by
 from blotter.operators.joins import resolve_description_id, resolve_jurisdiction_id
@@ -35,7 +36,7 @@ def reconcile_export(
     Ids may differ: those that share their labels come back as the lowest, and a null label comes back empty.
     Returns `month, crime_description_id, jurisdiction_id, n_exported, n_imported`.
     """
-    documents = staged(check_deliveries(scan_xml_files(exported.sparkSession, path), year))
+    documents = staged(check_deliveries(scan_xml_files(exported.sparkSession, path, parser=document_parser()), year))
     if refused := refusals(documents).select("path", "position", "reason").first():
         raise RuntimeError(f"the import refuses part of the export: {refused}")
     records = materialize(count_by(accepted_records(documents), "date", *RECORD_FIELDS))

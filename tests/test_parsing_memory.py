@@ -62,3 +62,10 @@ def test_encoded_files_are_read_and_parsed_by_one_process(spark, small_city, sto
     (file := tmp_path / "1.xml").write_text(text, "UTF-16")
     imported = xml_import.import_daily_xml(spark, file, *scan_catalogs(spark, small_city), store)
     assert [row.borough for row in imported.collect()] == ["QUÉENS"] and python_steps == [1]
+
+
+def test_a_round_trip_reads_and_parses_in_one_process(spark, small_city, exported_day, python_steps):
+    catalogs = scan_catalogs(spark, small_city)
+    exported = daily_xml.exported_counts(counted_day(spark, {"QUEENS": 5}), *catalogs, "5/6")
+    assert total(round_trip.reconcile_export(exported, *catalogs, exported_day), "n_imported") == 5
+    assert python_steps == [1]
