@@ -9,6 +9,7 @@ from blotter.arguments import days_of
 from blotter.domain import DEFAULT_YEAR
 from blotter.export.daily_xml import export_changed_days, export_daily_xml, incidents_then_and_now
 from blotter.functions.dates import day_of_file_name, file_name_of
+from blotter.functions.documents import document_parser
 from blotter.ingest.deliveries import document_status, import_latest_deliveries
 from blotter.runtime import output_folder
 from blotter.sources.store import Store
@@ -32,7 +33,8 @@ def reimport_exported_days(
     `file_name, name_date, date, n_versions, n_stored, n_unresolved`.
     """
     paths = path if file_names is None else [f"{path}/{FOLDER_PREFIX}{name}" for name in file_names]
-    import_latest_deliveries(scan_xml_files(receiver.spark, paths), descriptions, jurisdictions, receiver, year)
+    deliveries = scan_xml_files(receiver.spark, paths, parser=document_parser())
+    import_latest_deliveries(deliveries, descriptions, jurisdictions, receiver, year)
     name_date = day_of_file_name(F.col("file_name")).alias("name_date")
     return document_status(receiver).select("file_name", name_date, "date", "n_versions", "n_stored", "n_unresolved")
 

@@ -69,3 +69,8 @@ def test_a_round_trip_reads_and_parses_in_one_process(spark, small_city, exporte
     exported = daily_xml.exported_counts(counted_day(spark, {"QUEENS": 5}), *catalogs, "5/6")
     assert total(round_trip.reconcile_export(exported, *catalogs, exported_day), "n_imported") == 5
     assert python_steps == [1]
+
+
+def test_a_mirror_reads_and_parses_in_one_process(spark, small_city, store, exported_day, python_steps):
+    held = mirror.reimport_exported_days(exported_day, *scan_catalogs(spark, small_city), store)
+    assert total(held, "n_stored") == 5 and python_steps == [1]
