@@ -26,6 +26,18 @@ def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(as_weight(incident_count(rows)))
 
 
+def count_in_shares(rows: DataFrame, tasks: int, together: Sequence[str], *keys: Column | str) -> DataFrame:
+    """`count_by` for nearly as many groups as rows, in `tasks` shares that keep equal values of `together` together.
+
+    A task that counted what it reads would hold all of that, unpacked. So the rows are dealt out first, those of each
+    reading task apart, which spreads a hot key too. The further `keys` are derived after that, and may be generators.
+    """
+    dealt = rows.withColumn("reader", F.spark_partition_id()).repartition(tasks, *together, "reader")
+    keyed = dealt.select("reader", *together, *keys, *(["n"] if is_weighted(rows) else []))
+    names = keyed.drop("reader", "n").columns
+    return count_by(count_by(keyed, "reader", *names).repartition(tasks, *together), *names)
+
+
 def require_same_counts(before: list[DataFrame], after: list[DataFrame], *keys: str) -> None:
     """Raise unless the tables `after` hold, for each combination of `keys`, as many incidents as those `before`."""
     signed = (

@@ -82,12 +82,6 @@ class Neighbourhood:
         near = F.inline(F.filter("later.points", self._near_earlier))
         return self._candidates(later, earlier, min_gap).select(self.key, "later.day", near).distinct()
 
-    def links(self, patches: DataFrame, name: str) -> DataFrame:
-        """The values of the column `name` of two patches in different squares that hold neighbours."""
-        # As a generator and not a filter, the test stays out of the join, which can then be compiled.
-        other = F.explode(F.when(F.exists("later.points", self._near_earlier), F.array(f"earlier.{name}")))
-        return self._candidates(patches, patches, 0).select(f"later.{name}", other.alias("other"))
-
     def _candidates(self, later: DataFrame, earlier: DataFrame, min_gap: int) -> DataFrame:
         """Pairs of patches, aliased `later` and `earlier`, in different squares whose boxes are within reach.
 

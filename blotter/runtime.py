@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, reuse of results and size-checked broadcasts."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 10 << 20
 SPREAD_LIMIT_BYTES = 32 << 20
+ROWS_PER_TASK = 500_000
 
 Result = TypeVar("Result")
 
@@ -99,6 +101,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """A number of tasks for stages that keep their share of `rows` in memory. The rows are counted for it."""
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, actions: list[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order."""
     if len(actions) <= 1:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import sum_if
 from blotter.operators.aggregates import incident_count, most_frequent
-from blotter.operators.components import connected_components
+from blotter.operators.chains import chains
 from blotter.operators.filters import filter_dated, filter_located
 from blotter.operators.joins import join_categories, join_descriptions
 from blotter.operators.proximity import Neighbourhood
-from blotter.runtime import materialize
+from blotter.runtime import materialize, tasks_to_hold
 from blotter.sources.tables import Source, scan_descriptions, scan_incidents
 
 _ADDRESS = ["coord_x", "coord_y"]
@@ -67,30 +67,19 @@ def incident_series(
 ) -> DataFrame:
     """Series of one offence: chains in which each step is within `radius` feet and `days` days.
 
-    Series that cover fewer than `min_days` distinct days are left out. The graph that is searched has
-    one node for each unbroken stint of activity in a square, and not one for each incident.
+    Series that cover fewer than `min_days` distinct days are left out.
     Returns `crime_description_id, first_day, first_x, first_y, last_day, n_days, n`.
     """
     nearby = Neighbourhood(_OFFENCE, radius, days)
     known = filter_dated(join_descriptions(filter_located(incidents), descriptions, "left_semi"))
-    began = F.max(F.when(~F.col("follows"), F.col("day"))).over(nearby.square_history())
-    patches = materialize(nearby.patches(known).withColumn("node", F.struct(_OFFENCE, "square", began.alias("began"))))
-    first_point = F.struct("day", F.col("points")[0].x.alias("x"), F.col("points")[0].y.alias("y"))
-    # However large a series grows, it is summed up in each task first, and its set holds each day once.
-    return (
-        patches.join(connected_components(nearby.links(patches, "node")), "node", "left")
-        .groupBy(_OFFENCE, F.coalesce("root", "node").alias("series"))
-        .agg(F.min(first_point).alias("first"), F.collect_set("day").alias("days"), F.sum("n").alias("n"))
-        .where(F.size("days") >= min_days)
-        .select(
-            _OFFENCE,
-            F.date_from_unix_date("first.day").alias("first_day"),
-            F.col("first.x").alias("first_x"),
-            F.col("first.y").alias("first_y"),
-            F.date_from_unix_date(F.array_max("days")).alias("last_day"),
-            F.size("days").cast("bigint").alias("n_days"),
-            "n",
-        )
+    return chains(known, nearby, tasks_to_hold(incidents), min_days).select(
+        _OFFENCE,
+        F.date_from_unix_date("first.day").alias("first_day"),
+        F.col("first.x").alias("first_x"),
+        F.col("first.y").alias("first_y"),
+        F.date_from_unix_date(F.array_max("days")).alias("last_day"),
+        F.size("days").cast("bigint").alias("n_days"),
+        "n",
     )
 
 
