@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blotter.arguments import ALL_MONTHS, Days, Months, check_category, check_days, check_months, check_year, days_of
 from blotter.domain import DEFAULT_YEAR, GRAND_LARCENY
 from blotter.export.daily_xml import export_daily_xml
+from blotter.functions.documents import document_parser
 from blotter.ingest.entries import append_incidents
 from blotter.ingest.load import load_incident_store
 from blotter.ingest.xml_import import import_deliveries
@@ -116,7 +117,8 @@ def run_all_jobs(
     if IMPORT in jobs:
         if not inbox:
             require_columns(spark, source, DELIVERIES)
-        deliveries = scan_xml_files(spark, inbox) if inbox else scan_deliveries(spark, source)
+        parser = document_parser(positional)
+        deliveries = scan_xml_files(spark, inbox, parser=parser) if inbox else scan_deliveries(spark, source)
         loads[IMPORT] = lambda: import_deliveries(
             deliveries, *scan_catalogs(spark, store), store, year, positional, f"{run_id}/{IMPORT}"
         )

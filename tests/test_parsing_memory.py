@@ -74,3 +74,40 @@ def test_a_round_trip_reads_and_parses_in_one_process(spark, small_city, exporte
 def test_a_mirror_reads_and_parses_in_one_process(spark, small_city, store, exported_day, python_steps):
     held = mirror.reimport_exported_days(exported_day, *scan_catalogs(spark, small_city), store)
     assert total(held, "n_stored") == 5 and python_steps == [1]
+
+
+@pytest.fixture
+def many_records(tmp_path, monkeypatch):
+    """Tables whose deliveries go to one task, which fails if it holds over `MOST_HELD` parsed records at once."""
+    by_tag = documents._by_tag
+
+    class Counted(tuple):
+        held = 0
+
+        def __del__(self):
+            type(self).held -= 1
+
+    def counted(*arguments):
+        Counted.held += 1
+        if Counted.held > MOST_HELD:
+            raise MemoryError("too many parsed records are held")
+        return Counted(by_tag(*arguments))
+
+    monkeypatch.setattr(documents, "_by_tag", counted)
+    monkeypatch.setattr("blotter.runtime.SPREAD_LIMIT_BYTES", 0)
+    record = RECORD.format(*samples.SMALL_CITY[DESCRIPTIONS.name][0])
+    text = f"<day><date><jour>6</jour><mois>5</mois></date>{record * N_RECORDS}</day>"
+    files = [(number, f"desk {number}", "NYP_05_06_2012.xml", datetime(2012, 5, 7), text) for number in range(N_FILES)]
+    return str(samples.write_tables(tmp_path, samples.SMALL_CITY | {DELIVERIES.name: files}))
+
+
+def test_the_batch_run_holds_few_records(spark, many_records):
+    jobs = batch.run_all_jobs(spark, many_records, job=batch.IMPORT)
+    assert total(jobs, "n_incidents") == N_FILES * N_RECORDS
+
+
+def test_the_batch_run_parses_an_inbox_by_position_in_one_process(spark, small_city, tmp_path, python_steps):
+    text = f"<day><date><d>6</d><m>5</m></date>{RECORD.replace('borough', 'area')}</day>"
+    (tmp_path / "1.xml").write_text(text)
+    jobs = batch.run_all_jobs(spark, small_city, job=batch.IMPORT, inbox=str(tmp_path), positional=True)
+    assert total(jobs, "n_incidents") == 1 and python_steps == [1]
