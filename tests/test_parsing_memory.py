@@ -111,3 +111,7 @@ def test_the_batch_run_parses_an_inbox_by_position_in_one_process(spark, small_c
     (tmp_path / "1.xml").write_text(text)
     jobs = batch.run_all_jobs(spark, small_city, job=batch.IMPORT, inbox=str(tmp_path), positional=True)
     assert total(jobs, "n_incidents") == 1 and python_steps == [1]
+
+
+def test_live_counts_hold_few_records(spark, many_records):
+    assert total(reports.run_stream_daily_category_counts(spark, many_records), "n_imported") == N_FILES * N_RECORDS
