@@ -13,10 +13,11 @@ from blotter.domain import (
 )
 from blotter.functions.numbers import sum_if
 from blotter.functions.places import has_coordinates, has_placeholder, is_borough, lies_at
-from blotter.operators.aggregates import count_by, incident_count, tally
+from blotter.operators.aggregates import count_by, count_in_shares, incident_count, tally
 from blotter.operators.filters import filter_category, filter_dated, filter_year
 from blotter.operators.joins import mark_known_jurisdiction, mark_known_offence
 from blotter.operators.projections import with_parsed_date
+from blotter.runtime import tasks_to_hold
 from blotter.schemas import FACT_COLUMNS
 from blotter.sources.tables import Source, scan_catalogs, scan_descriptions, scan_incidents
 
@@ -125,8 +126,8 @@ def repeated_incidents(incidents: DataFrame) -> DataFrame:
     With `placeholder` coordinates, equal rows are weaker evidence of a double.
     Returns the six incident columns, `copies` and `placeholder`.
     """
-    groups = count_by(filter_dated(incidents), *FACT_COLUMNS).withColumnRenamed("n", "copies")
-    return groups.where(F.col("copies") > 1).withColumn("placeholder", has_placeholder())
+    groups = count_in_shares(filter_dated(incidents), tasks_to_hold(incidents), FACT_COLUMNS)
+    return groups.where(F.col("n") > 1).withColumnRenamed("n", "copies").withColumn("placeholder", has_placeholder())
 
 
 def run_incident_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
