@@ -115,3 +115,7 @@ def test_the_batch_run_parses_an_inbox_by_position_in_one_process(spark, small_c
 
 def test_live_counts_hold_few_records(spark, many_records):
     assert total(reports.run_stream_daily_category_counts(spark, many_records), "n_imported") == N_FILES * N_RECORDS
+
+
+def test_a_resumed_import_holds_few_records(spark, many_records):
+    assert total(deliveries.run_import_resume_after_stop(spark, many_records), "n_stored") == N_FILES * N_RECORDS
