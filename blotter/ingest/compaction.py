@@ -12,9 +12,9 @@ from blotter.arguments import check_days
 from blotter.domain import DEFAULT_YEAR
 from blotter.functions.dates import midnight
 from blotter.ingest.entries import accepted_entries
-from blotter.operators.aggregates import count_by
+from blotter.operators.aggregates import count_by, count_in_shares
 from blotter.operators.filters import filter_dated
-from blotter.runtime import materialize, side_by_side
+from blotter.runtime import materialize, side_by_side, tasks_to_hold
 from blotter.schemas import FACT_COLUMNS
 from blotter.sources.layout import deal_by_date, files_needed, is_small_file
 from blotter.sources.store import INCIDENTS, Batch, Store, Write, append_fact
@@ -88,8 +88,9 @@ def run_compact_incident_store(
     side_by_side(spark, [partial(append_fact, rows, store, Batch(f"period-{number}")) for number, rows in appends])
 
     files = compact_incident_store(store)
+    stored = store.read(INCIDENTS)
     contents = (
-        count_by(store.read(INCIDENTS), "month_start", *FACT_COLUMNS)
+        count_in_shares(stored, tasks_to_hold(stored), ["month_start", *FACT_COLUMNS])
         .groupBy("month_start")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
     )

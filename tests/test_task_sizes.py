@@ -31,3 +31,16 @@ def test_repeated_incidents_are_counted_in_bounded_shares(incidents):
     assert_rows(groups.groupBy("copies").count(), [(2, 6000)])
     assert largest_share(groups) <= 600
     assert_rows(repeated_incidents(weighted(incidents.withColumn("n", F.lit(4)))).select("copies").distinct(), [(8,)])
+
+
+def test_compacted_incidents_are_dealt_out_before_distinct_ones_are_counted(spark, small_city):
+    plan = run_compact_incident_store(spark, small_city)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "coord_x" in line and ("Aggregate" in line or "Exchange" in line)]
+    assert "Exchange" in steps[-1]
+
+
+def test_months_share_a_writing_task_only_up_to_a_bound(spark, monkeypatch):
+    monkeypatch.setattr("blotter.sources.layout.ROWS_PER_TASK", 250, raising=False)
+    months = 10 * spark.sparkContext.defaultParallelism
+    dated = spark.range(100 * months).selectExpr("add_months(DATE '2012-01-01', int(id DIV 100)) AS date")
+    assert largest_share(deal_by_date(dated)) == 200
