@@ -119,3 +119,7 @@ def test_live_counts_hold_few_records(spark, many_records):
 
 def test_a_resumed_import_holds_few_records(spark, many_records):
     assert total(deliveries.run_import_resume_after_stop(spark, many_records), "n_stored") == N_FILES * N_RECORDS
+
+
+def test_a_streamed_import_holds_few_records(spark, many_records):
+    assert feeds.run_stream_import_daily_xml(spark, many_records).count() == N_FILES * N_RECORDS
