@@ -123,3 +123,7 @@ def test_a_resumed_import_holds_few_records(spark, many_records):
 
 def test_a_streamed_import_holds_few_records(spark, many_records):
     assert feeds.run_stream_import_daily_xml(spark, many_records).count() == N_FILES * N_RECORDS
+
+
+def test_resolving_offences_holds_few_records(spark, many_records):
+    assert steps.delivered_offence_ids(spark, many_records).distinct().count() == N_FILES * N_RECORDS
