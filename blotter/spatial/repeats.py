@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import sum_if
-from blotter.operators.aggregates import incident_count, most_frequent
+from blotter.operators.aggregates import count_in_shares, most_frequent
 from blotter.operators.chains import chains
 from blotter.operators.filters import filter_dated, filter_located
 from blotter.operators.joins import join_categories, join_descriptions
@@ -23,11 +23,10 @@ def repeat_locations(incidents: DataFrame, min_days: int = 3, quick_days: int =
     Returns `coord_x, coord_y, n, n_days, first_day, last_day, n_quick_returns, top_offence_id`.
     """
     # However often an address is hit, it is left with one row per day and one per offence.
-    counts = (
-        filter_dated(filter_located(incidents))
-        .groupingSets([[*_ADDRESS, "date"], [*_ADDRESS, _OFFENCE]], *_ADDRESS, "date", _OFFENCE)
-        .agg(incident_count(incidents).alias("n"))
-    )
+    by_day = F.struct("date", F.lit(None).alias(_OFFENCE))
+    by_offence = F.struct(F.lit(None).alias("date"), _OFFENCE)
+    located = filter_dated(filter_located(incidents))
+    counts = count_in_shares(located, tasks_to_hold(incidents), _ADDRESS, F.inline(F.array(by_day, by_offence)))
     previous_day = F.lag("date").over(Window.partitionBy(*_ADDRESS).orderBy("date"))
     return (
         counts.withColumn("gap", F.datediff("date", previous_day))

@@ -44,3 +44,10 @@ def test_months_share_a_writing_task_only_up_to_a_bound(spark, monkeypatch):
     months = 10 * spark.sparkContext.defaultParallelism
     dated = spark.range(100 * months).selectExpr("add_months(DATE '2012-01-01', int(id DIV 100)) AS date")
     assert largest_share(deal_by_date(dated)) == 200
+
+
+def test_repeat_locations_are_counted_in_bounded_shares(incidents):
+    addresses = repeat_locations(incidents)
+    alike = addresses.groupBy(addresses.columns[1:]).count()
+    assert_rows(alike, [(7, 6, 3, date(2012, 1, 1), date(2012, 1, 3), 2, 1, 2000)])
+    assert largest_share(addresses) <= 200
