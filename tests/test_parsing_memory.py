@@ -127,3 +127,7 @@ def test_a_streamed_import_holds_few_records(spark, many_records):
 
 def test_resolving_offences_holds_few_records(spark, many_records):
     assert steps.delivered_offence_ids(spark, many_records).distinct().count() == N_FILES * N_RECORDS
+
+
+def test_the_delay_report_holds_few_records(spark, many_records):
+    assert total(delays.run_reporting_delay(spark, many_records).where("feed = 'file'"), "n") == N_FILES * N_RECORDS
