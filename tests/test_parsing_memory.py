@@ -131,3 +131,7 @@ def test_resolving_offences_holds_few_records(spark, many_records):
 
 def test_the_delay_report_holds_few_records(spark, many_records):
     assert total(delays.run_reporting_delay(spark, many_records).where("feed = 'file'"), "n") == N_FILES * N_RECORDS
+
+
+def test_merging_versions_holds_few_records(spark, many_records):
+    assert total(deliveries.run_import_latest_deliveries(spark, many_records), "n_stored") == N_FILES * N_RECORDS
