@@ -12,7 +12,7 @@ from blotter.functions.documents import read_header
 from blotter.ingest.xml_import import check_deliveries, missing_field, readable
 from blotter.operators.documents import records_before
 from blotter.operators.groups import with_group_minimum
-from blotter.runtime import materialize, spread_if_small
+from blotter.runtime import bound_arrow_batches, materialize, spread_if_small
 from blotter.sources.tables import Source, scan_deliveries
 
 
@@ -62,6 +62,7 @@ def file_date_audit(deliveries: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     Returns `file_id, file_name, name_date, tag_date, position_date`.
     """
     check_year(year)
+    bound_arrow_batches(deliveries.sparkSession)
     header = F.inline(F.array(read_header(F.col("content"))))
     headers = spread_if_small(deliveries.where(records_before(deliveries) == 0)).select("file_id", "file_name", header)
     dates = headers.where("well_formed").select(

@@ -12,7 +12,7 @@ from blotter.functions.numbers import is_weighted, quotient
 from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_day
 from blotter.operators.projections import with_date_parts, with_parsed_date
-from blotter.runtime import spread_if_small, task_count
+from blotter.runtime import bound_arrow_batches, spread_if_small, task_count
 from blotter.schemas import HEADER_FIELDS, HEADER_TAG, PARSED, RECORD_FIELDS, RECORD_TAG, ROOT_TAG
 
 # A piece is the most of a day that one row or file holds; a block is the most of a day that one task writes.
@@ -29,6 +29,7 @@ def parse_documents(deliveries: DataFrame, positional: bool = False) -> DataFram
     """
     if PARSED in deliveries.columns:
         return deliveries.select("*", F.inline(F.array(PARSED))).drop(PARSED)
+    bound_arrow_batches(deliveries.sparkSession)
     # Files have been shared out for reading already.
     spread = deliveries if "path" in deliveries.columns else spread_if_small(deliveries)
     # The one-element inline keeps the optimizer from copying the parse into every later filter.

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 10 << 20
 SPREAD_LIMIT_BYTES = 32 << 20
 ROWS_PER_TASK = 500_000
+ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Result = TypeVar("Result")
 
@@ -96,6 +98,16 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have long rows sent to Python `ARROW_BATCH_BYTES` at a time. A row that is longer still arrives whole.
+
+    Left to itself, Spark sends up to 10,000 rows or 64 MiB at once, and a worker keeps room for several such batches.
+    The limit is read when a plan runs, so the session keeps it. A session that sets `ARROW_BATCH_LIMIT` keeps its own.
+    """
+    if spark.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def task_count(spark: SparkSession) -> int:
     """A number of tasks for stages whose input is much smaller than the work that it stands for."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
