@@ -67,3 +67,7 @@ def test_the_date_audit_is_sent_little_text(session, long_texts):
 
 def test_live_counts_are_sent_little_text(session, long_texts):
     assert total(run_stream_daily_category_counts(session, long_texts), "n_imported") == N_FILES
+
+
+def test_a_resumed_import_is_sent_little_text(session, long_texts):
+    assert total(deliveries.run_import_resume_after_stop(session, long_texts), "n_stored") == N_FILES
