@@ -71,3 +71,7 @@ def test_live_counts_are_sent_little_text(session, long_texts):
 
 def test_a_resumed_import_is_sent_little_text(session, long_texts):
     assert total(deliveries.run_import_resume_after_stop(session, long_texts), "n_stored") == N_FILES
+
+
+def test_a_streamed_import_is_sent_little_text(session, long_texts):
+    assert run_stream_import_daily_xml(session, long_texts).count() == N_FILES
