@@ -75,3 +75,7 @@ def test_a_resumed_import_is_sent_little_text(session, long_texts):
 
 def test_a_streamed_import_is_sent_little_text(session, long_texts):
     assert run_stream_import_daily_xml(session, long_texts).count() == N_FILES
+
+
+def test_resolving_offences_is_sent_little_text(session, long_texts):
+    assert steps.delivered_offence_ids(session, long_texts).distinct().count() == N_FILES
