@@ -79,3 +79,7 @@ def test_a_streamed_import_is_sent_little_text(session, long_texts):
 
 def test_resolving_offences_is_sent_little_text(session, long_texts):
     assert steps.delivered_offence_ids(session, long_texts).distinct().count() == N_FILES
+
+
+def test_the_delay_report_is_sent_little_text(session, long_texts):
+    assert total(run_reporting_delay(session, long_texts).where("feed = 'file'"), "n") == N_FILES
