@@ -83,3 +83,7 @@ def test_resolving_offences_is_sent_little_text(session, long_texts):
 
 def test_the_delay_report_is_sent_little_text(session, long_texts):
     assert total(run_reporting_delay(session, long_texts).where("feed = 'file'"), "n") == N_FILES
+
+
+def test_merging_versions_is_sent_little_text(session, long_texts):
+    assert total(deliveries.run_import_latest_deliveries(session, long_texts), "n_stored") == N_FILES
