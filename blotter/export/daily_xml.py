@@ -15,7 +15,13 @@ from blotter.functions.dates import midnight
 from blotter.functions.numbers import wide
 from blotter.ingest.entries import accepted_entries
 from blotter.operators.aggregates import count_by
-from blotter.operators.documents import INCIDENTS_PER_PIECE, nest_documents, render_documents, with_empty_days
+from blotter.operators.documents import (
+    INCIDENTS_PER_PIECE,
+    dealt_by_day,
+    nest_documents,
+    render_documents,
+    with_empty_days,
+)
 from blotter.operators.filters import filter_day, filter_year
 from blotter.operators.joins import join_star
 from blotter.operators.projections import project_report, with_file_name, with_parsed_date
@@ -32,7 +38,7 @@ SPLIT_DOCUMENTS = "split_documents"
 def exported_counts(incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days) -> DataFrame:
     """The incidents of `days` that both catalogs can label, counted by day, borough and ids."""
     counts = count_by(filter_day(incidents, days), *COUNTED_COLUMNS)
-    return join_star(with_parsed_date(counts), descriptions, jurisdictions)
+    return join_star(dealt_by_day(with_parsed_date(counts)), descriptions, jurisdictions)
 
 
 def _report(incidents: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame, days: Days) -> DataFrame:
@@ -54,7 +60,7 @@ def _index(spark: SparkSession, path: str) -> Store:
 
 
 def _publish(report: DataFrame, days: list[date], path: str, part_size: int = INCIDENTS_PER_PIECE) -> None:
-    write_daily_xml(nest_documents(report, days, part_size), path)
+    write_daily_xml(nest_documents(report, days, part_size, spread=False), path)
     index, written = _index(report.sparkSession, path), _index_rows(filter_day(report, days), days)
     index.commit(index.replacement(_INDEX, upserted(index, _INDEX, written, ["date"])))
 

@@ -64,11 +64,19 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     return records.select(*carried, position.alias("position"), "record.*")
 
 
+def dealt_by_day(counts: DataFrame) -> DataFrame:
+    """Bring each day's counts to the task that will sort them. Done before they get their labels, it moves far less."""
+    return counts.repartition(task_count(counts.sparkSession), "date")
+
+
 def with_empty_days(counts: DataFrame, days: list[date]) -> DataFrame:
-    """Add a row with `n` 0 and no labels for each of `days`, so that grouping by date loses none of them."""
+    """Add a row with `n` 0 and no labels for each of `days`, so that grouping by date loses none of them.
+
+    Counts that were `dealt_by_day` stay so.
+    """
     dates = F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
     calendar = counts.sparkSession.range(1, numPartitions=1).select(F.explode(dates).alias("date"), F.lit(0).alias("n"))
-    return counts.unionByName(calendar, allowMissingColumns=True)
+    return counts.unionByName(dealt_by_day(calendar), allowMissingColumns=True)
 
 
 def pieces_per_block(limit: int) -> int:
@@ -91,12 +99,14 @@ def _runs(report: DataFrame, days: list[date]) -> DataFrame:
     return with_empty_days(with_parsed_date(filter_day(counted, days)).select("date", *labels, "n"), days)
 
 
-def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIECE) -> DataFrame:
+def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIECE, spread: bool = True) -> DataFrame:
     """Gather each day's labelled incidents, in borough order, into numbered pieces of `limit` incidents.
 
     Every one of `days` gets a piece, an empty one if need be. Equal incidents travel as runs with
     their number `n`, so the sort and the shuffles stay small however large a day is. The `edition` is a
     fingerprint of the whole day and of `limit`. Returns `date, piece, n_pieces, n_incidents, runs, n_before, edition`.
+
+    A large day's pieces are `spread` over the tasks. A caller that deals them out itself can spare that shuffle.
     """
     days, limit = check_days(days), check_positive("limit", limit)
     spark = report.sparkSession
@@ -109,11 +119,13 @@ def nest_documents(report: DataFrame, days: Days, limit: int = INCIDENTS_PER_PIE
         "edition": F.xxhash64(fingerprint, F.lit(limit)),
     }
     placed = _runs(report, days).withColumns(places).withColumn("start", F.col("end") - F.col("n"))
-    # Blocks are dealt out first, so that no task cuts up a whole day.
     blocks = cut_spans(placed, limit * pieces_per_block(limit), "block")
+    if spread:
+        # Blocks are dealt out first, so that no task cuts up a whole day.
+        blocks = blocks.repartition(task_count(spark), "date", "block")
     n = (F.col("end") - F.col("start")).alias("n")
     return (
-        cut_spans(blocks.repartition(task_count(spark), "date", "block"), limit, "piece")
+        cut_spans(blocks, limit, "piece")
         .groupBy("date", "block", "piece", "n_pieces", "edition")
         .agg(
             F.sum(n).alias("n_incidents"),
