@@ -7,6 +7,7 @@ library's strict parser, fed in Arrow batches, does all three at about the same
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
@@ -21,12 +22,15 @@ from blotter.schemas import DOCUMENT, HEADER_FIELDS, HEADER_READINGS, HEADER_TAG
 PARSE_BYTES = 1 << 16
 # Parsed records take several times the room of their text, so they leave Python after this much of it.
 TEXT_PER_BATCH = 1 << 20
+# A longer document leaves as one row, so its records move into Arrow, where they are small, this many at a time.
+RECORDS_HELD = 2048
 
 # Inside a task: one struct for each text in UTF-8.
-Parser = Callable[[Iterable[bytes | None]], pa.StructArray]
+Text = bytes | memoryview
+Parser = Callable[[Iterable[Text | None]], pa.StructArray]
 
 
-def _children(content: bytes) -> Iterator[Element]:
+def _children(content: Text) -> Iterator[Element]:
     """The root's children in order. Each leaves the tree once it is whole, so a long document never becomes one tree.
 
     Raises `ExpatError`, at the latest after the last child, unless `content` is well-formed XML in UTF-8.
@@ -60,29 +64,72 @@ def _by_position(parent: Element | None, tags: tuple[str, ...]) -> tuple:
     return texts + (None,) * (len(tags) - len(texts))
 
 
-def _parser(schema: StructType, extract: Callable[[Iterator[Element]], tuple]) -> Parser:
-    """Gives `well_formed` and what `extract` finds in all the root's children: nulls for a broken file."""
-    arrow_type = to_arrow_type(schema)
-    broken = (False,) + (None,) * (len(schema) - 1)
+class _ListColumn:
+    """A column of lists or maps that is filled row by row. At most `RECORDS_HELD` of its items are Python objects."""
 
-    def values(text: bytes | None) -> tuple:
-        try:
-            return True, *extract(_children(text or b""))
-        except ExpatError:
-            return broken
+    def __init__(self, arrow_type: pa.DataType):
+        self.arrow_type, self.packed, self.held, self.offsets, self.n_in_row = arrow_type, [], [], [0], 0
 
-    return lambda texts: pa.array([values(text) for text in texts], arrow_type)
+    def append(self, item: tuple) -> None:
+        self.held.append(item)
+        self.n_in_row += 1
+        if len(self.held) == RECORDS_HELD:
+            self._pack()
 
+    def end_row(self) -> None:
+        self.offsets.append(self.offsets[-1] + self.n_in_row)
+        self.n_in_row = 0
 
-def _portions(contents: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, in lists that end once they hold `TEXT_PER_BATCH` bytes. Null counts as empty."""
+    def finish(self, valid: pa.BooleanArray) -> pa.Array:
+        """The rows as one array. Those that are not `valid` are null, whatever was appended to them."""
+        self._pack()
+        buffers = [valid.buffers()[1], pa.array(self.offsets, pa.int32()).buffers()[1]]
+        return pa.Array.from_buffers(self.arrow_type, len(valid), buffers, children=[pa.concat_arrays(self.packed)])
+
+    def _pack(self) -> None:
+        self.packed.append(pa.array(self.held, self.arrow_type.field(0).type))
+        self.held = []
+
+
+def _parser(schema: StructType, extract: Callable[..., tuple]) -> Parser:
+    """Gives `well_formed` and what `extract` finds in all the root's children: nulls for a broken file.
+
+    `extract` returns the plain fields. For each list or map that follows them in `schema`, it fills a `_ListColumn`.
+    """
+    fields = list(to_arrow_type(schema))
+    plain = [field for field in fields if not pa.types.is_nested(field.type)]
+    broken = (False,) + (None,) * (len(plain) - 1)
+
+    def parse(texts: Iterable[Text | None]) -> pa.StructArray:
+        rows, lists = [], [_ListColumn(field.type) for field in fields[len(plain) :]]
+        for text in texts:
+            try:
+                rows.append((True, *extract(_children(text or b""), *lists)))
+            except ExpatError:
+                rows.append(broken)
+            for column in lists:
+                column.end_row()
+        well_formed, *values = pa.array(rows, pa.struct(plain)).flatten()
+        values += [column.finish(well_formed) for column in lists]
+        return pa.StructArray.from_arrays([well_formed, *values], fields=fields)
+
+    return parse
+
+
+def _portions(contents: pa.Array) -> Iterator[list[Text]]:
+    """Views of the texts in order, in lists that end once they hold `TEXT_PER_BATCH` bytes. Null counts as empty."""
+    contents = contents.cast(pa.large_binary())
+    _, offsets, data = contents.buffers()
+    bounds, data = pairwise(memoryview(offsets).cast("q")[contents.offset :]), memoryview(data or b"")
     texts, size = [], 0
-    for end, content in enumerate(contents, 1):
-        texts.append(content.as_py() or b"")
+    for filled, (start, end) in zip(contents.is_valid().to_pylist(), bounds):
+        texts.append(data[start:end] if filled else b"")
         size += len(texts[-1])
-        if size >= TEXT_PER_BATCH or end == len(contents):
+        if size >= TEXT_PER_BATCH:
             yield texts
             texts, size = [], 0
+    if texts:
+        yield texts
 
 
 def _read(content: Column, schema: StructType, parser: Parser) -> Column:
@@ -101,17 +148,17 @@ def document_parser(positional: bool = False) -> Parser:
     """
     fields, nothing = _by_position if positional else _by_tag, (None,) * len(RECORD_FIELDS)
 
-    def extract(children: Iterator[Element]) -> tuple:
-        header, n_before_header, records, untagged = None, None, [], []
+    def extract(children: Iterator[Element], records: _ListColumn, untagged: _ListColumn) -> tuple:
+        header, n_before_header = None, None
         for child in children:
             if child.tag == RECORD_TAG:
                 record = fields(child, RECORD_FIELDS)
                 if record == nothing and None not in (in_order := _by_position(child, RECORD_FIELDS)):
-                    untagged.append((len(records), in_order))
+                    untagged.append((records.n_in_row, in_order))
                 records.append(record)
             elif child.tag == HEADER_TAG and header is None:
-                header, n_before_header = child, len(records)
-        return n_before_header, *fields(header, HEADER_FIELDS), records, untagged
+                header, n_before_header = child, records.n_in_row
+        return n_before_header, *fields(header, HEADER_FIELDS)
 
     return _parser(DOCUMENT, extract)
 
