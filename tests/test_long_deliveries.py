@@ -10,6 +10,7 @@ from blotter.functions import documents
 from blotter.ingest import deliveries
 from blotter.operators.documents import parse_documents
 from blotter.schemas import DELIVERIES, DESCRIPTIONS
+from blotter.streaming.feeds import run_stream_import_daily_xml
 from tests import samples
 from tests.helpers import frame
 from tests.test_parsing_memory import RECORD, total
@@ -78,3 +79,7 @@ def test_records_of_a_broken_document_reach_no_other(spark, monkeypatch, n_held)
 
 def test_a_resumed_import_holds_little_of_a_long_delivery(spark, long_delivery):
     assert total(deliveries.run_import_resume_after_stop(spark, long_delivery), "n_stored") == N_RECORDS
+
+
+def test_a_streamed_import_holds_little_of_a_long_delivery(spark, long_delivery):
+    assert run_stream_import_daily_xml(spark, long_delivery).distinct().count() == N_RECORDS
