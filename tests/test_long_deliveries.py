@@ -9,6 +9,7 @@ import pytest
 from blotter.functions import documents
 from blotter.ingest import deliveries
 from blotter.operators.documents import parse_documents
+from blotter.plans import steps
 from blotter.schemas import DELIVERIES, DESCRIPTIONS
 from blotter.streaming.feeds import run_stream_import_daily_xml
 from tests import samples
@@ -83,3 +84,7 @@ def test_a_resumed_import_holds_little_of_a_long_delivery(spark, long_delivery):
 
 def test_a_streamed_import_holds_little_of_a_long_delivery(spark, long_delivery):
     assert run_stream_import_daily_xml(spark, long_delivery).distinct().count() == N_RECORDS
+
+
+def test_resolving_offences_holds_little_of_a_long_delivery(spark, long_delivery):
+    assert steps.delivered_offence_ids(spark, long_delivery).distinct().count() == N_RECORDS
