@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
+from blotter.audits.delays import run_reporting_delay
 from blotter.functions import documents
 from blotter.ingest import deliveries
 from blotter.operators.documents import parse_documents
@@ -88,3 +89,7 @@ def test_a_streamed_import_holds_little_of_a_long_delivery(spark, long_delivery)
 
 def test_resolving_offences_holds_little_of_a_long_delivery(spark, long_delivery):
     assert steps.delivered_offence_ids(spark, long_delivery).distinct().count() == N_RECORDS
+
+
+def test_the_delay_report_holds_little_of_a_long_delivery(spark, long_delivery):
+    assert total(run_reporting_delay(spark, long_delivery).where("feed = 'file'"), "n") == N_RECORDS
