@@ -93,3 +93,7 @@ def test_resolving_offences_holds_little_of_a_long_delivery(spark, long_delivery
 
 def test_the_delay_report_holds_little_of_a_long_delivery(spark, long_delivery):
     assert total(run_reporting_delay(spark, long_delivery).where("feed = 'file'"), "n") == N_RECORDS
+
+
+def test_merging_versions_holds_little_of_a_long_delivery(spark, long_delivery):
+    assert total(deliveries.run_import_latest_deliveries(spark, long_delivery), "n_stored") == N_RECORDS
