@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from os import PathLike
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +42,8 @@ def stream_import_daily_xml(
     check_year(year)
 
     def commit(files: DataFrame, batch: Batch) -> None:
-        with cached(check_deliveries(files, year)) as documents:
+        # In memory, the records of a large batch would take the room that the writing tasks need to sort them.
+        with cached(check_deliveries(files, year), StorageLevel.DISK_ONLY) as documents:
             store.commit(*import_writes(documents, descriptions, jurisdictions, batch), batch=batch)
 
     return write_to_store(deliveries, store, "delivery_stream", commit, interval=interval)
